@@ -1,0 +1,86 @@
+"""Accuracy, and the areas under the precision-recall and ROC curves.
+
+A precision-recall curve starts at recall 0 and precision 1. Both areas are null
+unless both labels occur.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matinee.operators.ordering import running_totals
+from matinee.workspace import materialize
+
+# Each cell of the confusion matrix as (prediction, label).
+_OUTCOMES = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
+
+REPORT = (*_OUTCOMES, "accuracy", "area_pr", "area_roc")
+
+
+def judge_predictions(points: DataFrame, predictions: Mapping[str, Column]) -> DataFrame:
+    """One row per ``model``, all from one pass: its confusion matrix, accuracy and curve areas.
+
+    Predictions are 0 or 1, so each curve has a single point between its ends. The
+    rows also have ``n_rows``, ``n_positive`` and ``n_correct``.
+    """
+    predicted = points.select("label", *(guess.alias(f"p{at}") for at, guess in enumerate(predictions.values())))
+    matrices = (
+        F.struct(
+            F.lit(model).alias("model"),
+            *(F.expr(f"count_if(p{at} = {p} AND label = {y}) AS {cell}") for cell, (p, y) in _OUTCOMES.items()),
+        )
+        for at, model in enumerate(predictions)
+    )
+    rates = (
+        predicted.agg(F.array(*matrices).alias("matrices"))
+        .select(F.inline("matrices"))
+        .selectExpr(
+            "*",
+            "tp + fp + fn + tn AS n_rows",
+            "tp + fn AS n_positive",
+            "tp + tn AS n_correct",
+            "try_divide(tp, tp + fn) AS recall",
+            "coalesce(try_divide(tp, tp + fp), 1D) AS precision",
+            "try_divide(fp, fp + tn) AS fallout",
+        )
+    )
+    area_pr = "(recall * (1 + precision) + (1 - recall) * (precision + n_positive / n_rows)) / 2"
+    return rates.selectExpr(
+        "* EXCEPT (recall, precision, fallout)",
+        "try_divide(n_correct, n_rows) AS accuracy",
+        f"IF(fallout IS NULL, NULL, {area_pr}) AS area_pr",
+        "(1 + recall - fallout) / 2 AS area_roc",
+    )
+
+
+def curve_areas(scored: DataFrame, *by: str) -> DataFrame:
+    """Exact curve areas per group of rows with a ``label`` and a continuous ``score``.
+
+    Every distinct score is a threshold; nothing is binned. Also gives ``n_rows``,
+    ``n_positive`` and ``n_thresholds``.
+    """
+    thresholds = materialize(
+        scored.groupBy(*by, (0.0 - F.col("score")).alias("depth")).agg(
+            F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives")
+        )
+    )
+    curve = running_totals(thresholds, ["depth"], {"tp": F.col("positives"), "fp": F.col("negatives")}, by)
+    precision_before = "coalesce(try_divide(tp - positives, tp + fp - positives - negatives), 1D)"
+    sums = curve.groupBy(*by).agg(
+        F.count("*").alias("n_thresholds"),
+        F.expr("coalesce(sum(positives), 0) AS n_positive"),
+        F.expr("coalesce(sum(negatives), 0) AS n_negative"),
+        F.expr(f"sum(positives * (tp / (tp + fp) + {precision_before}) / 2) AS under_pr"),
+        F.expr("sum(negatives * (tp - positives / 2)) AS under_roc"),
+    )
+    return sums.selectExpr(
+        *by,
+        "n_positive + n_negative AS n_rows",
+        "n_positive",
+        "n_thresholds",
+        "IF(n_negative > 0, try_divide(under_pr, n_positive), NULL) AS area_pr",
+        "try_divide(under_roc, double(n_positive) * n_negative) AS area_roc",
+    )

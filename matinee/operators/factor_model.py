@@ -1,0 +1,141 @@
+"""A matrix factorisation model, and the questions that it answers."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matinee.functions.literals import doubles
+from matinee.functions.vectors import dot, is_nonzero, norm
+from matinee.operators.lookup import attach
+from matinee.operators.neighbours import COSINE_DECIMALS, best_matches
+from matinee.operators.ordering import highest_rows
+from matinee.operators.shortlists import RECALL, nearly_best_matches
+from matinee.sources.published import write_table
+from matinee.sources.tables import load
+
+TOP_K = 10
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """User and movie vectors whose dot product estimates a rating.
+
+    ``users`` has ``user_id`` and ``features``; ``movies`` has ``item_id`` and
+    ``features``. Both stay distributed. Scores are neither rounded nor clipped,
+    and every ranking breaks ties in favour of the smaller movie id.
+
+    Models that were fitted side by side share the two tables and are told apart
+    by the columns in ``variant_key``. Of the methods, only `predict` serves those.
+    """
+
+    users: DataFrame
+    movies: DataFrame
+    variant_key: tuple[str, ...] = ()
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FactorModel:
+        """The model in a data folder or in a folder that `save` wrote."""
+        return cls(load(spark, folder, "user_factors"), load(spark, folder, "movie_factors"))
+
+    def save(self, folder: str) -> FactorModel:
+        """Write both tables in single precision and return the model as stored."""
+        single = F.col("features").cast("array<float>")
+        return FactorModel(
+            write_table(self.users.withColumn("features", single), folder, "user_factors"),
+            write_table(self.movies.withColumn("features", single), folder, "movie_factors"),
+        )
+
+    def as_rows(self) -> DataFrame:
+        """Both tables as one, with ``side`` ("user" or "movie") and ``id`` in front."""
+        users, movies = (
+            table.select(F.lit(side).alias("side"), F.col(key).alias("id"), *table.drop(key).columns)
+            for side, key, table in (("user", "user_id", self.users), ("movie", "item_id", self.movies))
+        )
+        return users.unionByName(movies)
+
+    def user_vector(self, user_id: int) -> list[float] | None:
+        """One user's vector, or ``None`` for an unknown user."""
+        row = self.users.where(F.col("user_id") == user_id).select("features").first()
+        return row.features if row else None
+
+    def movie_vector(self, item_id: int) -> list[float] | None:
+        """One movie's vector, or ``None`` for an unknown movie."""
+        row = self.movies.where(F.col("item_id") == item_id).select("features").first()
+        return row.features if row else None
+
+    def predict(
+        self, pairs: DataFrame, keep_unknown: bool = False, keys_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Add a ``prediction`` to rows with ``user_id`` and ``item_id``.
+
+        Rows whose user or movie has no vector are dropped, or kept with a null
+        prediction if ``keep_unknown`` is set. If ``pairs`` is costly to scan, give
+        a cheaper frame with the same busy users and movies as ``keys_like``.
+        """
+        scored = pairs
+        how = "left" if keep_unknown else "inner"
+        for table, key, name in ((self.movies, "item_id", "_movie"), (self.users, "user_id", "_user")):
+            keys = [*self.variant_key, key]
+            vectors = table.select(*keys, F.col("features").alias(name))
+            scored = attach(scored, vectors, keys, how, pairs if keys_like is None else keys_like)
+        return scored.select(*pairs.columns, dot("_user", "_movie").alias("prediction"))
+
+    def recommend(self, user_id: int, k: int = TOP_K) -> DataFrame:
+        """One user's best movies as ``position``, ``item_id``, ``score``; none for an unknown user."""
+        scored = self._movies_beside(self.user_vector(user_id)).select(
+            "item_id", dot("query", "features").alias("score")
+        )
+        return highest_rows(scored, F.col("score"), "item_id", k)
+
+    def recommend_all(self, k: int = TOP_K, excluded: DataFrame | None = None) -> DataFrame:
+        """Every user's best movies as ``user_id``, ``position``, ``item_id``, ``score``.
+
+        ``excluded`` holds distinct pairs (``user_id``, ``item_id``) to pass over.
+        """
+        if excluded is not None:
+            excluded = excluded.selectExpr("user_id AS id", "item_id AS match_id")
+        matches = best_matches(self._user_vectors(), self._movie_vectors(), k, excluded=excluded)
+        return matches.toDF("user_id", "position", "item_id", "score")
+
+    def recommend_all_approximately(self, k: int = TOP_K, recall: float = RECALL) -> DataFrame:
+        """Like `recommend_all` at a fraction of the cost, finding about ``recall`` of its movies."""
+        matches = nearly_best_matches(self._user_vectors(), self._movie_vectors(), k, recall=recall)
+        return matches.toDF("user_id", "position", "item_id", "score")
+
+    def cosines_to(self, item_id: int) -> DataFrame:
+        """Each movie's ``cosine`` to one movie: null for a zero vector, no rows for an unknown id."""
+        query = self.movie_vector(item_id)
+        lengths = norm("features") * math.hypot(*query or ())
+        cosine = F.try_divide(dot("query", "features"), lengths)
+        return self._movies_beside(query).select("item_id", cosine.alias("cosine"))
+
+    def all_similar(self, k: int = TOP_K) -> DataFrame:
+        """Every movie's nearest movies by cosine, itself included; zero vectors take no part."""
+        directed = self._movie_vectors().where(is_nonzero("features"))
+        matches = best_matches(directed, directed, k, cosine=True)
+        return matches.toDF("item_id", "position", "similar_id", "cosine")
+
+    def all_similar_approximately(self, k: int = TOP_K, recall: float = RECALL) -> DataFrame:
+        """Like `all_similar` at a fraction of the cost, finding about ``recall`` of its movies."""
+        directed = self._movie_vectors().where(is_nonzero("features"))
+        matches = nearly_best_matches(directed, directed, k, cosine=True, recall=recall)
+        return matches.toDF("item_id", "position", "similar_id", "cosine")
+
+    def _user_vectors(self) -> DataFrame:
+        return self.users.selectExpr("user_id AS id", "features")
+
+    def _movie_vectors(self) -> DataFrame:
+        return self.movies.selectExpr("item_id AS id", "features")
+
+    def _movies_beside(self, query: list[float] | None) -> DataFrame:
+        return self.movies.where(F.lit(query is not None)).withColumn("query", doubles(query or ()))
+
+
+def highest_cosines(cosines: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` nearest movies of a `FactorModel.cosines_to` result, with their ``position``."""
+    compared = F.coalesce(F.round("cosine", COSINE_DECIMALS), F.lit(-math.inf))
+    return highest_rows(cosines, compared, "item_id", k).where(F.col("cosine").isNotNull())

@@ -1,0 +1,163 @@
+"""Logistic regression and the linear support vector machine."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions.literals import constant, doubles, sql_double
+from matinee.functions.numbers import above, sigmoid
+from matinee.operators.scaling import Scaler
+
+LOGISTIC, SVM = "logistic", "svm"
+
+# Gradient descent: the number of steps, the relative change that ends it early,
+# and the L2 penalty of each loss.
+STEPS = 10
+TOLERANCE = 0.001
+PENALTIES = {LOGISTIC: 0.0, SVM: 0.01}
+
+CONVERGED_PENALTY = 0.01
+BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+@dataclass(frozen=True, eq=False)
+class LinearModel:
+    """Weights on the features as ``scaler`` scales them, one-hot slots included."""
+
+    scaler: Scaler
+    weights: np.ndarray
+    intercept: float = 0.0
+    n_steps: int = 0
+
+    def unscaled(self) -> tuple[np.ndarray, np.ndarray]:
+        """What the margin gains per unit of each centred feature, and in each category."""
+        n_features = len(self.scaler.features)
+        slopes, slots = np.split(self.weights * self.scaler.factors, [n_features])
+        return slopes, slots - slots @ self.scaler.means[n_features:]
+
+    def margin(self) -> Column:
+        """A point's signed score."""
+        slopes, by_category = self.unscaled()
+        terms = (
+            f"({name} - {sql_double(mean)}) * {sql_double(slope)}"
+            for name, mean, slope in zip(self.scaler.features, self.scaler.means, slopes)
+        )
+        margin = F.expr(" + ".join([*terms, sql_double(self.intercept)]))
+        return margin + doubles(by_category)[F.col("category_index")] if len(by_category) else margin
+
+    def prediction(self) -> Column:
+        """1 for a positive margin, else 0."""
+        return above(self.margin(), 0.0)
+
+
+@dataclass(frozen=True)
+class Problem:
+    """A model to fit: its loss, its scaling, and a ``fold`` that it must not see, if any."""
+
+    loss: str
+    scaler: Scaler
+    held_out: int | None = None
+
+
+def descend(points: DataFrame, problems: Sequence[Problem], steps: int = STEPS) -> list[LinearModel]:
+    """Fit each problem by full-batch gradient descent from zero, without an intercept.
+
+    Step ``t`` has size ``1 / sqrt(t)``. All problems share one pass over ``points``
+    per step, so these should be materialized.
+    """
+    models = [LinearModel(problem.scaler, np.zeros(len(problem.scaler.means))) for problem in problems]
+    moving = list(range(len(problems)))
+    for step in range(1, steps + 1):
+        gradients = _gradients(points, [(problems[at], models[at]) for at in moving]) if moving else []
+        for at, gradient in zip(list(moving), gradients):
+            if gradient is None:
+                moving.remove(at)
+                continue
+            change = (gradient + PENALTIES[problems[at].loss] * models[at].weights) / math.sqrt(step)
+            weights = models[at].weights - change
+            models[at] = replace(models[at], weights=weights, n_steps=step)
+            if step > 1 and np.linalg.norm(change) < TOLERANCE * max(1.0, np.linalg.norm(weights)):
+                moving.remove(at)
+    return models
+
+
+def _gradients(points: DataFrame, states: Sequence[tuple[Problem, LinearModel]]) -> list[np.ndarray | None]:
+    """The mean gradient of each model's loss, or ``None`` if it has no training point.
+
+    The models enter as the rows of one constant array rather than as separate
+    literals, so every step runs the same compiled code. One-hot slots are never
+    built: their gradients are the sums of the residuals per category.
+    """
+    features = states[0][0].scaler.features
+    settings, by_category = [], []
+    for problem, model in states:
+        slopes, slots = model.unscaled()
+        numbers = map(sql_double, [*model.scaler.means[: len(features)], *slopes])
+        settings.append(f"struct({len(settings)}, {problem.loss == SVM}, {problem.held_out or 0}, {', '.join(numbers)})")
+        by_category.append(slots.tolist())
+    names = ["model", "hinge", "held_out", *(f"{part}_{x}" for part in ("mean", "slope") for x in features)]
+    rows = points.selectExpr("*", f"inline(array({', '.join(settings)})) AS ({', '.join(names)})")
+    if any(problem.held_out for problem, _ in states):
+        rows = rows.where("fold != held_out")
+
+    margin = F.expr(" + ".join(f"({x} - mean_{x}) * slope_{x}" for x in features))
+    keys = ["model"]
+    if by_category[0]:
+        margin += constant(by_category, "array<array<double>>")[F.col("model")][F.col("category_index")]
+        keys.append("category_index")
+    residual = (
+        "IF(hinge, IF((2 * label - 1) * margin < 1, 1D - 2 * label, 0D), 1 / (1 + exp(-margin)) - label)"
+    )
+    sums = ["count(*)", "sum(residual)", *(f"sum(residual * ({x} - mean_{x}))" for x in features)]
+    groups = (
+        rows.withColumn("margin", margin)
+        .selectExpr("*", f"coalesce({residual}, 0D) AS residual")
+        .groupBy(*keys)
+        .agg(F.expr(f"array({', '.join(sums)}) AS sums"))
+        .collect()
+    )
+
+    gradients = []
+    for number, (_, model) in enumerate(states):
+        totals = np.zeros((max(1, len(by_category[0])), len(sums)))
+        for group in groups:
+            if group.model == number:
+                totals[group.category_index if by_category[0] else 0] = group.sums
+        n_rows, all_residuals, *by_feature = totals.sum(axis=0)
+        by_slot = totals[: len(by_category[0]), 1] - model.scaler.means[len(features) :] * all_residuals
+        gradients.append(np.r_[by_feature, by_slot] * model.scaler.factors / n_rows if n_rows else None)
+    return gradients
+
+
+def fit_converged(points: DataFrame, scaler: Scaler, loss: str, penalty: float = CONVERGED_PENALTY) -> LinearModel:
+    """Minimise the mean loss plus ``penalty / 2 * |w|^2``, with an intercept, by ``pyspark.ml``."""
+    if not scaler.n_rows:
+        return LinearModel(scaler, np.zeros(len(scaler.features)))
+    estimator = {LOGISTIC: LogisticRegression, SVM: LinearSVC}[loss]
+    training = points.select(
+        F.col("label").alias("label", metadata=BINARY_LABEL), array_to_vector(scaler.vector()).alias("features")
+    )
+    fitted = estimator(regParam=penalty, standardization=False, maxIter=200, tol=1e-6).fit(training)
+    return LinearModel(scaler, fitted.coefficients.toArray(), fitted.intercept)
+
+
+def loss_of(loss: str, margin: Column) -> Column:
+    """A point's loss at this margin, computed without overflow."""
+    agreement = (2 * F.col("label") - 1) * margin
+    if loss == SVM:
+        return F.greatest(1 - agreement, F.lit(0.0))
+    return F.greatest(-agreement, F.lit(0.0)) + F.log1p(F.exp(-F.abs(agreement)))
+
+
+def with_probability(points: DataFrame, model: LinearModel) -> DataFrame:
+    """Add a logistic model's ``probability`` of label 1 and the ``prediction`` that follows."""
+    scored = points.withColumn("probability", sigmoid(model.margin()))
+    return scored.withColumn("prediction", above(F.col("probability")))

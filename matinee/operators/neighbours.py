@@ -1,0 +1,149 @@
+"""The exact best matches of every query vector among a table of item vectors."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.operators.ordering import first_rows
+from matinee.operators.tiles import Tiling, as_matrix, first_copies, pair_dots, place_in_run, unit_rows
+
+# Cosines are compared after rounding, so that parallel vectors tie.
+COSINE_DECIMALS = 9
+
+_SCORES_AT_ONCE = 2**22
+_MATCHES = "id bigint, position int, match_id bigint, score double, compared double"
+
+
+def best_matches(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    *,
+    cosine: bool = False,
+    excluded: DataFrame | None = None,
+    tiling: Tiling | None = None,
+) -> DataFrame:
+    """For each query, the ``k`` items with the highest dot product or cosine.
+
+    Both tables have a unique ``id`` and ``features``, which must not be all zeros
+    for a cosine. ``excluded`` lists distinct pairs (``id``, ``match_id``) to pass
+    over. Ties go to the smaller item id. Returns ``id``, ``position``,
+    ``match_id`` and ``score``.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    tiling = tiling or Tiling(queries.sparkSession, [(queries.count(), items.count())])
+    asking = tiling.spread_queries(queries, "id")
+    if excluded is not None:
+        placed = tiling.place_pairs(excluded, "id", "match_id")
+        asking = asking.unionByName(placed, allowMissingColumns=True)
+    offered = tiling.spread_items(items, "id").withColumnsRenamed({"id": "item", "features": "vector"})
+    matches = tiling.apply(
+        asking, offered, lambda left, right: _best_in_tile(left, right, k, cosine), _MATCHES
+    )
+    if tiling.splits_items:
+        matches = first_rows(matches, ["id"], [F.desc("compared"), "match_id"], k)
+    return matches.drop("compared")
+
+
+def _best_in_tile(asking: pa.Table, offered: pa.Table, k: int, cosine: bool) -> pa.Table:
+    """Screen a tile in single precision, then rank the few survivors by their exact scores."""
+    queries = asking.filter(asking["features"].is_valid()).sort_by("id")
+    if not len(queries) or not len(offered):
+        return pa.table({})
+    query_ids, left = queries["id"].to_numpy(), as_matrix(queries["features"])
+    offered = offered.sort_by("item")
+    item_ids, right = offered["item"].to_numpy(), as_matrix(offered["vector"])
+    barred_rows, barred_columns = _barred_pairs(asking, query_ids, item_ids)
+
+    # Among equal vectors only the first k that a query may take can win.
+    copies_needed = k + np.bincount(barred_rows, minlength=len(left))
+    original = first_copies(right)
+    by_original = np.argsort(original, kind="stable")
+    copy_no = np.empty(len(right), np.int64)
+    copy_no[by_original] = place_in_run(original[by_original])
+    useful = copy_no < copies_needed.max()
+    if not useful.all():
+        item_ids, right, copy_no = item_ids[useful], right[useful], copy_no[useful]
+        barred_rows, barred_columns = _barred_pairs(asking, query_ids, item_ids)
+
+    left_lengths, right_lengths = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
+    coarse_left = unit_rows(left).astype(np.float32)
+    coarse_right = (unit_rows(right) if cosine else right / (right_lengths.max() or 1)).astype(np.float32)
+    step = max(1, _SCORES_AT_ONCE // len(right))
+    found = []
+    for start in range(0, len(left), step):
+        barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
+        rows, columns = _screen(
+            coarse_left[start : start + step],
+            coarse_right,
+            (barred_columns[barred], barred_rows[barred] - start),
+            k,
+        )
+        can_win = copy_no[columns] < copies_needed[rows + start]
+        rows, columns = rows[can_win] + start, columns[can_win]
+        compared = scores = pair_dots(left, rows, right, columns)
+        if cosine:
+            scores = scores / (left_lengths[rows] * right_lengths[columns])
+            compared = np.round(scores, COSINE_DECIMALS)
+        order = np.lexsort((columns, -compared, rows))
+        places = place_in_run(rows[order])
+        best = order[places < k]
+        found.append(
+            pa.table(
+                {
+                    "id": query_ids[rows[best]],
+                    "position": (places[places < k] + 1).astype(np.int32),
+                    "match_id": item_ids[columns[best]],
+                    "score": scores[best],
+                    "compared": compared[best],
+                }
+            )
+        )
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _barred_pairs(
+    asking: pa.Table, query_ids: np.ndarray, item_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tile's excluded pairs as indexes into its queries and items, sorted by query."""
+    if "match_id" not in asking.column_names:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    pairs = asking.select(["id", "match_id"]).drop_null().sort_by("id")
+    ids, match_ids = pairs["id"].to_numpy(), pairs["match_id"].to_numpy()
+    rows = np.searchsorted(query_ids[:-1], ids)
+    columns = np.searchsorted(item_ids[:-1], match_ids)
+    present = (query_ids[rows] == ids) & (item_ids[columns] == match_ids)
+    return rows[present], columns[present]
+
+
+def _screen(
+    queries: np.ndarray, items: np.ndarray, barred: tuple[np.ndarray, np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The (query, item) pairs that may be among the best ``k``, for vectors no longer than 1.
+
+    The items are cut into runs. At least ``k`` items reach the ``k``-th highest
+    of the runs' maxima, so whatever falls short of it by more than the error of
+    single precision is out. That takes one pass over the scores and no sort.
+    """
+    run_length = math.ceil(math.sqrt(len(items) / k))
+    n_runs = max(k, math.ceil(len(items) / run_length))
+    scores = np.empty((n_runs * run_length, len(queries)), np.float32)
+    np.matmul(items, queries.T, out=scores[: len(items)])
+    scores[len(items) :] = -np.inf
+    # A zero query ties with every item, so its best are simply the first.
+    scores[: len(items), ~queries.any(axis=1)] = -np.arange(len(items))[:, None]
+    scores[barred] = -np.inf
+
+    runs = scores.reshape(n_runs, run_length, len(queries))
+    maxima = np.ascontiguousarray(runs.max(axis=1).T)
+    error = 2 * (items.shape[1] + 2) * np.finfo(np.float32).eps
+    floor = np.maximum(np.partition(maxima, -k, axis=1)[:, -k] - error, np.finfo(np.float32).min)
+    rows, run_numbers = np.nonzero(maxima >= floor[:, None])
+    hits, offsets = np.nonzero(runs[run_numbers, :, rows] >= floor[rows, None])
+    return rows[hits], run_numbers[hits] * run_length + offsets

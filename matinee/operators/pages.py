@@ -1,0 +1,111 @@
+"""From raw page records to labelled points, and statistics of their features.
+
+*Points* are rows with an integer ``label`` and one double column per feature,
+named ``f0``, ``f1`` and so on.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions.numbers import finite_numbers
+from matinee.functions.text import strip_quotes
+from matinee.operators.encoding import dictionary
+from matinee.sources.delimited import MISSING
+
+
+def feature_columns(rows: DataFrame) -> list[str]:
+    """The names of the feature columns, in order."""
+    return [name for name in rows.columns if re.fullmatch(r"f\d+", name)]
+
+
+def clean_category() -> Column:
+    """The category without quotes; a null one is the same as the mark for a missing one."""
+    return F.coalesce(strip_quotes(F.col("category")), F.lit(MISSING))
+
+
+def clean_features(pages: DataFrame) -> DataFrame:
+    """Parse the raw measurements. Whatever is not a finite number becomes 0."""
+    names = feature_columns(pages)
+    numbers = finite_numbers(F.transform(F.expr(f"array({', '.join(names)})"), strip_quotes))
+    others = pages.drop(*names).columns
+    return pages.select(*others, numbers.alias("_numbers")).selectExpr(
+        *others, *(f"coalesce(get(_numbers, {at}), 0D) AS {name}" for at, name in enumerate(names))
+    )
+
+
+def judged(pages: DataFrame) -> DataFrame:
+    """The pages labelled 0 or 1, with a clean label and category but raw measurements."""
+    label = strip_quotes(F.col("label"))
+    return (
+        pages.drop("url", "page_ref", "body")
+        .where(label.isin("0", "1"))
+        .withColumns({"label": F.when(label == "1", 1).otherwise(0), "category": clean_category()})
+    )
+
+
+def to_points(pages: DataFrame) -> DataFrame:
+    """The judged pages as points."""
+    return clean_features(judged(pages))
+
+
+def clamp_negatives(points: DataFrame) -> DataFrame:
+    """The points with every negative feature raised to 0."""
+    names = feature_columns(points)
+    return points.selectExpr(*points.drop(*names).columns, *(f"greatest({x}, 0D) AS {x}" for x in names))
+
+
+def feature_vector(points: DataFrame) -> Column:
+    """A point's features as one array."""
+    return F.expr(f"array({', '.join(feature_columns(points))})")
+
+
+def category_dictionary(pages: DataFrame) -> DataFrame:
+    """Each clean ``category`` with its ``category_index``, in code point order, and ``n_rows``."""
+    indexed = dictionary(pages, "category", "category_index", "n_rows")
+    return indexed.withColumn("category_index", F.col("category_index").cast("int"))
+
+
+def feature_values(points: DataFrame, *kept: str) -> DataFrame:
+    """One row per point and feature: the ``kept`` columns, the feature's ``slot`` and its ``value``."""
+    return points.select(*kept, F.posexplode(feature_vector(points)).alias("slot", "value"))
+
+
+def name_slots(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the column ``slot`` by the name of the ``feature``."""
+    feature = F.get(F.lit(list(names)), F.col("slot"))
+    return rows.withColumn("slot", feature).withColumnRenamed("slot", "feature")
+
+
+def summarize_features(points: DataFrame, *by: str) -> DataFrame:
+    """Per feature and group: count, mean, sample variance, range, non-zeros and norms."""
+    value = F.col("value")
+    varies = F.min(value) < F.max(value)
+    summary = (
+        feature_values(points, *by)
+        .groupBy(*by, "slot")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(value).alias("mean"),
+            F.when(varies, F.var_samp(value)).otherwise(0.0).alias("variance"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.count_if(value != 0).alias("n_nonzero"),
+            F.sum(F.abs(value)).alias("norm_l1"),
+            F.sqrt(F.sum(value * value)).alias("norm_l2"),
+        )
+    )
+    return name_slots(summary, feature_columns(points))
+
+
+def feature_quantiles(points: DataFrame, n_bins: int, error: float = 0.001) -> DataFrame:
+    """The values that cut each feature into equally filled bins, to within ``error`` of the rows."""
+    shares = [cut / n_bins for cut in range(1, n_bins)]
+    cuts = F.percentile_approx("value", shares, int(1 / error))
+    per_slot = feature_values(points).groupBy("slot").agg(cuts.alias("cuts"))
+    rows = per_slot.select("slot", F.posexplode("cuts").alias("cut", "value"))
+    return name_slots(rows.withColumn("cut", F.col("cut") + 1), feature_columns(points))

@@ -1,0 +1,149 @@
+"""Descriptive statistics of users, movies and ratings."""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions.text import release_year
+from matinee.operators.catalogue import term_rows, with_filled_years
+from matinee.operators.encoding import value_counts
+from matinee.operators.lookup import attach
+from matinee.operators.ordering import number_rows
+from matinee.operators.ratings import is_valid_rating
+from matinee.workspace import materialize
+
+# The year in which the ages of movies are taken.
+AS_OF_YEAR = 1998
+
+# 2^16 buckets give a distinct count a standard error of 0.4%.
+_SKETCH_BITS = 16
+
+
+def rating_statistics(rating: Column | str = "rating") -> list[Column]:
+    """Aggregates for the count, range and mean of the non-null ratings."""
+    return [
+        F.count(rating).alias("n_ratings"),
+        F.min(rating).alias("min_rating"),
+        F.max(rating).alias("max_rating"),
+        F.avg(rating).alias("mean_rating"),
+    ]
+
+
+def row_count(table: DataFrame) -> Column:
+    """The number of rows of a table, as a scalar subquery."""
+    return table.agg(F.count("*")).scalar()
+
+
+def summarize_users(users: DataFrame) -> DataFrame:
+    """One row: the number of users, their genders, and the numbers of occupations and zip codes."""
+    values = users.unpivot([], ["gender", "occupation", "zip_code"], "field", "value")
+
+    def of(field: str, column: str = "value") -> Column:
+        return F.when(F.col("field") == field, F.col(column))
+
+    return (
+        values.groupBy("field", "value")
+        .count()
+        .agg(
+            F.coalesce(F.sum(of("gender", "count")), F.lit(0)).alias("n_users"),
+            F.sort_array(F.collect_list(of("gender"))).alias("genders"),
+            F.count(of("occupation")).alias("n_occupations"),
+            F.count(of("zip_code")).alias("n_zip_codes"),
+        )
+    )
+
+
+def summarize_movies(movies: DataFrame) -> DataFrame:
+    """One row: the numbers of movies, of dated ones and of title terms, and the mean year."""
+    n_terms = row_count(term_rows(movies).select("term").distinct())
+    return (
+        movies.select(release_year(F.col("release_date")).alias("year"))
+        .agg(
+            F.count("*").alias("n_movies"),
+            F.count("year").alias("n_dated"),
+            F.avg("year").alias("mean_year"),
+        )
+        .withColumn("n_terms", n_terms)
+    )
+
+
+def summarize_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row on the whole log: valid and skipped rows, range, mean, and ratings per user and movie."""
+    count, *spread = rating_statistics(F.when(is_valid_rating(), F.col("rating")))
+    totals = ratings.agg(count, F.count_if(~is_valid_rating()).alias("n_skipped"), *spread)
+    return totals.withColumns(
+        {
+            "ratings_per_user": F.try_divide("n_ratings", row_count(users)),
+            "ratings_per_movie": F.try_divide("n_ratings", row_count(movies)),
+        }
+    )
+
+
+def rarest_first(rows: DataFrame, column: str, count: str) -> DataFrame:
+    """The counts of a column's values, with a ``position`` by ascending count, then value."""
+    return number_rows(materialize(value_counts(rows, column, count)), [count, column], "position")
+
+
+def movie_ages(movies: DataFrame, as_of: int = AS_OF_YEAR) -> DataFrame:
+    """The number of movies of each age. Undated ones share the age of the mean year."""
+    by_year = value_counts(with_filled_years(movies), "filled_year", "n_movies")
+    age = F.round(as_of - F.col("filled_year"), 6).alias("movie_age")
+    return by_year.groupBy(age).agg(F.sum("n_movies").alias("n_movies"))
+
+
+def ratings_by_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rating statistics and title of every movie that is rated, in the catalogue, or both."""
+    per_movie = ratings.groupBy("item_id").agg(
+        *rating_statistics(), F.count_distinct("user_id").alias("n_users")
+    )
+    return (
+        movies.select("item_id", "title")
+        .join(per_movie, "item_id", "full")
+        .fillna(0, ["n_ratings", "n_users"])
+        .select("item_id", "title", "n_ratings", "n_users", "min_rating", "max_rating", "mean_rating")
+    )
+
+
+def ratings_by_occupation_and_age(
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, as_of: int = AS_OF_YEAR
+) -> DataFrame:
+    """How often and how well each occupation rates movies of each age.
+
+    Ratings are summed per user and age before they meet the profiles, which
+    shrinks the busiest user to a row per year and makes users easy to count.
+    """
+    ages = movies.select("item_id", (as_of - release_year(F.col("release_date"))).alias("movie_age"))
+    ratings = ratings.select("user_id", "item_id", "rating")
+    per_user = (
+        attach(ratings, ages, "item_id", "inner", keys_like=ratings)
+        .groupBy("user_id", "movie_age")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    )
+    return (
+        per_user.join(users.select("user_id", "occupation"), "user_id")
+        .groupBy("occupation", "movie_age")
+        .agg(
+            F.sum("n").alias("n_ratings"),
+            F.count("*").alias("n_users"),
+            (F.sum("stars") / F.sum("n")).alias("mean_rating"),
+        )
+    )
+
+
+def estimate_distinct(rows: DataFrame, measures: dict[str, list[str]]) -> DataFrame:
+    """For each named list of columns, an ``estimate`` of its distinct values without nulls.
+
+    All measures share one scan, and only fixed-size sketches are shuffled.
+    """
+
+    def estimate(columns: list[str]) -> Column:
+        complete = reduce(and_, (F.col(column).isNotNull() for column in columns))
+        sketch = F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SKETCH_BITS)
+        return F.hll_sketch_estimate(sketch)
+
+    estimates = rows.agg(*(estimate(columns).alias(name) for name, columns in measures.items()))
+    return estimates.unpivot([], list(measures), "measure", "estimate")

@@ -1,0 +1,79 @@
+"""The rules that rating data should keep before anything is trained on it."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matinee.operators.lookup import attach
+from matinee.operators.profiles import row_count
+from matinee.operators.ratings import is_valid_rating, rated_pairs, valid_ratings
+from matinee.workspace import materialize
+
+MIN_RATED_MOVIES = 20
+
+RATING_RULES = ("rating_range", "missing_time", "unknown_user", "unknown_movie", "repeated_pair")
+PROFILE_RULES = ("incomplete_profile", "few_ratings")
+
+
+def has_complete_profile() -> Column:
+    """Whether age, gender, occupation and zip code are all filled in; never null."""
+    filled = (F.col("gender") != "") & (F.col("occupation") != "") & (F.col("zip_code") != "")
+    return F.col("age").isNotNull() & F.coalesce(filled, F.lit(False))
+
+
+def active_users(ratings: DataFrame, min_movies: int = MIN_RATED_MOVIES) -> DataFrame:
+    """The ids of the users who gave valid ratings to at least ``min_movies`` distinct movies."""
+    counts = rated_pairs(valid_ratings(ratings)).groupBy("user_id").count()
+    return counts.where(F.col("count") >= min_movies).select("user_id")
+
+
+def eligible_ratings(ratings: DataFrame, users: DataFrame, min_movies: int = MIN_RATED_MOVIES) -> DataFrame:
+    """The valid ratings of active users with a complete profile."""
+    complete = users.where(has_complete_profile())
+    eligible = materialize(active_users(ratings, min_movies).join(complete, "user_id", "left_semi"))
+    valid = valid_ratings(ratings)
+    return attach(valid, eligible, "user_id", "inner", keys_like=valid).select(*ratings.columns)
+
+
+def violations(
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, min_movies: int = MIN_RATED_MOVIES
+) -> DataFrame:
+    """One row per broken ``rule`` and ``key``: a rating's line number or a profile's user id."""
+    found = F.lit(True)
+    repeats = materialize(
+        ratings.groupBy("user_id", "item_id")
+        .agg(F.min("line_no").alias("first_line"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+        .drop("n")
+    )
+    rows = attach(ratings, users.select("user_id", found.alias("has_user")), "user_id", keys_like=ratings)
+    rows = attach(rows, movies.select("item_id", found.alias("has_movie")), "item_id", keys_like=ratings)
+    rows = attach(rows, repeats, ["user_id", "item_id"], keys_like=ratings)
+    rating_faults = (
+        ~is_valid_rating(),
+        F.col("ts").isNull(),
+        F.col("has_user").isNull(),
+        F.col("has_movie").isNull(),
+        F.col("line_no") > F.col("first_line"),
+    )
+    profiles = users.join(active_users(ratings, min_movies).withColumn("active", found), "user_id", "left")
+    profile_faults = (~has_complete_profile(), F.col("active").isNull())
+    return _failures(rows, "line_no", dict(zip(RATING_RULES, rating_faults))).unionByName(
+        _failures(profiles, "user_id", dict(zip(PROFILE_RULES, profile_faults)))
+    )
+
+
+def _failures(rows: DataFrame, key: str, faults: dict[str, Column]) -> DataFrame:
+    broken = F.explode(F.array(*(F.when(fault, rule) for rule, fault in faults.items())))
+    return rows.select(broken.alias("rule"), F.col(key).alias("key")).where(F.col("rule").isNotNull())
+
+
+def rule_report(failures: DataFrame, ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """For every rule, broken or not, how many rows were checked and how many failed."""
+    rules = [*RATING_RULES, *PROFILE_RULES]
+    counts = failures.agg(*(F.count_if(F.col("rule") == rule).alias(rule) for rule in rules))
+    n_checked = F.when(F.col("rule").isin(*RATING_RULES), row_count(ratings)).otherwise(row_count(users))
+    return counts.unpivot([], rules, "rule", "n_failed").select(
+        "rule", n_checked.alias("n_checked"), "n_failed"
+    )

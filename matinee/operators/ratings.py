@@ -1,0 +1,52 @@
+"""The rating log: which rows count, and what they say about each user."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matinee.operators.ordering import first_rows, number_rows
+
+MIN_RATING, MAX_RATING = 1, 5
+
+
+def is_valid_rating() -> Column:
+    """Whether a row's rating lies on the scale of stars; never null."""
+    return F.col("rating").isNotNull() & F.col("rating").between(MIN_RATING, MAX_RATING)
+
+
+def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """The rows whose rating lies on the scale. Repeated rows stay."""
+    return ratings.where(is_valid_rating())
+
+
+def triples(ratings: DataFrame) -> DataFrame:
+    """What a recommender trains on: the time dropped and the rating as a double."""
+    return ratings.drop("ts").withColumn("rating", F.col("rating").cast("double"))
+
+
+def rated_pairs(ratings: DataFrame) -> DataFrame:
+    """The distinct pairs of ``user_id`` and ``item_id``."""
+    return ratings.select("user_id", "item_id").distinct()
+
+
+def item_sets(ratings: DataFrame) -> DataFrame:
+    """Each user's distinct movies as one ascending array.
+
+    Repeats are removed across the cluster first, so even the busiest user's task
+    holds no more than that user's own result row. The metrics use `rated_pairs`.
+    """
+    item_ids = F.sort_array(F.collect_list("item_id")).alias("item_ids")
+    return rated_pairs(ratings).groupBy("user_id").agg(F.count("*").alias("n_items"), item_ids)
+
+
+def histories(ratings: DataFrame) -> DataFrame:
+    """All ratings with their ``position`` in the user's history, best first."""
+    keyed = ratings.withColumn("_worse", -F.col("rating"))
+    return number_rows(keyed, ["_worse", "item_id", "line_no"], "position", ["user_id"]).drop("_worse")
+
+
+def favourites(ratings: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` entries of each user's history."""
+    rows = ratings.select("user_id", "item_id", "rating")
+    return first_rows(rows, ["user_id"], [F.desc("rating"), "item_id"], k)

@@ -1,0 +1,74 @@
+"""Standardising features to mean 0 and sample variance 1."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from matinee.functions.literals import sql_double
+from matinee.operators.pages import feature_columns, summarize_features
+
+
+@dataclass(frozen=True, eq=False)
+class Scaler:
+    """The means and sample variances that ``n_rows`` training points had.
+
+    They are those of the ``features`` and then, if any, of the one-hot slots of
+    ``category_index``. A constant feature is scaled to 0.
+    """
+
+    features: Sequence[str]
+    n_rows: int
+    means: np.ndarray
+    variances: np.ndarray
+
+    @classmethod
+    def fit(cls, points: DataFrame) -> Scaler:
+        """Measure the features in one pass."""
+        return cls._from_summary(feature_columns(points), summarize_features(points).collect())
+
+    @classmethod
+    def fit_without_each(cls, points: DataFrame, folds: Sequence[int]) -> list[Scaler]:
+        """For each ``fold``, the scaler of all the other folds, in one pass."""
+        copies = points.withColumn("left_out", F.explode(F.lit(list(folds))))
+        summary = summarize_features(copies.where(F.col("fold") != F.col("left_out")), "left_out").collect()
+        names = feature_columns(points)
+        return [cls._from_summary(names, (row for row in summary if row.left_out == fold)) for fold in folds]
+
+    @classmethod
+    def identity(cls, points: DataFrame) -> Scaler:
+        """A scaler that leaves the features as they are."""
+        names = feature_columns(points)
+        return cls(names, 0, np.zeros(len(names)), np.ones(len(names)))
+
+    @classmethod
+    def _from_summary(cls, names: Sequence[str], summary: Iterable[Row]) -> Scaler:
+        rows = {row.feature: row for row in summary}
+        if not rows:
+            return cls(names, 0, np.zeros(len(names)), np.zeros(len(names)))
+        means, variances = np.array([(rows[name].mean, rows[name].variance) for name in names]).T
+        return cls(names, rows[names[0]].n_rows, means, variances)
+
+    def with_categories(self, counts: Sequence[int]) -> Scaler:
+        """Add a one-hot slot per category. Its statistics follow from the category's row count."""
+        shares = np.array(counts, float) / max(self.n_rows, 1)
+        variances = shares * (1 - shares) * self.n_rows / max(self.n_rows - 1, 1)
+        return Scaler(self.features, self.n_rows, np.r_[self.means, shares], np.r_[self.variances, variances])
+
+    @property
+    def factors(self) -> np.ndarray:
+        """What each centred feature is multiplied by."""
+        deviations = np.sqrt(self.variances)
+        return np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+
+    def vector(self) -> Column:
+        """A point's standardised features as one array."""
+        terms = (
+            f"({name} - {sql_double(mean)}) * {sql_double(factor)} + 0D"
+            for name, mean, factor in zip(self.features, self.means, self.factors)
+        )
+        return F.expr(f"array({', '.join(terms)})")

@@ -1,0 +1,142 @@
+"""Nearly best matches, for tables too large to score every pair.
+
+Queries that point the same way like the same items. They are clustered by
+direction, each cluster shortlists the items that score highest for its centre,
+and a query is ranked exactly against its cluster's shortlist only.
+
+The length of the shortlists is not guessed. A few hundred probe queries are
+answered exactly, and the lists are made just long enough to hold the wanted share
+of those answers. Vectors without any structure thus cost more, not quality.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from matinee.operators.neighbours import best_matches
+from matinee.operators.tiles import Tiling, as_matrix, unit_rows
+
+RECALL = 0.96
+QUERIES_PER_CLUSTER = 2_000
+MIN_CLUSTERS, MAX_CLUSTERS = 8, 4_096
+
+# The sizes of the samples that tune the search. They do not grow with the tables.
+_SAMPLES_PER_CLUSTER = 48
+_ITEM_SAMPLES = 16_384
+_PROBES = 512
+
+_CLUSTERING_STEPS = 10
+_ROWS_AT_ONCE = 1_024
+
+log = logging.getLogger(__name__)
+
+
+def nearly_best_matches(
+    queries: DataFrame, items: DataFrame, k: int, *, cosine: bool = False, recall: float = RECALL
+) -> DataFrame:
+    """Like `best_matches`, but only about ``recall`` of the true matches are found.
+
+    Every query still gets ``k`` matches, and their scores are exact.
+    """
+    spark = queries.sparkSession
+    n_queries, n_items = queries.count(), items.count()
+    n_clusters = min(MAX_CLUSTERS, max(MIN_CLUSTERS, n_queries // QUERIES_PER_CLUSTER))
+    training = _directed(_sample(queries, n_queries, _SAMPLES_PER_CLUSTER * n_clusters, seed=1))
+    probes = _directed(_sample(queries, n_queries, _PROBES, seed=2))
+    if n_items <= k or not len(training) or not len(probes):
+        return best_matches(queries, items, k, cosine=cosine)
+    centres = _cluster_directions(unit_rows(training), n_clusters)
+    prepare = unit_rows if cosine else np.asarray
+
+    sampled_items = prepare(_sample(items, n_items, _ITEM_SAMPLES, seed=3))
+    asker, answers = _exact_answers(probes, items, n_items, k, cosine)
+    clusters = _nearest(centres, probes)[asker]
+    depths = np.concatenate(
+        [
+            _count_above(sampled_items @ centres[at], prepare(answers[clusters == at]) @ centres[at])
+            for at in np.unique(clusters)
+        ]
+    )
+    depth = max(k, int(np.quantile(depths, recall, method="higher")) + 1)
+    floors, shares = np.array([_floor(sampled_items @ centre, depth) for centre in centres]).T
+    log.info("shortlists hold %.1f%% of the items on average", 100 * shares.mean())
+
+    members = np.bincount(_nearest(centres, training), minlength=len(centres)) / len(training)
+    tiling = Tiling(spark, list(zip(members * n_queries, shares * n_items)))
+    clustered = _into_cells(queries, lambda rows: (np.arange(len(rows)), _nearest(centres, rows)))
+    shortlisted = _into_cells(items, lambda rows: np.nonzero(prepare(rows) @ centres.T >= floors))
+    return best_matches(clustered, shortlisted, k, cosine=cosine, tiling=tiling)
+
+
+def _sample(vectors: DataFrame, count: int, wanted: int, seed: int) -> np.ndarray:
+    """About ``wanted`` vectors, chosen by a hash of the id so that every run takes the same."""
+    chosen = vectors.where(F.pmod(F.xxhash64("id", F.lit(seed)), max(count, 1)) < wanted)
+    return as_matrix(chosen.toArrow().sort_by("id")["features"])
+
+
+def _directed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors that are not all zeros. Any item is a best match for the others."""
+    return vectors[vectors.any(axis=1)]
+
+
+def _exact_answers(
+    probes: np.ndarray, items: DataFrame, n_items: int, k: int, cosine: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of each probe's true matches, and the probe that each belongs to."""
+    spark = items.sparkSession
+    asking = spark.createDataFrame(pa.table({"id": np.arange(len(probes)), "features": list(probes)}))
+    tiling = Tiling(spark, [(len(probes), n_items)])
+    matches = best_matches(asking, items, k, cosine=cosine, tiling=tiling)
+    wanted = matches.select(F.col("id").alias("probe"), F.col("match_id").alias("id"))
+    answers = items.join(F.broadcast(wanted), "id").toArrow()
+    return answers["probe"].to_numpy(), as_matrix(answers["features"])
+
+
+def _nearest(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    parts = np.array_split(vectors, 1 + len(vectors) // _ROWS_AT_ONCE)
+    return np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
+
+
+def _cluster_directions(directions: np.ndarray, n_clusters: int) -> np.ndarray:
+    """Spherical k-means. Centres that attract no sample are dropped."""
+    centres = np.random.default_rng(0).permutation(np.unique(directions, axis=0))[:n_clusters]
+    for _ in range(_CLUSTERING_STEPS):
+        nearest = _nearest(centres, directions)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, directions)
+        centres = unit_rows(sums[np.unique(nearest)])
+    return centres
+
+
+def _count_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    return len(scores) - np.searchsorted(np.sort(scores), thresholds, side="right")
+
+
+def _floor(scores: np.ndarray, depth: int) -> tuple[float, float]:
+    """A score just below the ``depth`` highest, and the share of scores that reach it."""
+    if depth >= len(scores):
+        return -np.inf, 1.0
+    floor = np.partition(scores, -depth)[-depth] - 1e-9 * np.abs(scores).max()
+    return floor, (scores >= floor).mean()
+
+
+def _into_cells(
+    vectors: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """One row per vector and ``cell``; ``choose`` maps a matrix to (row, cell) pairs."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                part = batch.slice(start, _ROWS_AT_ONCE)
+                rows, cells = choose(as_matrix(part["features"]))
+                yield part.take(rows).append_column("cell", pa.array(cells, pa.int32()))
+
+    return vectors.mapInArrow(assign, StructType(list(vectors.schema)).add("cell", "integer"))

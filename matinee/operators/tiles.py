@@ -1,0 +1,135 @@
+"""Matrix products of two vector tables, cut into tiles of bounded size.
+
+Ranking a catalogue for every user is a product of two tall matrices. Both are
+hashed into blocks, and each pair of blocks meets in one task as a tile, where
+BLAS multiplies them and only a few rows per query come out. Nothing is broadcast
+and no pair of vectors ever becomes a row.
+
+Approximate methods first sort both sides into cells, and only blocks of the same
+cell meet. Exact methods use a single cell.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matinee.functions.literals import constant
+from matinee.workspace import task_count
+
+BLOCK_VECTORS = 65_536
+MAX_TASKS = 200_000
+
+_SMALLEST_TILE_PAIRS = 1_000_000
+_PAIRS_AT_ONCE = 4_096
+
+
+class Tiling:
+    """The tiles for cells of given sizes, each a pair (number of queries, number of items)."""
+
+    def __init__(self, spark: SparkSession, cells: Sequence[tuple[float, float]]):
+        all_pairs = max(1.0, sum(n_queries * n_items for n_queries, n_items in cells))
+        tasks = task_count(spark, all_pairs, _SMALLEST_TILE_PAIRS, BLOCK_VECTORS**2)
+        heights, widths = [], []
+        for n_queries, n_items in cells:
+            width = max(1, math.ceil(n_items / BLOCK_VECTORS))
+            fair_share = round(tasks * n_queries * n_items / all_pairs / width)
+            heights.append(max(1, fair_share, math.ceil(n_queries / BLOCK_VECTORS)))
+            widths.append(width)
+        *firsts, n_tiles = accumulate((h * w for h, w in zip(heights, widths)), initial=0)
+        self.splits_items = max(widths) > 1
+        self._tasks = min(n_tiles, MAX_TASKS, self._tasks_for(spark, cells, heights, widths, tasks))
+        self._first, self._height, self._width = (
+            constant(values, "array<int>")[F.col("cell")] if len(cells) > 1 else F.lit(values[0])
+            for values in (firsts, heights, widths)
+        )
+
+    @staticmethod
+    def _tasks_for(spark, cells, heights, widths, for_pairs: int) -> int:
+        """Enough tasks for the multiplying, and also for the rows that are shuffled."""
+        rows = sum(q * w + i * h for (q, i), h, w in zip(cells, heights, widths))
+        return max(for_pairs, task_count(spark, rows, BLOCK_VECTORS, 8 * BLOCK_VECTORS))
+
+    def _tile(self, row: Column, column: Column) -> Column:
+        return (self._first + row * self._width + column).cast("int")
+
+    def _row(self, *key: str) -> Column:
+        return F.pmod(F.xxhash64(*key), self._height)
+
+    def _column(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), self._width)
+
+    def spread_queries(self, queries: DataFrame, *key: str) -> DataFrame:
+        """Copy each query to the tiles of its block: one for each block of items."""
+        row = self._row(*key)
+        tiles = F.sequence(self._tile(row, F.lit(0)), self._tile(row, self._width - 1))
+        return queries.withColumn("tile", F.explode(tiles)).drop("cell")
+
+    def spread_items(self, items: DataFrame, key: str) -> DataFrame:
+        """Copy each item to the tiles of its block: one for each block of queries."""
+        column = self._column(key)
+        first, last = self._tile(F.lit(0), column), self._tile(self._height - 1, column)
+        return items.withColumn("tile", F.explode(F.sequence(first, last, self._width))).drop("cell")
+
+    def place_pairs(self, pairs: DataFrame, query_key: str, item_key: str) -> DataFrame:
+        """Send each pair of a query and an item to the one tile where the two meet."""
+        return pairs.withColumn("tile", self._tile(self._row(query_key), self._column(item_key)))
+
+    def apply(
+        self,
+        queries: DataFrame,
+        items: DataFrame,
+        on_tile: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call ``on_tile`` with the queries and the items of each tile."""
+        left, right = (
+            side.repartitionById(self._tasks, F.col("tile")).groupBy("tile")
+            for side in (queries, items)
+        )
+        return left.cogroup(right).applyInArrow(on_tile, schema)
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long, non-null lists as a matrix of doubles."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1; zero rows stay zero."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1.0)
+
+
+def first_copies(matrix: np.ndarray) -> np.ndarray:
+    """For each row, the index of the first row that equals it."""
+    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+    _, first, group = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return first[group]
+
+
+def pair_dots(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The dot products of chosen pairs, summed from left to right.
+
+    BLAS may give equal vectors scores that differ in the last bit. These scores
+    depend on the two vectors alone and equal those of `functions.vectors.dot`.
+    """
+    scores = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        scores[part] = np.cumsum(left[rows[part]] * right[columns[part]], axis=1)[:, -1]
+    return scores + 0.0
+
+
+def place_in_run(values: np.ndarray) -> np.ndarray:
+    """For sorted values, how many equal ones come before each."""
+    return np.arange(len(values)) - np.searchsorted(values, values)

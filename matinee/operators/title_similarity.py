@@ -1,0 +1,178 @@
+"""Every movie's exact nearest titles, without pairing up the movies that share a word.
+
+A word like "The" is in a fixed share of all titles, so the pairs that share a
+word grow with the square of the catalogue. But of all titles that contain some
+set of terms, only the ``k + 1`` shortest can be among the ``k`` nearest of a title
+with which they share exactly that set. So each title lists the subsets of its
+terms and meets only the *leaders* of each subset, which is linear work.
+
+A title lists the subsets of its commonest few terms only, its *tail*. That settles
+every pair whose rarest shared term is in both tails. The remaining pairs share a
+term from the *head* of a long title. They are found by a prefix-filtered join
+(Xiao et al., "Top-k Set Similarity Joins", 2009), which skips whatever cannot
+beat the matches already known.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions.text import distinct_title_terms
+from matinee.operators.lookup import attach
+from matinee.operators.neighbours import COSINE_DECIMALS
+from matinee.operators.ordering import first_rows
+from matinee.workspace import materialize
+
+TAIL_TERMS = 8
+
+
+def nearest_titles(movies: DataFrame, k: int) -> DataFrame:
+    """For each movie, the ``k`` others whose sets of title terms have the highest cosine to its own.
+
+    Only movies that share a term count, and ties go to the smaller id. Returns
+    ``item_id``, ``position``, ``similar_id`` and ``cosine``.
+    """
+    titles = movies.select(
+        F.col("item_id").alias("id"),
+        F.array_join(distinct_title_terms(F.col("title")), " ").alias("wording"),
+    )
+    # Of many titles with the same terms, only the first k + 1 can be anyone's match.
+    first_copies = first_rows(titles, ["wording"], ["id"], k + 1, "copy_no")
+    first_copies = materialize(first_copies).where(F.col("wording") != "")
+    sets = materialize(_shared_terms(first_copies))
+
+    matches = _best(_overlaps_with_leaders(sets, k), k)
+    longest, most_shared = sets.select(F.max("size"), F.max(F.size("terms"))).first()
+    if (most_shared or 0) > TAIL_TERMS:
+        matches = materialize(matches)
+        challengers = _best(_overlaps_in_heads(sets, matches.where(F.col("position") == k), longest), k)
+        pairs = matches.unionByName(challengers).repartition("id").groupBy(*_PAIR)
+        matches = _best(pairs.agg(F.max("overlap").alias("overlap")), k)
+
+    found = matches.select("id", "position", "other", "cosine")
+    return found.union(_later_copies(titles, first_copies, k)).toDF(
+        "item_id", "position", "similar_id", "cosine"
+    )
+
+
+_PAIR = ("id", "size", "other", "other_size")
+
+
+def _cosine(overlap: Column) -> Column:
+    return overlap / F.sqrt(F.col("size").cast("double") * F.col("other_size"))
+
+
+def _best(overlaps: DataFrame, k: int) -> DataFrame:
+    scored = overlaps.withColumn("cosine", _cosine(F.col("overlap")))
+    compared = F.floor(F.col("cosine") * 10**COSINE_DECIMALS + 0.5)
+    return first_rows(scored, ["id"], [compared.desc(), "other"], k)
+
+
+def _shared_terms(titles: DataFrame) -> DataFrame:
+    """Each title's ``size`` and those of its ``terms`` that another title has too, rarest first."""
+    terms = F.split("wording", " ")
+    entries = titles.select("id", terms.alias("terms")).select(
+        "id", F.size("terms").alias("size"), F.explode("terms").alias("term")
+    )
+    frequencies = materialize(entries.groupBy("term").count().where(F.col("count") > 1))
+    partitions = int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        attach(entries, frequencies, "term", "inner", keys_like=entries)
+        .repartition(partitions, "id")
+        .groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("terms"))
+    )
+
+
+def _overlaps_with_leaders(sets: DataFrame, k: int) -> DataFrame:
+    """A lower bound on the overlap of each title with each leader that it meets.
+
+    The bound is exact where it matters: a true match leads the very subset that it
+    shares. Head terms stand alone, and only serve to give long titles a good first
+    guess among each other.
+    """
+    tail = f"least(size(terms), {TAIL_TERMS})"
+    chosen = ", ".join(
+        f"IF(bit_get(mask, {at}) = 1, get(terms, size(terms) - {at + 1}), NULL)" for at in range(TAIL_TERMS)
+    )
+    tails = sets.selectExpr("*", f"explode(sequence(1, shiftleft(1, {tail}) - 1)) AS mask").selectExpr(
+        "id", "size", f"concat_ws(' ', {chosen}) AS subset", "bit_count(mask) AS tail_terms"
+    )
+    heads = sets.selectExpr(
+        "id", "size", f"explode(slice(terms, 1, size(terms) - {tail})) AS subset", "0 AS tail_terms"
+    )
+    members, key = tails.unionByName(heads), ["subset", "tail_terms"]
+    leader = F.struct(F.col("id").alias("other"), F.col("size").alias("other_size"))
+    leaders = materialize(
+        first_rows(members, key, ["size", "id"], k + 1)
+        .groupBy(*key)
+        .agg(F.collect_list(leader).alias("leaders"))
+        .where(F.size("leaders") > 1)
+    )
+    return (
+        attach(members, leaders, key, "inner", keys_like=members)
+        .select("id", "size", "tail_terms", "leaders")
+        .repartition("id")
+        .select("id", "size", "tail_terms", F.inline("leaders"))
+        .where(F.col("id") != F.col("other"))
+        .groupBy(*_PAIR)
+        .agg((F.max("tail_terms") + F.count_if(F.col("tail_terms") == 0)).alias("overlap"))
+    )
+
+
+def _overlaps_in_heads(sets: DataFrame, last_matches: DataFrame, longest: int) -> DataFrame:
+    """The exact overlap of the pairs that share a head term and might beat a title's last match.
+
+    From their rarest shared term on, two titles can share no more terms than either
+    has left. That bounds the cosine, and with it the sizes worth looking at.
+    """
+    to_beat = last_matches.select("id", (F.col("cosine") - 10.0**-COSINE_DECIMALS).alias("bar"))
+    entries = (
+        sets.join(to_beat, "id", "left")
+        .withColumn("n_terms", F.size("terms"))
+        .select("id", "size", "n_terms", "bar", F.posexplode("terms").alias("at", "term"))
+        .withColumns({"left": F.col("n_terms") - F.col("at"), "bar": F.coalesce("bar", F.lit(0.0))})
+    )
+    smallest = F.greatest(F.col("bar") ** 2 * F.col("size"), F.lit(1.0))
+    largest = F.least(F.try_divide(F.col("left") ** 2, F.col("bar") ** 2 * F.col("size")), F.lit(longest))
+    seeking = materialize(entries.where(smallest <= largest)).withColumn(
+        "size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest)))
+    )
+    offered = sets.select("*", F.posexplode("terms").alias("at", "term")).select(
+        "term",
+        _size_class(F.col("size")).alias("size_class"),
+        F.col("id").alias("other"),
+        F.col("size").alias("other_size"),
+        (F.size("terms") - F.col("at")).alias("other_left"),
+    )
+    key = ["term", "size_class"]
+    in_head, other_in_head = F.col("left") > TAIL_TERMS, F.col("other_left") > TAIL_TERMS
+    offered_tails = offered.where(~other_in_head)
+    met = attach(seeking, offered.where(other_in_head), key, "inner", keys_like=seeking).unionByName(
+        attach(offered_tails, seeking.where(in_head), key, "inner", keys_like=offered_tails)
+    )
+    promising = (F.col("id") != F.col("other")) & (_cosine(F.least("left", "other_left")) >= F.col("bar"))
+    pairs = met.where(promising).select(*_PAIR).distinct()
+    pairs = attach(pairs, sets.select("id", "terms"), "id", "inner")
+    pairs = attach(pairs, sets.selectExpr("id AS other", "terms AS other_terms"), "other", "inner")
+    return pairs.select(*_PAIR, F.size(F.array_intersect("terms", "other_terms")).alias("overlap"))
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log2(size))
+
+
+def _later_copies(titles: DataFrame, first_copies: DataFrame, k: int) -> DataFrame:
+    """The matches of the copies that were set aside, which are simply the first ``k`` copies."""
+    crowded = materialize(
+        first_copies.groupBy("wording")
+        .agg(F.sort_array(F.collect_list("id")).alias("firsts"))
+        .where(F.size("firsts") > k)
+    )
+    return (
+        attach(titles, crowded, "wording", "inner", keys_like=titles)
+        .where(F.col("id") > F.array_max("firsts"))
+        .select("id", F.posexplode(F.slice("firsts", 1, k)))
+        .select("id", F.col("pos") + 1, "col", F.lit(1.0))
+    )

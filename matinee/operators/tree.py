@@ -1,0 +1,90 @@
+"""An entropy decision tree, grown by ``pyspark.ml`` and served as a plain expression."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions.literals import constant, sql_double
+from matinee.operators.linear import BINARY_LABEL
+from matinee.operators.pages import feature_columns, feature_vector
+
+DEPTH = 5
+BINS = 32
+ROOT = 1
+
+# A split or a leaf in the printed form of a tree, which lists the nodes in preorder.
+_PRINTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Node ``n`` sends a point whose feature is at most the threshold to ``2n``, others to ``2n + 1``."""
+
+    splits: dict[int, tuple[str, float]] = field(default_factory=dict)
+    leaves: dict[int, int] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, points: DataFrame, depth: int = DEPTH, bins: int = BINS) -> Tree:
+        """Grow a tree on materialized points, choosing thresholds among each feature's quantiles."""
+        if points.isEmpty():
+            return cls(leaves={ROOT: 0})
+        names = feature_columns(points)
+        training = points.select(
+            F.col("label").alias("label", metadata=BINARY_LABEL),
+            array_to_vector(feature_vector(points)).alias("features"),
+        )
+        fitted = DecisionTreeClassifier(impurity="entropy", maxDepth=depth, maxBins=bins, seed=0).fit(training)
+        tree, waiting = cls(), [ROOT]
+        for slot, threshold, label in _PRINTED_NODE.findall(fitted.toDebugString):
+            node = waiting.pop()
+            if label:
+                tree.leaves[node] = int(float(label))
+            else:
+                tree.splits[node] = (names[int(slot)], float(threshold))
+                waiting += [2 * node + 1, 2 * node]
+        return tree
+
+    def prediction(self) -> Column:
+        """The majority label of a point's leaf; 0 on a tie."""
+        return F.expr(self._walk(ROOT, self.leaves.get))
+
+    def describe(self, points: DataFrame) -> DataFrame:
+        """One row per node that the points reach: its split, counts, entropy and majority label."""
+        per_leaf = points.groupBy(F.expr(self._walk(ROOT, int)).alias("leaf")).agg(
+            F.count("*").alias("n_rows"), F.sum("label").alias("n_positive")
+        )
+        path = F.expr("transform(sequence(0, length(bin(leaf)) - 1), up -> shiftright(leaf, up))")
+        nodes = (
+            per_leaf.withColumn("node_id", F.explode(path))
+            .groupBy("node_id")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
+        )
+        splits = {node: {"feature": name, "threshold": at} for node, (name, at) in self.splits.items()}
+        split = constant(splits, "map<string, struct<feature: string, threshold: double>>")[
+            F.col("node_id").cast("string")
+        ]
+        share = F.col("n_positive") / F.col("n_rows")
+        entropy = sum(F.coalesce(-part * F.log2(part), F.lit(0.0)) for part in (share, 1 - share))
+        return nodes.select(
+            "node_id",
+            split["feature"].alias("feature"),
+            split["threshold"].alias("threshold"),
+            "n_rows",
+            "n_positive",
+            entropy.alias("entropy"),
+            (2 * F.col("n_positive") > F.col("n_rows")).cast("int").alias("prediction"),
+        )
+
+    def _walk(self, node: int, of_leaf: Callable[[int], int]) -> str:
+        if node in self.leaves:
+            return str(of_leaf(node))
+        name, threshold = self.splits[node]
+        left, right = self._walk(2 * node, of_leaf), self._walk(2 * node + 1, of_leaf)
+        return f"IF({name} <= {sql_double(threshold)}, {left}, {right})"
