@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import doubles
-from matinee.functions.vectors import dot, is_nonzero, norm
+from matinee.functions.vectors import dot
 from matinee.operators.lookup import attach
-from matinee.operators.neighbours import COSINE_DECIMALS, best_matches
+from matinee.operators.neighbours import best_matches
 from matinee.operators.ordering import highest_rows
 from matinee.operators.shortlists import RECALL, nearly_best_matches
 from matinee.sources.published import write_table
@@ -57,16 +56,6 @@ class FactorModel:
         )
         return users.unionByName(movies)
 
-    def user_vector(self, user_id: int) -> list[float] | None:
-        """One user's vector, or ``None`` for an unknown user."""
-        row = self.users.where(F.col("user_id") == user_id).select("features").first()
-        return row.features if row else None
-
-    def movie_vector(self, item_id: int) -> list[float] | None:
-        """One movie's vector, or ``None`` for an unknown movie."""
-        row = self.movies.where(F.col("item_id") == item_id).select("features").first()
-        return row.features if row else None
-
     def predict(
         self, pairs: DataFrame, keep_unknown: bool = False, keys_like: DataFrame | None = None
     ) -> DataFrame:
@@ -84,11 +73,15 @@ class FactorModel:
             scored = attach(scored, vectors, keys, how, pairs if keys_like is None else keys_like)
         return scored.select(*pairs.columns, dot("_user", "_movie").alias("prediction"))
 
+    def predict_one(self, user_id: int, item_id: int) -> float | None:
+        """The score of a single pair, or ``None`` if the user or the movie has no vector."""
+        user, movie = vector_of(self.users, "user_id", user_id), vector_of(self.movies, "item_id", item_id)
+        return sum(a * b for a, b in zip(user, movie)) if user and movie else None
+
     def recommend(self, user_id: int, k: int = TOP_K) -> DataFrame:
         """One user's best movies as ``position``, ``item_id``, ``score``; none for an unknown user."""
-        scored = self._movies_beside(self.user_vector(user_id)).select(
-            "item_id", dot("query", "features").alias("score")
-        )
+        pairs = beside_query(self.movies, vector_of(self.users, "user_id", user_id))
+        scored = pairs.select("item_id", dot("query", "features").alias("score"))
         return highest_rows(scored, F.col("score"), "item_id", k)
 
     def recommend_all(self, k: int = TOP_K, excluded: DataFrame | None = None) -> DataFrame:
@@ -102,40 +95,23 @@ class FactorModel:
         return matches.toDF("user_id", "position", "item_id", "score")
 
     def recommend_all_approximately(self, k: int = TOP_K, recall: float = RECALL) -> DataFrame:
-        """Like `recommend_all` at a fraction of the cost, finding about ``recall`` of its movies."""
+        """Like `recommend_all` for less work, finding about the share ``recall`` of its movies."""
         matches = nearly_best_matches(self._user_vectors(), self._movie_vectors(), k, recall=recall)
         return matches.toDF("user_id", "position", "item_id", "score")
 
-    def cosines_to(self, item_id: int) -> DataFrame:
-        """Each movie's ``cosine`` to one movie: null for a zero vector, no rows for an unknown id."""
-        query = self.movie_vector(item_id)
-        lengths = norm("features") * math.hypot(*query or ())
-        cosine = F.try_divide(dot("query", "features"), lengths)
-        return self._movies_beside(query).select("item_id", cosine.alias("cosine"))
-
-    def all_similar(self, k: int = TOP_K) -> DataFrame:
-        """Every movie's nearest movies by cosine, itself included; zero vectors take no part."""
-        directed = self._movie_vectors().where(is_nonzero("features"))
-        matches = best_matches(directed, directed, k, cosine=True)
-        return matches.toDF("item_id", "position", "similar_id", "cosine")
-
-    def all_similar_approximately(self, k: int = TOP_K, recall: float = RECALL) -> DataFrame:
-        """Like `all_similar` at a fraction of the cost, finding about ``recall`` of its movies."""
-        directed = self._movie_vectors().where(is_nonzero("features"))
-        matches = nearly_best_matches(directed, directed, k, cosine=True, recall=recall)
-        return matches.toDF("item_id", "position", "similar_id", "cosine")
-
     def _user_vectors(self) -> DataFrame:
         return self.users.selectExpr("user_id AS id", "features")
 
     def _movie_vectors(self) -> DataFrame:
         return self.movies.selectExpr("item_id AS id", "features")
 
-    def _movies_beside(self, query: list[float] | None) -> DataFrame:
-        return self.movies.where(F.lit(query is not None)).withColumn("query", doubles(query or ()))
+
+def vector_of(factors: DataFrame, key: str, wanted: int) -> list[float] | None:
+    """The vector of one user or movie, or ``None`` if the table lacks it."""
+    rows = factors.where(F.col(key) == wanted).select("features").collect()
+    return rows[0].features if rows else None
 
 
-def highest_cosines(cosines: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` nearest movies of a `FactorModel.cosines_to` result, with their ``position``."""
-    compared = F.coalesce(F.round("cosine", COSINE_DECIMALS), F.lit(-math.inf))
-    return highest_rows(cosines, compared, "item_id", k).where(F.col("cosine").isNotNull())
+def beside_query(factors: DataFrame, query: list[float] | None) -> DataFrame:
+    """Every vector with one vector beside it as ``query``; no rows if that is ``None``."""
+    return factors.where(F.lit(query is not None)).withColumn("query", doubles(query or ()))

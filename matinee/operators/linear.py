@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +22,6 @@ STEPS = 10
 TOLERANCE = 0.001
 PENALTIES = {LOGISTIC: 0.0, SVM: 0.01}
 
-CONVERGED_PENALTY = 0.01
-BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
@@ -137,18 +132,6 @@ def _gradients(points: DataFrame, states: Sequence[tuple[Problem, LinearModel]])
     return gradients
 
 
-def fit_converged(points: DataFrame, scaler: Scaler, loss: str, penalty: float = CONVERGED_PENALTY) -> LinearModel:
-    """Minimise the mean loss plus ``penalty / 2 * |w|^2``, with an intercept, by ``pyspark.ml``."""
-    if not scaler.n_rows:
-        return LinearModel(scaler, np.zeros(len(scaler.features)))
-    estimator = {LOGISTIC: LogisticRegression, SVM: LinearSVC}[loss]
-    training = points.select(
-        F.col("label").alias("label", metadata=BINARY_LABEL), array_to_vector(scaler.vector()).alias("features")
-    )
-    fitted = estimator(regParam=penalty, standardization=False, maxIter=200, tol=1e-6).fit(training)
-    return LinearModel(scaler, fitted.coefficients.toArray(), fitted.intercept)
-
-
 def loss_of(loss: str, margin: Column) -> Column:
     """A point's loss at this margin, computed without overflow."""
     agreement = (2 * F.col("label") - 1) * margin

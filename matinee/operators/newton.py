@@ -1,0 +1,111 @@
+"""Linear models fitted to convergence, with an intercept, by Newton's method.
+
+The logistic loss is a softened hinge, so one solver serves both models. For the
+support vector machine the hinge is sharpened until the duality gap shows that the
+softening no longer matters. That takes about ten passes over the points, where
+``pyspark.ml``'s ``LinearSVC`` takes hundreds and can still stop over 1% short.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.operators.linear import SVM, LinearModel
+from matinee.operators.scaling import Scaler
+
+PENALTY = 0.01
+
+# The fit ends when the objective is within this share of its lowest value.
+TOLERANCE = 0.0005
+MAX_PASSES = 100
+
+# Each pass tries all these multiples of the Newton step and keeps the best.
+_STEP_SIZES = (1.0, 0.5, 0.2, 0.05, 0.0)
+_SHARPENING = 4.0
+
+log = logging.getLogger(__name__)
+
+
+@dataclass
+class _Search:
+    """The state of one model's fit. ``point`` holds the weights and then the intercept."""
+
+    hinge: bool
+    point: np.ndarray
+    step: np.ndarray
+    softness: float = 1.0
+    reach: float = 1.0
+    done: bool = False
+
+    def trials(self) -> list[tuple[np.ndarray, float, float]]:
+        """The points to measure next, each with the margin that the loss bends at and its softness."""
+        return [(self.point + size * self.step, float(self.hinge), self.softness) for size in _STEP_SIZES]
+
+    def advance(self, means: np.ndarray, penalty: float) -> None:
+        """Move to the best trial, given each trial's row from `_measure`, and plan the next step."""
+        points = np.array([point for point, _, _ in self.trials()])
+        ridge = np.r_[np.full(len(self.point) - 1, penalty), 0.0]
+        objectives = means[:, 0] + points**2 @ ridge / 2
+        best = objectives.argmin()
+        overshot = _STEP_SIZES[best] == 0
+        self.point, self.reach = points[best], self.reach * _STEP_SIZES[-2] if overshot else 1.0
+
+        _, (gap,), gradient, hessian = np.split(means[best], [1, 2, 2 + len(ridge)])
+        gradient = gradient + ridge * self.point
+        newton = np.linalg.solve(hessian.reshape(len(ridge), -1) + np.diag(ridge + 1e-9), -gradient)
+        self.step = self.reach * newton
+        to_gain, gap = -gradient @ newton, gap * self.hinge
+        self.done = to_gain + gap <= TOLERANCE * objectives[best] + 1e-6
+        if to_gain < gap:
+            self.softness /= _SHARPENING
+
+
+def fit_converged(
+    points: DataFrame, scaler: Scaler, losses: Sequence[str], penalty: float = PENALTY
+) -> list[LinearModel]:
+    """For each loss, minimise its mean plus ``penalty / 2 * |w|^2``. The models share every pass."""
+    if penalty <= 0:
+        raise ValueError("the penalty must be positive")
+    zeros = np.zeros(len(scaler.features) + 1)
+    searches = [_Search(loss == SVM, zeros, zeros, done=not scaler.n_rows) for loss in losses]
+    for n_passes in range(MAX_PASSES):
+        running = [search for search in searches if not search.done]
+        if not running:
+            log.info("converged after %d passes", n_passes)
+            return [LinearModel(scaler, search.point[:-1], float(search.point[-1])) for search in searches]
+        means = _measure(points, scaler, [trial for search in running for trial in search.trials()])
+        for search, own in zip(running, np.split(means, len(running))):
+            search.advance(own, penalty)
+    raise RuntimeError(f"the fit did not converge in {MAX_PASSES} passes")
+
+
+def _measure(points: DataFrame, scaler: Scaler, trials: list[tuple[np.ndarray, float, float]]) -> np.ndarray:
+    """One row per trial: the means of the soft loss, the hinge's duality gap, gradient and Hessian."""
+    centres, factors = scaler.means, scaler.factors
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = len(centres) + 1
+        sums = np.zeros((len(trials), 2 + width + width**2))
+        for batch in batches:
+            labels, *columns = (column.to_numpy() for column in batch.columns)
+            scaled = np.column_stack([(np.column_stack(columns) - centres) * factors, np.ones(len(labels))])
+            signed = scaled * (2.0 * labels - 1)[:, None]
+            for row, (point, bend, softness) in zip(sums, trials):
+                shortfall = bend - signed @ point
+                pull = (1 + np.tanh(shortfall / softness / 2)) / 2
+                curved = signed * np.sqrt(pull * (1 - pull) / softness)[:, None]
+                row[0] += softness * np.logaddexp(0, shortfall / softness).sum()
+                row[1] += (np.maximum(shortfall, 0) - pull * shortfall).sum()
+                row[2:] += np.r_[-pull @ signed, (curved.T @ curved).ravel()]
+        yield pa.record_batch({"at": np.arange(sums.size), "part": sums.ravel()})
+
+    parts = points.select("label", *scaler.features).mapInArrow(sum_partition, "at bigint, part double")
+    totals = parts.groupBy("at").agg(F.sum("part").alias("total")).toArrow().sort_by("at")
+    return totals["total"].to_numpy().reshape(len(trials), -1) / scaler.n_rows

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import constant, sql_double
-from matinee.operators.linear import BINARY_LABEL
 from matinee.operators.pages import feature_columns, feature_vector
 
 DEPTH = 5
 BINS = 32
 ROOT = 1
 
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 # A split or a leaf in the printed form of a tree, which lists the nodes in preorder.
 _PRINTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -37,7 +38,7 @@ class Tree:
             return cls(leaves={ROOT: 0})
         names = feature_columns(points)
         training = points.select(
-            F.col("label").alias("label", metadata=BINARY_LABEL),
+            F.col("label").alias("label", metadata=_TWO_CLASSES),
             array_to_vector(feature_vector(points)).alias("features"),
         )
         fitted = DecisionTreeClassifier(impurity="entropy", maxDepth=depth, maxBins=bins, seed=0).fit(training)

@@ -5,14 +5,14 @@ Unless a job says otherwise, it reports on the pages that it was trained on.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import doubles
 from matinee.functions.numbers import above
-from matinee.operators import bayes, linear
+from matinee.operators import bayes, linear, newton
 from matinee.operators.classification_quality import REPORT, curve_areas, judge_predictions
 from matinee.operators.linear import LOGISTIC, STEPS, SVM, LinearModel, Problem
 from matinee.operators.pages import clean_features, feature_columns
@@ -69,7 +69,7 @@ def decision_tree(spark: SparkSession, data_dir: str, depth: int = DEPTH) -> Dat
 
 
 def converged_linear_models(
-    spark: SparkSession, data_dir: str, penalty: float = linear.CONVERGED_PENALTY
+    spark: SparkSession, data_dir: str, penalty: float = newton.PENALTY
 ) -> DataFrame:
     """Fit both linear models to convergence on standardised features, with an intercept.
 
@@ -78,7 +78,7 @@ def converged_linear_models(
     points = training_points(spark, data_dir)
     scaler = Scaler.fit(points)
     losses = (LOGISTIC, SVM)
-    models = side_by_side(spark, *(partial(linear.fit_converged, points, scaler, loss, penalty) for loss in losses))
+    models = newton.fit_converged(points, scaler, losses, penalty)
     margin = F.col("margin")
     reports = (
         points.select("label", model.margin().alias("margin")).agg(

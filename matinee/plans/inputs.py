@@ -19,12 +19,21 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_model(spark: SparkSession, data_dir: str, model: str | None = None) -> FactorModel:
     """The model last published at the path ``model``, or else the one in the data folder."""
+    return FactorModel.load(spark, _model_folder(spark, data_dir, model))
+
+
+def load_movie_factors(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """The movie vectors of `load_model`, for jobs that need no user vectors."""
+    return load(spark, _model_folder(spark, data_dir, model), "movie_factors")
+
+
+def _model_folder(spark: SparkSession, data_dir: str, model: str | None) -> str:
     if model is None:
-        return FactorModel.load(spark, data_dir)
+        return data_dir
     version = current(spark, model)
     if version is None:
         raise FileNotFoundError(f"no model has been published at {model}")
-    return FactorModel.load(spark, version.folder)
+    return version.folder
 
 
 def load_points(spark: SparkSession, data_dir: str) -> DataFrame:

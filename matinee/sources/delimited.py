@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +90,16 @@ def _matching(status: str, pattern: str) -> Check:
     return Check(status, lambda text: text.rlike(rf"\A(?:{pattern})\z"))
 
 
+def _integer(status: str, data_type: str, optional: bool = False) -> Check:
+    """Any integer that the type can hold, or also nothing if it is ``optional``."""
+
+    def passes(text: Column) -> Column:
+        fits = text.rlike(r"\A-?[0-9]+\z") & text.try_cast(data_type).isNotNull()
+        return fits | (text == "") if optional else fits
+
+    return Check(status, passes)
+
+
 def _unchanged(text: Column) -> Column:
     return text
 
@@ -99,6 +109,7 @@ def _measurements(texts: Column) -> Column:
 
 
 _ID = _matching("bad_id", "[0-9]{1,18}")
+_STORED_ID = _integer("bad_id", "bigint")
 _FLAGS = Check("bad_flag", lambda flags: F.forall(flags, lambda flag: flag.isin("0", "1")))
 _NUMBERS = Check("bad_number", lambda texts: F.forall(_measurements(texts), lambda x: x.isNotNull()))
 
@@ -128,8 +139,8 @@ MOVIES = LineFormat(
 )
 
 # Catalogue lines of which only some fields matter, so that the others cannot reject them.
-MOVIE_LOOKUP = LineFormat(MOVIES.delimiter, MOVIES.n_fields, MOVIES.fields[:2])
-MOVIE_TITLES = LineFormat(MOVIES.delimiter, MOVIES.n_fields, MOVIES.fields[1:2])
+MOVIE_TITLES = replace(MOVIES, fields=(Field("title", "string", 1),))
+MOVIE_LOOKUP = replace(MOVIES, fields=(Field("item_id", "bigint", 0, check=_STORED_ID), *MOVIE_TITLES.fields))
 
 RATINGS = LineFormat(
     delimiter="\t",
@@ -147,9 +158,10 @@ RATING_LOG = LineFormat(
     delimiter="\t",
     n_fields=4,
     fields=(
-        *RATINGS.fields[:2],
-        Field("rating", "int", 2, check=_matching("bad_rating", "(?:-?[0-9]{1,9})?")),
-        Field("ts", "bigint", 3, check=_matching("bad_time", "(?:-?[0-9]{1,18})?")),
+        Field("user_id", "bigint", 0, check=_STORED_ID),
+        Field("item_id", "bigint", 1, check=_STORED_ID),
+        Field("rating", "int", 2, check=_integer("bad_rating", "int", optional=True)),
+        Field("ts", "bigint", 3, check=_integer("bad_time", "bigint", optional=True)),
     ),
 )
 
