@@ -73,10 +73,12 @@ class FactorModel:
             scored = attach(scored, vectors, keys, how, pairs if keys_like is None else keys_like)
         return scored.select(*pairs.columns, dot("_user", "_movie").alias("prediction"))
 
-    def predict_one(self, user_id: int, item_id: int) -> float | None:
-        """The score of a single pair, or ``None`` if the user or the movie has no vector."""
-        user, movie = vector_of(self.users, "user_id", user_id), vector_of(self.movies, "item_id", item_id)
-        return sum(a * b for a, b in zip(user, movie)) if user and movie else None
+    def predict_one(self, user_id: int, item_id: int) -> DataFrame:
+        """One pair with its ``prediction``; no row if the user or the movie has no vector."""
+        movie = self.movies.where(F.col("item_id") == item_id)
+        pair = beside_query(movie, vector_of(self.users, "user_id", user_id))
+        user = F.lit(user_id).cast("bigint").alias("user_id")
+        return pair.select(user, "item_id", dot("query", "features").alias("prediction"))
 
     def recommend(self, user_id: int, k: int = TOP_K) -> DataFrame:
         """One user's best movies as ``position``, ``item_id``, ``score``; none for an unknown user."""

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,10 @@ from matinee.operators.tiles import Tiling, as_matrix, first_copies, pair_dots,
 # Cosines are compared after rounding, so that parallel vectors tie.
 COSINE_DECIMALS = 9
 
-_SCORES_AT_ONCE = 2**22
+# The piece of a tile that is scored at a time. It fits the processor's cache.
+QUERIES_AT_ONCE = 512
+ITEMS_AT_ONCE = 512
+
 _MATCHES = "id bigint, position int, match_id bigint, score double, compared double"
 
 
@@ -39,7 +41,9 @@ def best_matches(
         raise ValueError("k must be at least 1")
     tiling = tiling or Tiling(queries.sparkSession, [(queries.count(), items.count())])
     asking = tiling.spread_queries(queries, "id")
-    if excluded is not None:
+    if excluded is None:
+        asking = asking.withColumn("match_id", F.lit(None).cast("bigint"))
+    else:
         placed = tiling.place_pairs(excluded, "id", "match_id")
         asking = asking.unionByName(placed, allowMissingColumns=True)
     offered = tiling.spread_items(items, "id").withColumnsRenamed({"id": "item", "features": "vector"})
@@ -52,98 +56,107 @@ def best_matches(
 
 
 def _best_in_tile(asking: pa.Table, offered: pa.Table, k: int, cosine: bool) -> pa.Table:
-    """Screen a tile in single precision, then rank the few survivors by their exact scores."""
+    """The best matches within a tile. Rows of ``asking`` without a vector are excluded pairs."""
     queries = asking.filter(asking["features"].is_valid()).sort_by("id")
     if not len(queries) or not len(offered):
         return pa.table({})
-    query_ids, left = queries["id"].to_numpy(), as_matrix(queries["features"])
-    offered = offered.sort_by("item")
-    item_ids, right = offered["item"].to_numpy(), as_matrix(offered["vector"])
-    barred_rows, barred_columns = _barred_pairs(asking, query_ids, item_ids)
-
-    # Among equal vectors only the first k that a query may take can win.
-    copies_needed = k + np.bincount(barred_rows, minlength=len(left))
-    original = first_copies(right)
-    by_original = np.argsort(original, kind="stable")
-    copy_no = np.empty(len(right), np.int64)
-    copy_no[by_original] = place_in_run(original[by_original])
-    useful = copy_no < copies_needed.max()
-    if not useful.all():
-        item_ids, right, copy_no = item_ids[useful], right[useful], copy_no[useful]
-        barred_rows, barred_columns = _barred_pairs(asking, query_ids, item_ids)
-
-    left_lengths, right_lengths = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
-    coarse_left = unit_rows(left).astype(np.float32)
-    coarse_right = (unit_rows(right) if cosine else right / (right_lengths.max() or 1)).astype(np.float32)
-    step = max(1, _SCORES_AT_ONCE // len(right))
+    query_ids, vectors = queries["id"].to_numpy(), as_matrix(queries["features"])
+    items = _ItemBlock(offered.sort_by("item"), k, cosine)
+    pairs = asking.select(["id", "match_id"]).drop_null()
+    rows = pd.Index(query_ids).get_indexer(pairs["id"].to_numpy())
+    columns = pd.Index(items.ids).get_indexer(pairs["match_id"].to_numpy())
+
     found = []
-    for start in range(0, len(left), step):
-        barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
-        rows, columns = _screen(
-            coarse_left[start : start + step],
-            coarse_right,
-            (barred_columns[barred], barred_rows[barred] - start),
-            k,
-        )
-        can_win = copy_no[columns] < copies_needed[rows + start]
-        rows, columns = rows[can_win] + start, columns[can_win]
-        compared = scores = pair_dots(left, rows, right, columns)
-        if cosine:
-            scores = scores / (left_lengths[rows] * right_lengths[columns])
-            compared = np.round(scores, COSINE_DECIMALS)
-        order = np.lexsort((columns, -compared, rows))
-        places = place_in_run(rows[order])
-        best = order[places < k]
-        found.append(
-            pa.table(
-                {
-                    "id": query_ids[rows[best]],
-                    "position": (places[places < k] + 1).astype(np.int32),
-                    "match_id": item_ids[columns[best]],
-                    "score": scores[best],
-                    "compared": compared[best],
-                }
-            )
-        )
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        end = start + QUERIES_AT_ONCE
+        barred = (rows >= start) & (rows < end) & (columns >= 0)
+        found.append(items.best(query_ids[start:end], vectors[start:end], rows[barred] - start, columns[barred]))
     return pa.concat_tables(found).combine_chunks()
 
 
-def _barred_pairs(
-    asking: pa.Table, query_ids: np.ndarray, item_ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's excluded pairs as indexes into its queries and items, sorted by query."""
-    if "match_id" not in asking.column_names:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    pairs = asking.select(["id", "match_id"]).drop_null().sort_by("id")
-    ids, match_ids = pairs["id"].to_numpy(), pairs["match_id"].to_numpy()
-    rows = np.searchsorted(query_ids[:-1], ids)
-    columns = np.searchsorted(item_ids[:-1], match_ids)
-    present = (query_ids[rows] == ids) & (item_ids[columns] == match_ids)
-    return rows[present], columns[present]
-
-
-def _screen(
-    queries: np.ndarray, items: np.ndarray, barred: tuple[np.ndarray, np.ndarray], k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, item) pairs that may be among the best ``k``, for vectors no longer than 1.
-
-    The items are cut into runs. At least ``k`` items reach the ``k``-th highest
-    of the runs' maxima, so whatever falls short of it by more than the error of
-    single precision is out. That takes one pass over the scores and no sort.
+class _ItemBlock:
+    """The items of a tile.
+
+    Among equal vectors only the first ``k`` that a query may take can win. Later
+    copies are therefore sorted to the end, where most searches never look.
     """
-    run_length = math.ceil(math.sqrt(len(items) / k))
-    n_runs = max(k, math.ceil(len(items) / run_length))
-    scores = np.empty((n_runs * run_length, len(queries)), np.float32)
-    np.matmul(items, queries.T, out=scores[: len(items)])
-    scores[len(items) :] = -np.inf
-    # A zero query ties with every item, so its best are simply the first.
-    scores[: len(items), ~queries.any(axis=1)] = -np.arange(len(items))[:, None]
-    scores[barred] = -np.inf
-
-    runs = scores.reshape(n_runs, run_length, len(queries))
-    maxima = np.ascontiguousarray(runs.max(axis=1).T)
-    error = 2 * (items.shape[1] + 2) * np.finfo(np.float32).eps
-    floor = np.maximum(np.partition(maxima, -k, axis=1)[:, -k] - error, np.finfo(np.float32).min)
-    rows, run_numbers = np.nonzero(maxima >= floor[:, None])
-    hits, offsets = np.nonzero(runs[run_numbers, :, rows] >= floor[rows, None])
-    return rows[hits], run_numbers[hits] * run_length + offsets
+
+    def __init__(self, by_id: pa.Table, k: int, cosine: bool):
+        vectors = as_matrix(by_id["vector"])
+        originals = pd.Series(first_copies(vectors))
+        copy_no = originals.groupby(originals).cumcount().to_numpy()
+        self._id_order = order = np.argsort(copy_no, kind="stable")
+        self.ids, self._vectors, self._copy_no = by_id["item"].to_numpy()[order], vectors[order], copy_no[order]
+        self._lengths = np.linalg.norm(self._vectors, axis=1)
+        scale = self._lengths[:, None] if cosine else self._lengths.max() or 1.0
+        self._coarse = (self._vectors / scale).astype(np.float32)
+        self._k, self._cosine = k, cosine
+
+    def best(
+        self, query_ids: np.ndarray, queries: np.ndarray, barred_rows: np.ndarray, barred_columns: np.ndarray
+    ) -> pa.Table:
+        """Screen the items in single precision, then rank the few survivors by their exact scores."""
+        copies_needed = self._k + np.bincount(barred_rows, minlength=len(queries))
+        n_items = np.searchsorted(self._copy_no, copies_needed.max())
+        by_column = np.argsort(barred_columns)
+        rows, columns = self._screen(queries, n_items, barred_rows[by_column], barred_columns[by_column])
+        can_win = self._copy_no[columns] < copies_needed[rows]
+        rows, columns = rows[can_win], columns[can_win]
+
+        compared = scores = pair_dots(queries, rows, self._vectors, columns)
+        if self._cosine:
+            scores = scores / (np.linalg.norm(queries, axis=1)[rows] * self._lengths[columns])
+            compared = np.round(scores, COSINE_DECIMALS)
+        order = np.lexsort((self.ids[columns], -compared, rows))
+        positions = place_in_run(rows[order]).astype(np.int32) + 1
+        best = order[positions <= self._k]
+        return pa.table(
+            {
+                "id": query_ids[rows[best]],
+                "position": positions[positions <= self._k],
+                "match_id": self.ids[columns[best]],
+                "score": scores[best],
+                "compared": compared[best],
+            }
+        )
+
+    def _screen(
+        self, queries: np.ndarray, n_items: int, barred_rows: np.ndarray, barred_columns: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and one of the first ``n_items`` that may be among its best ``k``.
+
+        Scores are made in pieces that fit the processor's cache, and cut into runs. At
+        least ``k`` items reach the ``k``-th highest of the runs' maxima, so whatever falls
+        short of that by more than the error of single precision is out. Nothing is sorted.
+        """
+        directions = np.ascontiguousarray(unit_rows(queries).T, np.float32)
+        zero_queries = np.flatnonzero(~queries.any(axis=1))
+        error = 2 * (queries.shape[1] + 2) * np.finfo(np.float32).eps
+        run_length = max(1, min(n_items, ITEMS_AT_ONCE) // max(32, 2 * self._k))
+        floor = np.full(len(queries), np.finfo(np.float32).min)
+        maxima, kept = [np.tile(floor, (self._k, 1))], []
+        for piece, start in enumerate(range(0, n_items, ITEMS_AT_ONCE), 1):
+            end = min(start + ITEMS_AT_ONCE, n_items)
+            scores = self._coarse[start:end] @ directions
+            # A zero query ties with every item, so its best are those with the smallest ids.
+            scores[:, zero_queries] = -self._id_order[start:end, None]
+            barred = slice(*np.searchsorted(barred_columns, [start, end]))
+            scores[barred_columns[barred] - start, barred_rows[barred]] = -np.inf
+            if padding := -len(scores) % run_length:
+                scores = np.pad(scores, ((0, padding), (0, 0)), constant_values=-np.inf)
+
+            runs = scores.reshape(-1, run_length, len(queries))
+            highest = runs.max(axis=1)
+            # The floor rises ever more slowly. Late pieces therefore count as a single run, and
+            # the floor is worked out anew only when the number of pieces has doubled.
+            maxima.append(highest if piece <= self._k else highest.max(axis=0, keepdims=True))
+            if piece.bit_count() == 1 or end == n_items:
+                maxima = [np.partition(np.concatenate(maxima), -self._k, axis=0)[-self._k :]]
+                floor = maxima[0][0] - error
+            run_numbers, rows = np.divmod(np.flatnonzero(highest >= floor), len(queries))
+            values = runs[run_numbers, :, rows]
+            hits, offsets = np.nonzero(values >= floor[rows, None])
+            kept.append((rows[hits], start + run_numbers[hits] * run_length + offsets, values[hits, offsets]))
+        rows, columns, values = map(np.concatenate, zip(*kept))
+        survives = values >= floor[rows]
+        return rows[survives], columns[survives]

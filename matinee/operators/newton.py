@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.linear import SVM, LinearModel
 from matinee.operators.scaling import Scaler
+from matinee.operators.tiles import as_matrix
 
 PENALTY = 0.01
 
@@ -88,15 +89,13 @@ def fit_converged(
 
 def _measure(points: DataFrame, scaler: Scaler, trials: list[tuple[np.ndarray, float, float]]) -> np.ndarray:
     """One row per trial: the means of the soft loss, the hinge's duality gap, gradient and Hessian."""
-    centres, factors = scaler.means, scaler.factors
+    width = len(scaler.features) + 1
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = len(centres) + 1
         sums = np.zeros((len(trials), 2 + width + width**2))
         for batch in batches:
-            labels, *columns = (column.to_numpy() for column in batch.columns)
-            scaled = np.column_stack([(np.column_stack(columns) - centres) * factors, np.ones(len(labels))])
-            signed = scaled * (2.0 * labels - 1)[:, None]
+            signs = 2.0 * batch["label"].to_numpy() - 1
+            signed = np.column_stack([as_matrix(batch["features"]) * signs[:, None], signs])
             for row, (point, bend, softness) in zip(sums, trials):
                 shortfall = bend - signed @ point
                 pull = (1 + np.tanh(shortfall / softness / 2)) / 2
@@ -106,6 +105,7 @@ def _measure(points: DataFrame, scaler: Scaler, trials: list[tuple[np.ndarray, f
                 row[2:] += np.r_[-pull @ signed, (curved.T @ curved).ravel()]
         yield pa.record_batch({"at": np.arange(sums.size), "part": sums.ravel()})
 
-    parts = points.select("label", *scaler.features).mapInArrow(sum_partition, "at bigint, part double")
+    scaled = points.select("label", scaler.vector().alias("features"))
+    parts = scaled.mapInArrow(sum_partition, "at bigint, part double")
     totals = parts.groupBy("at").agg(F.sum("part").alias("total")).toArrow().sort_by("at")
     return totals["total"].to_numpy().reshape(len(trials), -1) / scaler.n_rows

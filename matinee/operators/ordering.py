@@ -27,15 +27,17 @@ SLICE_ROWS = 2_000_000
 MAX_SLICES = 25_000
 SAMPLES_PER_SLICE = 40
 
+_SMALLEST_SLICE = 20_000
 _SLICE = "_slice"
 
 
 class _Slices:
     """``rows`` with a slice number; slice ``s`` ends with the key ``cuts[s]``."""
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
+    def __init__(self, rows: DataFrame, key: Sequence[str], at_least: int = 1):
         self.n_rows = rows.count()
-        self.cuts = self._sample_cuts(rows.select(*key))
+        wanted = max(at_least, task_count(rows.sparkSession, self.n_rows, _SMALLEST_SLICE, SLICE_ROWS))
+        self.cuts = self._sample_cuts(rows.select(*key), min(wanted, MAX_SLICES))
         self.count = len(self.cuts) + 1
         cut_type = ArrayType(rows.select(*key).schema)
         node = F.col(_SLICE)
@@ -46,8 +48,7 @@ class _Slices:
             goes_right = F.when(F.get(pivots, node) < F.struct(*key), 1).otherwise(0)
             self.rows = self.rows.withColumn(_SLICE, 2 * node + goes_right)
 
-    def _sample_cuts(self, keys: DataFrame) -> list[dict]:
-        wanted = min(MAX_SLICES, task_count(keys.sparkSession, self.n_rows, 20_000, SLICE_ROWS))
+    def _sample_cuts(self, keys: DataFrame, wanted: int) -> list[dict]:
         fraction = min(1.0, wanted * SAMPLES_PER_SLICE / max(self.n_rows, 1))
         in_order = F.sort_array(F.collect_set(F.struct(*keys.columns)))
         sample = json.loads(keys.sample(fraction, seed=0).select(F.to_json(in_order)).first()[0])
@@ -90,7 +91,7 @@ def running_totals(
         carried.append([tail + continued * before for tail, before in zip(tails[cut], carried[-1])])
 
     so_far = (
-        Window.partitionBy(_SLICE, *partition_by)
+        Window.partitionBy(*partition_by, _SLICE)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -115,7 +116,7 @@ def block_ends(rows: DataFrame, key: str, n_blocks: int) -> list[int]:
     The blocks are consecutive runs of a unique integer key whose sizes differ by
     at most one, larger ones first. Only slices in which a block ends are sorted.
     """
-    slices = _Slices(rows.select(key), [key])
+    slices = _Slices(rows.select(key), [key], at_least=12 * n_blocks)
     size, larger = divmod(slices.n_rows, n_blocks)
     ends = [block * size + min(block, larger) for block in range(1, min(n_blocks, slices.n_rows))]
     if not ends:

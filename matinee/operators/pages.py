@@ -16,6 +16,7 @@ from matinee.functions.numbers import finite_numbers
 from matinee.functions.text import strip_quotes
 from matinee.operators.encoding import dictionary
 from matinee.sources.delimited import MISSING
+from matinee.workspace import spread
 
 
 def feature_columns(rows: DataFrame) -> list[str]:
@@ -50,7 +51,7 @@ def judged(pages: DataFrame) -> DataFrame:
 
 def to_points(pages: DataFrame) -> DataFrame:
     """The judged pages as points."""
-    return clean_features(judged(pages))
+    return clean_features(spread(judged(pages)))
 
 
 def clamp_negatives(points: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from matinee.workspace import task_count
 BLOCK_VECTORS = 65_536
 MAX_TASKS = 200_000
 
-_SMALLEST_TILE_PAIRS = 1_000_000
+_SMALLEST_QUERY_BLOCK = 512
 _PAIRS_AT_ONCE = 4_096
 
 
@@ -34,27 +34,21 @@ class Tiling:
     """The tiles for cells of given sizes, each a pair (number of queries, number of items)."""
 
     def __init__(self, spark: SparkSession, cells: Sequence[tuple[float, float]]):
-        all_pairs = max(1.0, sum(n_queries * n_items for n_queries, n_items in cells))
-        tasks = task_count(spark, all_pairs, _SMALLEST_TILE_PAIRS, BLOCK_VECTORS**2)
-        heights, widths = [], []
-        for n_queries, n_items in cells:
-            width = max(1, math.ceil(n_items / BLOCK_VECTORS))
-            fair_share = round(tasks * n_queries * n_items / all_pairs / width)
-            heights.append(max(1, fair_share, math.ceil(n_queries / BLOCK_VECTORS)))
-            widths.append(width)
+        widths = [max(1, math.ceil(n_items / BLOCK_VECTORS)) for _, n_items in cells]
+        all_queries = max(1.0, sum(n_queries for n_queries, _ in cells))
+        smallest = _SMALLEST_QUERY_BLOCK * min(max(widths), 32)
+        n_rows = task_count(spark, all_queries, smallest, BLOCK_VECTORS)
+        heights = [max(1, math.ceil(n_rows * n_queries / all_queries - 0.1)) for n_queries, _ in cells]
         *firsts, n_tiles = accumulate((h * w for h, w in zip(heights, widths)), initial=0)
         self.splits_items = max(widths) > 1
-        self._tasks = min(n_tiles, MAX_TASKS, self._tasks_for(spark, cells, heights, widths, tasks))
         self._first, self._height, self._width = (
             constant(values, "array<int>")[F.col("cell")] if len(cells) > 1 else F.lit(values[0])
             for values in (firsts, heights, widths)
         )
-
-    @staticmethod
-    def _tasks_for(spark, cells, heights, widths, for_pairs: int) -> int:
-        """Enough tasks for the multiplying, and also for the rows that are shuffled."""
-        rows = sum(q * w + i * h for (q, i), h, w in zip(cells, heights, widths))
-        return max(for_pairs, task_count(spark, rows, BLOCK_VECTORS, 8 * BLOCK_VECTORS))
+        # Large tiles get a task each, and many small ones share tasks.
+        moved = sum(queries * w + items * h for (queries, items), h, w in zip(cells, heights, widths))
+        wanted = max(n_rows * max(widths), task_count(spark, moved, BLOCK_VECTORS, 4 * BLOCK_VECTORS))
+        self._tasks = min(n_tiles, wanted, MAX_TASKS)
 
     def _tile(self, row: Column, column: Column) -> Column:
         return (self._first + row * self._width + column).cast("int")
@@ -96,11 +90,11 @@ class Tiling:
         return left.cogroup(right).applyInArrow(on_tile, schema)
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long, non-null lists as a matrix of doubles."""
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """An Arrow column of equally long, non-null lists as a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 

@@ -15,7 +15,7 @@ beat the matches already known.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.text import distinct_title_terms
@@ -26,6 +26,9 @@ from matinee.workspace import materialize
 
 TAIL_TERMS = 8
 
+_PAIR = ("id", "size", "other", "other_size")
+_ROUNDING = 10.0**-COSINE_DECIMALS
+
 
 def nearest_titles(movies: DataFrame, k: int) -> DataFrame:
     """For each movie, the ``k`` others whose sets of title terms have the highest cosine to its own.
@@ -56,11 +59,9 @@ def nearest_titles(movies: DataFrame, k: int) -> DataFrame:
     )
 
 
-_PAIR = ("id", "size", "other", "other_size")
-
-
-def _cosine(overlap: Column) -> Column:
-    return overlap / F.sqrt(F.col("size").cast("double") * F.col("other_size"))
+def _cosine(overlap: Column, other_size: Column | None = None) -> Column:
+    sizes = F.col("size").cast("double") * (F.col("other_size") if other_size is None else other_size)
+    return overlap / F.sqrt(sizes)
 
 
 def _best(overlaps: DataFrame, k: int) -> DataFrame:
@@ -110,14 +111,17 @@ def _overlaps_with_leaders(sets: DataFrame, k: int) -> DataFrame:
         .agg(F.collect_list(leader).alias("leaders"))
         .where(F.size("leaders") > 1)
     )
+    # A full list of leaders promises k matches at least as near as its longest title.
+    shared, in_head = F.col("tail_terms"), F.col("tail_terms") == 0
+    promised = F.when(F.size("leaders") > k, _cosine(shared, F.array_max("leaders.other_size")))
+    bar = F.max(promised.otherwise(0.0)).over(Window.partitionBy("id")) - _ROUNDING
     return (
         attach(members, leaders, key, "inner", keys_like=members)
-        .select("id", "size", "tail_terms", "leaders")
-        .repartition("id")
-        .select("id", "size", "tail_terms", F.inline("leaders"))
-        .where(F.col("id") != F.col("other"))
+        .withColumn("bar", bar)
+        .select("id", "size", "tail_terms", "bar", F.inline("leaders"))
+        .where((F.col("id") != F.col("other")) & (in_head | (_cosine(shared) >= F.col("bar"))))
         .groupBy(*_PAIR)
-        .agg((F.max("tail_terms") + F.count_if(F.col("tail_terms") == 0)).alias("overlap"))
+        .agg((F.max(shared) + F.count_if(in_head)).alias("overlap"))
     )
 
 
@@ -127,7 +131,7 @@ def _overlaps_in_heads(sets: DataFrame, last_matches: DataFrame, longest: int) -
     From their rarest shared term on, two titles can share no more terms than either
     has left. That bounds the cosine, and with it the sizes worth looking at.
     """
-    to_beat = last_matches.select("id", (F.col("cosine") - 10.0**-COSINE_DECIMALS).alias("bar"))
+    to_beat = last_matches.select("id", (F.col("cosine") - _ROUNDING).alias("bar"))
     entries = (
         sets.join(to_beat, "id", "left")
         .withColumn("n_terms", F.size("terms"))

@@ -50,9 +50,10 @@ def category_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Categories take their slots in code point order, so every run has the same layout.
     """
-    judged = pages.judged(load(spark, data_dir, "labeled_pages"))
+    records = load(spark, data_dir, "labeled_pages")
+    judged = pages.judged(records)
     slots = materialize(pages.category_dictionary(judged).drop("n_rows"))
-    points = attach(pages.clean_features(judged), slots, "category", "inner", keys_like=judged)
+    points = attach(pages.to_points(records), slots, "category", "inner", keys_like=judged)
     vector = F.concat(one_hot(F.col("category_index"), slots.count()), pages.feature_vector(points))
     return points.select("line_no", "label", "category", vector.alias("features"))
 

@@ -14,6 +14,11 @@ nearest AS (
         PARTITION BY item_id ORDER BY round(cosine, 9) DESC NULLS LAST, similar_id)::INT AS position
     FROM cosines)"""
 
+PREDICT_RATING = f"""
+SELECT user_id, item_id, {SCORE} AS prediction
+FROM user_factors u, movie_factors m WHERE user_id = 789 AND item_id = 567
+"""
+
 PREDICT_RATINGS = f"""
 WITH {PREDICTIONS}
 SELECT line_no, user_id, item_id, rating, prediction FROM predicted WHERE prediction IS NOT NULL

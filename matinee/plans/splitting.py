@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from matinee.operators import splits
 from matinee.operators.splits import BASE, HOLDOUTS, N_FOLDS, TEST
-from matinee.sources.delimited import RATING_LOG, write_lines
+from matinee.sources.delimited import RATING_LOG, as_line
 from matinee.sources.published import publishing
 from matinee.sources.tables import load
-from matinee.workspace import materialize, output_folder, side_by_side
+from matinee.workspace import cached, materialize, output_folder, side_by_side
 
 __all__ = ["kfold_split", "per_user_holdout", "capped_holdout", "write_rating_splits"]
 
@@ -50,8 +50,10 @@ def capped_holdout(
     of tab-separated lines, ``test`` and ``base``. Returns every row with its side.
     """
     marked = splits.hold_out(load(spark, data_dir, "ratings"), start, stop, max_test)
+    lines = marked.withColumn("line", as_line(RATING_LOG))
+    sides = {name: lines.where(F.col("side") == name) for name in (BASE, TEST)}
     with publishing(spark, output_folder(spark, output, "holdout")) as folder:
-        _write_sides(folder, {name: marked.where(F.col("side") == name) for name in (BASE, TEST)})
+        side_by_side(spark, *(partial(_write_lines, rows, folder, name) for name, rows in sides.items()))
     return marked.select(*_KEYS, "side", "test_no")
 
 
@@ -66,17 +68,24 @@ def write_rating_splits(spark: SparkSession, data_dir: str, output: str | None =
     fold, numbered = side_by_side(
         spark, lambda: splits.fold_number(ratings), lambda: splits.with_user_position(ratings)
     )
-    in_order = materialize(numbered.withColumn("fold", fold).orderBy("user_id", "item_id", "line_no"))
+    lines = numbered.withColumns({"fold": fold, "line": as_line(RATING_LOG)})
     sides = {
         (split, name): member
         for split, is_test in splits.standard_tests().items()
         for name, member in ((BASE, ~is_test), (TEST, is_test))
     }
-    with publishing(spark, output_folder(spark, output, "splits")) as folder:
-        _write_sides(folder, {"/".join(names): in_order.where(member) for names, member in sides.items()})
-    return splits.describe_sides(in_order, sides)
-
-
-def _write_sides(folder: str, sides: dict[str, DataFrame]) -> None:
-    spark = next(iter(sides.values())).sparkSession
-    side_by_side(spark, *(partial(write_lines, rows, RATING_LOG, f"{folder}/{name}") for name, rows in sides.items()))
+    with (
+        cached(lines.orderBy("user_id", "item_id", "line_no")) as in_order,
+        publishing(spark, output_folder(spark, output, "splits")) as folder,
+    ):
+        in_order.count()
+        report, *_ = side_by_side(
+            spark,
+            lambda: materialize(splits.describe_sides(in_order, sides)),
+            *(partial(_write_lines, in_order.where(member), folder, *names) for names, member in sides.items()),
+        )
+    return report
+
+
+def _write_lines(rows: DataFrame, *path: str) -> None:
+    rows.select("line").write.text("/".join(path))

@@ -16,7 +16,14 @@ from matinee.sources.delimited import MOVIE_TITLES, accepted
 from matinee.sources.tables import load
 from matinee.workspace import materialize
 
-__all__ = ["title_tokens", "title_vocabulary", "title_term_vectors", "new_title_vectors", "similar_titles"]
+__all__ = [
+    "title_tokens",
+    "title_vocabulary",
+    "title_term_vectors",
+    "title_sparse_vectors",
+    "new_title_vectors",
+    "similar_titles",
+]
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +38,14 @@ def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each movie a bag-of-words vector of unit length, as one row per term."""
-    return catalogue.term_vectors(load(spark, data_dir, "movies"))
+    movies = load(spark, data_dir, "movies")
+    return catalogue.term_vectors(movies, materialize(catalogue.vocabulary(movies)))
+
+
+def title_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each movie its bag-of-words vector as a single sparse row, the form that models take."""
+    movies = load(spark, data_dir, "movies")
+    return catalogue.sparse_vectors(movies, materialize(catalogue.vocabulary(movies)))
 
 
 def new_title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

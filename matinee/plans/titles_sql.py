@@ -17,6 +17,14 @@ SELECT item_id, term, dense_rank() OVER (ORDER BY term) - 1 AS term_index,
 FROM terms
 """
 
+TITLE_SPARSE_VECTORS = f"""
+WITH entries AS ({TITLE_TERM_VECTORS})
+SELECT item_id, (SELECT count(DISTINCT term) FROM entries) AS size,
+       coalesce(list(term_index ORDER BY term_index) FILTER (term IS NOT NULL), []) AS indices,
+       coalesce(list(weight) FILTER (term IS NOT NULL), []) AS "values"
+FROM movies LEFT JOIN entries USING (item_id) GROUP BY item_id
+"""
+
 NEW_TITLE_VECTORS = f"""
 WITH {MOVIE_TERMS},
 delivered AS (

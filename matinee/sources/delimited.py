@@ -208,7 +208,7 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
     return spark.read.text(path).select(*source, line).toDF(*SOURCE_ORDER, "line")
 
 
-def write_lines(rows: DataFrame, line_format: LineFormat, path: str) -> None:
-    """Write rows of scalar fields as headerless lines, with null as an empty field."""
+def as_line(line_format: LineFormat) -> Column:
+    """A row's scalar fields as one delimited line, with null as an empty field."""
     texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in line_format.names)
-    rows.select(F.concat_ws(line_format.delimiter, *texts)).write.text(path)
+    return F.concat_ws(line_format.delimiter, *texts)

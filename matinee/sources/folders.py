@@ -16,6 +16,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _open(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = _open(spark, path)

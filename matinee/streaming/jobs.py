@@ -21,6 +21,7 @@ from matinee.plans.inputs import load_model, load_points
 from matinee.plans.loading import QUARANTINE
 from matinee.sources.delimited import RATINGS, accepted, raw_pages, rejected
 from matinee.sources.published import publishing, read_table, write_table
+from matinee.sources.tables import table_path
 from matinee.streaming.keyed_table import KeyedTable
 from matinee.streaming.runner import Stream
 from matinee.workspace import output_folder
@@ -80,8 +81,13 @@ def stream_rating_ingest(
     parsed = RATINGS.parse(stream.read(data_dir, "rating_lines"))
     tables = {"ratings": _once(accepted(parsed)), QUARANTINE: _once(rejected(parsed, RATINGS))}
     stream.run({name: stream.append_to(rows, name) for name, rows in tables.items()})
+    return ingest_report(spark, stream.output)
 
-    good, bad = (stream.appended(rows, name) for name, rows in tables.items())
+
+def ingest_report(spark: SparkSession, output: str) -> DataFrame:
+    """The daily counts of what `stream_rating_ingest` has committed so far, even while it runs."""
+    good = spark.read.schema("delivered_at timestamp_ntz, ts bigint").parquet(table_path(output, "ratings"))
+    bad = spark.read.schema("delivered_at timestamp_ntz, status string").parquet(table_path(output, QUARANTINE))
     delivered_micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', delivered_at)"
     is_late = F.expr(f"(CAST(ts AS DECIMAL(20)) + {DAY_SECONDS}) * 1000000 < {delivered_micros}")
     return (
@@ -183,7 +189,7 @@ def stream_page_predictions(
     predictions = points.select("line_no", bayes.prediction(model, feature_columns(points)).alias("prediction"))
     tables = {"predictions": _once(predictions), QUARANTINE: _once(rejected(parsed, line_format))}
     stream.run({name: stream.append_to(rows, name) for name, rows in tables.items()})
-    return stream.appended(predictions, "predictions")
+    return spark.read.schema(predictions.schema).parquet(table_path(stream.output, "predictions"))
 
 
 def _once(rows: DataFrame) -> DataFrame:

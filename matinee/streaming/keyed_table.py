@@ -7,10 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources.published import current, publishing, versions
+from matinee.sources import folders
+from matinee.sources.published import Version, publishing, versions
 
 BATCHES_PER_SNAPSHOT = 20
 
+_SNAPSHOT_MARKER = "_SNAPSHOT"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -29,24 +32,30 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Publish a batch's changes, unless that batch has been published before."""
         spark = changes.sparkSession
-        latest = current(spark, self.path)
-        if latest and latest.number >= batch_id:
+        parts = self._live_parts(spark)
+        if parts and parts[0].number >= batch_id:
             # Stateful operators upstream commit their state only when their output is read.
             changes.write.format("noop").mode("append").save()
             return
-        if latest and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            changes = self.merge(self._parts(spark).unionByName(changes))
         with publishing(spark, self.path, batch_id) as folder:
-            changes.write.parquet(folder)
+            if len(parts) < BATCHES_PER_SNAPSHOT:
+                changes.write.parquet(folder)
+            else:
+                self.merge(self._scan(spark, parts).unionByName(changes)).write.parquet(folder)
+                folders.touch(spark, f"{folder}/{_SNAPSHOT_MARKER}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last published batch."""
-        return self.merge(self._parts(spark))
+        return self.merge(self._scan(spark, self._live_parts(spark)))
 
-    def _parts(self, spark: SparkSession) -> DataFrame:
+    def _live_parts(self, spark: SparkSession) -> list[Version]:
+        """The published batches back to the last snapshot, newest first."""
         parts = []
         for version in versions(spark, self.path):
-            parts.append(version.folder)
-            if version.number % BATCHES_PER_SNAPSHOT == 0:
+            parts.append(version)
+            if folders.is_file(spark, f"{version.folder}/{_SNAPSHOT_MARKER}"):
                 break
-        return spark.read.schema(self.schema).parquet(*parts)
+        return parts
+
+    def _scan(self, spark: SparkSession, parts: list[Version]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*(part.folder for part in parts))

@@ -43,10 +43,6 @@ class Stream:
         """A writer that appends each row exactly once to a Parquet table of the output."""
         return rows.writeStream.format("parquet").option("path", table_path(self.output, name))
 
-    def appended(self, rows: DataFrame, name: str) -> DataFrame:
-        """All that `append_to` has committed to a table so far."""
-        return self.spark.read.schema(rows.schema).parquet(table_path(self.output, name))
-
     def run(self, writers: Mapping[str, DataStreamWriter]) -> None:
         """Run the named writers until all have ended. If one fails, the others are stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

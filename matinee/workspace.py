@@ -8,12 +8,17 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.sources.folders import file_size
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FEW_FILES = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -43,6 +48,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_shuffles(computed: DataFrame) -> None:
+    """Let Spark free the shuffle data behind a frame that has just been materialized.
+
+    It would otherwise stay on the executors' disks until some garbage collection, and
+    an iterative job can fill them long before that.
+    """
+    computed.rdd.cleanShuffleDependencies()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block."""
@@ -53,6 +67,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan of a few mid-sized files among all cores, ahead of costly work on each row.
+
+    Such files often have a single row group, which only one task can read. A scan that
+    is tiny, or large enough to occupy the cluster by itself, is left as it is.
+    """
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(files) >= min(cores, _FEW_FILES):
+        return rows
+    megabytes = sum(file_size(spark, unquote(path)) for path in files) // 2**20
+    return rows.repartition(min(cores, megabytes)) if 1 < megabytes < 128 * cores else rows
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

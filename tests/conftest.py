@@ -37,15 +37,34 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture
-def small_limits(spark, monkeypatch):
-    """Nothing is broadcast, and slices, tiles and blocks hold only a few rows."""
+def small_limits(settings, monkeypatch):
+    """Next to nothing is broadcast, and slices, tiles and blocks hold only a few rows."""
     monkeypatch.setattr(ordering, "SLICE_ROWS", 40)
     monkeypatch.setattr(tiles, "BLOCK_VECTORS", 16)
     monkeypatch.setattr(positions, "HITS_PER_QUERY", 4)
     monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 60)
-    spark.conf.set(lookup.BROADCAST_SETTING, "2000")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset(lookup.BROADCAST_SETTING)
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    settings({lookup.BROADCAST_SETTING: "600", "spark.sql.autoBroadcastJoinThreshold": "-1"})

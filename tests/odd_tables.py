@@ -21,19 +21,19 @@ TITLES = [
     "Red Sky (Book Two) ()",
     "((Nested)) Sky(2)line",
     "Café (été)",
-    "Café Red Sky",
+    "Cafe\u0301 Red\xa0Sky",
     'Red "Sky  Red red',
-    "\U0001f3ac Ａ 夜 Sky\tBlue",
+    "\U0001f3ac \uff21 夜 Sky\tBlue",
     " ".join(f"w{number}" for number in range(40)) + " Red",
     " ".join(f"w{number}" for number in range(20, 50)) + " The",
 ]
 DATES = [None, "", "94", "1994", "undated", "1994-03-07", "07-Mar-1994 ", "01-Jan-1900", "01-Jan-2005"]
-DATES += ["4-Feb-1971", "01-Jan-0000", "01-Jan-１９９４", "+994", "994\n", "01-Jan-1995"]
-OCCUPATIONS = [None, "", " ", "baker", "Baker", "baker ", "pâtissier", "Ａ", "\U0001f3ac", "clerk"]
+DATES += ["4-Feb-1971", "01-Jan-0000", "01-Jan-199\uff14", "+994", "994\n", "01-Jan-1995"]
+OCCUPATIONS = [None, "", " ", "baker", "Baker", "baker ", "pâtissier", "\uff21", "\U0001f3ac", "clerk"]
 CATEGORIES = [None, "?", '"?"', "", '""', "pets", '"pets', '"Pets"', '"pets "', "it's", "café", "a\\b"]
 LABELS = [None, "?", '"2"', " 1", "1.0", '"1', "01"]
 NUMBERS = [None, "", "?", '"?"', "n/a", "NaN", "Infinity", "-inf", "1e999", "1f", "2d", "0x1p3", "1,5", "1_0"]
-NUMBERS += [" 1.5 ", "+.5", "5.", '"1.3E-03"', '1"2', "-0", "-0.0", ".", "1e", "１", "1 ", "\x0b1"]
+NUMBERS += [" 1.5 ", "+.5", "5.", '"1.3E-03"', '1"2', "-0", "-0.0", ".", "1e", "\uff11", "1\u2028", "\x0b1"]
 
 
 def write(folder):
@@ -131,8 +131,8 @@ def _rating_lines(chance):
         for _ in range(60)
     ]
     lines += ["", "\t\t\t", "user\titem\trating\tts", "1 2 3 4", "1\t2\t3", "1\t2\t3\t4\t", " 1\t2\t3\t4"]
-    lines += ["-1\t2\t3\t4", f"1\t{'9' * 19}\t3\t4", '"1\t2"\t3\t4', "1\t2\t3.5\t4", "1\t2\t３\t4"]
-    return lines + ["1\t2\t0\tx", "1\t2\t3\t", "1\t2\t3\t4 ", "1\t2\t3\t4\x85", "007\t08\t5\t0009"]
+    lines += ["-1\t2\t3\t4", f"1\t{'9' * 19}\t3\t4", '"1\t2"\t3\t4', "1\t2\t3.5\t4", "1\t2\t\uff13\t4"]
+    return lines + ["1\t2\t0\tx", "1\t2\t3\t", "1\t2\t3\t4\u2028", "1\t2\t3\t4\x85", "007\t08\t5\t0009"]
 
 
 _USER_LINES = ["", "||||", "1||||", "id|age|gender|job|zip", "2|x|F|baker|1", "2|-1|F|baker|1", "3\t4\tF\tb\t1"]

@@ -87,11 +87,6 @@ def test_the_estimated_precision_is_close_on_a_sampled_catalogue(spark, tmp_path
     assert estimate == (n_users, pytest.approx(exact, rel=0.03))
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_distinct_counts_are_within_two_percent(spark, data_dir):
     pairs = {triple[:2] for triple in brute_force.valid_triples(data_dir)}
     users = read_rows(data_dir, "user_profiles")
