@@ -59,12 +59,18 @@ def build_parser() -> argparse.ArgumentParser:
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter, hints[parameter.name])
-        command.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the whole result to a new Parquet folder"
+        )
+        command.add_argument(
+            "--show", type=int, default=20, metavar="N", help="rows to print (default: 20)"
+        )
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: object) -> None:
+def _add_option(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: object
+) -> None:
     required = parameter.default is inspect.Parameter.empty
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",

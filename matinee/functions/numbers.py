@@ -17,7 +17,9 @@ def finite_numbers(fields: Column) -> Column:
     parsed = F.transform(
         fields, lambda field: F.when(field.rlike(DECIMAL_NUMBER), field.cast("double"))
     )
-    return F.transform(parsed, lambda value: F.when(F.abs(value) <= sys.float_info.max, value + 0.0))
+    return F.transform(
+        parsed, lambda value: F.when(F.abs(value) <= sys.float_info.max, value + 0.0)
+    )
 
 
 def sigmoid(margin: Column) -> Column:

@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import sql_double
-from matinee.operators.pages import clamp_negatives, feature_columns
+from matinee.operators.classifier.pages import clamp_negatives, feature_columns
 
 SMOOTHING = 1.0
 
 
 def fit(points: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
-    """The model as a table: per ``label`` present, ``n_rows``, ``log_prior`` and ``log_weights``."""
+    """The model as a table: ``label``, ``n_rows``, ``log_prior`` and ``log_weights``."""
     names = feature_columns(points)
     sums = F.expr(f"array({', '.join(f'sum({name})' for name in names)})")
-    per_label = clamp_negatives(points).groupBy("label").agg(F.count("*").alias("n_rows"), sums.alias("sums"))
+    per_label = clamp_negatives(points).groupBy("label").agg(
+        F.count("*").alias("n_rows"), sums.alias("sums")
+    )
     beside_total = per_label.agg(
         F.collect_list(F.struct("label", "n_rows", "sums")).alias("labels"),
         F.sum(F.col("n_rows") + smoothing).alias("all_rows"),
@@ -38,7 +40,10 @@ def prediction(model: DataFrame, features: Sequence[str]) -> Column:
         return F.lit(next(iter(labels), 0))
 
     def log_likelihood(row: Row) -> str:
-        terms = (f"greatest({x}, 0D) * {sql_double(weight)}" for x, weight in zip(features, row.log_weights))
+        terms = (
+            f"greatest({x}, 0D) * {sql_double(weight)}"
+            for x, weight in zip(features, row.log_weights)
+        )
         return " + ".join([*terms, sql_double(row.log_prior)])
 
     return F.expr(f"int({log_likelihood(labels[1])} > {log_likelihood(labels[0])})")

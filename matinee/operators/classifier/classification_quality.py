@@ -26,11 +26,16 @@ def judge_predictions(points: DataFrame, predictions: Mapping[str, Column]) -> D
     Predictions are 0 or 1, so each curve has a single point between its ends. The
     rows also have ``n_rows``, ``n_positive`` and ``n_correct``.
     """
-    predicted = points.select("label", *(guess.alias(f"p{at}") for at, guess in enumerate(predictions.values())))
+    predicted = points.select(
+        "label", *(guess.alias(f"p{at}") for at, guess in enumerate(predictions.values()))
+    )
     matrices = (
         F.struct(
             F.lit(model).alias("model"),
-            *(F.expr(f"count_if(p{at} = {p} AND label = {y}) AS {cell}") for cell, (p, y) in _OUTCOMES.items()),
+            *(
+                F.expr(f"count_if(p{at} = {p} AND label = {y}) AS {cell}")
+                for cell, (p, y) in _OUTCOMES.items()
+            ),
         )
         for at, model in enumerate(predictions)
     )
@@ -67,7 +72,9 @@ def curve_areas(scored: DataFrame, *by: str) -> DataFrame:
             F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives")
         )
     )
-    curve = running_totals(thresholds, ["depth"], {"tp": F.col("positives"), "fp": F.col("negatives")}, by)
+    curve = running_totals(
+        thresholds, ["depth"], {"tp": F.col("positives"), "fp": F.col("negatives")}, by
+    )
     precision_before = "coalesce(try_divide(tp - positives, tp + fp - positives - negatives), 1D)"
     sums = curve.groupBy(*by).agg(
         F.count("*").alias("n_thresholds"),

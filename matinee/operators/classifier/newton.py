@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.linear import SVM, LinearModel
-from matinee.operators.scaling import Scaler
-from matinee.operators.tiles import as_matrix
+from matinee.functions.literals import doubles
+from matinee.functions.numbers import above
+from matinee.operators.classifier.linear import SVM, LinearModel
+from matinee.operators.classifier.scaling import Scaler
+from matinee.operators.search.tiles import as_matrix
 
 PENALTY = 0.01
 
@@ -46,11 +48,14 @@ class _Search:
     done: bool = False
 
     def trials(self) -> list[tuple[np.ndarray, float, float]]:
-        """The points to measure next, each with the margin that the loss bends at and its softness."""
-        return [(self.point + size * self.step, float(self.hinge), self.softness) for size in _STEP_SIZES]
+        """The points to measure next, each with where the loss bends and how softly."""
+        return [
+            (self.point + size * self.step, float(self.hinge), self.softness)
+            for size in _STEP_SIZES
+        ]
 
     def advance(self, means: np.ndarray, penalty: float) -> None:
-        """Move to the best trial, given each trial's row from `_measure`, and plan the next step."""
+        """Move to the best trial, given their rows from `_measure`, and plan the next step."""
         points = np.array([point for point, _, _ in self.trials()])
         ridge = np.r_[np.full(len(self.point) - 1, penalty), 0.0]
         objectives = means[:, 0] + points**2 @ ridge / 2
@@ -71,7 +76,7 @@ class _Search:
 def fit_converged(
     points: DataFrame, scaler: Scaler, losses: Sequence[str], penalty: float = PENALTY
 ) -> list[LinearModel]:
-    """For each loss, minimise its mean plus ``penalty / 2 * |w|^2``. The models share every pass."""
+    """For each loss, minimise its mean plus ``penalty / 2 * |w|^2``. All share every pass."""
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
     zeros = np.zeros(len(scaler.features) + 1)
@@ -80,15 +85,38 @@ def fit_converged(
         running = [search for search in searches if not search.done]
         if not running:
             log.info("converged after %d passes", n_passes)
-            return [LinearModel(scaler, search.point[:-1], float(search.point[-1])) for search in searches]
+            return [
+                LinearModel(scaler, search.point[:-1], float(search.point[-1]))
+                for search in searches
+            ]
         means = _measure(points, scaler, [trial for search in running for trial in search.trials()])
         for search, own in zip(running, np.split(means, len(running))):
             search.advance(own, penalty)
     raise RuntimeError(f"the fit did not converge in {MAX_PASSES} passes")
 
 
-def _measure(points: DataFrame, scaler: Scaler, trials: list[tuple[np.ndarray, float, float]]) -> np.ndarray:
-    """One row per trial: the means of the soft loss, the hinge's duality gap, gradient and Hessian."""
+def describe(points: DataFrame, model: LinearModel, loss: str, penalty: float) -> DataFrame:
+    """One row with a fitted model's parameters, and its objective and accuracy on the points."""
+    margin, label = F.col("margin"), F.col("label")
+    agreement = (2 * label - 1) * margin
+    if loss == SVM:
+        row_loss = F.greatest(1 - agreement, F.lit(0.0))
+    else:
+        row_loss = F.greatest(-agreement, F.lit(0.0)) + F.log1p(F.exp(-F.abs(agreement)))
+    return points.select("label", model.margin().alias("margin")).agg(
+        F.lit(loss).alias("model"),
+        F.count("*").alias("n_rows"),
+        doubles(model.weights).alias("weights"),
+        F.lit(model.intercept).alias("intercept"),
+        (F.avg(row_loss) + penalty / 2 * float(model.weights @ model.weights)).alias("objective"),
+        F.avg((above(margin, 0.0) == label).cast("int")).alias("accuracy"),
+    )
+
+
+def _measure(
+    points: DataFrame, scaler: Scaler, trials: list[tuple[np.ndarray, float, float]]
+) -> np.ndarray:
+    """One row per trial: the means of the soft loss, the duality gap, gradient and Hessian."""
     width = len(scaler.features) + 1
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,7 +57,9 @@ def to_points(pages: DataFrame) -> DataFrame:
 def clamp_negatives(points: DataFrame) -> DataFrame:
     """The points with every negative feature raised to 0."""
     names = feature_columns(points)
-    return points.selectExpr(*points.drop(*names).columns, *(f"greatest({x}, 0D) AS {x}" for x in names))
+    return points.selectExpr(
+        *points.drop(*names).columns, *(f"greatest({x}, 0D) AS {x}" for x in names)
+    )
 
 
 def feature_vector(points: DataFrame) -> Column:
@@ -72,7 +74,7 @@ def category_dictionary(pages: DataFrame) -> DataFrame:
 
 
 def feature_values(points: DataFrame, *kept: str) -> DataFrame:
-    """One row per point and feature: the ``kept`` columns, the feature's ``slot`` and its ``value``."""
+    """One row per point and feature, with the ``kept`` columns, ``slot`` and ``value``."""
     return points.select(*kept, F.posexplode(feature_vector(points)).alias("slot", "value"))
 
 
@@ -104,7 +106,7 @@ def summarize_features(points: DataFrame, *by: str) -> DataFrame:
 
 
 def feature_quantiles(points: DataFrame, n_bins: int, error: float = 0.001) -> DataFrame:
-    """The values that cut each feature into equally filled bins, to within ``error`` of the rows."""
+    """The values that cut each feature into equal bins, to within the share ``error`` of rows."""
     shares = [cut / n_bins for cut in range(1, n_bins)]
     cuts = F.percentile_approx("value", shares, int(1 / error))
     per_slot = feature_values(points).groupBy("slot").agg(cuts.alias("cuts"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import sql_double
-from matinee.operators.pages import feature_columns, summarize_features
+from matinee.operators.classifier.pages import feature_columns, summarize_features
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,9 +35,14 @@ class Scaler:
     def fit_without_each(cls, points: DataFrame, folds: Sequence[int]) -> list[Scaler]:
         """For each ``fold``, the scaler of all the other folds, in one pass."""
         copies = points.withColumn("left_out", F.explode(F.lit(list(folds))))
-        summary = summarize_features(copies.where(F.col("fold") != F.col("left_out")), "left_out").collect()
+        summary = summarize_features(
+            copies.where(F.col("fold") != F.col("left_out")), "left_out"
+        ).collect()
         names = feature_columns(points)
-        return [cls._from_summary(names, (row for row in summary if row.left_out == fold)) for fold in folds]
+        return [
+            cls._from_summary(names, (row for row in summary if row.left_out == fold))
+            for fold in folds
+        ]
 
     @classmethod
     def identity(cls, points: DataFrame) -> Scaler:
@@ -57,7 +62,9 @@ class Scaler:
         """Add a one-hot slot per category. Its statistics follow from the category's row count."""
         shares = np.array(counts, float) / max(self.n_rows, 1)
         variances = shares * (1 - shares) * self.n_rows / max(self.n_rows - 1, 1)
-        return Scaler(self.features, self.n_rows, np.r_[self.means, shares], np.r_[self.variances, variances])
+        return Scaler(
+            self.features, self.n_rows, np.r_[self.means, shares], np.r_[self.variances, variances]
+        )
 
     @property
     def factors(self) -> np.ndarray:

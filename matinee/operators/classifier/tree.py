@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import constant, sql_double
-from matinee.operators.pages import feature_columns, feature_vector
+from matinee.operators.classifier.pages import feature_columns, feature_vector
 
 DEPTH = 5
 BINS = 32
@@ -26,14 +26,14 @@ _PRINTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 @dataclass(frozen=True)
 class Tree:
-    """Node ``n`` sends a point whose feature is at most the threshold to ``2n``, others to ``2n + 1``."""
+    """Node ``n`` sends points up to its threshold to node ``2n``, and others to ``2n + 1``."""
 
     splits: dict[int, tuple[str, float]] = field(default_factory=dict)
     leaves: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, points: DataFrame, depth: int = DEPTH, bins: int = BINS) -> Tree:
-        """Grow a tree on materialized points, choosing thresholds among each feature's quantiles."""
+        """Grow a tree on materialized points, with thresholds near each feature's quantiles."""
         if points.isEmpty():
             return cls(leaves={ROOT: 0})
         names = feature_columns(points)
@@ -41,7 +41,9 @@ class Tree:
             F.col("label").alias("label", metadata=_TWO_CLASSES),
             array_to_vector(feature_vector(points)).alias("features"),
         )
-        fitted = DecisionTreeClassifier(impurity="entropy", maxDepth=depth, maxBins=bins, seed=0).fit(training)
+        fitted = DecisionTreeClassifier(
+            impurity="entropy", maxDepth=depth, maxBins=bins, seed=0
+        ).fit(training)
         tree, waiting = cls(), [ROOT]
         for slot, threshold, label in _PRINTED_NODE.findall(fitted.toDebugString):
             node = waiting.pop()
@@ -67,10 +69,11 @@ class Tree:
             .groupBy("node_id")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
         )
-        splits = {node: {"feature": name, "threshold": at} for node, (name, at) in self.splits.items()}
-        split = constant(splits, "map<string, struct<feature: string, threshold: double>>")[
-            F.col("node_id").cast("string")
-        ]
+        splits = {
+            node: {"feature": name, "threshold": at} for node, (name, at) in self.splits.items()
+        }
+        by_node = constant(splits, "map<string, struct<feature: string, threshold: double>>")
+        split = by_node[F.col("node_id").cast("string")]
         share = F.col("n_positive") / F.col("n_rows")
         entropy = sum(F.coalesce(-part * F.log2(part), F.lit(0.0)) for part in (share, 1 - share))
         return nodes.select(

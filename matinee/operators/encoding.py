@@ -21,7 +21,9 @@ def dictionary(rows: DataFrame, column: str, index: str, count: str) -> DataFram
     always get the same numbers.
     """
     counts = materialize(value_counts(rows.where(F.col(column).isNotNull()), column, count))
-    return number_rows(counts, [column], index).select(column, (F.col(index) - 1).alias(index), count)
+    return number_rows(counts, [column], index).select(
+        column, (F.col(index) - 1).alias(index), count
+    )
 
 
 def one_hot(index: Column, size: int) -> Column:

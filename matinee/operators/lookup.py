@@ -64,7 +64,9 @@ def attach(
     ways = F.coalesce("_ways", F.lit(1))
     # Salting by input partition also splits rows that are exact copies of each other.
     salted = facts.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % ways)
-    copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    copied = table.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
+    )
     return (
         salted.drop("_ways")
         .join(copied.drop("_ways").hint("merge"), [*keys, "_salt"], how)

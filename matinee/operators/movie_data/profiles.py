@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.text import release_year
-from matinee.operators.catalogue import term_rows, with_filled_years
 from matinee.operators.encoding import value_counts
 from matinee.operators.lookup import attach
+from matinee.operators.movie_data.catalogue import term_rows, with_filled_years
+from matinee.operators.movie_data.ratings import is_valid_rating
 from matinee.operators.ordering import number_rows
-from matinee.operators.ratings import is_valid_rating
 from matinee.workspace import materialize
 
 # The year in which the ages of movies are taken.
@@ -72,7 +72,7 @@ def summarize_movies(movies: DataFrame) -> DataFrame:
 
 
 def summarize_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row on the whole log: valid and skipped rows, range, mean, and ratings per user and movie."""
+    """One row: valid and skipped ratings, their range and mean, and ratings per user and movie."""
     count, *spread = rating_statistics(F.when(is_valid_rating(), F.col("rating")))
     totals = ratings.agg(count, F.count_if(~is_valid_rating()).alias("n_skipped"), *spread)
     return totals.withColumns(
@@ -104,7 +104,9 @@ def ratings_by_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         movies.select("item_id", "title")
         .join(per_movie, "item_id", "full")
         .fillna(0, ["n_ratings", "n_users"])
-        .select("item_id", "title", "n_ratings", "n_users", "min_rating", "max_rating", "mean_rating")
+        .select(
+            "item_id", "title", "n_ratings", "n_users", "min_rating", "max_rating", "mean_rating"
+        )
     )
 
 
@@ -116,7 +118,9 @@ def ratings_by_occupation_and_age(
     Ratings are summed per user and age before they meet the profiles, which
     shrinks the busiest user to a row per year and makes users easy to count.
     """
-    ages = movies.select("item_id", (as_of - release_year(F.col("release_date"))).alias("movie_age"))
+    ages = movies.select(
+        "item_id", (as_of - release_year(F.col("release_date"))).alias("movie_age")
+    )
     ratings = ratings.select("user_id", "item_id", "rating")
     per_user = (
         attach(ratings, ages, "item_id", "inner", keys_like=ratings)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.lookup import attach
-from matinee.operators.profiles import row_count
-from matinee.operators.ratings import is_valid_rating, rated_pairs, valid_ratings
+from matinee.operators.movie_data.profiles import row_count
+from matinee.operators.movie_data.ratings import is_valid_rating, rated_pairs, valid_ratings
 from matinee.workspace import materialize
 
 MIN_RATED_MOVIES = 20
@@ -28,7 +28,9 @@ def active_users(ratings: DataFrame, min_movies: int = MIN_RATED_MOVIES) -> Data
     return counts.where(F.col("count") >= min_movies).select("user_id")
 
 
-def eligible_ratings(ratings: DataFrame, users: DataFrame, min_movies: int = MIN_RATED_MOVIES) -> DataFrame:
+def eligible_ratings(
+    ratings: DataFrame, users: DataFrame, min_movies: int = MIN_RATED_MOVIES
+) -> DataFrame:
     """The valid ratings of active users with a complete profile."""
     complete = users.where(has_complete_profile())
     eligible = materialize(active_users(ratings, min_movies).join(complete, "user_id", "left_semi"))
@@ -47,8 +49,12 @@ def violations(
         .where(F.col("n") > 1)
         .drop("n")
     )
-    rows = attach(ratings, users.select("user_id", found.alias("has_user")), "user_id", keys_like=ratings)
-    rows = attach(rows, movies.select("item_id", found.alias("has_movie")), "item_id", keys_like=ratings)
+    rows = attach(
+        ratings, users.select("user_id", found.alias("has_user")), "user_id", keys_like=ratings
+    )
+    rows = attach(
+        rows, movies.select("item_id", found.alias("has_movie")), "item_id", keys_like=ratings
+    )
     rows = attach(rows, repeats, ["user_id", "item_id"], keys_like=ratings)
     rating_faults = (
         ~is_valid_rating(),
@@ -57,7 +63,9 @@ def violations(
         F.col("has_movie").isNull(),
         F.col("line_no") > F.col("first_line"),
     )
-    profiles = users.join(active_users(ratings, min_movies).withColumn("active", found), "user_id", "left")
+    profiles = users.join(
+        active_users(ratings, min_movies).withColumn("active", found), "user_id", "left"
+    )
     profile_faults = (~has_complete_profile(), F.col("active").isNull())
     return _failures(rows, "line_no", dict(zip(RATING_RULES, rating_faults))).unionByName(
         _failures(profiles, "user_id", dict(zip(PROFILE_RULES, profile_faults)))
@@ -66,14 +74,17 @@ def violations(
 
 def _failures(rows: DataFrame, key: str, faults: dict[str, Column]) -> DataFrame:
     broken = F.explode(F.array(*(F.when(fault, rule) for rule, fault in faults.items())))
-    return rows.select(broken.alias("rule"), F.col(key).alias("key")).where(F.col("rule").isNotNull())
+    return rows.select(broken.alias("rule"), F.col(key).alias("key")).where(
+        F.col("rule").isNotNull()
+    )
 
 
 def rule_report(failures: DataFrame, ratings: DataFrame, users: DataFrame) -> DataFrame:
     """For every rule, broken or not, how many rows were checked and how many failed."""
     rules = [*RATING_RULES, *PROFILE_RULES]
     counts = failures.agg(*(F.count_if(F.col("rule") == rule).alias(rule) for rule in rules))
-    n_checked = F.when(F.col("rule").isin(*RATING_RULES), row_count(ratings)).otherwise(row_count(users))
+    on_ratings = F.col("rule").isin(*RATING_RULES)
+    n_checked = F.when(on_ratings, row_count(ratings)).otherwise(row_count(users))
     return counts.unpivot([], rules, "rule", "n_failed").select(
         "rule", n_checked.alias("n_checked"), "n_failed"
     )

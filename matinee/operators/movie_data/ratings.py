@@ -43,7 +43,8 @@ def item_sets(ratings: DataFrame) -> DataFrame:
 def histories(ratings: DataFrame) -> DataFrame:
     """All ratings with their ``position`` in the user's history, best first."""
     keyed = ratings.withColumn("_worse", -F.col("rating"))
-    return number_rows(keyed, ["_worse", "item_id", "line_no"], "position", ["user_id"]).drop("_worse")
+    numbered = number_rows(keyed, ["_worse", "item_id", "line_no"], "position", ["user_id"])
+    return numbered.drop("_worse")
 
 
 def favourites(ratings: DataFrame, k: int) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from matinee.functions.text import distinct_title_terms
 from matinee.operators.lookup import attach
-from matinee.operators.neighbours import COSINE_DECIMALS
 from matinee.operators.ordering import first_rows
-from matinee.workspace import materialize
+from matinee.operators.search.neighbours import COSINE_DECIMALS
+from matinee.workspace import materialize, side_by_side
 
 TAIL_TERMS = 8
 
@@ -31,37 +31,42 @@ _ROUNDING = 10.0**-COSINE_DECIMALS
 
 
 def nearest_titles(movies: DataFrame, k: int) -> DataFrame:
-    """For each movie, the ``k`` others whose sets of title terms have the highest cosine to its own.
+    """For each movie, the ``k`` others whose sets of terms have the highest cosine to its own.
 
     Only movies that share a term count, and ties go to the smaller id. Returns
     ``item_id``, ``position``, ``similar_id`` and ``cosine``.
     """
-    titles = movies.select(
-        F.col("item_id").alias("id"),
-        F.array_join(distinct_title_terms(F.col("title")), " ").alias("wording"),
-    )
+    wording = F.array_join(distinct_title_terms(F.col("title")), " ")
+    titles = materialize(movies.select(F.col("item_id").alias("id"), wording.alias("wording")))
+    titles = titles.where(F.col("wording") != "")
     # Of many titles with the same terms, only the first k + 1 can be anyone's match.
-    first_copies = first_rows(titles, ["wording"], ["id"], k + 1, "copy_no")
-    first_copies = materialize(first_copies).where(F.col("wording") != "")
-    sets = materialize(_shared_terms(first_copies))
+    first_copies = materialize(first_rows(titles, ["wording"], ["id"], k + 1, "copy_no"))
+    found, of_later_copies = side_by_side(
+        movies.sparkSession,
+        lambda: _match(materialize(_shared_terms(first_copies)), k),
+        lambda: _later_copies(titles, first_copies, k),
+    )
+    return found.union(of_later_copies).toDF("item_id", "position", "similar_id", "cosine")
+
 
+def _match(sets: DataFrame, k: int) -> DataFrame:
     matches = _best(_overlaps_with_leaders(sets, k), k)
     longest, most_shared = sets.select(F.max("size"), F.max(F.size("terms"))).first()
     if (most_shared or 0) > TAIL_TERMS:
         matches = materialize(matches)
-        challengers = _best(_overlaps_in_heads(sets, matches.where(F.col("position") == k), longest), k)
+        seeking, offered = side_by_side(
+            sets.sparkSession,
+            lambda: materialize(_seekers(sets, matches.where(F.col("position") == k), longest)),
+            lambda: materialize(_offers(sets, k)),
+        )
+        challengers = _best(_overlaps_in_heads(sets, seeking, offered), k)
         pairs = matches.unionByName(challengers).repartition("id").groupBy(*_PAIR)
         matches = _best(pairs.agg(F.max("overlap").alias("overlap")), k)
-
-    found = matches.select("id", "position", "other", "cosine")
-    return found.union(_later_copies(titles, first_copies, k)).toDF(
-        "item_id", "position", "similar_id", "cosine"
-    )
+    return matches.select("id", "position", "other", "cosine")
 
 
-def _cosine(overlap: Column, other_size: Column | None = None) -> Column:
-    sizes = F.col("size").cast("double") * (F.col("other_size") if other_size is None else other_size)
-    return overlap / F.sqrt(sizes)
+def _cosine(overlap: Column, other_size: str = "other_size") -> Column:
+    return overlap / F.expr(f"sqrt(double(size) * {other_size})")
 
 
 def _best(overlaps: DataFrame, k: int) -> DataFrame:
@@ -72,11 +77,11 @@ def _best(overlaps: DataFrame, k: int) -> DataFrame:
 
 def _shared_terms(titles: DataFrame) -> DataFrame:
     """Each title's ``size`` and those of its ``terms`` that another title has too, rarest first."""
-    terms = F.split("wording", " ")
-    entries = titles.select("id", terms.alias("terms")).select(
+    entries = titles.select("id", F.split("wording", " ").alias("terms")).select(
         "id", F.size("terms").alias("size"), F.explode("terms").alias("term")
     )
     frequencies = materialize(entries.groupBy("term").count().where(F.col("count") > 1))
+    # Each row will become many subsets, so small partitions must not be merged here.
     partitions = int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         attach(entries, frequencies, "term", "inner", keys_like=entries)
@@ -86,24 +91,29 @@ def _shared_terms(titles: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps_with_leaders(sets: DataFrame, k: int) -> DataFrame:
-    """A lower bound on the overlap of each title with each leader that it meets.
+def _subsets(sets: DataFrame) -> DataFrame:
+    """One row per title and ``subset`` of its tail, with its number of ``tail_terms``.
 
-    The bound is exact where it matters: a true match leads the very subset that it
-    shares. Head terms stand alone, and only serve to give long titles a good first
-    guess among each other.
+    Each head term is listed alone, with no tail terms. Those rows only serve to give
+    long titles a good first guess among each other.
     """
     tail = f"least(size(terms), {TAIL_TERMS})"
     chosen = ", ".join(
-        f"IF(bit_get(mask, {at}) = 1, get(terms, size(terms) - {at + 1}), NULL)" for at in range(TAIL_TERMS)
-    )
-    tails = sets.selectExpr("*", f"explode(sequence(1, shiftleft(1, {tail}) - 1)) AS mask").selectExpr(
-        "id", "size", f"concat_ws(' ', {chosen}) AS subset", "bit_count(mask) AS tail_terms"
-    )
-    heads = sets.selectExpr(
-        "id", "size", f"explode(slice(terms, 1, size(terms) - {tail})) AS subset", "0 AS tail_terms"
+        f"IF(bit_get(mask, {bit}) = 1, get(terms, size(terms) - {bit + 1}), NULL)"
+        for bit in range(TAIL_TERMS)
     )
-    members, key = tails.unionByName(heads), ["subset", "tail_terms"]
+    masks = sets.selectExpr("*", f"explode(sequence(1, shiftleft(1, {tail}) - 1)) AS mask")
+    tails = masks.selectExpr("id", "size", f"concat_ws(' ', {chosen})", "bit_count(mask)")
+    heads = sets.selectExpr("id", "size", f"explode(slice(terms, 1, size(terms) - {tail}))", "0")
+    return tails.union(heads).toDF("id", "size", "subset", "tail_terms")
+
+
+def _overlaps_with_leaders(sets: DataFrame, k: int) -> DataFrame:
+    """A lower bound on the overlap of each title with each leader that it meets.
+
+    The bound is exact where it matters: a true match leads the very subset that it shares.
+    """
+    members, key = _subsets(sets), ["subset", "tail_terms"]
     leader = F.struct(F.col("id").alias("other"), F.col("size").alias("other_size"))
     leaders = materialize(
         first_rows(members, key, ["size", "id"], k + 1)
@@ -113,7 +123,7 @@ def _overlaps_with_leaders(sets: DataFrame, k: int) -> DataFrame:
     )
     # A full list of leaders promises k matches at least as near as its longest title.
     shared, in_head = F.col("tail_terms"), F.col("tail_terms") == 0
-    promised = F.when(F.size("leaders") > k, _cosine(shared, F.array_max("leaders.other_size")))
+    promised = F.when(F.size("leaders") > k, _cosine(shared, "array_max(leaders.other_size)"))
     bar = F.max(promised.otherwise(0.0)).over(Window.partitionBy("id")) - _ROUNDING
     return (
         attach(members, leaders, key, "inner", keys_like=members)
@@ -125,45 +135,64 @@ def _overlaps_with_leaders(sets: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _overlaps_in_heads(sets: DataFrame, last_matches: DataFrame, longest: int) -> DataFrame:
-    """The exact overlap of the pairs that share a head term and might beat a title's last match.
+def _seekers(sets: DataFrame, last_matches: DataFrame, longest: int) -> DataFrame:
+    """Per title, each ``term`` and ``size_class`` in which a match might reach its ``bar``.
 
-    From their rarest shared term on, two titles can share no more terms than either
-    has left. That bounds the cosine, and with it the sizes worth looking at.
+    The bar is the cosine of the title's last match so far. From their rarest shared term
+    on, two titles can share no more terms than either has ``left``. That bounds their
+    cosine, and with it the sizes worth looking at.
     """
-    to_beat = last_matches.select("id", (F.col("cosine") - _ROUNDING).alias("bar"))
+    bar = F.coalesce(F.col("cosine") - _ROUNDING, F.lit(0.0))
     entries = (
-        sets.join(to_beat, "id", "left")
-        .withColumn("n_terms", F.size("terms"))
-        .select("id", "size", "n_terms", "bar", F.posexplode("terms").alias("at", "term"))
-        .withColumns({"left": F.col("n_terms") - F.col("at"), "bar": F.coalesce("bar", F.lit(0.0))})
-    )
-    smallest = F.greatest(F.col("bar") ** 2 * F.col("size"), F.lit(1.0))
-    largest = F.least(F.try_divide(F.col("left") ** 2, F.col("bar") ** 2 * F.col("size")), F.lit(longest))
-    seeking = materialize(entries.where(smallest <= largest)).withColumn(
-        "size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest)))
+        sets.join(last_matches.select("id", "cosine"), "id", "left")
+        .select("id", "size", "terms", bar.alias("bar"), F.size("terms").alias("n_terms"))
+        .select("id", "size", "bar", "n_terms", F.posexplode("terms").alias("at", "term"))
+        .withColumn("left", F.col("n_terms") - F.col("at"))
     )
-    offered = sets.select("*", F.posexplode("terms").alias("at", "term")).select(
+    least_overlap = F.col("bar") ** 2 * F.col("size")
+    smallest = F.greatest(least_overlap, F.lit(1.0))
+    largest = F.least(F.try_divide(F.col("left") ** 2, least_overlap), F.lit(longest))
+    classes = F.explode(F.sequence(_size_class(smallest), _size_class(largest))).alias("size_class")
+    return entries.where(smallest <= largest).select("term", classes, "id", "size", "left", "bar")
+
+
+def _offers(sets: DataFrame, k: int) -> DataFrame:
+    """Per ``term``, the titles that may be the match of one whose rarest shared term it is.
+
+    Only the terms from there on can be shared. Among titles that agree in all of those,
+    as the parts of a long series do, the leaders are again enough.
+    """
+    entries = sets.select("*", F.posexplode("terms").alias("at", "term")).selectExpr(
         "term",
-        _size_class(F.col("size")).alias("size_class"),
-        F.col("id").alias("other"),
-        F.col("size").alias("other_size"),
-        (F.size("terms") - F.col("at")).alias("other_left"),
+        "id AS other",
+        "size AS other_size",
+        "size(terms) - at AS other_left",
+        "unhex(sha2(array_join(slice(terms, at + 1, size(terms)), ' '), 256)) AS rest",
     )
+    leaders = first_rows(entries, ["rest"], ["other_size", "other"], k + 1)
+    return leaders.drop("rest", "position").withColumn("size_class", _size_class("other_size"))
+
+
+def _overlaps_in_heads(sets: DataFrame, seeking: DataFrame, offered: DataFrame) -> DataFrame:
+    """The exact overlap of the pairs that meet in a head term and might reach the seeker's bar."""
     key = ["term", "size_class"]
     in_head, other_in_head = F.col("left") > TAIL_TERMS, F.col("other_left") > TAIL_TERMS
-    offered_tails = offered.where(~other_in_head)
-    met = attach(seeking, offered.where(other_in_head), key, "inner", keys_like=seeking).unionByName(
-        attach(offered_tails, seeking.where(in_head), key, "inner", keys_like=offered_tails)
+    tails = offered.where(~other_in_head)
+    in_their_head = attach(seeking, offered.where(other_in_head), key, "inner", keys_like=seeking)
+    in_own_head = attach(tails, seeking.where(in_head), key, "inner", keys_like=tails)
+    pairs = (
+        in_their_head.unionByName(in_own_head)
+        .where(F.col("id") != F.col("other"))
+        .where(_cosine(F.least("left", "other_left")) >= F.col("bar"))
+        .select(*_PAIR)
+        .distinct()
     )
-    promising = (F.col("id") != F.col("other")) & (_cosine(F.least("left", "other_left")) >= F.col("bar"))
-    pairs = met.where(promising).select(*_PAIR).distinct()
     pairs = attach(pairs, sets.select("id", "terms"), "id", "inner")
     pairs = attach(pairs, sets.selectExpr("id AS other", "terms AS other_terms"), "other", "inner")
     return pairs.select(*_PAIR, F.size(F.array_intersect("terms", "other_terms")).alias("overlap"))
 
 
-def _size_class(size: Column) -> Column:
+def _size_class(size: Column | str) -> Column:
     return F.floor(F.log2(size))
 
 

@@ -27,6 +27,7 @@ SLICE_ROWS = 2_000_000
 MAX_SLICES = 25_000
 SAMPLES_PER_SLICE = 40
 
+_FEWEST_SAMPLES = 2_000
 _SMALLEST_SLICE = 20_000
 _SLICE = "_slice"
 
@@ -36,7 +37,9 @@ class _Slices:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], at_least: int = 1):
         self.n_rows = rows.count()
-        wanted = max(at_least, task_count(rows.sparkSession, self.n_rows, _SMALLEST_SLICE, SLICE_ROWS))
+        wanted = max(
+            at_least, task_count(rows.sparkSession, self.n_rows, _SMALLEST_SLICE, SLICE_ROWS)
+        )
         self.cuts = self._sample_cuts(rows.select(*key), min(wanted, MAX_SLICES))
         self.count = len(self.cuts) + 1
         cut_type = ArrayType(rows.select(*key).schema)
@@ -49,7 +52,7 @@ class _Slices:
             self.rows = self.rows.withColumn(_SLICE, 2 * node + goes_right)
 
     def _sample_cuts(self, keys: DataFrame, wanted: int) -> list[dict]:
-        fraction = min(1.0, wanted * SAMPLES_PER_SLICE / max(self.n_rows, 1))
+        fraction = min(1.0, max(wanted * SAMPLES_PER_SLICE, _FEWEST_SAMPLES) / max(self.n_rows, 1))
         in_order = F.sort_array(F.collect_set(F.struct(*keys.columns)))
         sample = json.loads(keys.sample(fraction, seed=0).select(F.to_json(in_order)).first()[0])
         places = {len(sample) * cut // wanted for cut in range(1, wanted)} if sample else ()
@@ -128,8 +131,8 @@ def block_ends(rows: DataFrame, key: str, n_blocks: int) -> list[int]:
     in_needed = reduce(or_, (F.col(key).between(firsts[at], lasts[at]) for at in needed))
     in_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(key))
     place = in_slice + constant(before, "array<bigint>")[F.col(_SLICE)]
-    found = slices.rows.where(in_needed).withColumn("_place", place).where(F.col("_place").isin(ends))
-    return sorted(row[key] for row in found.collect())
+    placed = slices.rows.where(in_needed).withColumn("_place", place)
+    return sorted(row[key] for row in placed.where(F.col("_place").isin(ends)).collect())
 
 
 def first_rows(
@@ -150,7 +153,8 @@ def first_rows(
         return candidates.withColumn(name, place).where(F.col(name) <= n)
 
     if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows.withColumn(_SLICE, F.spark_partition_id()), _SLICE, *partition_by).drop(_SLICE)
+        by_task = rows.withColumn(_SLICE, F.spark_partition_id())
+        rows = cut(by_task, _SLICE, *partition_by).drop(_SLICE)
     return cut(rows, *partition_by)
 
 

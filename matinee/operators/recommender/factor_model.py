@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from matinee.functions.literals import doubles
 from matinee.functions.vectors import dot
 from matinee.operators.lookup import attach
-from matinee.operators.neighbours import best_matches
 from matinee.operators.ordering import highest_rows
-from matinee.operators.shortlists import RECALL, nearly_best_matches
+from matinee.operators.search.neighbours import best_matches
+from matinee.operators.search.shortlists import RECALL, nearly_best_matches
 from matinee.sources.published import write_table
 from matinee.sources.tables import load
 
@@ -51,8 +51,13 @@ class FactorModel:
     def as_rows(self) -> DataFrame:
         """Both tables as one, with ``side`` ("user" or "movie") and ``id`` in front."""
         users, movies = (
-            table.select(F.lit(side).alias("side"), F.col(key).alias("id"), *table.drop(key).columns)
-            for side, key, table in (("user", "user_id", self.users), ("movie", "item_id", self.movies))
+            table.select(
+                F.lit(side).alias("side"), F.col(key).alias("id"), *table.drop(key).columns
+            )
+            for side, key, table in (
+                ("user", "user_id", self.users),
+                ("movie", "item_id", self.movies),
+            )
         )
         return users.unionByName(movies)
 
@@ -67,7 +72,10 @@ class FactorModel:
         """
         scored = pairs
         how = "left" if keep_unknown else "inner"
-        for table, key, name in ((self.movies, "item_id", "_movie"), (self.users, "user_id", "_user")):
+        for table, key, name in (
+            (self.movies, "item_id", "_movie"),
+            (self.users, "user_id", "_user"),
+        ):
             keys = [*self.variant_key, key]
             vectors = table.select(*keys, F.col("features").alias(name))
             scored = attach(scored, vectors, keys, how, pairs if keys_like is None else keys_like)
@@ -81,7 +89,7 @@ class FactorModel:
         return pair.select(user, "item_id", dot("query", "features").alias("prediction"))
 
     def recommend(self, user_id: int, k: int = TOP_K) -> DataFrame:
-        """One user's best movies as ``position``, ``item_id``, ``score``; none for an unknown user."""
+        """One user's best movies as ``position``, ``item_id``, ``score``; none if unknown."""
         pairs = beside_query(self.movies, vector_of(self.users, "user_id", user_id))
         scored = pairs.select("item_id", dot("query", "features").alias("score"))
         return highest_rows(scored, F.col("score"), "item_id", k)

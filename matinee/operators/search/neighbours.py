@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.ordering import first_rows
-from matinee.operators.tiles import Tiling, as_matrix, first_copies, pair_dots, place_in_run, unit_rows
+from matinee.operators.search.tiles import (
+    Tiling,
+    as_matrix,
+    first_copies,
+    pair_dots,
+    place_in_run,
+    unit_rows,
+)
 
 # Cosines are compared after rounding, so that parallel vectors tie.
 COSINE_DECIMALS = 9
@@ -46,7 +53,9 @@ def best_matches(
     else:
         placed = tiling.place_pairs(excluded, "id", "match_id")
         asking = asking.unionByName(placed, allowMissingColumns=True)
-    offered = tiling.spread_items(items, "id").withColumnsRenamed({"id": "item", "features": "vector"})
+    offered = tiling.spread_items(items, "id").withColumnsRenamed(
+        {"id": "item", "features": "vector"}
+    )
     matches = tiling.apply(
         asking, offered, lambda left, right: _best_in_tile(left, right, k, cosine), _MATCHES
     )
@@ -68,9 +77,9 @@ def _best_in_tile(asking: pa.Table, offered: pa.Table, k: int, cosine: bool) ->
 
     found = []
     for start in range(0, len(queries), QUERIES_AT_ONCE):
-        end = start + QUERIES_AT_ONCE
-        barred = (rows >= start) & (rows < end) & (columns >= 0)
-        found.append(items.best(query_ids[start:end], vectors[start:end], rows[barred] - start, columns[barred]))
+        part = slice(start, start + QUERIES_AT_ONCE)
+        own = (rows >= part.start) & (rows < part.stop) & (columns >= 0)
+        found.append(items.best(query_ids[part], vectors[part], rows[own] - start, columns[own]))
     return pa.concat_tables(found).combine_chunks()
 
 
@@ -86,20 +95,27 @@ class _ItemBlock:
         originals = pd.Series(first_copies(vectors))
         copy_no = originals.groupby(originals).cumcount().to_numpy()
         self._id_order = order = np.argsort(copy_no, kind="stable")
-        self.ids, self._vectors, self._copy_no = by_id["item"].to_numpy()[order], vectors[order], copy_no[order]
+        self.ids = by_id["item"].to_numpy()[order]
+        self._vectors, self._copy_no = vectors[order], copy_no[order]
         self._lengths = np.linalg.norm(self._vectors, axis=1)
         scale = self._lengths[:, None] if cosine else self._lengths.max() or 1.0
         self._coarse = (self._vectors / scale).astype(np.float32)
         self._k, self._cosine = k, cosine
 
     def best(
-        self, query_ids: np.ndarray, queries: np.ndarray, barred_rows: np.ndarray, barred_columns: np.ndarray
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        barred_rows: np.ndarray,
+        barred_columns: np.ndarray,
     ) -> pa.Table:
-        """Screen the items in single precision, then rank the few survivors by their exact scores."""
+        """Screen the items in single precision, then rank the few survivors exactly."""
         copies_needed = self._k + np.bincount(barred_rows, minlength=len(queries))
         n_items = np.searchsorted(self._copy_no, copies_needed.max())
         by_column = np.argsort(barred_columns)
-        rows, columns = self._screen(queries, n_items, barred_rows[by_column], barred_columns[by_column])
+        rows, columns = self._screen(
+            queries, n_items, barred_rows[by_column], barred_columns[by_column]
+        )
         can_win = self._copy_no[columns] < copies_needed[rows]
         rows, columns = rows[can_win], columns[can_win]
 
@@ -156,7 +172,8 @@ class _ItemBlock:
             run_numbers, rows = np.divmod(np.flatnonzero(highest >= floor), len(queries))
             values = runs[run_numbers, :, rows]
             hits, offsets = np.nonzero(values >= floor[rows, None])
-            kept.append((rows[hits], start + run_numbers[hits] * run_length + offsets, values[hits, offsets]))
+            columns = start + run_numbers[hits] * run_length + offsets
+            kept.append((rows[hits], columns, values[hits, offsets]))
         rows, columns, values = map(np.concatenate, zip(*kept))
         survives = values >= floor[rows]
         return rows[survives], columns[survives]

@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from matinee.operators.neighbours import best_matches
-from matinee.operators.tiles import Tiling, as_matrix, unit_rows
+from matinee.operators.search.neighbours import best_matches
+from matinee.operators.search.tiles import Tiling, as_matrix, unit_rows
+from matinee.workspace import side_by_side, spread
 
 RECALL = 0.96
 QUERIES_PER_CLUSTER = 2_000
@@ -46,24 +47,21 @@ def nearly_best_matches(
     Every query still gets ``k`` matches, and their scores are exact.
     """
     spark = queries.sparkSession
-    n_queries, n_items = queries.count(), items.count()
+    n_queries, n_items = side_by_side(spark, queries.count, items.count)
     n_clusters = min(MAX_CLUSTERS, max(MIN_CLUSTERS, n_queries // QUERIES_PER_CLUSTER))
-    training = _directed(_sample(queries, n_queries, _SAMPLES_PER_CLUSTER * n_clusters, seed=1))
-    probes = _directed(_sample(queries, n_queries, _PROBES, seed=2))
+    prepare = unit_rows if cosine else np.asarray
+    training, probes, sampled_items = side_by_side(
+        spark,
+        lambda: _directed(_sample(queries, n_queries, _SAMPLES_PER_CLUSTER * n_clusters, seed=1)),
+        lambda: _directed(_sample(queries, n_queries, _PROBES, seed=2)),
+        lambda: prepare(_sample(items, n_items, _ITEM_SAMPLES, seed=3)),
+    )
     if n_items <= k or not len(training) or not len(probes):
         return best_matches(queries, items, k, cosine=cosine)
     centres = _cluster_directions(unit_rows(training), n_clusters)
-    prepare = unit_rows if cosine else np.asarray
 
-    sampled_items = prepare(_sample(items, n_items, _ITEM_SAMPLES, seed=3))
     asker, answers = _exact_answers(probes, items, n_items, k, cosine)
-    clusters = _nearest(centres, probes)[asker]
-    depths = np.concatenate(
-        [
-            _count_above(sampled_items @ centres[at], prepare(answers[clusters == at]) @ centres[at])
-            for at in np.unique(clusters)
-        ]
-    )
+    depths = _depths(prepare(answers), _nearest(centres, probes)[asker], centres, sampled_items)
     depth = max(k, int(np.quantile(depths, recall, method="higher")) + 1)
     floors, shares = np.array([_floor(sampled_items @ centre, depth) for centre in centres]).T
     log.info("shortlists hold %.1f%% of the items on average", 100 * shares.mean())
@@ -77,8 +75,8 @@ def nearly_best_matches(
 
 def _sample(vectors: DataFrame, count: int, wanted: int, seed: int) -> np.ndarray:
     """About ``wanted`` vectors, chosen by a hash of the id so that every run takes the same."""
-    chosen = vectors.where(F.pmod(F.xxhash64("id", F.lit(seed)), max(count, 1)) < wanted)
-    return as_matrix(chosen.toArrow().sort_by("id")["features"])
+    draw = F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5
+    return as_matrix(vectors.where(draw * count <= wanted).toArrow().sort_by("id")["features"])
 
 
 def _directed(vectors: np.ndarray) -> np.ndarray:
@@ -91,7 +89,9 @@ def _exact_answers(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The vectors of each probe's true matches, and the probe that each belongs to."""
     spark = items.sparkSession
-    asking = spark.createDataFrame(pa.table({"id": np.arange(len(probes)), "features": list(probes)}))
+    asking = spark.createDataFrame(
+        pa.table({"id": np.arange(len(probes)), "features": list(probes)})
+    )
     tiling = Tiling(spark, [(len(probes), n_items)])
     matches = best_matches(asking, items, k, cosine=cosine, tiling=tiling)
     wanted = matches.select(F.col("id").alias("probe"), F.col("match_id").alias("id"))
@@ -115,8 +115,16 @@ def _cluster_directions(directions: np.ndarray, n_clusters: int) -> np.ndarray:
     return centres
 
 
-def _count_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    return len(scores) - np.searchsorted(np.sort(scores), thresholds, side="right")
+def _depths(
+    answers: np.ndarray, clusters: np.ndarray, centres: np.ndarray, sampled_items: np.ndarray
+) -> np.ndarray:
+    """How many sampled items each answer's cluster prefers to that answer, in no set order."""
+    depths = []
+    for cluster in np.unique(clusters):
+        ascending = np.sort(sampled_items @ centres[cluster])
+        scores = answers[clusters == cluster] @ centres[cluster]
+        depths.append(len(ascending) - np.searchsorted(ascending, scores, side="right"))
+    return np.concatenate(depths)
 
 
 def _floor(scores: np.ndarray, depth: int) -> tuple[float, float]:
@@ -137,6 +145,9 @@ def _into_cells(
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 part = batch.slice(start, _ROWS_AT_ONCE)
                 rows, cells = choose(as_matrix(part["features"]))
-                yield part.take(rows).append_column("cell", pa.array(cells, pa.int32()))
+                offsets = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, cells.astype(np.int32))
+                yield part.append_column("cell", lists)
 
-    return vectors.mapInArrow(assign, StructType(list(vectors.schema)).add("cell", "integer"))
+    schema = StructType(list(vectors.schema)).add("cell", ArrayType(IntegerType()))
+    return spread(vectors).mapInArrow(assign, schema).withColumn("cell", F.explode("cell"))

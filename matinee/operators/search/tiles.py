@@ -38,7 +38,9 @@ class Tiling:
         all_queries = max(1.0, sum(n_queries for n_queries, _ in cells))
         smallest = _SMALLEST_QUERY_BLOCK * min(max(widths), 32)
         n_rows = task_count(spark, all_queries, smallest, BLOCK_VECTORS)
-        heights = [max(1, math.ceil(n_rows * n_queries / all_queries - 0.1)) for n_queries, _ in cells]
+        heights = [
+            max(1, math.ceil(n_rows * n_queries / all_queries - 0.1)) for n_queries, _ in cells
+        ]
         *firsts, n_tiles = accumulate((h * w for h, w in zip(heights, widths)), initial=0)
         self.splits_items = max(widths) > 1
         self._first, self._height, self._width = (
@@ -46,8 +48,12 @@ class Tiling:
             for values in (firsts, heights, widths)
         )
         # Large tiles get a task each, and many small ones share tasks.
-        moved = sum(queries * w + items * h for (queries, items), h, w in zip(cells, heights, widths))
-        wanted = max(n_rows * max(widths), task_count(spark, moved, BLOCK_VECTORS, 4 * BLOCK_VECTORS))
+        moved = sum(
+            queries * w + items * h for (queries, items), h, w in zip(cells, heights, widths)
+        )
+        wanted = max(
+            n_rows * max(widths), task_count(spark, moved, BLOCK_VECTORS, 4 * BLOCK_VECTORS)
+        )
         self._tasks = min(n_tiles, wanted, MAX_TASKS)
 
     def _tile(self, row: Column, column: Column) -> Column:
@@ -69,7 +75,8 @@ class Tiling:
         """Copy each item to the tiles of its block: one for each block of queries."""
         column = self._column(key)
         first, last = self._tile(F.lit(0), column), self._tile(self._height - 1, column)
-        return items.withColumn("tile", F.explode(F.sequence(first, last, self._width))).drop("cell")
+        tiles = F.sequence(first, last, self._width)
+        return items.withColumn("tile", F.explode(tiles)).drop("cell")
 
     def place_pairs(self, pairs: DataFrame, query_key: str, item_key: str) -> DataFrame:
         """Send each pair of a query and an item to the one tile where the two meet."""
@@ -111,7 +118,9 @@ def first_copies(matrix: np.ndarray) -> np.ndarray:
     return first[group]
 
 
-def pair_dots(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def pair_dots(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """The dot products of chosen pairs, summed from left to right.
 
     BLAS may give equal vectors scores that differ in the last bit. These scores

@@ -5,20 +5,22 @@ Unless a job says otherwise, it reports on the pages that it was trained on.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import doubles
-from matinee.functions.numbers import above
-from matinee.operators import bayes, linear, newton
-from matinee.operators.classification_quality import REPORT, curve_areas, judge_predictions
-from matinee.operators.linear import LOGISTIC, STEPS, SVM, LinearModel, Problem
-from matinee.operators.pages import clean_features, feature_columns
-from matinee.operators.scaling import Scaler
+from matinee.operators.classifier import bayes, linear, newton
+from matinee.operators.classifier.classification_quality import (
+    REPORT,
+    curve_areas,
+    judge_predictions,
+)
+from matinee.operators.classifier.linear import LOGISTIC, STEPS, SVM, LinearModel, Problem
+from matinee.operators.classifier.pages import clean_features, feature_columns
+from matinee.operators.classifier.scaling import Scaler
+from matinee.operators.classifier.tree import DEPTH, Tree
 from matinee.operators.splits import N_FOLDS, with_fold
-from matinee.operators.tree import DEPTH, Tree
+from matinee.operators.stacking import union_all
 from matinee.plans.inputs import training_points
 from matinee.plans.loading import QUARANTINE, delivery
 from matinee.sources.delimited import accepted, raw_pages, rejected
@@ -59,7 +61,9 @@ def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     points = training_points(spark, data_dir)
     model = materialize(bayes.fit(points))
     is_correct = bayes.prediction(model, feature_columns(points)) == F.col("label")
-    return model.join(points.groupBy("label").agg(F.count_if(is_correct).alias("n_correct")), "label")
+    return model.join(
+        points.groupBy("label").agg(F.count_if(is_correct).alias("n_correct")), "label"
+    )
 
 
 def decision_tree(spark: SparkSession, data_dir: str, depth: int = DEPTH) -> DataFrame:
@@ -79,21 +83,9 @@ def converged_linear_models(
     scaler = Scaler.fit(points)
     losses = (LOGISTIC, SVM)
     models = newton.fit_converged(points, scaler, losses, penalty)
-    margin = F.col("margin")
-    reports = (
-        points.select("label", model.margin().alias("margin")).agg(
-            F.lit(loss).alias("model"),
-            F.count("*").alias("n_rows"),
-            doubles(model.weights).alias("weights"),
-            F.lit(model.intercept).alias("intercept"),
-            (F.avg(linear.loss_of(loss, margin)) + penalty / 2 * float(model.weights @ model.weights)).alias(
-                "objective"
-            ),
-            F.avg((above(margin, 0.0) == F.col("label")).cast("int")).alias("accuracy"),
-        )
-        for loss, model in zip(losses, models)
+    return union_all(
+        newton.describe(points, model, loss, penalty) for loss, model in zip(losses, models)
     )
-    return reduce(lambda left, right: left.unionByName(right), reports)
 
 
 def compare_linear_models(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
@@ -111,7 +103,9 @@ def naive_bayes_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree_metrics(spark: SparkSession, data_dir: str, depth: int = DEPTH) -> DataFrame:
     """Give the confusion matrix, accuracy and curve areas of the decision tree."""
     points = training_points(spark, data_dir)
-    return judge_predictions(points, _tree_predictions(points, depth)).select("n_rows", "n_positive", *REPORT)
+    return judge_predictions(points, _tree_predictions(points, depth)).select(
+        "n_rows", "n_positive", *REPORT
+    )
 
 
 def classifier_comparison_run(
@@ -146,7 +140,9 @@ def logistic_cross_validation(
     points = with_fold(training_points(spark, data_dir, "line_no"), n_folds)
     folds = range(1, n_folds + 1)
     scalers = Scaler.fit_without_each(points, folds)
-    models = linear.descend(points, [Problem(LOGISTIC, *pair) for pair in zip(scalers, folds)], steps)
+    models = linear.descend(
+        points, [Problem(LOGISTIC, *pair) for pair in zip(scalers, folds)], steps
+    )
     reports = (
         points.where(F.col("fold") == fold).agg(
             F.lit(fold).alias("fold"),
@@ -156,11 +152,13 @@ def logistic_cross_validation(
         )
         for fold, model in zip(folds, models)
     )
-    report = reduce(lambda left, right: left.unionByName(right), reports)
+    report = union_all(reports)
     return report.withColumn("accuracy", F.try_divide("n_correct", "n_test"))
 
 
-def score_new_pages(spark: SparkSession, data_dir: str, output: str | None = None, steps: int = STEPS) -> DataFrame:
+def score_new_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None, steps: int = STEPS
+) -> DataFrame:
     """Apply the scaled logistic model to delivered pages and write the table ``predictions``.
 
     Only the judged pages train the model. Delivered lines with a wrong number of
@@ -176,7 +174,9 @@ def score_new_pages(spark: SparkSession, data_dir: str, output: str | None = Non
     with publishing(spark, output_folder(spark, output, "predictions")) as folder:
         predictions, _ = side_by_side(
             spark,
-            lambda: write_table(scored.select("line_no", "probability", "prediction"), folder, "predictions"),
+            lambda: write_table(
+                scored.select("line_no", "probability", "prediction"), folder, "predictions"
+            ),
             lambda: write_table(rejected(parsed, line_format), folder, QUARANTINE),
         )
     return predictions

@@ -61,7 +61,8 @@ def bayes_guesses(cells: str) -> str:
     FROM {cells} JOIN likelihoods USING (slot) JOIN priors USING (guess)
     GROUP BY line_no, guess, log_prior
     QUALIFY row_number() OVER (
-        PARTITION BY line_no ORDER BY log_prior + sum(greatest(value, 0) * log_weight) DESC, guess) = 1"""
+        PARTITION BY line_no
+        ORDER BY log_prior + sum(greatest(value, 0) * log_weight) DESC, guess) = 1"""
 
 
 def quality(predicted: str) -> str:
@@ -139,7 +140,8 @@ judged AS (
     SELECT model, is_test, (coalesce(sum(value * weight), 0) > 0)::INT = label AS is_correct
     FROM scaled LEFT JOIN fitted USING (model, slot) GROUP BY model, line_no, is_test, label)
 SELECT fold, count(*) FILTER (NOT is_test) AS n_train, count(*) FILTER (is_test) AS n_test,
-       count(*) FILTER (is_test AND is_correct) AS n_correct, n_correct / nullif(n_test, 0) AS accuracy
+       count(*) FILTER (is_test AND is_correct) AS n_correct,
+       n_correct / nullif(n_test, 0) AS accuracy
 FROM folds LEFT JOIN judged USING (model) GROUP BY fold
 """
 

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators import merging, quality
-from matinee.operators.ratings import triples, valid_ratings
+from matinee.operators import merging
+from matinee.operators.movie_data import quality
+from matinee.operators.movie_data.ratings import triples, valid_ratings
 from matinee.plans.loading import QUARANTINE
 from matinee.sources import delimited
 from matinee.sources.published import publishing, read_table, write_table
@@ -25,16 +26,23 @@ __all__ = [
 
 
 def validate_rating_data(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_movies: int = quality.MIN_RATED_MOVIES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_movies: int = quality.MIN_RATED_MOVIES,
 ) -> DataFrame:
     """Check ratings and profiles against the seven rules of clean rating data.
 
     The table ``violations`` names the rule and the key of every failing row. Failures
     do not stop the job, which returns their number per rule.
     """
-    ratings, users, movies = (load(spark, data_dir, name) for name in ("ratings", "user_profiles", "movies"))
+    ratings, users, movies = (
+        load(spark, data_dir, name) for name in ("ratings", "user_profiles", "movies")
+    )
     with publishing(spark, output_folder(spark, output, "violations")) as folder:
-        failures = write_table(quality.violations(ratings, users, movies, min_movies), folder, "violations")
+        failures = write_table(
+            quality.violations(ratings, users, movies, min_movies), folder, "violations"
+        )
     return quality.rule_report(failures, ratings, users)
 
 
@@ -44,7 +52,10 @@ def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligible_rating_triples(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_movies: int = quality.MIN_RATED_MOVIES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_movies: int = quality.MIN_RATED_MOVIES,
 ) -> DataFrame:
     """Write the table ``triples``: the training input without little-known users.
 
@@ -52,7 +63,9 @@ def eligible_rating_triples(
     """
     ratings, users = load(spark, data_dir, "ratings"), load(spark, data_dir, "user_profiles")
     with publishing(spark, output_folder(spark, output, "triples")) as folder:
-        return write_table(triples(quality.eligible_ratings(ratings, users, min_movies)), folder, "triples")
+        return write_table(
+            triples(quality.eligible_ratings(ratings, users, min_movies)), folder, "triples"
+        )
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,9 +75,13 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output: str | None = None
     ``output``. A late line never replaces a newer rating. Invalid lines go to the
     table ``quarantine``.
     """
-    stored = valid_ratings(load(spark, data_dir, "ratings")).withColumn("source", F.lit(merging.STORED))
+    stored = valid_ratings(load(spark, data_dir, "ratings")).withColumn(
+        "source", F.lit(merging.STORED)
+    )
     lines = load(spark, data_dir, "rating_lines")
-    merged = _upsert(stored, lines, delimited.RATINGS, merging.merge_ratings, "current_ratings", output)
+    merged = _upsert(
+        stored, lines, delimited.RATINGS, merging.merge_ratings, "current_ratings", output
+    )
     return merged.drop("line_no")
 
 
@@ -95,6 +112,8 @@ def _upsert(
         written, _ = side_by_side(
             spark,
             lambda: write_table(merged, folder, table),
-            lambda: write_table(delimited.rejected(parsed, line_format).distinct(), folder, QUARANTINE),
+            lambda: write_table(
+                delimited.rejected(parsed, line_format).distinct(), folder, QUARANTINE
+            ),
         )
     return written

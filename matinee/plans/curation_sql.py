@@ -16,7 +16,8 @@ FROM ratings
 UNION ALL
 SELECT 'missing_time', count(*), count(*) FILTER (ts IS NULL) FROM ratings
 UNION ALL
-SELECT 'unknown_user', count(*), count(*) FILTER (user_id NOT IN (SELECT user_id FROM user_profiles))
+SELECT 'unknown_user', count(*),
+       count(*) FILTER (user_id NOT IN (SELECT user_id FROM user_profiles))
 FROM ratings
 UNION ALL
 SELECT 'unknown_movie', count(*), count(*) FILTER (item_id NOT IN (SELECT item_id FROM movies))

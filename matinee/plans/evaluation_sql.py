@@ -12,7 +12,8 @@ sizes AS (
     FROM user_factors LEFT JOIN relevant USING (user_id) GROUP BY user_id),
 per_user AS (
     SELECT user_id, n_relevant, (count(*) FILTER (position <= 10))::INT AS n_hits,
-           coalesce(sum(prec) FILTER (position <= 10), 0) / nullif(least(n_relevant, 10), 0) AS at_10,
+           coalesce(sum(prec) FILTER (position <= 10), 0)
+               / nullif(least(n_relevant, 10), 0) AS at_10,
            coalesce(sum(prec), 0) / nullif(n_relevant, 0) AS uncut
     FROM sizes LEFT JOIN hits USING (user_id) GROUP BY user_id, n_relevant)"""
 

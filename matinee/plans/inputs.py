@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators.factor_model import FactorModel
-from matinee.operators.pages import feature_columns, to_points
-from matinee.operators.ratings import valid_ratings
+from matinee.operators.classifier.pages import feature_columns, to_points
+from matinee.operators.movie_data.ratings import valid_ratings
+from matinee.operators.recommender.factor_model import FactorModel
 from matinee.sources.published import current
 from matinee.sources.tables import load
 from matinee.workspace import materialize

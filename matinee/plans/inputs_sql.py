@@ -22,7 +22,8 @@ SCORE = "list_dot_product(u.features::DOUBLE[], m.features::DOUBLE[])"
 PREDICTIONS = f"""{VALID_RATINGS},
 predicted AS (
     SELECT valid.*, {SCORE} AS prediction
-    FROM valid LEFT JOIN user_factors u USING (user_id) LEFT JOIN movie_factors m USING (item_id))"""
+    FROM valid LEFT JOIN user_factors u USING (user_id)
+               LEFT JOIN movie_factors m USING (item_id))"""
 
 ERROR_COLUMNS = """count(*) AS n_ratings, count(prediction) AS n_scored,
        avg((rating - prediction) ** 2) AS mse, sqrt(avg((rating - prediction) ** 2)) AS rmse"""
@@ -42,7 +43,7 @@ _RAW_FEATURES = f"[{', '.join(feature_names())}]"
 def finite_number(text: str) -> str:
     """The finite number that a text holds, or null."""
     number = f"try_cast(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{_NUMBER}') AND isfinite({number}), {number}, NULL)"
 
 
 def clean_numbers(texts: str) -> str:

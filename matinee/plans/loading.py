@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.merging import latest
 from matinee.operators.ordering import number_rows
+from matinee.operators.stacking import union_all
 from matinee.sources import delimited
 from matinee.sources.delimited import OK, SOURCE_ORDER, LineFormat, accepted, rejected
 from matinee.sources.published import publishing, write_table
@@ -124,4 +123,4 @@ def import_text_files(
                     F.lit(bad.count()).cast("bigint").alias("n_rejected"),
                 )
             )
-    return reduce(lambda left, right: left.unionByName(right), reports)
+    return union_all(reports)

@@ -54,7 +54,8 @@ WITH split AS (
     SELECT DISTINCT line_no, [replace(text, '"', '') FOR text IN string_split(line, chr(9))] AS f
     FROM page_lines),
 parsed AS (
-    SELECT *, [if(text = '?', 0, {finite_number("text")}) FOR text IN f[5:26]] AS numbers FROM split),
+    SELECT *, [if(text = '?', 0, {finite_number("text")}) FOR text IN f[5:26]] AS numbers
+    FROM split),
 checked AS (
     SELECT *, CASE WHEN len(f) <> 27 THEN 'bad_field_count'
                    WHEN f[27] NOT IN ('0', '1') THEN 'bad_label'

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators import pages
-from matinee.operators.classification_quality import curve_areas
+from matinee.operators.classifier import pages
+from matinee.operators.classifier.classification_quality import curve_areas
+from matinee.operators.classifier.scaling import Scaler
+from matinee.operators.classifier.tree import BINS
 from matinee.operators.encoding import one_hot
 from matinee.operators.lookup import attach
-from matinee.operators.scaling import Scaler
-from matinee.operators.tree import BINS
 from matinee.plans.inputs import load_points, training_points
 from matinee.sources.tables import load
 from matinee.workspace import materialize

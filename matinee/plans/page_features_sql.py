@@ -18,7 +18,8 @@ FROM cleaned GROUP BY category
 CATEGORY_FEATURE_VECTORS = f"""
 WITH {POINTS},
 layout AS (SELECT list_sort(list(DISTINCT category)) AS names FROM points)
-SELECT line_no, label, category, [(name = category)::DOUBLE FOR name IN names] || features AS features
+SELECT line_no, label, category,
+       [(name = category)::DOUBLE FOR name IN names] || features AS features
 FROM points, layout
 """
 

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators import profiles
-from matinee.operators.catalogue import with_filled_years, with_titles
 from matinee.operators.encoding import dictionary, value_counts
-from matinee.operators.profiles import AS_OF_YEAR
-from matinee.operators.ratings import histories, item_sets
+from matinee.operators.movie_data import profiles
+from matinee.operators.movie_data.catalogue import with_filled_years, with_titles
+from matinee.operators.movie_data.profiles import AS_OF_YEAR
+from matinee.operators.movie_data.ratings import histories, item_sets
 from matinee.plans.inputs import load_ratings
 from matinee.sources.tables import load
 
@@ -52,7 +52,9 @@ def occupation_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupation_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the occupations from 0, so that a model can use them as a feature."""
-    return dictionary(load(spark, data_dir, "user_profiles"), "occupation", "occupation_index", "n_users")
+    return dictionary(
+        load(spark, data_dir, "user_profiles"), "occupation", "occupation_index", "n_users"
+    )
 
 
 def movie_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +64,14 @@ def movie_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each movie's release year, and a copy in which the mean year fills the gaps."""
-    return with_filled_years(load(spark, data_dir, "movies")).select("item_id", "release_year", "filled_year")
+    return with_filled_years(load(spark, data_dir, "movies")).select(
+        "item_id", "release_year", "filled_year"
+    )
 
 
-def movie_age_distribution(spark: SparkSession, data_dir: str, as_of: int = AS_OF_YEAR) -> DataFrame:
+def movie_age_distribution(
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF_YEAR
+) -> DataFrame:
     """Count the movies of each age in the year ``as_of``, with missing years filled."""
     return profiles.movie_ages(load(spark, data_dir, "movies"), as_of).orderBy("movie_age")
 
@@ -78,7 +84,9 @@ def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rating_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each user gave each number of stars."""
-    return load_ratings(spark, data_dir).groupBy("user_id", "rating").agg(F.count("*").alias("times"))
+    return load_ratings(spark, data_dir).groupBy("user_id", "rating").agg(
+        F.count("*").alias("times")
+    )
 
 
 def user_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +113,18 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.ratings_by_movie(load_ratings(spark, data_dir), load(spark, data_dir, "movies"))
 
 
-def ratings_by_occupation_and_movie_age(spark: SparkSession, data_dir: str, as_of: int = AS_OF_YEAR) -> DataFrame:
+def ratings_by_occupation_and_movie_age(
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF_YEAR
+) -> DataFrame:
     """Show how often and how well each occupation rates movies of each age."""
     users, movies = load(spark, data_dir, "user_profiles"), load(spark, data_dir, "movies")
-    return profiles.ratings_by_occupation_and_age(load_ratings(spark, data_dir), users, movies, as_of)
+    return profiles.ratings_by_occupation_and_age(
+        load_ratings(spark, data_dir), users, movies, as_of
+    )
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct counts that size the model and the dictionaries, in one scan per table."""
+    """Estimate the distinct counts that size the model and the feature dictionaries."""
     of_ratings = {"users": ["user_id"], "movies": ["item_id"], "pairs": ["user_id", "item_id"]}
     of_users = {"occupations": ["occupation"], "zip_codes": ["zip_code"]}
     return profiles.estimate_distinct(load_ratings(spark, data_dir), of_ratings).unionByName(

@@ -1,4 +1,4 @@
-"""The results of the serving jobs, in DuckDB's SQL. These score every pair, so keep the data small."""
+"""The results of the serving jobs, in DuckDB's SQL, by scoring every pair."""
 
 from matinee.plans.inputs_sql import FULL_RANKINGS, PREDICTIONS, SCORE
 

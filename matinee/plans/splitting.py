@@ -53,7 +53,9 @@ def capped_holdout(
     lines = marked.withColumn("line", as_line(RATING_LOG))
     sides = {name: lines.where(F.col("side") == name) for name in (BASE, TEST)}
     with publishing(spark, output_folder(spark, output, "holdout")) as folder:
-        side_by_side(spark, *(partial(_write_lines, rows, folder, name) for name, rows in sides.items()))
+        side_by_side(
+            spark, *(partial(_write_lines, rows, folder, name) for name, rows in sides.items())
+        )
     return marked.select(*_KEYS, "side", "test_no")
 
 
@@ -82,7 +84,10 @@ def write_rating_splits(spark: SparkSession, data_dir: str, output: str | None =
         report, *_ = side_by_side(
             spark,
             lambda: materialize(splits.describe_sides(in_order, sides)),
-            *(partial(_write_lines, in_order.where(member), folder, *names) for names, member in sides.items()),
+            *(
+                partial(_write_lines, in_order.where(member), folder, *names)
+                for names, member in sides.items()
+            ),
         )
     return report
 

@@ -26,7 +26,8 @@ WITH sides AS (
                   unnest(['base', 'test']) names(side)),
 placed AS (
     SELECT ratings.*, split, side
-    FROM ratings JOIN ({KFOLD_SPLIT}) USING (line_no) JOIN ({PER_USER_HOLDOUT}) USING (line_no), sides
+    FROM ratings JOIN ({KFOLD_SPLIT}) USING (line_no)
+         JOIN ({PER_USER_HOLDOUT}) USING (line_no), sides
     WHERE side = CASE split WHEN 'ua' THEN side_a WHEN 'ub' THEN side_b
                             WHEN 'u' || fold THEN 'test' ELSE 'base' END)
 SELECT split, side, count(line_no) AS n_rows, count(DISTINCT user_id) AS n_users,

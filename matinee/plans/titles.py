@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators import catalogue
-from matinee.operators.factor_model import TOP_K
-from matinee.operators.title_similarity import nearest_titles
+from matinee.operators.movie_data import catalogue
+from matinee.operators.movie_data.title_similarity import nearest_titles
+from matinee.operators.recommender.factor_model import TOP_K
 from matinee.plans.loading import delivery
 from matinee.sources.delimited import MOVIE_TITLES, accepted
 from matinee.sources.tables import load
@@ -28,7 +28,9 @@ __all__ = [
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every title and split it into its terms."""
-    return catalogue.with_terms(load(spark, data_dir, "movies")).select("item_id", "clean_title", "terms")
+    return catalogue.with_terms(load(spark, data_dir, "movies")).select(
+        "item_id", "clean_title", "terms"
+    )
 
 
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +52,13 @@ def title_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode delivered titles with the catalogue's vocabulary, which they do not extend."""
-    known_terms = materialize(catalogue.term_rows(load(spark, data_dir, "movies")).select("term").distinct())
+    known_terms = materialize(
+        catalogue.term_rows(load(spark, data_dir, "movies")).select("term").distinct()
+    )
     delivered = accepted(MOVIE_TITLES.parse(delivery(spark, data_dir, "movie_lines")))
     return catalogue.encode_titles(delivered, "line_no", known_terms)
 
 
 def similar_titles(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Find each movie's nearest movies by title, which needs no ratings and so serves new movies too."""
+    """Find each movie's nearest movies by title, which works for unrated movies too."""
     return nearest_titles(load(spark, data_dir, "movies"), k)

@@ -105,13 +105,17 @@ def _unchanged(text: Column) -> Column:
 
 
 def _measurements(texts: Column) -> Column:
-    return finite_numbers(F.transform(texts, lambda text: F.when(text == MISSING, "0").otherwise(text)))
+    return finite_numbers(
+        F.transform(texts, lambda text: F.when(text == MISSING, "0").otherwise(text))
+    )
 
 
 _ID = _matching("bad_id", "[0-9]{1,18}")
 _STORED_ID = _integer("bad_id", "bigint")
 _FLAGS = Check("bad_flag", lambda flags: F.forall(flags, lambda flag: flag.isin("0", "1")))
-_NUMBERS = Check("bad_number", lambda texts: F.forall(_measurements(texts), lambda x: x.isNotNull()))
+_NUMBERS = Check(
+    "bad_number", lambda texts: F.forall(_measurements(texts), lambda x: x.isNotNull())
+)
 
 USERS = LineFormat(
     delimiter="|",
@@ -140,7 +144,9 @@ MOVIES = LineFormat(
 
 # Catalogue lines of which only some fields matter, so that the others cannot reject them.
 MOVIE_TITLES = replace(MOVIES, fields=(Field("title", "string", 1),))
-MOVIE_LOOKUP = replace(MOVIES, fields=(Field("item_id", "bigint", 0, check=_STORED_ID), *MOVIE_TITLES.fields))
+MOVIE_LOOKUP = replace(
+    MOVIES, fields=(Field("item_id", "bigint", 0, check=_STORED_ID), *MOVIE_TITLES.fields)
+)
 
 RATINGS = LineFormat(
     delimiter="\t",

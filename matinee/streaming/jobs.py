@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators import bayes
+from matinee.operators.classifier import bayes
+from matinee.operators.classifier.pages import clean_features, feature_columns
 from matinee.operators.merging import latest
-from matinee.operators.pages import clean_features, feature_columns
-from matinee.operators.profiles import rating_statistics
-from matinee.operators.rating_error import add_error_sums, error_sums, mean_errors
-from matinee.operators.ratings import valid_ratings
+from matinee.operators.movie_data.profiles import rating_statistics
+from matinee.operators.movie_data.ratings import valid_ratings
+from matinee.operators.recommender.rating_error import add_error_sums, error_sums, mean_errors
 from matinee.plans.inputs import load_model, load_points
 from matinee.plans.loading import QUARANTINE
 from matinee.sources.delimited import RATINGS, accepted, raw_pages, rejected
@@ -41,7 +41,8 @@ def user_stats_table(output: str) -> KeyedTable:
     """The table that `stream_user_rating_stats` keeps. A user's newest row has the most ratings."""
     return KeyedTable(
         f"{output}/user_stats",
-        "user_id bigint, n_ratings bigint, min_rating int, max_rating int, mean_rating double, last_ts bigint",
+        "user_id bigint, n_ratings bigint, min_rating int, max_rating int, "
+        "mean_rating double, last_ts bigint",
         lambda rows: latest(rows, ["user_id"], ["n_ratings"]),
     )
 
@@ -86,9 +87,13 @@ def stream_rating_ingest(
 
 def ingest_report(spark: SparkSession, output: str) -> DataFrame:
     """The daily counts of what `stream_rating_ingest` has committed so far, even while it runs."""
-    good = spark.read.schema("delivered_at timestamp_ntz, ts bigint").parquet(table_path(output, "ratings"))
-    bad = spark.read.schema("delivered_at timestamp_ntz, status string").parquet(table_path(output, QUARANTINE))
-    delivered_micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', delivered_at)"
+    good = spark.read.schema("delivered_at timestamp_ntz, ts bigint").parquet(
+        table_path(output, "ratings")
+    )
+    bad = spark.read.schema("delivered_at timestamp_ntz, status string").parquet(
+        table_path(output, QUARANTINE)
+    )
+    delivered_micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', delivered_at)"
     is_late = F.expr(f"(CAST(ts AS DECIMAL(20)) + {DAY_SECONDS}) * 1000000 < {delivered_micros}")
     return (
         good.unionByName(bad, allowMissingColumns=True)
@@ -128,7 +133,9 @@ def stream_latest_ratings(
 
     The table itself decides which line is the newest, so the stream holds no state.
     """
-    stream = Stream(spark, output_folder(spark, output, "latest-ratings"), interval, files_per_batch)
+    stream = Stream(
+        spark, output_folder(spark, output, "latest-ratings"), interval, files_per_batch
+    )
     table = latest_ratings_table(stream.output)
     ratings = accepted(RATINGS.parse(stream.read(data_dir, "rating_lines"))).drop("delivered_at")
 
@@ -177,7 +184,9 @@ def stream_page_predictions(
     The first run fits the model and stores it, and every restart uses that same model.
     Lines with a wrong number of fields go to the table ``quarantine``.
     """
-    stream = Stream(spark, output_folder(spark, output, "page-predictions"), interval, files_per_batch)
+    stream = Stream(
+        spark, output_folder(spark, output, "page-predictions"), interval, files_per_batch
+    )
     model = read_table(spark, f"{stream.output}/model", "naive_bayes")
     if model is None:
         with publishing(spark, f"{stream.output}/model") as folder:
@@ -186,7 +195,9 @@ def stream_page_predictions(
     line_format = raw_pages()
     parsed = line_format.parse(stream.read(data_dir, "page_lines"))
     points = clean_features(accepted(parsed))
-    predictions = points.select("line_no", bayes.prediction(model, feature_columns(points)).alias("prediction"))
+    predictions = points.select(
+        "line_no", bayes.prediction(model, feature_columns(points)).alias("prediction")
+    )
     tables = {"predictions": _once(predictions), QUARANTINE: _once(rejected(parsed, line_format))}
     stream.run({name: stream.append_to(rows, name) for name, rows in tables.items()})
     return spark.read.schema(predictions.schema).parquet(table_path(stream.output, "predictions"))

@@ -6,7 +6,8 @@ from matinee.plans.loading_sql import READ_RATINGS
 
 STREAM_RATING_INGEST = f"""
 SELECT delivered_at::DATE AS delivery_day,
-       count(*) FILTER (status = 'ok') AS n_accepted, count(*) FILTER (status <> 'ok') AS n_rejected,
+       count(*) FILTER (status = 'ok') AS n_accepted,
+       count(*) FILTER (status <> 'ok') AS n_rejected,
        count(*) FILTER (epoch_us(delivered_at) - ts::HUGEINT * 1000000 > 86400000000) AS n_late
 FROM ({READ_RATINGS}) JOIN (SELECT DISTINCT line_no, delivered_at FROM rating_lines) USING (line_no)
 GROUP BY delivery_day

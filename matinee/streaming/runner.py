@@ -50,7 +50,9 @@ class Stream:
         try:
             for name, writer in writers.items():
                 progress = f"{self.output}/progress/{name}"
-                queries.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())
+                queries.append(
+                    writer.option("checkpointLocation", progress).trigger(**trigger).start()
+                )
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

@@ -82,7 +82,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at once, so that one fills the cores that another leaves idle."""
+    """Run independent Spark actions at once, so that each uses cores that the others leave."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

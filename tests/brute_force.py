@@ -11,7 +11,11 @@ from tests.helpers import ask_duckdb, read_rows
 def valid_triples(data_dir):
     """The (user, movie, rating) of each valid rating, in the order of the lines."""
     rows = sorted(read_rows(data_dir, "ratings"), key=lambda row: row["line_no"])
-    return [(row["user_id"], row["item_id"], row["rating"]) for row in rows if row["rating"] in range(1, 6)]
+    return [
+        (row["user_id"], row["item_id"], row["rating"])
+        for row in rows
+        if row["rating"] in range(1, 6)
+    ]
 
 
 def movies_by_user(triples):
@@ -57,7 +61,9 @@ def rankings(queries, items, cosine=False):
     ranked = {}
     for key, vector in queries.items():
         if vector.any() or not cosine:
-            scores = (matrix * vector).sum(axis=1) / (lengths * np.linalg.norm(vector) if cosine else 1)
+            scores = (matrix * vector).sum(axis=1) / (
+                lengths * np.linalg.norm(vector) if cosine else 1
+            )
             order = np.argsort(-(scores.round(9) if cosine else scores), kind="stable")
             ranked[key] = ids[order], scores[order]
     return ranked
@@ -65,7 +71,9 @@ def rankings(queries, items, cosine=False):
 
 def average_precision(ranking, relevant, k=None):
     positions = np.flatnonzero(np.isin(ranking[:k], list(relevant))) + 1
-    return (np.arange(1, len(positions) + 1) / positions).sum() / min(len(relevant), k or len(relevant))
+    return (np.arange(1, len(positions) + 1) / positions).sum() / min(
+        len(relevant), k or len(relevant)
+    )
 
 
 def points(data_dir):

@@ -1,10 +1,12 @@
-"""The session, the sample tables, and switches that make small data take the paths of large data."""
+"""The session, the tables, and switches that make small data take the paths of large data."""
 
 import os
 
 import pytest
 
-from matinee.operators import lookup, ordering, positions, rating_blocks, tiles
+from matinee.operators import lookup, ordering
+from matinee.operators.recommender import positions, rating_blocks
+from matinee.operators.search import tiles
 from matinee.session import open_session
 from tests import odd_tables
 

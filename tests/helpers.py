@@ -29,7 +29,9 @@ def add_rows(data_dir, name, rows, n_files=1):
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     for part in range(n_files):
-        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows[part::n_files]], schema)
+        table = pa.Table.from_pylist(
+            [dict(zip(schema.names, row)) for row in rows[part::n_files]], schema
+        )
         pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
     return str(data_dir)
 
@@ -69,7 +71,9 @@ def ask_duckdb(data_dir, sql):
         for name in SCHEMAS:
             path = Path(table_path(str(data_dir), name))
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                connection.read_parquet(
+                    str(path / "*.parquet" if path.is_dir() else path)
+                ).create_view(name)
         return pa.table(connection.sql(sql))
 
 

@@ -27,13 +27,75 @@ TITLES = [
     " ".join(f"w{number}" for number in range(40)) + " Red",
     " ".join(f"w{number}" for number in range(20, 50)) + " The",
 ]
-DATES = [None, "", "94", "1994", "undated", "1994-03-07", "07-Mar-1994 ", "01-Jan-1900", "01-Jan-2005"]
+DATES = [
+    None,
+    "",
+    "94",
+    "1994",
+    "undated",
+    "1994-03-07",
+    "07-Mar-1994 ",
+    "01-Jan-1900",
+    "01-Jan-2005",
+]
 DATES += ["4-Feb-1971", "01-Jan-0000", "01-Jan-199\uff14", "+994", "994\n", "01-Jan-1995"]
-OCCUPATIONS = [None, "", " ", "baker", "Baker", "baker ", "pâtissier", "\uff21", "\U0001f3ac", "clerk"]
-CATEGORIES = [None, "?", '"?"', "", '""', "pets", '"pets', '"Pets"', '"pets "', "it's", "café", "a\\b"]
+OCCUPATIONS = [
+    None,
+    "",
+    " ",
+    "baker",
+    "Baker",
+    "baker ",
+    "pâtissier",
+    "\uff21",
+    "\U0001f3ac",
+    "clerk",
+]
+CATEGORIES = [
+    None,
+    "?",
+    '"?"',
+    "",
+    '""',
+    "pets",
+    '"pets',
+    '"Pets"',
+    '"pets "',
+    "it's",
+    "café",
+    "a\\b",
+]
 LABELS = [None, "?", '"2"', " 1", "1.0", '"1', "01"]
-NUMBERS = [None, "", "?", '"?"', "n/a", "NaN", "Infinity", "-inf", "1e999", "1f", "2d", "0x1p3", "1,5", "1_0"]
-NUMBERS += [" 1.5 ", "+.5", "5.", '"1.3E-03"', '1"2', "-0", "-0.0", ".", "1e", "\uff11", "1\u2028", "\x0b1"]
+NUMBERS = [
+    None,
+    "",
+    "?",
+    '"?"',
+    "n/a",
+    "NaN",
+    "Infinity",
+    "-inf",
+    "1e999",
+    "1f",
+    "2d",
+    "0x1p3",
+    "1,5",
+    "1_0",
+]
+NUMBERS += [
+    " 1.5 ",
+    "+.5",
+    "5.",
+    '"1.3E-03"',
+    '1"2',
+    "-0",
+    "-0.0",
+    ".",
+    "1e",
+    "\uff11",
+    "1\u2028",
+    "\x0b1",
+]
 
 
 def write(folder):
@@ -69,7 +131,9 @@ def _ratings(chance):
         )
         for _ in range(600)
     ]
-    rows += [(GUEST, movie, 3, 5) for movie in MOVIES[3:]] + [(789, movie, 4, 5) for movie in MOVIES[:20]]
+    rows += [(GUEST, movie, 3, 5) for movie in MOVIES[3:]] + [
+        (789, movie, 4, 5) for movie in MOVIES[:20]
+    ]
     return [(7 * at - 1_000, *row) for at, row in enumerate(rows + rows[:26])]
 
 
@@ -93,7 +157,10 @@ def _movies(chance):
     ids = [*MOVIES[:3], *MOVIES[5:], 6_666]
     titles += [" ".join(chance.choices(words, k=chance.randint(1, 5))) for _ in ids[len(titles) :]]
     chance.shuffle(titles)
-    return [(movie, titles[at], DATES[at % len(DATES)], None, None, None) for at, movie in enumerate(ids)]
+    return [
+        (movie, titles[at], DATES[at % len(DATES)], None, None, None)
+        for at, movie in enumerate(ids)
+    ]
 
 
 def _vectors(ids, seed):
@@ -109,11 +176,22 @@ def _pages(chance, count):
     pages = []
     for at in range(count):
         label = chance.randint(0, 1)
-        features = [f'"{chance.gauss(label * (slot % 3) / 2, 1):.2f}"' for slot in range(N_PAGE_FEATURES)]
+        features = [
+            f'"{chance.gauss(label * (slot % 3) / 2, 1):.2f}"' for slot in range(N_PAGE_FEATURES)
+        ]
         features[at % 7] = NUMBERS[at % len(NUMBERS)]
         features[8:11] = ['"0"', "0.1", str(chance.randint(0, 1))]
         shown = LABELS[at // 9 % len(LABELS)] if at % 9 == 0 else f'"{label}"'
-        pages.append(("http://pages.example", str(at), '"a ""body', chance.choice(CATEGORIES), *features, shown))
+        pages.append(
+            (
+                "http://pages.example",
+                str(at),
+                '"a ""body',
+                chance.choice(CATEGORIES),
+                *features,
+                shown,
+            )
+        )
     return pages
 
 
@@ -130,24 +208,75 @@ def _rating_lines(chance):
         f"\t{chance.randint(1, 5)}\t{chance.choice(times)}"
         for _ in range(60)
     ]
-    lines += ["", "\t\t\t", "user\titem\trating\tts", "1 2 3 4", "1\t2\t3", "1\t2\t3\t4\t", " 1\t2\t3\t4"]
-    lines += ["-1\t2\t3\t4", f"1\t{'9' * 19}\t3\t4", '"1\t2"\t3\t4', "1\t2\t3.5\t4", "1\t2\t\uff13\t4"]
-    return lines + ["1\t2\t0\tx", "1\t2\t3\t", "1\t2\t3\t4\u2028", "1\t2\t3\t4\x85", "007\t08\t5\t0009"]
+    lines += [
+        "",
+        "\t\t\t",
+        "user\titem\trating\tts",
+        "1 2 3 4",
+        "1\t2\t3",
+        "1\t2\t3\t4\t",
+        " 1\t2\t3\t4",
+    ]
+    lines += [
+        "-1\t2\t3\t4",
+        f"1\t{'9' * 19}\t3\t4",
+        '"1\t2"\t3\t4',
+        "1\t2\t3.5\t4",
+        "1\t2\t\uff13\t4",
+    ]
+    return lines + [
+        "1\t2\t0\tx",
+        "1\t2\t3\t",
+        "1\t2\t3\t4\u2028",
+        "1\t2\t3\t4\x85",
+        "007\t08\t5\t0009",
+    ]
 
 
-_USER_LINES = ["", "||||", "1||||", "id|age|gender|job|zip", "2|x|F|baker|1", "2|-1|F|baker|1", "3\t4\tF\tb\t1"]
-_USER_LINES += ['4|30|F|"a|b"|1', '5|007|m |"baker|00123', "5|999999999| | | ", "6|1234567890|F|b|1", "x|x|||"]
+_USER_LINES = [
+    "",
+    "||||",
+    "1||||",
+    "id|age|gender|job|zip",
+    "2|x|F|baker|1",
+    "2|-1|F|baker|1",
+    "3\t4\tF\tb\t1",
+]
+_USER_LINES += [
+    '4|30|F|"a|b"|1',
+    '5|007|m |"baker|00123',
+    "5|999999999| | | ",
+    "6|1234567890|F|b|1",
+    "x|x|||",
+]
 
 
 def _movie_lines():
     flags = "|".join("01"[at % 2] for at in range(N_GENRES))
-    lines = [f"{10 + 40 * (at % 5)}|{title or ''}|{DATES[at] or ''}||u|{flags}" for at, title in enumerate(TITLES)]
-    lines += ["", f"|Red|||u|{flags}", f"x|New Sky|||u|{flags}", f"7|a|b|||u|{flags}", f"7|Sky|||u|{flags}2"]
+    lines = [
+        f"{10 + 40 * (at % 5)}|{title or ''}|{DATES[at] or ''}||u|{flags}"
+        for at, title in enumerate(TITLES)
+    ]
+    lines += [
+        "",
+        f"|Red|||u|{flags}",
+        f"x|New Sky|||u|{flags}",
+        f"7|a|b|||u|{flags}",
+        f"7|Sky|||u|{flags}2",
+    ]
     return lines + [f"7|Red Red|||u|{flags[:-1]}", f"567|||||{flags}"]
 
 
 def _delivered(chance, lines):
     """The lines with their arrival times; a few come twice."""
-    delays = [timedelta(), timedelta(microseconds=1), timedelta(hours=23, minutes=59), timedelta(days=1)]
-    rows = [(5 * at, datetime(1998, 6, 1) + chance.choice(delays), line) for at, line in enumerate(lines)]
+    delays = [
+        timedelta(),
+        timedelta(microseconds=1),
+        timedelta(hours=23, minutes=59),
+        timedelta(days=1),
+    ]
+    rows = [
+        (5 * at, datetime(1998, 6, 1) + chance.choice(delays), line)
+        for at, line in enumerate(lines)
+    ]
     return rows + rows[::6]

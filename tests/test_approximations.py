@@ -5,7 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from matinee.operators import ranking_quality, shortlists, tiles
+from matinee.operators.recommender import ranking_quality
+from matinee.operators.search import shortlists, tiles
 from matinee.plans import evaluation, page_features, profiling, serving
 from tests import brute_force
 from tests.helpers import add_rows, as_vectors, read_rows
@@ -22,7 +23,7 @@ def _write_model(folder, users, movies):
 
 
 def _recall(result, exact):
-    """The share of true matches, after checking that every list is whole, ordered and truly scored."""
+    """The share of true matches. Every list must be whole, ordered and truly scored."""
     lists = defaultdict(list)
     for query, _, match, score in result.orderBy("position").collect():
         lists[query].append((match, score))
@@ -40,8 +41,13 @@ def _recall(result, exact):
 def _recalls(spark, data_dir):
     users, movies = _stored(data_dir)
     return (
-        _recall(serving.approx_recommendations(spark, data_dir), brute_force.rankings(users, movies)),
-        _recall(serving.approx_similar_movies(spark, data_dir), brute_force.rankings(movies, movies, True)),
+        _recall(
+            serving.approx_recommendations(spark, data_dir), brute_force.rankings(users, movies)
+        ),
+        _recall(
+            serving.approx_similar_movies(spark, data_dir),
+            brute_force.rankings(movies, movies, True),
+        ),
     )
 
 
@@ -59,7 +65,7 @@ def test_shortlists_adapt_to_the_vectors(spark, tmp_path, monkeypatch, caplog, n
     monkeypatch.setattr(tiles, "BLOCK_VECTORS", 500)
     chance = np.random.default_rng(5)
     tastes = chance.normal(size=(n_tastes, 50))
-    users, movies = tastes[chance.integers(n_tastes, size=(2, 2_000))] + chance.normal(0, 0.3, (2, 2_000, 50))
+    users, movies = chance.normal(tastes[chance.integers(n_tastes, size=(2, 2_000))], 0.3)
     with caplog.at_level("INFO", "matinee"):
         assert min(_recalls(spark, _write_model(tmp_path, users, movies))) >= 0.93
     percents = [record.args[0] for record in caplog.records if record.name == shortlists.__name__]
@@ -73,16 +79,25 @@ def test_the_estimated_precision_is_close_on_the_sample_tables(spark, sample_dir
 
 
 @pytest.mark.parametrize("n_users", [2, 400])
-def test_the_estimated_precision_is_close_on_a_sampled_catalogue(spark, tmp_path, monkeypatch, n_users):
+def test_the_estimated_precision_is_close_on_a_sampled_catalogue(
+    spark, tmp_path, monkeypatch, n_users
+):
     monkeypatch.setattr(ranking_quality, "SMALLEST_SAMPLE", 64)
     chance = np.random.default_rng(6)
-    data_dir = _write_model(tmp_path, chance.normal(size=(n_users, 8)), chance.normal(size=(5_000, 8)))
-    pairs = [(user, int(movie)) for user in range(n_users) for movie in chance.integers(5_500, size=15)]
+    data_dir = _write_model(
+        tmp_path, chance.normal(size=(n_users, 8)), chance.normal(size=(5_000, 8))
+    )
+    pairs = [
+        (user, int(movie)) for user in range(n_users) for movie in chance.integers(5_500, size=15)
+    ]
     add_rows(data_dir, "ratings", [(line, *pair, 3, 0) for line, pair in enumerate(pairs)])
     rated = brute_force.movies_by_user(brute_force.valid_triples(data_dir))
     ranked = brute_force.rankings(*_stored(data_dir))
     exact = np.mean([brute_force.average_precision(ranked[user][0], rated[user]) for user in rated])
-    assert evaluation.mean_average_precision(spark, data_dir).first() == (n_users, pytest.approx(exact))
+    assert evaluation.mean_average_precision(spark, data_dir).first() == (
+        n_users,
+        pytest.approx(exact),
+    )
     estimate = evaluation.approx_mean_average_precision(spark, data_dir).first()
     assert estimate == (n_users, pytest.approx(exact, rel=0.03))
 
@@ -98,12 +113,16 @@ def test_distinct_counts_are_within_two_percent(spark, data_dir):
         "zip_codes": {row["zip_code"] for row in users} - {None},
     }
     expected = {measure: len(values) for measure, values in exact.items()}
-    assert dict(profiling.approx_distinct_counts(spark, data_dir).collect()) == pytest.approx(expected, rel=0.02)
+    found = dict(profiling.approx_distinct_counts(spark, data_dir).collect())
+    assert found == pytest.approx(expected, rel=0.02)
 
 
 def test_quantiles_are_real_values_near_their_rank(spark, data_dir):
     features = np.sort(brute_force.points(data_dir)[0], axis=0)
-    cuts = {(row.feature, row.cut): row.value for row in page_features.approx_feature_quantiles(spark, data_dir).collect()}
+    cuts = {
+        (row.feature, row.cut): row.value
+        for row in page_features.approx_feature_quantiles(spark, data_dir).collect()
+    }
     assert len(cuts) == 22 * 31
     for slot, column in enumerate(features.T):
         values = [cuts[f"f{slot}", cut] for cut in range(1, 32)]

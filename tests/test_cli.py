@@ -11,7 +11,12 @@ from matinee.sources.published import current
 def test_options_follow_the_jobs_parameters():
     arguments = "als_parameter_search --data-dir tables --ranks 2 4 --penalties 0.5".split()
     options = cli.build_parser().parse_args(arguments)
-    assert (options.data_dir, options.ranks, options.penalties, options.iterations) == ("tables", [2, 4], [0.5], 10)
+    assert (options.data_dir, options.ranks, options.penalties, options.iterations) == (
+        "tables",
+        [2, 4],
+        [0.5],
+        10,
+    )
 
 
 def test_the_help_describes_every_job(capsys):
@@ -23,9 +28,13 @@ def test_the_help_describes_every_job(capsys):
 
 def test_a_model_is_trained_and_then_served(spark, odd_dir, tmp_path, capsys):
     model, saved = str(tmp_path / "model"), str(tmp_path / "saved")
-    cli.main(["als_train", "--data-dir", odd_dir, "--output", model, "--rank", "3", "--iterations", "1"])
+    cli.main(
+        ["als_train", "--data-dir", odd_dir, "--output", model, "--rank", "3", "--iterations", "1"]
+    )
     assert current(spark, model).number == 1
-    cli.main(["recommend_for_user", "--data-dir", odd_dir, "--model", model, "--k", "4", "--save", saved])
+    cli.main(
+        ["recommend_for_user", "--data-dir", odd_dir, "--model", model, "--k", "4", "--save", saved]
+    )
     assert sorted(row.position for row in spark.read.parquet(saved).collect()) == [1, 2, 3, 4]
     assert "score" in capsys.readouterr().out
 
@@ -38,7 +47,9 @@ def test_serving_an_unpublished_model_is_an_error(spark, odd_dir, tmp_path):
 def _session(master, configured):
     chosen = []
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+        master=master, getCheckpointDir=lambda: next(
+            iter(chosen), None
+        ), setCheckpointDir=chosen.append
     )
     return SimpleNamespace(sparkContext=context, conf=configured)
 

@@ -10,10 +10,10 @@ from matinee.functions.literals import doubles, sql_double
 from matinee.functions.numbers import above, finite_numbers
 from matinee.functions.text import release_year, title_terms
 from matinee.functions.vectors import dot
+from matinee.operators.classifier.scaling import Scaler
 from matinee.operators.encoding import dictionary, one_hot
-from matinee.operators.profiles import movie_ages
-from matinee.operators.scaling import Scaler
-from matinee.operators.tiles import pair_dots
+from matinee.operators.movie_data.profiles import movie_ages
+from matinee.operators.search.tiles import pair_dots
 
 
 def _apply(spark, function, values, kind="string"):
@@ -22,7 +22,13 @@ def _apply(spark, function, values, kind="string"):
 
 
 def test_a_year_is_four_digits_at_the_very_end(spark):
-    years = {"01-Jan-1995": 1995, "4-Feb-1990": 1990, "1994": 1994, "12345": 2345, "01-Jan-1900": None}
+    years = {
+        "01-Jan-1995": 1995,
+        "4-Feb-1990": 1990,
+        "1994": 1994,
+        "12345": 2345,
+        "01-Jan-1900": None,
+    }
     years |= dict.fromkeys([None, "", "95", "unknown", "1994-03-07", "1994 ", "-994", "199\uff14"])
     assert _apply(spark, release_year, years) == list(years.values())
 
@@ -47,9 +53,13 @@ def test_only_parenthesised_single_words_leave_a_title(spark):
 
 def test_only_finite_decimal_numbers_are_parsed(spark):
     numbers = {"0.5": 0.5, "-2": -2.0, " +.5e1 ": 5.0, "5.": 5.0, "1.3E-03": 0.0013, "1e-999": 0.0}
-    numbers |= dict.fromkeys([None, "", "?", ".", "NaN", "Infinity", "1e999", "1f", "0x10", "1,5", "\t1", "1\n"])
+    numbers |= dict.fromkeys(
+        [None, "", "?", ".", "NaN", "Infinity", "1e999", "1f", "0x10", "1,5", "\t1", "1\n"]
+    )
     numbers["1" * 100_000 + "x"] = None
-    assert _apply(spark, finite_numbers, [list(numbers)], "array<string>") == [list(numbers.values())]
+    assert _apply(spark, finite_numbers, [list(numbers)], "array<string>") == [
+        list(numbers.values())
+    ]
 
 
 def test_a_score_must_be_strictly_above_the_threshold(spark):
@@ -58,24 +68,37 @@ def test_a_score_must_be_strictly_above_the_threshold(spark):
 
 @pytest.mark.parametrize("length", [1, 10, 50, 51, 200])
 def test_dot_products_are_the_same_to_the_last_bit_in_spark_and_in_a_tile(spark, length):
-    vectors = np.random.default_rng(length).normal(size=(2, length)).astype(np.float32).astype(float)
+    vectors = np.random.default_rng(length).standard_normal((2, length), np.float32).astype(float)
     rows = [tuple(vectors.tolist()), (vectors[0].tolist(), None)]
-    found = spark.createDataFrame(rows, "a array<float>, b array<float>").select(dot("a", "b")).collect()
+    pairs = spark.createDataFrame(rows, "a array<float>, b array<float>")
+    found = pairs.select(dot("a", "b")).collect()
     assert found == [(pair_dots(vectors, np.array([0]), vectors, np.array([1]))[0],), (None,)]
 
 
 def test_doubles_reach_a_plan_unchanged(spark):
     values = [0.1, -1 / 3, 5e-324, 1.7976931348623157e308, 1e22, math.inf, -math.inf]
-    row = spark.range(1).select(doubles(values), F.expr(f"array({', '.join(map(sql_double, values))})")).first()
+    row = spark.range(1).select(
+        doubles(values), F.expr(f"array({', '.join(map(sql_double, values))})")
+    ).first()
     assert row == (values, values)
 
 
 def test_categories_are_numbered_in_order_and_keep_every_slot(spark):
     rows = spark.createDataFrame([("b",), ("?",), ("a",), ("b",), (None,)], "category string")
-    encoded = dictionary(rows, "category", "slot", "n").withColumn("vector", one_hot(F.col("slot").cast("int"), 3))
-    assert encoded.collect() == [("?", 0, 1, [1, 0, 0]), ("a", 1, 1, [0, 1, 0]), ("b", 2, 2, [0, 0, 1])]
+    encoded = dictionary(rows, "category", "slot", "n").withColumn(
+        "vector", one_hot(F.col("slot").cast("int"), 3)
+    )
+    assert encoded.collect() == [
+        ("?", 0, 1, [1, 0, 0]),
+        ("a", 1, 1, [0, 1, 0]),
+        ("b", 2, 2, [0, 0, 1]),
+    ]
 
 
 def test_a_constant_feature_is_scaled_to_zero(spark):
     points = spark.createDataFrame([(1.0, 0.1), (2.0, 0.1), (3.0, 0.1)], "f0 double, f1 double")
-    assert [row[0] for row in points.select(Scaler.fit(points).vector()).collect()] == [[-1, 0], [0, 0], [1, 0]]
+    assert [row[0] for row in points.select(Scaler.fit(points).vector()).collect()] == [
+        [-1, 0],
+        [0, 0],
+        [1, 0],
+    ]

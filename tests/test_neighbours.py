@@ -6,8 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from matinee.operators import neighbours, tiles, title_similarity
-from matinee.operators.neighbours import best_matches
+from matinee.operators.movie_data import title_similarity
+from matinee.operators.search import neighbours, tiles
+from matinee.operators.search.neighbours import best_matches
 from matinee.plans.titles import similar_titles
 from matinee.plans.titles_sql import SIMILAR_TITLES
 from tests import brute_force
@@ -31,8 +32,12 @@ def _frame(spark, vectors):
     return spark.createDataFrame(rows, "id bigint, features array<float>")
 
 
-@pytest.mark.parametrize("kind", ["a third equal", "few values", "nearly equal", "far apart in length"])
-@pytest.mark.parametrize(("cosine", "k", "block"), [(False, 10, 10_000), (True, 1, 10_000), (False, 90, 250)])
+@pytest.mark.parametrize(
+    "kind", ["a third equal", "few values", "nearly equal", "far apart in length"]
+)
+@pytest.mark.parametrize(
+    ("cosine", "k", "block"), [(False, 10, 10_000), (True, 1, 10_000), (False, 90, 250)]
+)
 def test_best_matches_equal_brute_force(spark, monkeypatch, kind, cosine, k, block):
     monkeypatch.setattr(tiles, "BLOCK_VECTORS", block)
     monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 7)
@@ -47,9 +52,16 @@ def test_best_matches_equal_brute_force(spark, monkeypatch, kind, cosine, k, blo
         for count in (60, 900)
     )
     shares = dict(zip(queries, [1.0, 0.995, 0.5, 0.05, 0, 0.05] * 10))
-    excluded = {(query, item) for query in queries for item in [*items, -1] if chance.random() < shares[query]}
+    excluded = {
+        (query, item)
+        for query in queries
+        for item in [*items, -1]
+        if chance.random() < shares[query]
+    }
     pairs = spark.createDataFrame([*excluded, (-1, 0)], "id bigint, match_id bigint")
-    matches = best_matches(_frame(spark, queries), _frame(spark, items), k, cosine=cosine, excluded=pairs)
+    matches = best_matches(
+        _frame(spark, queries), _frame(spark, items), k, cosine=cosine, excluded=pairs
+    )
     found = defaultdict(list)
     for row in matches.collect():
         found[row.id].append((row.position, row.match_id))
@@ -64,9 +76,14 @@ def test_nearest_titles_equal_brute_force(spark, tmp_path, monkeypatch, tail_ter
     chance = random.Random(n_words)
     words, weights = zip(*((f"w{rank}", 1 / rank) for rank in range(1, n_words + 1)))
     lengths = [1, 2, 2, 3, 3, 4, 5, 7, 12, 30, 150]
-    titles = [" ".join(chance.choices(words, weights, k=chance.choice(lengths))) for _ in range(400)]
+    titles = [
+        " ".join(chance.choices(words, weights, k=chance.choice(lengths))) for _ in range(400)
+    ]
     saga = " ".join(words[:11])
-    titles += [saga] * 30 + [f"{saga} part{number}" for number in range(30)] + ["w2 w3"] * 11 + ["w4 w9"] * 10
+    titles += [saga] * 30 + ["w2 w3"] * 11 + ["w4 w9"] * 10
+    titles += [
+        f"{saga} part{number} book{number % 9} {'new' * (number % 2)}" for number in range(60)
+    ]
     chance.shuffle(titles)
     rows = [(key, title, None, None, None, None) for key, title in enumerate(titles)]
     data_dir = add_rows(tmp_path, "movies", rows, n_files=3)

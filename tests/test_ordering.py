@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matinee.operators.ordering import block_ends, first_rows, highest_rows, number_rows, running_totals
+from matinee.operators.ordering import (
+    block_ends,
+    first_rows,
+    highest_rows,
+    number_rows,
+    running_totals,
+)
 
 
 def _largest_share(rows):
@@ -21,25 +27,34 @@ def test_running_totals_equal_a_window(spark, small_limits, partition_by):
     groups = ["hot"] * 6 + [None] * 3 + ["", "a", 'quote"\\', "\uff21", "\U0001f3ac"]
     scores = [None, -0.0, 0.0, 0.1, 1e-320, 1e308, -5.0, float("inf")]
     rows = spark.createDataFrame(
-        [(chance.choice(groups), chance.choice(scores), 2**62 + at, chance.randint(0, 9)) for at in range(900)],
+        [
+            (chance.choice(groups), chance.choice(scores), 2**62 + at, chance.randint(0, 9))
+            for at in range(900)
+        ],
         "group string, score double, id bigint, amount int",
     )
     expected = F.sum("amount").over(Window.partitionBy(*partition_by).orderBy("score", "id"))
     totals = running_totals(rows, ["score", "id"], {"total": F.col("amount")}, partition_by)
     assert totals.columns == [*rows.columns, "total"]
-    assert dict(totals.select("id", "total").collect()) == dict(rows.select("id", expected).collect())
+    assert dict(totals.select("id", "total").collect()) == dict(
+        rows.select("id", expected).collect()
+    )
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(200_000).withColumn("user", F.expr("IF(id % 2 = 0, 0, id % 1000)"))
     numbered = number_rows(rows, ["id"], "n", ["user"])
     assert numbered.where("user = 0 AND n != id / 2 + 1").count() == 0
-    assert _largest_share(numbered.where("n > 0")) < 2 / min(spark.sparkContext.defaultParallelism, 10)
+    assert _largest_share(numbered.where("n > 0")) < 2 / min(
+        spark.sparkContext.defaultParallelism, 10
+    )
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 3, 5, 6, 9, 503])
 def test_blocks_are_consecutive_with_the_larger_ones_first(spark, n_rows):
-    keys = sorted([-(2**63), 2**63 - 1, *random.Random(2).sample(range(-(10**6), 10**6), 501)][:n_rows])
+    keys = sorted(
+        [-(2**63), 2**63 - 1, *random.Random(2).sample(range(-(10**6), 10**6), 501)][:n_rows]
+    )
     blocks = [block for block in np.array_split(np.array(keys, np.int64), 5) if len(block)]
     rows = spark.createDataFrame([(key,) for key in keys], "line_no bigint")
     assert block_ends(rows, "line_no", 5) == [block[-1] for block in blocks[:-1]]
@@ -47,11 +62,18 @@ def test_blocks_are_consecutive_with_the_larger_ones_first(spark, n_rows):
 
 @pytest.mark.parametrize("n", [3, 1_500])
 def test_first_rows_of_each_group(spark, n):
-    first = first_rows(spark.range(4_000).withColumn("odd", F.col("id") % 2), ["odd"], [F.desc("id")], n)
+    first = first_rows(
+        spark.range(4_000).withColumn("odd", F.col("id") % 2), ["odd"], [F.desc("id")], n
+    )
     expected = [(key, key % 2, 2_000 - key // 2) for key in range(4_000 - 2 * n, 4_000)]
     assert sorted(first.select("id", "odd", "position").collect()) == expected
 
 
 def test_highest_rows_break_ties_by_the_smaller_id(spark):
     rows = spark.range(10).withColumn("score", F.col("id") % 3)
-    assert highest_rows(rows, F.col("score"), "id", 4).collect() == [(1, 2, 2), (2, 5, 2), (3, 8, 2), (4, 1, 1)]
+    assert highest_rows(rows, F.col("score"), "id", 4).collect() == [
+        (1, 2, 2),
+        (2, 5, 2),
+        (3, 8, 2),
+        (4, 1, 1),
+    ]

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from matinee.operators.rating_error import add_error_sums
+from matinee.operators.recommender.rating_error import add_error_sums
 from matinee.streaming import jobs, jobs_sql, keyed_table
 from matinee.streaming.keyed_table import KeyedTable
 from tests.helpers import add_rows, ask_duckdb, assert_same_rows, read_rows
@@ -27,7 +27,7 @@ def _split_delivery(odd_dir, folder, table):
 
 
 def _forget_last_commits(output):
-    """Leave each query as if it had been stopped after writing its last batch but before noting that."""
+    """Leave each query as if it had stopped between writing its last batch and noting that."""
     for commits in Path(output).glob("progress/*/commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
@@ -35,15 +35,21 @@ def _forget_last_commits(output):
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_a_restarted_stream_neither_loses_nor_repeats_rows(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
     monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 2)
     job, output = getattr(jobs, name), str(tmp_path / "out")
     data_dir, later = _split_delivery(odd_dir, tmp_path / "data", STREAMED[name])
     statement = getattr(jobs_sql, name.upper())
-    assert_same_rows(job(spark, data_dir, output, files_per_batch=1), ask_duckdb(data_dir, statement))
+    assert_same_rows(
+        job(spark, data_dir, output, files_per_batch=1), ask_duckdb(data_dir, statement)
+    )
     _forget_last_commits(output)
     add_rows(data_dir, STREAMED[name], later, n_files=2)
-    assert_same_rows(job(spark, data_dir, output, files_per_batch=1), ask_duckdb(odd_dir, statement))
+    assert_same_rows(
+        job(spark, data_dir, output, files_per_batch=1), ask_duckdb(odd_dir, statement)
+    )
 
 
 def test_the_page_model_is_fitted_only_once(spark, odd_dir, tmp_path):
@@ -57,7 +63,9 @@ def test_the_page_model_is_fitted_only_once(spark, odd_dir, tmp_path):
     assert_same_rows(jobs.stream_page_predictions(spark, data_dir, output), expected)
 
 
-def test_a_keyed_table_counts_each_batch_once_and_reads_from_its_last_snapshot(spark, tmp_path, monkeypatch):
+def test_a_keyed_table_counts_each_batch_once_and_reads_from_its_last_snapshot(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 3)
     schema = "day bigint, n_ratings bigint, n_scored bigint, squared_error double"
     table = KeyedTable(str(tmp_path), schema, lambda rows: add_error_sums(rows, "day"))

@@ -9,7 +9,9 @@ from matinee.cli import JOBS
 from matinee.sources.tables import SCHEMAS
 from tests.helpers import add_rows, ask_duckdb, assert_same_rows, statement_of
 
-ON_A_FOLDER = sorted(name for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters)
+ON_A_FOLDER = sorted(
+    name for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters
+)
 
 _PAGE = ("u", "r", "b", "news", *["1.5"] * 22, "1")
 _NOON = datetime(1998, 6, 1, 12)
@@ -59,4 +61,6 @@ def test_single_rows(spark, tmp_path, name):
     if statement:
         assert_same_rows(result, ask_duckdb(tmp_path, statement))
     else:
-        assert not {"nan", "inf", "-inf"} & {str(value) for row in result.collect() for value in row}
+        assert not {"nan", "inf", "-inf"} & {
+            str(value) for row in result.collect() for value in row
+        }
