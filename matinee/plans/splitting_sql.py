@@ -1,5 +1,7 @@
 """The results of the splitting jobs, in DuckDB's SQL."""
 
+_SPLITS = "['u1', 'u2', 'u3', 'u4', 'u5', 'ua', 'ub']"
+
 KFOLD_SPLIT = """
 SELECT line_no, user_id, item_id, ntile(5) OVER (ORDER BY line_no)::INT AS fold FROM ratings
 """
@@ -21,15 +23,11 @@ FROM ratings LEFT JOIN taken USING (line_no)
 """
 
 WRITE_RATING_SPLITS = f"""
-WITH sides AS (
-    SELECT * FROM unnest(['u1', 'u2', 'u3', 'u4', 'u5', 'ua', 'ub']) splits(split),
-                  unnest(['base', 'test']) names(side)),
+WITH sides AS (SELECT * FROM unnest({_SPLITS}) splits(split), unnest(['base', 'test']) names(side)),
 placed AS (
-    SELECT ratings.*, split, side
-    FROM ratings JOIN ({KFOLD_SPLIT}) USING (line_no)
-         JOIN ({PER_USER_HOLDOUT}) USING (line_no), sides
-    WHERE side = CASE split WHEN 'ua' THEN side_a WHEN 'ub' THEN side_b
-                            WHEN 'u' || fold THEN 'test' ELSE 'base' END)
+    SELECT ratings.*, unnest({_SPLITS}) AS split,
+           unnest([if(fold = n, 'test', 'base') FOR n IN range(1, 6)] || [side_a, side_b]) AS side
+    FROM ratings JOIN ({KFOLD_SPLIT}) USING (line_no) JOIN ({PER_USER_HOLDOUT}) USING (line_no))
 SELECT split, side, count(line_no) AS n_rows, count(DISTINCT user_id) AS n_users,
        count(DISTINCT item_id) AS n_items, coalesce(sum(rating), 0)::BIGINT AS rating_sum
 FROM sides LEFT JOIN placed USING (split, side) GROUP BY split, side
