@@ -46,6 +46,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__
 }
 
+_OPTION_HELP = {
+    "data_dir": "the folder that holds the input tables",
+    "output": "where to publish; by default a new folder under spark.checkpoint.dir",
+    "model": "the output path of a training job; by default the data folder's vectors",
+    "k": "the length of each list",
+    "rank": "the length of the user and movie vectors",
+    "penalty": "the weight of the L2 penalty",
+    "steps": "the largest number of gradient steps",
+    "n_features": "the number of measurements between the category and the label",
+    "recall": "the share of the true matches to find",
+    "interval": "keep running and look for new files this often, such as '1 minute'",
+    "files_per_batch": "the most files to take in one batch",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose options and help come from the jobs' signatures and docstrings."""
@@ -72,13 +86,15 @@ def _add_option(
     command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: object
 ) -> None:
     required = parameter.default is inspect.Parameter.empty
+    default = None if required else parameter.default
+    shown = "" if default is None else f"(default: {default})"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=next(iter(typing.get_args(hint)), hint),
         nargs="+" if typing.get_origin(hint) is collections.abc.Sequence else None,
         required=required,
-        default=None if required else parameter.default,
-        help=None if required or parameter.default is None else f"default: {parameter.default}",
+        default=default,
+        help=f"{_OPTION_HELP.get(parameter.name, '')} {shown}".strip(),
     )
 
 

@@ -21,6 +21,7 @@ AS_OF_YEAR = 1998
 
 # 2^16 buckets give a distinct count a standard error of 0.4%.
 _SKETCH_BITS = 16
+_SKETCH_GROUPS = 512
 
 
 def rating_statistics(rating: Column | str = "rating") -> list[Column]:
@@ -141,13 +142,18 @@ def ratings_by_occupation_and_age(
 def estimate_distinct(rows: DataFrame, measures: dict[str, list[str]]) -> DataFrame:
     """For each named list of columns, an ``estimate`` of its distinct values without nulls.
 
-    All measures share one scan, and only fixed-size sketches are shuffled.
+    All measures share one scan, and only fixed-size sketches are shuffled. They are
+    merged in two steps, so that no task has to take one from every partition.
     """
 
-    def estimate(columns: list[str]) -> Column:
+    def sketch(columns: list[str]) -> Column:
         complete = reduce(and_, (F.col(column).isNotNull() for column in columns))
-        sketch = F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SKETCH_BITS)
-        return F.hll_sketch_estimate(sketch)
+        return F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SKETCH_BITS)
 
-    estimates = rows.agg(*(estimate(columns).alias(name) for name, columns in measures.items()))
-    return estimates.unpivot([], list(measures), "measure", "estimate")
+    return (
+        rows.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("_group")
+        .agg(*(sketch(columns).alias(name) for name, columns in measures.items()))
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in measures))
+        .unpivot([], list(measures), "measure", "estimate")
+    )

@@ -21,8 +21,8 @@ class KeyedTable:
 
     ``merge`` reduces rows from any number of batches to one per key. A batch writes
     only its own changes, and every twentieth writes the merged table instead, so that
-    neither a write nor a read grows with the age of the stream. Each batch is
-    published under its number, which makes replaying one harmless.
+    a read opens few folders however old the stream is. Each batch is published under
+    its number, which makes replaying one harmless.
     """
 
     path: str
