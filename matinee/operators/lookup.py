@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
 
+from matinee.limits import BROADCAST_BYTES
 from matinee.workspace import materialize
 
-BROADCAST_SETTING = "spark.matinee.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 192 * 2**20
-
 _SAMPLES_PER_PARTITION = 200
 
 
@@ -34,10 +32,10 @@ def _field_bytes(field: StructField) -> str:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether the table, uncompressed, is within ``spark.matinee.broadcastBytes``."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """Measure whether the table, uncompressed, is small enough to broadcast."""
     row_bytes = " + ".join(["16L", *map(_field_bytes, table.schema.fields)])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return size <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def attach(

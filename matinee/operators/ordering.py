@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from matinee.functions.literals import constant
+from matinee.limits import SLICE_ROWS
 from matinee.workspace import task_count
 
-SLICE_ROWS = 2_000_000
 MAX_SLICES = 25_000
 SAMPLES_PER_SLICE = 40
 
@@ -37,8 +37,9 @@ class _Slices:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], at_least: int = 1):
         self.n_rows = rows.count()
+        spark = rows.sparkSession
         wanted = max(
-            at_least, task_count(rows.sparkSession, self.n_rows, _SMALLEST_SLICE, SLICE_ROWS)
+            at_least, task_count(spark, self.n_rows, _SMALLEST_SLICE, SLICE_ROWS.of(spark))
         )
         self.cuts = self._sample_cuts(rows.select(*key), min(wanted, MAX_SLICES))
         self.count = len(self.cuts) + 1

@@ -13,10 +13,12 @@ from matinee.operators.search.tiles import (
     Tiling,
     as_matrix,
     first_copies,
+    on_tiles,
     pair_dots,
     place_in_run,
     unit_rows,
 )
+from matinee.operators.stacking import union_all
 
 # Cosines are compared after rounding, so that parallel vectors tie.
 COSINE_DECIMALS = 9
@@ -49,14 +51,21 @@ def best_matches(
     tiling = tiling or Tiling(queries.sparkSession, [(queries.count(), items.count())])
     asking = tiling.spread_queries(queries, "id")
     if excluded is None:
-        asking = asking.withColumn("match_id", F.lit(None).cast("bigint"))
+        asking = tiling.gather(asking).withColumn("barred", F.array().cast("array<bigint>"))
     else:
-        placed = tiling.place_pairs(excluded, "id", "match_id")
-        asking = asking.unionByName(placed, allowMissingColumns=True)
-    offered = tiling.spread_items(items, "id").withColumnsRenamed(
-        {"id": "item", "features": "vector"}
-    )
-    matches = tiling.apply(
+        mixed = union_all([asking, tiling.place_pairs(excluded, "id", "match_id")])
+        asking = (
+            tiling.gather(mixed)
+            .groupBy("tile", "id")
+            .agg(
+                F.first("features", ignorenulls=True).alias("features"),
+                F.collect_list("match_id").alias("barred"),
+            )
+            .where(F.col("features").isNotNull())
+        )
+    items = items.withColumnsRenamed({"id": "item", "features": "vector"})
+    offered = tiling.gather(tiling.spread_items(items, "item"))
+    matches = on_tiles(
         asking, offered, lambda left, right: _best_in_tile(left, right, k, cosine), _MATCHES
     )
     if tiling.splits_items:
@@ -64,23 +73,12 @@ def best_matches(
     return matches.drop("compared")
 
 
-def _best_in_tile(asking: pa.Table, offered: pa.Table, k: int, cosine: bool) -> pa.Table:
-    """The best matches within a tile. Rows of ``asking`` without a vector are excluded pairs."""
-    queries = asking.filter(asking["features"].is_valid()).sort_by("id")
+def _best_in_tile(queries: pa.Table, offered: pa.Table, k: int, cosine: bool) -> pa.Table:
     if not len(queries) or not len(offered):
         return pa.table({})
-    query_ids, vectors = queries["id"].to_numpy(), as_matrix(queries["features"])
     items = _ItemBlock(offered.sort_by("item"), k, cosine)
-    pairs = asking.select(["id", "match_id"]).drop_null()
-    rows = pd.Index(query_ids).get_indexer(pairs["id"].to_numpy())
-    columns = pd.Index(items.ids).get_indexer(pairs["match_id"].to_numpy())
-
-    found = []
-    for start in range(0, len(queries), QUERIES_AT_ONCE):
-        part = slice(start, start + QUERIES_AT_ONCE)
-        own = (rows >= part.start) & (rows < part.stop) & (columns >= 0)
-        found.append(items.best(query_ids[part], vectors[part], rows[own] - start, columns[own]))
-    return pa.concat_tables(found).combine_chunks()
+    parts = queries.combine_chunks().to_batches(QUERIES_AT_ONCE)
+    return pa.concat_tables(map(items.best, parts)).combine_chunks()
 
 
 class _ItemBlock:
@@ -95,27 +93,21 @@ class _ItemBlock:
         originals = pd.Series(first_copies(vectors))
         copy_no = originals.groupby(originals).cumcount().to_numpy()
         self._id_order = order = np.argsort(copy_no, kind="stable")
-        self.ids = by_id["item"].to_numpy()[order]
+        self._ids = by_id["item"].to_numpy()[order]
+        self._column_of = pd.Index(self._ids)
         self._vectors, self._copy_no = vectors[order], copy_no[order]
         self._lengths = np.linalg.norm(self._vectors, axis=1)
         scale = self._lengths[:, None] if cosine else self._lengths.max() or 1.0
         self._coarse = (self._vectors / scale).astype(np.float32)
         self._k, self._cosine = k, cosine
 
-    def best(
-        self,
-        query_ids: np.ndarray,
-        queries: np.ndarray,
-        barred_rows: np.ndarray,
-        barred_columns: np.ndarray,
-    ) -> pa.Table:
+    def best(self, asking: pa.RecordBatch) -> pa.Table:
         """Screen the items in single precision, then rank the few survivors exactly."""
+        queries = as_matrix(asking["features"])
+        barred_rows, barred_columns = self._locate(asking["barred"])
         copies_needed = self._k + np.bincount(barred_rows, minlength=len(queries))
         n_items = np.searchsorted(self._copy_no, copies_needed.max())
-        by_column = np.argsort(barred_columns)
-        rows, columns = self._screen(
-            queries, n_items, barred_rows[by_column], barred_columns[by_column]
-        )
+        rows, columns = self._screen(queries, n_items, barred_rows, barred_columns)
         can_win = self._copy_no[columns] < copies_needed[rows]
         rows, columns = rows[can_win], columns[can_win]
 
@@ -123,19 +115,26 @@ class _ItemBlock:
         if self._cosine:
             scores = scores / (np.linalg.norm(queries, axis=1)[rows] * self._lengths[columns])
             compared = np.round(scores, COSINE_DECIMALS)
-        order = np.lexsort((self.ids[columns], -compared, rows))
+        order = np.lexsort((self._ids[columns], -compared, rows))
         positions = place_in_run(rows[order]).astype(np.int32) + 1
         best = order[positions <= self._k]
         return pa.table(
             {
-                "id": query_ids[rows[best]],
+                "id": asking["id"].take(rows[best]),
                 "position": positions[positions <= self._k],
-                "match_id": self.ids[columns[best]],
+                "match_id": self._ids[columns[best]],
                 "score": scores[best],
                 "compared": compared[best],
             }
         )
 
+    def _locate(self, id_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each listed id that is in this block, and its column, sorted by column."""
+        rows = id_lists.value_parent_indices().to_numpy()
+        columns = self._column_of.get_indexer(id_lists.flatten().to_numpy())
+        order = np.argsort(columns)[np.count_nonzero(columns < 0) :]
+        return rows[order], columns[order]
+
     def _screen(
         self, queries: np.ndarray, n_items: int, barred_rows: np.ndarray, barred_columns: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

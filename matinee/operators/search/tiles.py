@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import constant
+from matinee.limits import TILE_VECTORS
 from matinee.workspace import task_count
 
-BLOCK_VECTORS = 65_536
 MAX_TASKS = 200_000
 
 _SMALLEST_QUERY_BLOCK = 512
@@ -34,10 +34,11 @@ class Tiling:
     """The tiles for cells of given sizes, each a pair (number of queries, number of items)."""
 
     def __init__(self, spark: SparkSession, cells: Sequence[tuple[float, float]]):
-        widths = [max(1, math.ceil(n_items / BLOCK_VECTORS)) for _, n_items in cells]
+        block = TILE_VECTORS.of(spark)
+        widths = [max(1, math.ceil(n_items / block)) for _, n_items in cells]
         all_queries = max(1.0, sum(n_queries for n_queries, _ in cells))
         smallest = _SMALLEST_QUERY_BLOCK * min(max(widths), 32)
-        n_rows = task_count(spark, all_queries, smallest, BLOCK_VECTORS)
+        n_rows = task_count(spark, all_queries, smallest, block)
         heights = [
             max(1, math.ceil(n_rows * n_queries / all_queries - 0.1)) for n_queries, _ in cells
         ]
@@ -51,9 +52,7 @@ class Tiling:
         moved = sum(
             queries * w + items * h for (queries, items), h, w in zip(cells, heights, widths)
         )
-        wanted = max(
-            n_rows * max(widths), task_count(spark, moved, BLOCK_VECTORS, 4 * BLOCK_VECTORS)
-        )
+        wanted = max(n_rows * max(widths), task_count(spark, moved, block, 4 * block))
         self._tasks = min(n_tiles, wanted, MAX_TASKS)
 
     def _tile(self, row: Column, column: Column) -> Column:
@@ -82,19 +81,19 @@ class Tiling:
         """Send each pair of a query and an item to the one tile where the two meet."""
         return pairs.withColumn("tile", self._tile(self._row(query_key), self._column(item_key)))
 
-    def apply(
-        self,
-        queries: DataFrame,
-        items: DataFrame,
-        on_tile: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Call ``on_tile`` with the queries and the items of each tile."""
-        left, right = (
-            side.repartitionById(self._tasks, F.col("tile")).groupBy("tile")
-            for side in (queries, items)
-        )
-        return left.cogroup(right).applyInArrow(on_tile, schema)
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to the tasks of their tiles, which are dealt out evenly."""
+        return rows.repartitionById(self._tasks, "tile")
+
+
+def on_tiles(
+    queries: DataFrame,
+    items: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``function`` with the gathered queries and the gathered items of each tile."""
+    return queries.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(function, schema)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:

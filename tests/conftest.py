@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from matinee.operators import lookup, ordering
-from matinee.operators.recommender import positions, rating_blocks
-from matinee.operators.search import tiles
+from matinee import limits
+from matinee.operators.recommender import positions
 from matinee.session import open_session
 from tests import odd_tables
 
@@ -65,8 +64,13 @@ def settings(spark):
 @pytest.fixture
 def small_limits(settings, monkeypatch):
     """Next to nothing is broadcast, and slices, tiles and blocks hold only a few rows."""
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 40)
-    monkeypatch.setattr(tiles, "BLOCK_VECTORS", 16)
     monkeypatch.setattr(positions, "HITS_PER_QUERY", 4)
-    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 60)
-    settings({lookup.BROADCAST_SETTING: "600", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(
+        {
+            limits.BROADCAST_BYTES.setting: 600,
+            limits.SLICE_ROWS.setting: 40,
+            limits.TILE_VECTORS.setting: 16,
+            limits.BLOCK_RATINGS.setting: 60,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )

@@ -5,8 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from matinee.limits import TILE_VECTORS
 from matinee.operators.recommender import ranking_quality
-from matinee.operators.search import shortlists, tiles
+from matinee.operators.search import shortlists
 from matinee.plans import evaluation, page_features, profiling, serving
 from tests import brute_force
 from tests.helpers import add_rows, as_vectors, read_rows
@@ -60,9 +61,9 @@ def test_shortlists_cope_with_zero_and_equal_vectors(spark, odd_dir, small_limit
 
 
 @pytest.mark.parametrize("n_tastes", [12, 3_000], ids=["clustered", "without structure"])
-def test_shortlists_adapt_to_the_vectors(spark, tmp_path, monkeypatch, caplog, n_tastes):
+def test_shortlists_adapt_to_the_vectors(spark, tmp_path, settings, monkeypatch, caplog, n_tastes):
     monkeypatch.setattr(shortlists, "QUERIES_PER_CLUSTER", 50)
-    monkeypatch.setattr(tiles, "BLOCK_VECTORS", 500)
+    settings({TILE_VECTORS.setting: 500})
     chance = np.random.default_rng(5)
     tastes = chance.normal(size=(n_tastes, 50))
     users, movies = chance.normal(tastes[chance.integers(n_tastes, size=(2, 2_000))], 0.3)

@@ -6,8 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from matinee.limits import TILE_VECTORS
 from matinee.operators.movie_data import title_similarity
-from matinee.operators.search import neighbours, tiles
+from matinee.operators.search import neighbours
 from matinee.operators.search.neighbours import best_matches
 from matinee.plans.titles import similar_titles
 from matinee.plans.titles_sql import SIMILAR_TITLES
@@ -38,8 +39,8 @@ def _frame(spark, vectors):
 @pytest.mark.parametrize(
     ("cosine", "k", "block"), [(False, 10, 10_000), (True, 1, 10_000), (False, 90, 250)]
 )
-def test_best_matches_equal_brute_force(spark, monkeypatch, kind, cosine, k, block):
-    monkeypatch.setattr(tiles, "BLOCK_VECTORS", block)
+def test_best_matches_equal_brute_force(spark, settings, monkeypatch, kind, cosine, k, block):
+    settings({TILE_VECTORS.setting: block})
     monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 7)
     monkeypatch.setattr(neighbours, "ITEMS_AT_ONCE", 67)
     chance = np.random.default_rng(4)
