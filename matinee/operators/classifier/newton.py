@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from matinee.functions.literals import doubles
 from matinee.functions.numbers import above
+from matinee.operators.arrays import as_matrix
 from matinee.operators.classifier.linear import SVM, LinearModel
 from matinee.operators.classifier.scaling import Scaler
-from matinee.operators.search.tiles import as_matrix
 
 PENALTY = 0.01
 

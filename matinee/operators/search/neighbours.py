@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.arrays import as_matrix, flat, owners
 from matinee.operators.ordering import first_rows
 from matinee.operators.search.tiles import (
     Tiling,
-    as_matrix,
     first_copies,
     on_tiles,
     pair_dots,
@@ -130,8 +130,7 @@ class _ItemBlock:
 
     def _locate(self, id_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The row of each listed id that is in this block, and its column, sorted by column."""
-        rows = id_lists.value_parent_indices().to_numpy()
-        columns = self._column_of.get_indexer(id_lists.flatten().to_numpy())
+        rows, columns = owners(id_lists), self._column_of.get_indexer(flat(id_lists))
         order = np.argsort(columns)[np.count_nonzero(columns < 0) :]
         return rows[order], columns[order]
 

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from matinee.operators.arrays import as_matrix
 from matinee.operators.search.neighbours import best_matches
-from matinee.operators.search.tiles import Tiling, as_matrix, unit_rows
+from matinee.operators.search.tiles import Tiling, unit_rows
 from matinee.workspace import side_by_side, spread
 
 RECALL = 0.96

@@ -96,14 +96,6 @@ def on_tiles(
     return queries.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(function, schema)
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """An Arrow column of equally long, non-null lists as a matrix."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False)
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
-
-
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; zero rows stay zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
