@@ -77,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
             "--save", metavar="PATH", help="write the whole result to a new Parquet folder"
         )
         command.add_argument(
-            "--show", type=int, default=20, metavar="N", help="rows to print (default: 20)"
+            "--show", type=int, default=50, metavar="N", help="rows to print (default: 50)"
         )
     return parser
 

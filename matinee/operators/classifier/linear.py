@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import constant, doubles, sql_double
 from matinee.functions.numbers import above, sigmoid
 from matinee.operators.classifier.scaling import Scaler
+from matinee.operators.splits import with_fold
+from matinee.operators.stacking import union_all
 
 LOGISTIC, SVM = "logistic", "svm"
 
@@ -150,6 +152,28 @@ def _gradient(scaler: Scaler, sums: Sequence[Row]) -> np.ndarray:
     return np.r_[by_feature, by_slot] * scaler.factors / sum(row.n_rows for row in sums)
 
 
+def fit_scaled_logistic(points: DataFrame, steps: int = STEPS) -> LinearModel:
+    """Logistic regression by gradient descent on the standardised features."""
+    return descend(points, [Problem(LOGISTIC, Scaler.fit(points))], steps)[0]
+
+
+def cross_validate(points: DataFrame, n_folds: int, steps: int = STEPS) -> DataFrame:
+    """Each fold's accuracy under the scaled logistic model of all the other folds."""
+    points, folds = with_fold(points, n_folds), range(1, n_folds + 1)
+    scalers = Scaler.fit_without_each(points, folds)
+    problems = [Problem(LOGISTIC, scaler, fold) for scaler, fold in zip(scalers, folds)]
+    report = union_all(
+        points.where(F.col("fold") == fold).agg(
+            F.lit(fold).alias("fold"),
+            F.lit(model.scaler.n_rows).cast("bigint").alias("n_train"),
+            F.count("*").alias("n_test"),
+            F.count_if(model.prediction() == F.col("label")).alias("n_correct"),
+        )
+        for fold, model in zip(folds, descend(points, problems, steps))
+    )
+    return report.withColumn("accuracy", F.try_divide("n_correct", "n_test"))
+
+
 def with_probability(points: DataFrame, model: LinearModel) -> DataFrame:
     """Add a logistic model's ``probability`` of label 1 and the ``prediction`` that follows."""
     scored = points.withColumn("probability", sigmoid(model.margin()))

@@ -16,7 +16,7 @@ from matinee.functions.numbers import finite_numbers
 from matinee.functions.text import strip_quotes
 from matinee.operators.encoding import dictionary
 from matinee.sources.delimited import MISSING
-from matinee.workspace import spread
+from matinee.workspace import materialize, spread
 
 
 def feature_columns(rows: DataFrame) -> list[str]:
@@ -54,6 +54,11 @@ def to_points(pages: DataFrame) -> DataFrame:
     return clean_features(spread(judged(pages)))
 
 
+def for_training(points: DataFrame, *kept: str) -> DataFrame:
+    """The labels and features, and any ``kept`` columns, parsed once for several passes."""
+    return materialize(points.select(*kept, "label", *feature_columns(points)))
+
+
 def clamp_negatives(points: DataFrame) -> DataFrame:
     """The points with every negative feature raised to 0."""
     names = feature_columns(points)

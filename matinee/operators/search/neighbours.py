@@ -19,6 +19,7 @@ from matinee.operators.search.tiles import (
     unit_rows,
 )
 from matinee.operators.stacking import union_all
+from matinee.workspace import side_by_side
 
 # Cosines are compared after rounding, so that parallel vectors tie.
 COSINE_DECIMALS = 9
@@ -48,7 +49,8 @@ def best_matches(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    tiling = tiling or Tiling(queries.sparkSession, [(queries.count(), items.count())])
+    spark = queries.sparkSession
+    tiling = tiling or Tiling(spark, [side_by_side(spark, queries.count, items.count)])
     asking = tiling.spread_queries(queries, "id")
     if excluded is None:
         asking = tiling.gather(asking).withColumn("barred", F.array().cast("array<bigint>"))

@@ -15,16 +15,16 @@ from matinee.operators.classifier.classification_quality import (
     curve_areas,
     judge_predictions,
 )
-from matinee.operators.classifier.linear import LOGISTIC, STEPS, SVM, LinearModel, Problem
+from matinee.operators.classifier.linear import LOGISTIC, STEPS, SVM, Problem
 from matinee.operators.classifier.pages import clean_features, feature_columns
 from matinee.operators.classifier.scaling import Scaler
 from matinee.operators.classifier.tree import DEPTH, Tree
-from matinee.operators.splits import N_FOLDS, with_fold
+from matinee.operators.splits import N_FOLDS
 from matinee.operators.stacking import union_all
 from matinee.plans.inputs import training_points
 from matinee.plans.loading import QUARANTINE, delivery
 from matinee.sources.delimited import accepted, raw_pages, rejected
-from matinee.sources.published import publishing, write_table
+from matinee.sources.published import publish_tables
 from matinee.workspace import materialize, output_folder, side_by_side
 
 __all__ = [
@@ -126,7 +126,7 @@ def classifier_comparison_run(
 def logistic_curve_areas(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Judge the scaled logistic model over all thresholds instead of at one."""
     points = training_points(spark, data_dir)
-    score = F.round(scaled_logistic(points, steps).margin(), _SCORE_DECIMALS)
+    score = F.round(linear.fit_scaled_logistic(points, steps).margin(), _SCORE_DECIMALS)
     return curve_areas(points.select("label", score.alias("score"))).drop("n_thresholds")
 
 
@@ -137,23 +137,7 @@ def logistic_cross_validation(
 
     Each fold is judged with the scaling and the weights of the other folds alone.
     """
-    points = with_fold(training_points(spark, data_dir, "line_no"), n_folds)
-    folds = range(1, n_folds + 1)
-    scalers = Scaler.fit_without_each(points, folds)
-    models = linear.descend(
-        points, [Problem(LOGISTIC, *pair) for pair in zip(scalers, folds)], steps
-    )
-    reports = (
-        points.where(F.col("fold") == fold).agg(
-            F.lit(fold).alias("fold"),
-            F.lit(model.scaler.n_rows).cast("bigint").alias("n_train"),
-            F.count("*").alias("n_test"),
-            F.count_if(model.prediction() == F.col("label")).alias("n_correct"),
-        )
-        for fold, model in zip(folds, models)
-    )
-    report = union_all(reports)
-    return report.withColumn("accuracy", F.try_divide("n_correct", "n_test"))
+    return linear.cross_validate(training_points(spark, data_dir, "line_no"), n_folds, steps)
 
 
 def score_new_pages(
@@ -167,24 +151,15 @@ def score_new_pages(
     line_format = raw_pages()
     model, parsed = side_by_side(
         spark,
-        lambda: scaled_logistic(training_points(spark, data_dir), steps),
+        lambda: linear.fit_scaled_logistic(training_points(spark, data_dir), steps),
         lambda: materialize(line_format.parse(delivery(spark, data_dir, "page_lines"))),
     )
-    scored = linear.with_probability(clean_features(accepted(parsed)), model)
-    with publishing(spark, output_folder(spark, output, "predictions")) as folder:
-        predictions, _ = side_by_side(
-            spark,
-            lambda: write_table(
-                scored.select("line_no", "probability", "prediction"), folder, "predictions"
-            ),
-            lambda: write_table(rejected(parsed, line_format), folder, QUARANTINE),
-        )
-    return predictions
-
-
-def scaled_logistic(points: DataFrame, steps: int = STEPS) -> LinearModel:
-    """Logistic regression by gradient descent on the standardised features."""
-    return linear.descend(points, [Problem(LOGISTIC, Scaler.fit(points))], steps)[0]
+    delivered = clean_features(accepted(parsed))
+    scored = linear.with_probability(delivered, model).select(
+        "line_no", "probability", "prediction"
+    )
+    tables = {"predictions": scored, QUARANTINE: rejected(parsed, line_format)}
+    return publish_tables(spark, output_folder(spark, output, "predictions"), tables)["predictions"]
 
 
 def _descent_report(points: DataFrame, loss: str, steps: int) -> DataFrame:

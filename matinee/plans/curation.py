@@ -12,9 +12,9 @@ from matinee.operators.movie_data import quality
 from matinee.operators.movie_data.ratings import triples, valid_ratings
 from matinee.plans.loading import QUARANTINE
 from matinee.sources import delimited
-from matinee.sources.published import publishing, read_table, write_table
+from matinee.sources.published import publish_tables, read_table
 from matinee.sources.tables import load
-from matinee.workspace import output_folder, side_by_side
+from matinee.workspace import output_folder
 
 __all__ = [
     "validate_rating_data",
@@ -39,11 +39,9 @@ def validate_rating_data(
     ratings, users, movies = (
         load(spark, data_dir, name) for name in ("ratings", "user_profiles", "movies")
     )
-    with publishing(spark, output_folder(spark, output, "violations")) as folder:
-        failures = write_table(
-            quality.violations(ratings, users, movies, min_movies), folder, "violations"
-        )
-    return quality.rule_report(failures, ratings, users)
+    tables = {"violations": quality.violations(ratings, users, movies, min_movies)}
+    written = publish_tables(spark, output_folder(spark, output, "violations"), tables)
+    return quality.rule_report(written["violations"], ratings, users)
 
 
 def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +60,8 @@ def eligible_rating_triples(
     A user is kept if their profile is complete and they rated ``min_movies`` movies.
     """
     ratings, users = load(spark, data_dir, "ratings"), load(spark, data_dir, "user_profiles")
-    with publishing(spark, output_folder(spark, output, "triples")) as folder:
-        return write_table(
-            triples(quality.eligible_ratings(ratings, users, min_movies)), folder, "triples"
-        )
+    tables = {"triples": triples(quality.eligible_ratings(ratings, users, min_movies))}
+    return publish_tables(spark, output_folder(spark, output, "triples"), tables)["triples"]
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,12 +104,5 @@ def _upsert(
     known = read_table(spark, output, table)
     parsed = line_format.parse(lines.select("line_no", "line"))
     merged = merge(initial if known is None else known, delimited.accepted(parsed))
-    with publishing(spark, output) as folder:
-        written, _ = side_by_side(
-            spark,
-            lambda: write_table(merged, folder, table),
-            lambda: write_table(
-                delimited.rejected(parsed, line_format).distinct(), folder, QUARANTINE
-            ),
-        )
-    return written
+    tables = {table: merged, QUARANTINE: delimited.rejected(parsed, line_format).distinct()}
+    return publish_tables(spark, output, tables)[table]

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators.classifier.pages import feature_columns, to_points
+from matinee.operators.classifier.pages import for_training, to_points
 from matinee.operators.movie_data.ratings import valid_ratings
 from matinee.operators.recommender.factor_model import FactorModel
 from matinee.sources.published import current
 from matinee.sources.tables import load
-from matinee.workspace import materialize
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +41,5 @@ def load_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_points(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
-    """The labels and features, and any ``kept`` columns, parsed once for several passes."""
-    points = load_points(spark, data_dir)
-    return materialize(points.select(*kept, "label", *feature_columns(points)))
+    """The judged pages, with any ``kept`` columns, materialized for several passes."""
+    return for_training(load_points(spark, data_dir), *kept)

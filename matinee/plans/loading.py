@@ -10,13 +10,13 @@ from matinee.operators.ordering import number_rows
 from matinee.operators.stacking import union_all
 from matinee.sources import delimited
 from matinee.sources.delimited import OK, SOURCE_ORDER, LineFormat, accepted, rejected
-from matinee.sources.published import publishing, write_table
+from matinee.sources.published import publish_tables, publishing, write_table
 from matinee.sources.tables import load
-from matinee.workspace import materialize, output_folder, side_by_side
+from matinee.workspace import materialize, output_folder
 
 __all__ = ["read_users", "read_movies", "read_ratings", "read_labeled_pages", "import_text_files"]
 
-QUARANTINE = "quarantine"
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
 def delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,55 +31,52 @@ def numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> D
 
 
 def read_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load pipe-delimited user lines into the table ``user_profiles``.
+    """Load pipe-delimited user lines into the typed table ``accepted``.
 
-    Malformed lines go to the table ``quarantine`` with their text and the reason,
-    so that one bad line never stops a load. Returns every line with its status.
+    Malformed lines go to the table ``quarantine`` with their text and the reason, so
+    that one bad line never stops a load. A rerun replaces both tables at once. Returns
+    every line with its status.
     """
-    return _load(delivery(spark, data_dir, "user_lines"), delimited.USERS, "user_profiles", output)
+    return _load(spark, data_dir, "user_lines", delimited.USERS, output)
 
 
 def read_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load pipe-delimited catalogue lines with their genre flags into the table ``movies``.
+    """Load pipe-delimited catalogue lines and their genre flags into the table ``accepted``.
 
-    Malformed lines go to the table ``quarantine``. Returns every line with its status.
+    Malformed lines go to the table ``quarantine``. A rerun replaces both tables at once.
+    Returns every line with its status.
     """
-    return _load(delivery(spark, data_dir, "movie_lines"), delimited.MOVIES, "movies", output)
+    return _load(spark, data_dir, "movie_lines", delimited.MOVIES, output)
 
 
 def read_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load tab-delimited rating lines into the table ``ratings``.
+    """Load tab-delimited rating lines into the typed table ``accepted``.
 
-    Malformed lines go to the table ``quarantine``. Returns every line with its status.
+    Malformed lines go to the table ``quarantine``. A rerun replaces both tables at once.
+    Returns every line with its status.
     """
-    return _load(delivery(spark, data_dir, "rating_lines"), delimited.RATINGS, "ratings", output)
+    return _load(spark, data_dir, "rating_lines", delimited.RATINGS, output)
 
 
 def read_labeled_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load quoted page records into the table ``pages`` of category, features and label.
+    """Load quoted page records into the table ``accepted`` of category, features and label.
 
-    Malformed and unjudged lines go to the table ``quarantine``. Returns every line
-    with its status.
+    Malformed and unjudged lines go to the table ``quarantine``. A rerun replaces both
+    tables at once. Returns every line with its status.
     """
-    loaded = _load(delivery(spark, data_dir, "page_lines"), delimited.JUDGED_PAGES, "pages", output)
+    loaded = _load(spark, data_dir, "page_lines", delimited.JUDGED_PAGES, output)
     return loaded.select("line_no", "status", "category", "features", "label")
 
 
-def _load(lines: DataFrame, line_format: LineFormat, table: str, output: str | None) -> DataFrame:
-    spark = lines.sparkSession
-    parsed = materialize(line_format.parse(lines).withColumn("line", _if_rejected("line")))
-    with publishing(spark, output_folder(spark, output, table)) as folder:
-        good, bad = side_by_side(
-            spark,
-            lambda: write_table(accepted(parsed), folder, table),
-            lambda: write_table(rejected(parsed, line_format), folder, QUARANTINE),
-        )
-    good = good.select("line_no", F.lit(OK).alias("status"), *line_format.names)
-    return good.unionByName(bad.drop("line"), allowMissingColumns=True)
-
-
-def _if_rejected(column: str):
-    return F.when(F.col("status") != OK, F.col(column))
+def _load(
+    spark: SparkSession, data_dir: str, name: str, line_format: LineFormat, output: str | None
+) -> DataFrame:
+    parsed = line_format.parse(delivery(spark, data_dir, name))
+    parsed = materialize(parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line"))))
+    tables = {ACCEPTED: accepted(parsed), QUARANTINE: rejected(parsed, line_format)}
+    written = publish_tables(spark, output_folder(spark, output, name), tables)
+    good = written[ACCEPTED].select("line_no", F.lit(OK).alias("status"), *line_format.names)
+    return union_all([good, written[QUARANTINE].drop("line")])
 
 
 def import_text_files(

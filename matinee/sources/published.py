@@ -11,14 +11,16 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources import folders
 from matinee.sources.tables import table_path
+from matinee.workspace import side_by_side
 
 MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
@@ -65,6 +67,15 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish_tables(
+    spark: SparkSession, output: str, tables: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Publish the named tables together as a new version, and return scans of them."""
+    with publishing(spark, output) as folder:
+        writes = (partial(write_table, rows, folder, name) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(spark, *writes)))
+
+
 def read_table(spark: SparkSession, output: str, name: str) -> DataFrame | None:
     """A table of the current version of an output, or ``None`` before the first one."""
     latest = current(spark, output)
