@@ -105,6 +105,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
     spark = open_session(f"matinee {name}")
+    spark.sparkContext.setLogLevel("WARN")
     result = JOBS[name](spark, **options)
     if save:
         result.write.parquet(save)

@@ -33,39 +33,52 @@ _SLICE = "_slice"
 
 
 class _Slices:
-    """``rows`` with a slice number; slice ``s`` ends with the key ``cuts[s]``."""
+    """Cuts of a table's rows in the order of a unique key; slice ``s`` ends with ``cuts[s]``."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str], at_least: int = 1):
-        self.n_rows = rows.count()
         spark = rows.sparkSession
-        wanted = max(
-            at_least, task_count(spark, self.n_rows, _SMALLEST_SLICE, SLICE_ROWS.of(spark))
-        )
-        self.cuts = self._sample_cuts(rows.select(*key), min(wanted, MAX_SLICES))
+        self._keys = rows.select(*key)
+        self.n_rows = rows.count()
+        tasks = task_count(spark, self.n_rows, _SMALLEST_SLICE, SLICE_ROWS.of(spark))
+        self.cuts = self._sample_cuts(min(max(tasks, at_least), MAX_SLICES))
         self.count = len(self.cuts) + 1
-        cut_type = ArrayType(rows.select(*key).schema)
-        node = F.col(_SLICE)
-        self.rows = rows.withColumn(_SLICE, F.lit(0))
-        for level in reversed(range(len(self.cuts).bit_length())):
-            # One step of a binary search, which needs only the cuts of its own level.
-            pivots = constant(self.cuts[2**level - 1 :: 2 ** (level + 1)], cut_type)
-            goes_right = F.when(F.get(pivots, node) < F.struct(*key), 1).otherwise(0)
-            self.rows = self.rows.withColumn(_SLICE, 2 * node + goes_right)
 
-    def _sample_cuts(self, keys: DataFrame, wanted: int) -> list[dict]:
+    def _sample_cuts(self, wanted: int) -> list[dict]:
         fraction = min(1.0, max(wanted * SAMPLES_PER_SLICE, _FEWEST_SAMPLES) / max(self.n_rows, 1))
-        in_order = F.sort_array(F.collect_set(F.struct(*keys.columns)))
-        sample = json.loads(keys.sample(fraction, seed=0).select(F.to_json(in_order)).first()[0])
+        in_order = F.to_json(F.sort_array(F.collect_set(F.struct(*self._keys.columns))))
+        sample = json.loads(self._keys.sample(fraction, seed=0).select(in_order).first()[0])
         places = {len(sample) * cut // wanted for cut in range(1, wanted)} if sample else ()
         return [sample[place] for place in sorted(places)]
 
-    def totals(self, amounts: Sequence[Column]) -> list[list[int]]:
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's slice."""
+        node, key = F.col(_SLICE), F.struct(*self._keys.columns)
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for level in reversed(range(len(self.cuts).bit_length())):
+            # One step of a binary search, which needs only the cuts of its own level.
+            cuts = self.cuts[2**level - 1 :: 2 ** (level + 1)]
+            pivot = F.get(constant(cuts, ArrayType(self._keys.schema)), node)
+            rows = rows.withColumn(_SLICE, 2 * node + F.when(pivot < key, 1).otherwise(0))
+        return rows
+
+    def totals(self, assigned: DataFrame, amounts: Sequence[Column]) -> list[list[int]]:
         """The sum of each amount in each slice."""
         sums = F.array(*(F.coalesce(F.sum(amount), F.lit(0)) for amount in amounts))
-        found = dict(self.rows.groupBy(_SLICE).agg(sums).collect())
+        found = dict(assigned.groupBy(_SLICE).agg(sums).collect())
         return [found.get(number, [0] * len(amounts)) for number in range(self.count)]
 
 
+def sort_rows(rows: DataFrame, order_by: Sequence[str], keys_like: DataFrame) -> DataFrame:
+    """Sort rows by a unique key, across as many partitions as their number calls for.
+
+    ``orderBy`` would compute ``rows`` once more just to sample them. Here the sample
+    comes from ``keys_like``, a frame with the same keys that is cheap to scan.
+    """
+    slices = _Slices(keys_like, order_by)
+    gathered = slices.assign(rows).repartitionById(slices.count, _SLICE)
+    return gathered.drop(_SLICE).sortWithinPartitions(*order_by)
+
+
 def running_totals(
     rows: DataFrame,
     order_by: Sequence[str],
@@ -79,7 +92,7 @@ def running_totals(
     so materialize it first if it is costly to compute. It is shuffled once.
     """
     slices = _Slices(rows, [*partition_by, *order_by])
-    number = F.col(_SLICE)
+    assigned, number = slices.assign(rows), F.col(_SLICE)
     groups = [{name: cut.get(name) for name in partition_by} for cut in slices.cuts]
 
     def in_group_of_cut(cut: Column) -> Column:
@@ -88,7 +101,9 @@ def running_totals(
         cut_groups = constant(groups, ArrayType(rows.select(*partition_by).schema))
         return F.get(cut_groups, cut).eqNullSafe(F.struct(*partition_by))
 
-    tails = slices.totals([F.when(in_group_of_cut(number), amount) for amount in amounts.values()])
+    tails = slices.totals(
+        assigned, [F.when(in_group_of_cut(number), amount) for amount in amounts.values()]
+    )
     carried = [[0] * len(amounts)]
     for cut, group in enumerate(groups):
         continued = cut > 0 and group == groups[cut - 1]
@@ -104,7 +119,7 @@ def running_totals(
         name: F.sum(amount).over(so_far) + F.coalesce(carry[at], F.lit(0))
         for at, (name, amount) in enumerate(amounts.items())
     }
-    return slices.rows.repartitionById(slices.count, number).withColumns(totals).drop(_SLICE)
+    return assigned.repartitionById(slices.count, number).withColumns(totals).drop(_SLICE)
 
 
 def number_rows(
@@ -120,19 +135,20 @@ def block_ends(rows: DataFrame, key: str, n_blocks: int) -> list[int]:
     The blocks are consecutive runs of a unique integer key whose sizes differ by
     at most one, larger ones first. Only slices in which a block ends are sorted.
     """
-    slices = _Slices(rows.select(key), [key], at_least=12 * n_blocks)
+    slices = _Slices(rows, [key], at_least=12 * n_blocks)
     size, larger = divmod(slices.n_rows, n_blocks)
     ends = [block * size + min(block, larger) for block in range(1, min(n_blocks, slices.n_rows))]
     if not ends:
         return []
-    before = [0, *accumulate(count for count, in slices.totals([F.lit(1)]))]
+    assigned = slices.assign(rows.select(key))
+    before = [0, *accumulate(count for (count,) in slices.totals(assigned, [F.lit(1)]))]
     firsts = [-(2**63), *(cut[key] + 1 for cut in slices.cuts)]
     lasts = [*(cut[key] for cut in slices.cuts), 2**63 - 1]
     needed = {bisect_left(before, end) - 1 for end in ends}
     in_needed = reduce(or_, (F.col(key).between(firsts[at], lasts[at]) for at in needed))
     in_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(key))
     place = in_slice + constant(before, "array<bigint>")[F.col(_SLICE)]
-    placed = slices.rows.where(in_needed).withColumn("_place", place)
+    placed = assigned.where(in_needed).withColumn("_place", place)
     return sorted(row[key] for row in placed.where(F.col("_place").isin(ends)).collect())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators import splits
+from matinee.operators.ordering import sort_rows
 from matinee.operators.splits import BASE, HOLDOUTS, N_FOLDS, TEST
 from matinee.sources.delimited import RATING_LOG, as_line
 from matinee.sources.published import publishing
@@ -77,9 +78,10 @@ def write_rating_splits(spark: SparkSession, data_dir: str, output: str | None =
         for name, member in ((BASE, ~is_test), (TEST, is_test))
     }
     with (
-        cached(lines.orderBy("user_id", "item_id", "line_no")) as in_order,
+        cached(sort_rows(lines, ["user_id", "item_id", "line_no"], ratings)) as in_order,
         publishing(spark, output_folder(spark, output, "splits")) as folder,
     ):
+        # Fill the cache once, before its readers start together.
         in_order.count()
         report, *_ = side_by_side(
             spark,
