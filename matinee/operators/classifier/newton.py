@@ -27,7 +27,7 @@ PENALTY = 0.01
 
 # The fit ends when the objective is within this share of its lowest value.
 TOLERANCE = 0.0005
-MAX_PASSES = 100
+MAX_PASSES = 200
 
 # Each pass tries all these multiples of the Newton step and keeps the best.
 _STEP_SIZES = (1.0, 0.5, 0.2, 0.05, 0.0)

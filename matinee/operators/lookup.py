@@ -73,7 +73,10 @@ def attach(
 
 
 def _hot_keys(keys: DataFrame) -> DataFrame:
-    """The keys that fill over half a shuffle partition, with the number of ways to split each."""
+    """The keys that fill over half a shuffle partition, with the number of ways to split each.
+
+    There can be no more than about two such keys per partition.
+    """
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_rows = max(keys.count(), 1)
     fraction = min(1.0, _SAMPLES_PER_PARTITION * partitions / n_rows)

@@ -97,7 +97,7 @@ class FactorModel:
     def recommend_all(self, k: int = TOP_K, excluded: DataFrame | None = None) -> DataFrame:
         """Every user's best movies as ``user_id``, ``position``, ``item_id``, ``score``.
 
-        ``excluded`` holds distinct pairs (``user_id``, ``item_id``) to pass over.
+        ``excluded`` holds distinct pairs (``user_id``, ``item_id``) of known movies to pass over.
         """
         if excluded is not None:
             excluded = excluded.selectExpr("user_id AS id", "item_id AS match_id")
@@ -116,6 +116,11 @@ class FactorModel:
         return self.movies.selectExpr("item_id AS id", "features")
 
 
+def of_known_movies(ratings: DataFrame, movie_factors: DataFrame) -> DataFrame:
+    """The ratings of the movies that have a vector."""
+    return attach(ratings, movie_factors.select("item_id"), "item_id", "inner", keys_like=ratings)
+
+
 def vector_of(factors: DataFrame, key: str, wanted: int) -> list[float] | None:
     """The vector of one user or movie, or ``None`` if the table lacks it."""
     rows = factors.where(F.col(key) == wanted).select("features").collect()

@@ -96,6 +96,7 @@ def _exact_answers(
     tiling = Tiling(spark, [(len(probes), n_items)])
     matches = best_matches(asking, items, k, cosine=cosine, tiling=tiling)
     wanted = matches.select(F.col("id").alias("probe"), F.col("match_id").alias("id"))
+    # The broadcast side has k rows for each of the few hundred probes.
     answers = items.join(F.broadcast(wanted), "id").toArrow()
     return answers["probe"].to_numpy(), as_matrix(answers["features"])
 

@@ -20,10 +20,10 @@ from matinee.operators.recommender.rating_error import add_error_sums, error_sum
 from matinee.plans.inputs import load_model, load_points
 from matinee.plans.loading import QUARANTINE
 from matinee.sources.delimited import RATINGS, accepted, raw_pages, rejected
-from matinee.sources.published import publishing, read_table, write_table
+from matinee.sources.published import current, publish_tables, read_table
 from matinee.sources.tables import table_path
 from matinee.streaming.keyed_table import KeyedTable
-from matinee.streaming.runner import Stream
+from matinee.streaming.runner import Stream, each_line_once
 from matinee.workspace import output_folder
 
 __all__ = [
@@ -80,7 +80,10 @@ def stream_rating_ingest(
     """
     stream = Stream(spark, output_folder(spark, output, "ingest"), interval, files_per_batch)
     parsed = RATINGS.parse(stream.read(data_dir, "rating_lines"))
-    tables = {"ratings": _once(accepted(parsed)), QUARANTINE: _once(rejected(parsed, RATINGS))}
+    tables = {
+        "ratings": each_line_once(accepted(parsed)),
+        QUARANTINE: each_line_once(rejected(parsed, RATINGS)),
+    }
     stream.run({name: stream.append_to(rows, name) for name, rows in tables.items()})
     return ingest_report(spark, stream.output)
 
@@ -133,9 +136,7 @@ def stream_latest_ratings(
 
     The table itself decides which line is the newest, so the stream holds no state.
     """
-    stream = Stream(
-        spark, output_folder(spark, output, "latest-ratings"), interval, files_per_batch
-    )
+    stream = Stream(spark, output_folder(spark, output, "latest"), interval, files_per_batch)
     table = latest_ratings_table(stream.output)
     ratings = accepted(RATINGS.parse(stream.read(data_dir, "rating_lines"))).drop("delivered_at")
 
@@ -184,13 +185,11 @@ def stream_page_predictions(
     The first run fits the model and stores it, and every restart uses that same model.
     Lines with a wrong number of fields go to the table ``quarantine``.
     """
-    stream = Stream(
-        spark, output_folder(spark, output, "page-predictions"), interval, files_per_batch
-    )
-    model = read_table(spark, f"{stream.output}/model", "naive_bayes")
-    if model is None:
-        with publishing(spark, f"{stream.output}/model") as folder:
-            model = write_table(bayes.fit(load_points(spark, data_dir)), folder, "naive_bayes")
+    stream = Stream(spark, output_folder(spark, output, "predictions"), interval, files_per_batch)
+    model_path = f"{stream.output}/model"
+    if current(spark, model_path) is None:
+        publish_tables(spark, model_path, {"naive_bayes": bayes.fit(load_points(spark, data_dir))})
+    model = read_table(spark, model_path, "naive_bayes")
 
     line_format = raw_pages()
     parsed = line_format.parse(stream.read(data_dir, "page_lines"))
@@ -198,10 +197,9 @@ def stream_page_predictions(
     predictions = points.select(
         "line_no", bayes.prediction(model, feature_columns(points)).alias("prediction")
     )
-    tables = {"predictions": _once(predictions), QUARANTINE: _once(rejected(parsed, line_format))}
+    tables = {
+        "predictions": each_line_once(predictions),
+        QUARANTINE: each_line_once(rejected(parsed, line_format)),
+    }
     stream.run({name: stream.append_to(rows, name) for name, rows in tables.items()})
     return spark.read.schema(predictions.schema).parquet(table_path(stream.output, "predictions"))
-
-
-def _once(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["line_no"])

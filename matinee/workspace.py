@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import tempfile
 import uuid
@@ -19,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FEW_FILES = 64
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -39,7 +42,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """``output`` if the caller chose one, else a new folder in the shared folder."""
-    return output.rstrip("/") if output else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    if not output:
+        output = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+        log.info("writing to %s", output)
+    return output.rstrip("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
