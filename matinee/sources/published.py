@@ -4,6 +4,7 @@ Every run writes into a new version folder under its output path and marks it
 when all its tables are complete. Readers take the newest marked version, so a
 rerun replaces the output in one step and a stopped run changes nothing. No file
 is renamed, overwritten or deleted, which also makes this safe on object stores.
+Only one run at a time should write to an output.
 """
 
 from __future__ import annotations
