@@ -79,9 +79,24 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--show", type=int, default=50, metavar="N", help="rows to print (default: 50)"
         )
+        command.add_argument(
+            "--conf",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="a Spark setting, which overrides the recommended one; may be repeated",
+        )
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _add_option(
     command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: object
 ) -> None:
@@ -104,7 +119,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
-    spark = open_session(f"matinee {name}")
+    spark = open_session(f"matinee {name}", dict(options.pop("conf")))
     spark.sparkContext.setLogLevel("WARN")
     result = JOBS[name](spark, **options)
     if save:

@@ -60,8 +60,9 @@ class _Search:
         ridge = np.r_[np.full(len(self.point) - 1, penalty), 0.0]
         objectives = means[:, 0] + points**2 @ ridge / 2
         best = objectives.argmin()
-        overshot = _STEP_SIZES[best] == 0
-        self.point, self.reach = points[best], self.reach * _STEP_SIZES[-2] if overshot else 1.0
+        self.point = points[best]
+        # If even the shortest step was too long, the next trials start from that length.
+        self.reach = self.reach * _STEP_SIZES[-2] if _STEP_SIZES[best] == 0 else 1.0
 
         _, (gap,), gradient, hessian = np.split(means[best], [1, 2, 2 + len(ridge)])
         gradient = gradient + ridge * self.point

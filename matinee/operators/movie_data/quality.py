@@ -74,9 +74,7 @@ def violations(
 
 def _failures(rows: DataFrame, key: str, faults: dict[str, Column]) -> DataFrame:
     broken = F.explode(F.array(*(F.when(fault, rule) for rule, fault in faults.items())))
-    return rows.select(broken.alias("rule"), F.col(key).alias("key")).where(
-        F.col("rule").isNotNull()
-    )
+    return rows.select(broken.alias("rule"), F.col(key).alias("key")).dropna(subset="rule")
 
 
 def rule_report(failures: DataFrame, ratings: DataFrame, users: DataFrame) -> DataFrame:

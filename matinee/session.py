@@ -13,10 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Generated methods above this size are never JIT-compiled, so Spark should split them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Arrow batches are bounded by their rows here; measuring them after every row is slow.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    # Cheaper calls between the JVM and Python.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the Python line behind every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams remember every user or line for good, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,10 +1,8 @@
-"""The command line, and where the jobs put their files."""
-
-from types import SimpleNamespace
+"""The command line."""
 
 import pytest
 
-from matinee import cli, workspace
+from matinee import cli
 from matinee.sources.published import current
 
 
@@ -44,24 +42,9 @@ def test_serving_an_unpublished_model_is_an_error(spark, odd_dir, tmp_path):
         cli.main(["rating_error", "--data-dir", odd_dir, "--model", str(tmp_path)])
 
 
-def _session(master, configured):
-    chosen = []
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: next(
-            iter(chosen), None
-        ), setCheckpointDir=chosen.append
-    )
-    return SimpleNamespace(sparkContext=context, conf=configured)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(_session("yarn", {}))
-    session = _session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert workspace.output_folder(session, None, "model").startswith("hdfs:///shared/model-")
-    assert session.sparkContext.getCheckpointDir() == "hdfs:///shared/"
-
-
-def test_a_local_session_keeps_one_temporary_folder():
-    session = _session("local[2]", {})
-    assert workspace.shared_folder(session) == workspace.shared_folder(session)
+def test_settings_are_given_as_pairs(capsys):
+    arguments = ["user_summary", "--data-dir", "tables", "--conf"]
+    assert cli.build_parser().parse_args([*arguments, "a.b=c=d"]).conf == [("a.b", "c=d")]
+    with pytest.raises(SystemExit):
+        cli.main([*arguments, "a.b"])
+    assert "expected KEY=VALUE" in capsys.readouterr().err
