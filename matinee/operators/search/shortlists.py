@@ -6,7 +6,7 @@ and a query is ranked exactly against its cluster's shortlist only.
 
 The length of the shortlists is not guessed. A few hundred probe queries are
 answered exactly, and the lists are made just long enough to hold the wanted share
-of those answers. Vectors without any structure thus cost more, not quality.
+of those answers. Vectors without any structure thus cost time, not quality.
 """
 
 from __future__ import annotations
@@ -21,19 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from matinee.operators.arrays import as_matrix
+from matinee.operators.ordering import first_rows
 from matinee.operators.search.neighbours import best_matches
 from matinee.operators.search.tiles import Tiling, unit_rows
-from matinee.workspace import side_by_side, spread
+from matinee.workspace import materialize, side_by_side, spread
 
 RECALL = 0.96
 QUERIES_PER_CLUSTER = 2_000
 MIN_CLUSTERS, MAX_CLUSTERS = 8, 4_096
 
-# The sizes of the samples that tune the search. They do not grow with the tables.
+# The sizes of the samples that tune the search. The limit on clusters bounds them.
 _SAMPLES_PER_CLUSTER = 48
-_ITEM_SAMPLES = 16_384
 _PROBES = 512
 
+# Longer shortlists than this cost more to hand out than they save.
+_LONGEST_USEFUL_SHARE = 0.6
+
 _CLUSTERING_STEPS = 10
 _ROWS_AT_ONCE = 1_024
 
@@ -48,14 +51,16 @@ def nearly_best_matches(
     Every query still gets ``k`` matches, and their scores are exact.
     """
     spark = queries.sparkSession
+    items = materialize(_without_late_copies(items, k))
     n_queries, n_items = side_by_side(spark, queries.count, items.count)
     n_clusters = min(MAX_CLUSTERS, max(MIN_CLUSTERS, n_queries // QUERIES_PER_CLUSTER))
+    n_samples = _SAMPLES_PER_CLUSTER * max(n_clusters, k)
     prepare = unit_rows if cosine else np.asarray
     training, probes, sampled_items = side_by_side(
         spark,
-        lambda: _directed(_sample(queries, n_queries, _SAMPLES_PER_CLUSTER * n_clusters, seed=1)),
+        lambda: _directed(_sample(queries, n_queries, n_samples, seed=1)),
         lambda: _directed(_sample(queries, n_queries, _PROBES, seed=2)),
-        lambda: prepare(_sample(items, n_items, _ITEM_SAMPLES, seed=3)),
+        lambda: prepare(_sample(items, n_items, n_samples, seed=3)),
     )
     if n_items <= k or not len(training) or not len(probes):
         return best_matches(queries, items, k, cosine=cosine)
@@ -66,6 +71,8 @@ def nearly_best_matches(
     depth = max(k, int(np.quantile(depths, recall, method="higher")) + 1)
     floors, shares = np.array([_floor(sampled_items @ centre, depth) for centre in centres]).T
     log.info("shortlists hold %.1f%% of the items on average", 100 * shares.mean())
+    if shares.mean() > _LONGEST_USEFUL_SHARE:
+        return best_matches(queries, items, k, cosine=cosine)
 
     members = np.bincount(_nearest(centres, training), minlength=len(centres)) / len(training)
     tiling = Tiling(spark, list(zip(members * n_queries, shares * n_items)))
@@ -74,6 +81,12 @@ def nearly_best_matches(
     return best_matches(clustered, shortlisted, k, cosine=cosine, tiling=tiling)
 
 
+def _without_late_copies(items: DataFrame, k: int) -> DataFrame:
+    """Of many equal vectors only the first ``k`` can win, and the rest would swell every list."""
+    hashed = items.withColumn("digest", F.xxhash64("features"))
+    return first_rows(hashed, ["digest", "features"], ["id"], k).select("id", "features")
+
+
 def _sample(vectors: DataFrame, count: int, wanted: int, seed: int) -> np.ndarray:
     """About ``wanted`` vectors, chosen by a hash of the id so that every run takes the same."""
     draw = F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5

@@ -20,3 +20,11 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows_in_many_small_pieces(spark, odd_dir, small_limits, name):
     _compare(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["age_distribution", "movie_age_distribution", "user_rating_counts"]
+)
+def test_sorted_reports_come_in_order(spark, odd_dir, name):
+    expected = ask_duckdb(odd_dir, statement_of(JOBS[name]))[0].to_pylist()
+    assert [row[0] for row in JOBS[name](spark, odd_dir).collect()] == pytest.approx(expected)
