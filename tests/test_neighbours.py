@@ -8,6 +8,8 @@ import pytest
 
 from matinee.limits import TILE_VECTORS
 from matinee.operators.movie_data import title_similarity
+from matinee.operators.recommender.factor_model import FactorModel
+from matinee.operators.recommender.positions import count_ahead
 from matinee.operators.search import neighbours
 from matinee.operators.search.neighbours import best_matches
 from matinee.plans.titles import similar_titles
@@ -15,6 +17,8 @@ from matinee.plans.titles_sql import SIMILAR_TITLES
 from tests import brute_force
 from tests.helpers import add_rows, ask_duckdb, assert_same_rows
 
+KINDS = ["a third equal", "few values", "nearly equal", "far apart in length"]
+
 
 def _awkward(kind, chance, count):
     vectors = chance.normal(size=(count, 7))
@@ -33,9 +37,7 @@ def _frame(spark, vectors):
     return spark.createDataFrame(rows, "id bigint, features array<float>")
 
 
-@pytest.mark.parametrize(
-    "kind", ["a third equal", "few values", "nearly equal", "far apart in length"]
-)
+@pytest.mark.parametrize("kind", KINDS)
 @pytest.mark.parametrize(
     ("cosine", "k", "block"), [(False, 10, 10_000), (True, 1, 10_000), (False, 90, 250)]
 )
@@ -71,6 +73,27 @@ def test_best_matches_equal_brute_force(spark, settings, monkeypatch, kind, cosi
         assert sorted(found[query]) == list(enumerate(allowed[:k], 1))
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_positions_in_the_whole_ranking_equal_brute_force(spark, settings, kind):
+    settings({TILE_VECTORS.setting: 150})
+    chance = np.random.default_rng(8)
+    users, movies = (
+        dict(enumerate(_awkward(kind, chance, count).astype(np.float32).astype(float)))
+        for count in (20, 400)
+    )
+    model = FactorModel(
+        _frame(spark, users).toDF("user_id", "features"),
+        _frame(spark, movies).toDF("item_id", "features"),
+    )
+    pairs = [(user, movie, movie) for user in users for movie in movies if chance.random() < 0.1]
+    hits = model.predict(spark.createDataFrame(pairs, "user_id long, item_id long, hit_no long"))
+    counted = count_ahead(hits.withColumnRenamed("prediction", "score"), model, 20, 400).collect()
+    ranked = brute_force.rankings(users, movies)
+    assert {(row.user_id, row.item_id): row.ahead for row in counted} == {
+        (user, movie): list(ranked[user][0]).index(movie) for user, movie, _ in pairs
+    }
+
+
 @pytest.mark.parametrize(("tail_terms", "n_words"), [(8, 40), (2, 12), (3, 600)])
 def test_nearest_titles_equal_brute_force(spark, tmp_path, monkeypatch, tail_terms, n_words):
     monkeypatch.setattr(title_similarity, "TAIL_TERMS", tail_terms)
