@@ -35,9 +35,7 @@ class Scaler:
     def fit_without_each(cls, points: DataFrame, folds: Sequence[int]) -> list[Scaler]:
         """For each ``fold``, the scaler of all the other folds, in one pass."""
         copies = points.withColumn("left_out", F.explode(F.lit(list(folds))))
-        summary = summarize_features(
-            copies.where(F.col("fold") != F.col("left_out")), "left_out"
-        ).collect()
+        summary = summarize_features(copies.where("fold != left_out"), "left_out").collect()
         names = feature_columns(points)
         return [
             cls._from_summary(names, (row for row in summary if row.left_out == fold))

@@ -11,9 +11,9 @@ from matinee import workspace
 def _session(master, configured):
     chosen = []
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: next(
-            iter(chosen), None
-        ), setCheckpointDir=chosen.append
+        master=master,
+        getCheckpointDir=lambda: next(iter(chosen), None),
+        setCheckpointDir=chosen.append,
     )
     return SimpleNamespace(sparkContext=context, conf=configured)
 
