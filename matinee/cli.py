@@ -7,7 +7,7 @@ import collections.abc
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -42,10 +42,14 @@ _JOB_MODULES = (
     streaming_jobs,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__
 }
 
+_PURPOSE = "Movie recommendation and web page classification on Spark."
+
 _OPTION_HELP = {
     "data_dir": "the folder that holds the input tables",
     "output": "where to publish; by default a new folder under spark.checkpoint.dir",
@@ -61,13 +65,11 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, purpose: str = _PURPOSE) -> argparse.ArgumentParser:
     """A parser whose options and help come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(
-        prog="matinee", description="Movie recommendation and web page classification on Spark."
-    )
+    parser = argparse.ArgumentParser(prog="matinee", description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         hints = typing.get_type_hints(job)
@@ -113,15 +115,15 @@ def _add_option(
     )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, purpose: str = _PURPOSE) -> None:
     """Run one job and print the start of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs, purpose).parse_args(argv))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
     spark = open_session(f"matinee {name}", dict(options.pop("conf")))
     spark.sparkContext.setLogLevel("WARN")
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

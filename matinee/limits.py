@@ -29,3 +29,12 @@ TILE_VECTORS = Limit("spark.matinee.tileVectors", 65_536)
 
 # The ratings that one task solves for. It may also hold a vector for each of them.
 BLOCK_RATINGS = Limit("spark.matinee.blockRatings", 2_000_000)
+
+# Building a broadcast takes several copies of the table, and a plan may hold several broadcasts.
+_HEAP_PER_BROADCAST = 20
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The broadcast limit, lowered where the application's heap could not bear it."""
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return min(BROADCAST_BYTES.of(spark), heap // _HEAP_PER_BROADCAST)

@@ -31,6 +31,17 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def bounds_of(counts: np.ndarray) -> np.ndarray:
+    """Where consecutive runs of the given sizes start, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+
+def ramps(counts: np.ndarray, starts: np.ndarray | int = 0) -> np.ndarray:
+    """For each count in turn, that many consecutive integers from its start."""
+    bounds = bounds_of(counts)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
+
+
 def groups_of(keys: np.ndarray) -> list[np.ndarray]:
     """The indexes of the entries, grouped by equal key."""
     order = np.argsort(keys, kind="stable")

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, FloatType, StringType, StructField, StructType
 
-from matinee.limits import BROADCAST_BYTES
+from matinee.limits import broadcast_bytes
 from matinee.workspace import materialize
 
 _SAMPLES_PER_PARTITION = 200
@@ -17,7 +17,7 @@ _SAMPLES_PER_PARTITION = 200
 def _field_bytes(field: StructField) -> str:
     """SQL for the space that a field takes in a row."""
     name, kind = f"`{field.name}`", field.dataType
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({name}), 0)"
     if not isinstance(kind, ArrayType):
         return "8"
@@ -35,7 +35,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the table, uncompressed, is small enough to broadcast."""
     row_bytes = " + ".join(["16L", *map(_field_bytes, table.schema.fields)])
     (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return size <= BROADCAST_BYTES.of(table.sparkSession)
+    return size <= broadcast_bytes(table.sparkSession)
 
 
 def attach(
@@ -47,15 +47,27 @@ def attach(
 ) -> DataFrame:
     """Inner or left join ``table`` to ``facts`` without piling a hot key on one task.
 
-    A table that measures small enough is broadcast. Otherwise both sides are
-    shuffled, and each key that would overfill a partition is spread over several.
-    Those keys are found in a sample of ``keys_like``, a frame with the same keys
-    as ``facts`` that is cheap to scan; without one, ``facts`` is materialized and
-    sampled. ``table`` is scanned twice, so it should be stored or materialized.
+    A table that measures small enough is broadcast; any other goes through `salted_join`.
+    ``table`` is scanned twice, so it should be stored or materialized.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
+    return salted_join(facts, table, keys, how, keys_like)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads each key that would overfill a partition over several.
+
+    Those keys are found in a sample of ``keys_like``, a frame with the same keys as
+    ``facts`` that is cheap to scan; without one, ``facts`` is materialized and sampled.
+    """
     if keys_like is None:
         facts = keys_like = materialize(facts)
     hot = F.broadcast(_hot_keys(keys_like.select(*keys)))
