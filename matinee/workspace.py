@@ -58,6 +58,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size Spark knows.
+
+    A checkpoint inherits the size that was estimated for its plan. A join's estimate is the
+    product of its sides, so in a loop the numbers soon take longer to multiply than the data.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def release_shuffles(computed: DataFrame) -> None:
     """Let Spark free the shuffle data behind a frame that has just been materialized.
 
