@@ -12,6 +12,7 @@ import numpy as np
 
 from matinee.operators.arrays import ramps
 
+# Searches start from this many of the first nodes, and from as many spread over the rest.
 _N_ENTRIES = 16
 
 # How many of its best open nodes a search expands in one step.
@@ -156,16 +157,22 @@ class Graph:
 
 
 def build_graph(points: np.ndarray, settings: GraphSettings) -> Graph:
-    """Insert distinct unit points, which should be in random order, into a new graph."""
+    """Insert the distinct points of `lift` into a new graph.
+
+    The longest vectors go in first. They hold most of the best matches, and the early nodes
+    become the hubs through which every search passes.
+    """
+    order = np.argsort(points[:, -1], kind="stable")
     # Rows have a quarter to spare, so that not every edge added to a node has it pruned again.
     edges = np.full((len(points), settings.degree * 5 // 4), -1, np.int32)
-    graph, done = Graph(points, edges, np.arange(1)), 1
+    graph, done = Graph(points, edges, order[:1]), 1
     while done < len(points):
-        nodes = np.arange(done, min(len(points), done + min(done, graph.batch_size)))
+        nodes = order[done : done + min(done, graph.batch_size)]
         _, expanded = graph.search(points[nodes], settings.beam)
         graph.prune(nodes, expanded, settings)
         graph.link_back(nodes, settings)
         done += len(nodes)
-        graph.entries = np.arange(min(done, _N_ENTRIES))
+        inserted = order[:done]
+        graph.entries = np.union1d(inserted[:_N_ENTRIES], inserted[:: 1 + done // _N_ENTRIES])
     graph.reach_all()
     return graph
