@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.lookup import attach
-from matinee.workspace import materialize
+from matinee.workspace import materialize, store
 
 
 def _downward(links: DataFrame) -> DataFrame:
     """The distinct links between different nodes, each from the higher to the lower one."""
     ends = F.greatest("left", "right").alias("node"), F.least("left", "right").alias("lower")
-    return materialize(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    return store(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
 
 
 def connected_components(links: DataFrame) -> DataFrame:

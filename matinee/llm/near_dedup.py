@@ -3,8 +3,8 @@
 Distinct texts that agree in a whole band of their signatures share a bucket. A bucket may
 hold a third of the corpus, so its pairs are never listed. They are settled in two sweeps:
 
-1. Every member is compared with the bucket's hub, its best-connected member. That joins
-   groups of near copies, however large, with work in proportion to their size.
+1. Every bucket elects its best-connected member as a hub, and every text is compared with
+   one hub. That joins groups of near copies with work in proportion to their size.
 2. Where a bucket still holds several classes, the members outside its largest class are
    compared with all others, so that no link depends on the choice of the hub.
 
@@ -150,8 +150,11 @@ def _block(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_blocks)
 
 
-def _spokes(members: DataFrame) -> DataFrame:
-    """Every member but the ``hub``, whose buckets together hold the greatest load, ``reach``."""
+def _favourite_hubs(members: DataFrame) -> DataFrame:
+    """For each ``node``, the ``hub`` of most of its buckets, and that hub's ``reach``.
+
+    A node's reach is the load of all its buckets, and a bucket's hub is its member with the most.
+    """
     by_node = members.groupBy("node").agg(
         F.sum("bucket_load").alias("reach"), F.collect_list("bucket").alias("buckets")
     )
@@ -161,29 +164,36 @@ def _spokes(members: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("reach", "hub")).alias("best"))
         .select("bucket", "best.*")
     )
-    with_hub = attach(members, hubs, "bucket", "inner", keys_like=members)
-    return with_hub.where(F.col("node") != F.col("hub"))
+    return (
+        attach(members, hubs, "bucket", "inner", keys_like=members)
+        .where(F.col("node") != F.col("hub"))
+        .repartition("node")
+        .groupBy("node", "reach", "hub")
+        .count()
+        .groupBy("node")
+        .agg(F.max(F.struct("count", "reach", "hub")).alias("best"))
+        .select("node", "best.hub", "best.reach")
+    )
 
 
-def _hub_tiles(spokes: DataFrame, tile_bytes: int) -> DataFrame:
-    """Tiles with a hub on the left and a block of its spokes on the right."""
+def _hub_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """Tiles with a hub on the left and, on the right, a block of the nodes that favour it."""
     tile = F.xxhash64("hub", _block(F.ceil(F.col("reach") / tile_bytes))).alias("tile")
-    ends = spokes.select(tile, F.posexplode(F.array("hub", "node")).alias("side", "node"))
-    return ends.distinct().selectExpr(
-        "tile",
-        "node",
-        "node AS component",
-        "side = 0 AS on_left",
-        "side = 1 AS on_right",
-        "0 AS band",
+    ends = F.posexplode(F.array("hub", "node")).alias("side", "node")
+    sides = "side = 0 AS on_left", "side = 1 AS on_right"
+    return (
+        _favourite_hubs(members)
+        .select(tile, ends)
+        .distinct()
+        .selectExpr("tile", "node", "node AS component", *sides, "0 AS band")
     )
 
 
-def _leftover_tiles(spokes: DataFrame, tile_bytes: int) -> DataFrame:
+def _leftover_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Tiles that pair each bucket's members outside its largest ``component`` with all others."""
     main_load = F.max("load")
     layouts = materialize(
-        spokes.groupBy("bucket", "component")
+        members.groupBy("bucket", "component")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
         .agg(
@@ -199,7 +209,7 @@ def _leftover_tiles(spokes: DataFrame, tile_bytes: int) -> DataFrame:
     block = F.when(in_main, n_other + _block(n_main)).otherwise(_block(n_other))
     n_partners, partner = F.when(in_main, n_other).otherwise(n_other + n_main), F.col("partner")
     return (
-        attach(spokes, layouts, "bucket", "inner", keys_like=spokes)
+        attach(members, layouts, "bucket", "inner", keys_like=members)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
             F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
@@ -276,9 +286,9 @@ def find_classes(
     )
     links_in = partial(_links, nodes=nodes, documents=documents, rows=rows, likeness=likeness)
 
-    spokes = _spokes(_bucket_members(nodes, likeness))
-    components = connected_components(links_in(_hub_tiles(spokes, tile_bytes)))
-    spokes = _with_component(spokes.select("bucket", "band", "node", "load"), components)
-    leftover_links = links_in(_leftover_tiles(spokes, tile_bytes))
+    members = _bucket_members(nodes, likeness)
+    components = connected_components(links_in(_hub_tiles(members, tile_bytes)))
+    members = _with_component(members.select("bucket", "band", "node", "load"), components)
+    leftover_links = links_in(_leftover_tiles(members, tile_bytes))
     components = connected_components(leftover_links.union(components))
     return _verdicts(rows, _with_component(nodes.drop("signature", "load"), components))
