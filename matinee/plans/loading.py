@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +12,46 @@ from matinee.operators.merging import latest
 from matinee.operators.ordering import number_rows
 from matinee.operators.stacking import union_all
 from matinee.sources import delimited
-from matinee.sources.delimited import OK, SOURCE_ORDER, LineFormat, accepted, rejected
-from matinee.sources.published import publish_tables, publishing, write_table
-from matinee.sources.tables import load
-from matinee.workspace import materialize, output_folder
-
-__all__ = ["read_users", "read_movies", "read_ratings", "read_labeled_pages", "import_text_files"]
+from matinee.sources.delimited import (
+    BAD_FIELD_COUNT,
+    OK,
+    SOURCE_ORDER,
+    LineFormat,
+    accepted,
+    rejected,
+)
+from matinee.sources.published import publish_tables, publishing, read_table, write_table
+from matinee.sources.tables import N_PAGE_FEATURES, load
+from matinee.workspace import materialize, output_folder, side_by_side
+
+__all__ = [
+    "read_users",
+    "read_movies",
+    "read_ratings",
+    "read_labeled_pages",
+    "import_data_set",
+    "import_text_files",
+]
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
+class _Source(NamedTuple):
+    """Where a source's lines are delivered, the table that they become, and its key, if any."""
+
+    delivery: str
+    table: str
+    key: str | None = None
+
+
+_SOURCES = {
+    "ratings": _Source("rating_lines", "ratings"),
+    "users": _Source("user_lines", "user_profiles", "user_id"),
+    "movies": _Source("movie_lines", "movies", "item_id"),
+    "pages": _Source("page_lines", "labeled_pages"),
+}
+
+
 def delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The lines of a delivery, each once. Rows that share a line number are copies."""
     return load(spark, data_dir, name).select("line_no", "line").distinct()
@@ -30,6 +63,18 @@ def numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> D
     return number_rows(lines, SOURCE_ORDER, "line_no").select("line_no", "line")
 
 
+def parse_once(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """Parse lines for several readers. Only the malformed ones keep their text."""
+    parsed = line_format.parse(lines)
+    return materialize(parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line"))))
+
+
+def with_earlier_rejects(rejects: DataFrame, output: str) -> DataFrame:
+    """The rejected lines together with those in an output's quarantine, each once."""
+    earlier = read_table(rejects.sparkSession, output, QUARANTINE)
+    return (rejects if earlier is None else rejects.unionByName(earlier)).distinct()
+
+
 def read_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load pipe-delimited user lines into the typed table ``accepted``.
 
@@ -64,21 +109,73 @@ def read_labeled_pages(spark: SparkSession, data_dir: str, output: str | None =
     Malformed and unjudged lines go to the table ``quarantine``. A rerun replaces both
     tables at once. Returns every line with its status.
     """
-    loaded = _load(spark, data_dir, "page_lines", delimited.JUDGED_PAGES, output)
+    loaded = _load(spark, data_dir, "page_lines", delimited.judged_pages(), output)
     return loaded.select("line_no", "status", "category", "features", "label")
 
 
 def _load(
     spark: SparkSession, data_dir: str, name: str, line_format: LineFormat, output: str | None
 ) -> DataFrame:
-    parsed = line_format.parse(delivery(spark, data_dir, name))
-    parsed = materialize(parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line"))))
+    parsed = parse_once(delivery(spark, data_dir, name), line_format)
     tables = {ACCEPTED: accepted(parsed), QUARANTINE: rejected(parsed, line_format)}
     written = publish_tables(spark, output_folder(spark, output, name), tables)
     good = written[ACCEPTED].select("line_no", F.lit(OK).alias("status"), *line_format.names)
     return union_all([good, written[QUARANTINE].drop("line")])
 
 
+def import_data_set(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    output: str | None = None,
+    ratings: str | None = None,
+    users: str | None = None,
+    movies: str | None = None,
+    pages: str | None = None,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Check all four delimited sources and publish them as a data folder for the other jobs.
+
+    Each source comes from its headerless text file if one is given, and else from its delivery
+    in ``data_dir``. Pages have as many measurements as most of their lines. Only ratings from
+    1 to 5 and judged pages are accepted, and of several lines for one user or movie the last
+    wins. Rejected lines go to a quarantine table beside each table. Returns the number of fields
+    that each source requires and what became of its lines.
+    """
+    files = {"ratings": ratings, "users": users, "movies": movies, "pages": pages}
+    if data_dir is None and not all(files.values()):
+        raise ValueError("give a data folder or all four text files")
+
+    def import_source(folder: str, source: str) -> DataFrame:
+        if files[source]:
+            lines = numbered_lines(spark, files[source], encoding)
+        else:
+            lines = delivery(spark, data_dir, _SOURCES[source].delivery)
+        line_format, n_fields = _strict_format(source, lines)
+        parsed, status = parse_once(lines, line_format), F.col("status")
+        _write_source(parsed, line_format, _SOURCES[source], folder)
+        return parsed.agg(
+            F.lit(source).alias("source"),
+            F.lit(n_fields).cast("int").alias("n_fields"),
+            F.count_if(status == OK).alias("n_accepted"),
+            F.count_if(status == BAD_FIELD_COUNT).alias("n_bad_width"),
+            F.count_if(~status.isin(OK, BAD_FIELD_COUNT)).alias("n_bad_value"),
+        )
+
+    with publishing(spark, output_folder(spark, output, "data")) as folder:
+        imports = (partial(import_source, folder, source) for source in _SOURCES)
+        return union_all(side_by_side(spark, *imports))
+
+
+def _strict_format(source: str, lines: DataFrame) -> tuple[LineFormat, int | None]:
+    """The format of a source's good lines and their number of fields, if any line can have it."""
+    fixed = {"ratings": delimited.RATINGS, "users": delimited.USERS, "movies": delimited.MOVIES}
+    if source in fixed:
+        return fixed[source], fixed[source].n_fields
+    n_features = delimited.count_page_features(lines)
+    line_format = delimited.judged_page_records(n_features or N_PAGE_FEATURES)
+    return line_format, n_features and line_format.n_fields
+
+
 def import_text_files(
     spark: SparkSession,
     output: str,
@@ -88,36 +185,48 @@ def import_text_files(
     pages: str | None = None,
     encoding: str = "UTF-8",
 ) -> DataFrame:
-    """Turn delimited text files into a data folder on which the other jobs can run.
+    """Turn any of the delimited text files into a data folder, with their dirt left in.
 
-    Lines are numbered in file order, which the splits depend on. Of several lines
-    for one user or movie the last wins. Malformed lines go to a quarantine table
-    beside each table. Returns the folder and the counts of each table.
+    Unlike `import_data_set`, this keeps impossible ratings and unjudged pages, as the splits and
+    the checks of the rating data need them. Lines are numbered in file order, and pages have as
+    many measurements as most of their lines. Of several lines for one user or movie the last
+    wins. Malformed lines go to a quarantine table beside each table. Returns the folder and the
+    counts of each table.
     """
-    inputs = [
-        (ratings, "ratings", delimited.RATING_LOG, None),
-        (users, "user_profiles", delimited.USERS, "user_id"),
-        (movies, "movies", delimited.MOVIES, "item_id"),
-        (pages, "labeled_pages", delimited.raw_pages(), None),
-    ]
-    inputs = [given for given in inputs if given[0]]
-    if not inputs:
+    files = {"ratings": ratings, "users": users, "movies": movies, "pages": pages}
+    if not any(files.values()):
         raise ValueError("name at least one text file to import")
+    n_features = pages and delimited.count_page_features(delimited.read_lines(spark, pages))
+    formats = {
+        "ratings": delimited.RATING_LOG,
+        "users": delimited.USERS,
+        "movies": delimited.MOVIES,
+        "pages": delimited.raw_pages(n_features or N_PAGE_FEATURES),
+    }
     reports = []
     with publishing(spark, output) as folder:
-        for path, table, line_format, key in inputs:
-            parsed = materialize(line_format.parse(numbered_lines(spark, path, encoding)))
-            rows = accepted(parsed)
-            if key:
-                rows = latest(rows, [key], ["line_no"]).drop("line_no")
-            good = write_table(rows, folder, table)
-            bad = write_table(rejected(parsed, line_format), folder, f"{table}_{QUARANTINE}")
+        for source in filter(files.get, files):
+            parsed = parse_once(numbered_lines(spark, files[source], encoding), formats[source])
+            good, bad = _write_source(parsed, formats[source], _SOURCES[source], folder)
             reports.append(
                 good.agg(
                     F.lit(folder).alias("data_dir"),
-                    F.lit(table).alias("table"),
+                    F.lit(_SOURCES[source].table).alias("table"),
                     F.count("*").alias("n_rows"),
                     F.lit(bad.count()).cast("bigint").alias("n_rejected"),
                 )
             )
     return union_all(reports)
+
+
+def _write_source(
+    parsed: DataFrame, line_format: LineFormat, source: _Source, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write a source's table and its quarantine, and return scans of both."""
+    rows = accepted(parsed)
+    if source.key:
+        rows = latest(rows, [source.key], ["line_no"]).drop("line_no")
+    return (
+        write_table(rows, folder, source.table),
+        write_table(rejected(parsed, line_format), folder, f"{source.table}_{QUARANTINE}"),
+    )

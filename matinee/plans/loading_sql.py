@@ -66,3 +66,28 @@ SELECT line_no, status, if(status = 'ok', f[4], NULL) AS category,
        if(status = 'ok', numbers, NULL) AS features, if(status = 'ok', f[27], NULL)::INT AS label
 FROM checked
 """
+
+IMPORT_DATA_SET = f"""
+WITH split AS (
+    SELECT DISTINCT line_no, string_split(replace(line, '"', ''), chr(9)) AS f FROM page_lines),
+width AS (SELECT len(f) AS n FROM split WHERE n > 5 GROUP BY n ORDER BY count(*) DESC, n LIMIT 1),
+parsed AS (
+    SELECT f, [if(text = '?', 0, {finite_number("text")}) FOR text IN f[5:-2]] AS numbers
+    FROM split),
+statuses AS (
+    SELECT 'users' AS source, status FROM ({READ_USERS})
+    UNION ALL SELECT 'movies', status FROM ({READ_MOVIES})
+    UNION ALL SELECT 'ratings', status FROM ({READ_RATINGS})
+    UNION ALL
+    SELECT 'pages', CASE WHEN len(f) IS DISTINCT FROM (SELECT n FROM width) THEN 'bad_field_count'
+                         WHEN f[-1] NOT IN ('0', '1') THEN 'bad_label'
+                         WHEN list_count(numbers) < len(numbers) THEN 'bad_number'
+                         ELSE 'ok' END
+    FROM parsed),
+sources(source, n_fields) AS (
+    VALUES ('users', 5), ('movies', 24), ('ratings', 4), ('pages', (SELECT n::INT FROM width)))
+SELECT source, n_fields, count(*) FILTER (status = 'ok') AS n_accepted,
+       count(*) FILTER (status = 'bad_field_count') AS n_bad_width,
+       count(*) FILTER (status NOT IN ('ok', 'bad_field_count')) AS n_bad_value
+FROM sources LEFT JOIN statuses USING (source) GROUP BY source, n_fields
+"""

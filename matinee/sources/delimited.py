@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import finite_numbers
 from matinee.functions.text import empty_as_null, strip_quotes
-from matinee.sources.tables import N_GENRES, N_PAGE_FEATURES, feature_names
+from matinee.sources.tables import N_GENRES, N_PAGE_FEATURES, feature_names, page_fields
 
 OK = "ok"
 BAD_FIELD_COUNT = "bad_field_count"
@@ -113,9 +113,12 @@ def _measurements(texts: Column) -> Column:
 _ID = _matching("bad_id", "[0-9]{1,18}")
 _STORED_ID = _integer("bad_id", "bigint")
 _FLAGS = Check("bad_flag", lambda flags: F.forall(flags, lambda flag: flag.isin("0", "1")))
+_LABEL = _matching("bad_label", "[01]")
 _NUMBERS = Check(
     "bad_number", lambda texts: F.forall(_measurements(texts), lambda x: x.isNotNull())
 )
+_NUMBER = Check(_NUMBERS.status, lambda text: _NUMBERS.passes(F.array(text)))
+_OTHER_PAGE_FIELDS = len(page_fields(0))
 
 USERS = LineFormat(
     delimiter="|",
@@ -171,23 +174,40 @@ RATING_LOG = LineFormat(
     ),
 )
 
-JUDGED_PAGES = LineFormat(
-    delimiter="\t",
-    n_fields=5 + N_PAGE_FEATURES,
-    fields=(
+
+def judged_pages(n_features: int = N_PAGE_FEATURES) -> LineFormat:
+    """Page lines with a label of 0 or 1, and with numbers or the missing mark as measurements."""
+    fields = (
         Field("category", "string", 3, convert=_unchanged),
-        Field("label", "int", 4 + N_PAGE_FEATURES, check=_matching("bad_label", "[01]")),
-        Field("features", "array<double>", 4, N_PAGE_FEATURES, _NUMBERS, _measurements),
-    ),
-    quoted=True,
-)
+        Field("label", "int", 4 + n_features, check=_LABEL),
+        Field("features", "array<double>", 4, n_features, _NUMBERS, _measurements),
+    )
+    return LineFormat("\t", _OTHER_PAGE_FIELDS + n_features, fields, quoted=True)
+
+
+def judged_page_records(n_features: int = N_PAGE_FEATURES) -> LineFormat:
+    """The lines that `judged_pages` accepts, with every field as text, as a page table has them."""
+    checks = {"label": _LABEL} | dict.fromkeys(feature_names(n_features), _NUMBER)
+    fields = (replace(field, check=checks.get(field.name)) for field in _page_texts(n_features))
+    return replace(judged_pages(n_features), fields=tuple(fields))
 
 
 def raw_pages(n_features: int = N_PAGE_FEATURES) -> LineFormat:
-    """Page lines of any width as uncleaned text; only a wrong field count rejects one."""
-    names = ["category", *feature_names(n_features), "label"]
-    fields = (Field(name, "string", at, convert=_unchanged) for at, name in enumerate(names, 3))
-    return LineFormat("\t", 5 + n_features, tuple(fields))
+    """Page lines as uncleaned text, from the category on; only a wrong field count rejects one."""
+    return LineFormat("\t", _OTHER_PAGE_FIELDS + n_features, _page_texts(n_features)[3:])
+
+
+def _page_texts(n_features: int) -> tuple[Field, ...]:
+    names = page_fields(n_features)
+    return tuple(Field(name, "string", at, convert=_unchanged) for at, name in enumerate(names))
+
+
+def count_page_features(lines: DataFrame) -> int | None:
+    """The commonest number of measurements in page lines that have any; on a tie the smaller."""
+    n_tabs = F.octet_length("line") - F.octet_length(F.replace("line", F.lit("\t")))
+    counts = lines.groupBy((n_tabs + 1 - _OTHER_PAGE_FIELDS).alias("n_features")).count()
+    commonest = counts.where("n_features > 0").orderBy(F.desc("count"), "n_features").first()
+    return commonest.n_features if commonest else None
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -13,7 +13,15 @@ def feature_names(count: int = N_PAGE_FEATURES) -> list[str]:
     return [f"f{at}" for at in range(count)]
 
 
-_PAGE_FIELDS = ["url", "page_ref", "body", "category", *feature_names(), "label"]
+def page_fields(n_features: int = N_PAGE_FEATURES) -> list[str]:
+    """The names of all fields of a page record, in order."""
+    return ["url", "page_ref", "body", "category", *feature_names(n_features), "label"]
+
+
+def _page_schema(n_features: int) -> str:
+    return ", ".join(["line_no bigint", *(f"{name} string" for name in page_fields(n_features))])
+
+
 _DELIVERY = "line_no bigint, delivered_at timestamp_ntz, line string"
 
 SCHEMAS = {
@@ -25,7 +33,7 @@ SCHEMAS = {
     ),
     "user_factors": "user_id bigint, features array<float>",
     "movie_factors": "item_id bigint, features array<float>",
-    "labeled_pages": ", ".join(["line_no bigint", *(f"{name} string" for name in _PAGE_FIELDS)]),
+    "labeled_pages": _page_schema(N_PAGE_FEATURES),
     "rating_lines": _DELIVERY,
     "user_lines": _DELIVERY,
     "movie_lines": _DELIVERY,
@@ -39,5 +47,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan one table of a data folder. Pages have as many measurements as their files hold."""
+    path, schema = table_path(data_dir, name), SCHEMAS[name]
+    if name == "labeled_pages":
+        stored = spark.read.parquet(path).columns
+        schema = _page_schema(len(set(stored).intersection(feature_names(len(stored)))))
+    return spark.read.schema(schema).parquet(path)
