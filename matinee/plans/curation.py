@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matinee.operators import merging
 from matinee.operators.movie_data import quality
 from matinee.operators.movie_data.ratings import triples, valid_ratings
-from matinee.plans.loading import QUARANTINE
+from matinee.plans.loading import QUARANTINE, with_earlier_rejects
 from matinee.sources import delimited
 from matinee.sources.published import publish_tables, read_table
 from matinee.sources.tables import load
@@ -67,42 +66,40 @@ def eligible_rating_triples(
 def upsert_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge delivered lines into ``current_ratings``, each user's newest rating of each movie.
 
-    The first merge starts from the rating log and later ones from the table at
-    ``output``. A late line never replaces a newer rating. Invalid lines go to the
-    table ``quarantine``.
+    The candidates are the rating log, the delivery and whatever earlier merges left at
+    ``output``. A late line never replaces a newer rating. The table ``quarantine`` keeps the
+    invalid lines of all deliveries.
     """
-    stored = valid_ratings(load(spark, data_dir, "ratings")).withColumn(
-        "source", F.lit(merging.STORED)
-    )
+    stored = valid_ratings(load(spark, data_dir, "ratings"))
     lines = load(spark, data_dir, "rating_lines")
-    merged = _upsert(
+    return _upsert(
         stored, lines, delimited.RATINGS, merging.merge_ratings, "current_ratings", output
     )
-    return merged.drop("line_no")
 
 
 def upsert_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge delivered lines into ``movie_titles``, where each movie's last line wins.
 
-    The first merge starts from the catalogue and later ones from the table at
-    ``output``. Invalid lines go to the table ``quarantine``.
+    Lines that earlier merges left at ``output`` count too, so a delivery that comes again
+    cannot undo a newer one. The table ``quarantine`` keeps the invalid lines of all deliveries.
     """
     movies, lines = load(spark, data_dir, "movies"), load(spark, data_dir, "movie_lines")
     return _upsert(movies, lines, delimited.MOVIES, merging.merge_movies, "movie_titles", output)
 
 
 def _upsert(
-    initial: DataFrame,
+    stored: DataFrame,
     lines: DataFrame,
     line_format: delimited.LineFormat,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame],
     table: str,
     output: str | None,
 ) -> DataFrame:
     spark = lines.sparkSession
     output = output_folder(spark, output, table)
-    known = read_table(spark, output, table)
     parsed = line_format.parse(lines.select("line_no", "line"))
-    merged = merge(initial if known is None else known, delimited.accepted(parsed))
-    tables = {table: merged, QUARANTINE: delimited.rejected(parsed, line_format).distinct()}
-    return publish_tables(spark, output, tables)[table]
+    tables = {
+        table: merge(stored, delimited.accepted(parsed), read_table(spark, output, table)),
+        QUARANTINE: with_earlier_rejects(delimited.rejected(parsed, line_format), output),
+    }
+    return publish_tables(spark, output, tables)[table].drop("line_no")
