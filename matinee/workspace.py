@@ -8,6 +8,7 @@ import math
 import re
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,8 @@ from matinee.sources.folders import file_size
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+_PLANNING = threading.Lock()
 _FEW_FILES = 64
 
 log = logging.getLogger(__name__)
@@ -58,6 +61,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but later plans know how the rows are partitioned and sorted.
+
+    An adaptive plan does not tell, so this one is made without. The setting is changed only
+    while planning, and anything else planned in that moment merely runs as it was planned.
+    """
+    conf = rows.sparkSession.conf
+    with _PLANNING:
+        adaptive = conf.get(_ADAPTIVE_SETTING)
+        conf.set(_ADAPTIVE_SETTING, "false")
+        try:
+            rows._jdf.queryExecution().executedPlan()
+        finally:
+            conf.set(_ADAPTIVE_SETTING, adaptive)
+    return materialize(rows)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size Spark knows.
 
