@@ -30,3 +30,8 @@ def sigmoid(margin: Column) -> Column:
 def above(score: Column, threshold: float = 0.5) -> Column:
     """1 where the score is strictly above the threshold, else 0."""
     return (score > threshold).cast("int")
+
+
+def draw(key: str, seed: int = 0) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the key, for stable samples."""
+    return F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +51,24 @@ def attach(
     ``table`` is scanned twice, so it should be stored or materialized.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
-    return salted_join(facts, table, keys, how, keys_like)
+    return choose_join(table)(facts, table, keys, how, keys_like)
+
+
+def choose_join(table: DataFrame) -> Callable[..., DataFrame]:
+    """The join that `attach` would use, for callers that join a table of one size many times."""
+    return _broadcast_join if fits_broadcast(table) else salted_join
+
+
+def _broadcast_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, keys_like: DataFrame | None
+) -> DataFrame:
+    return facts.join(F.broadcast(table), keys, how)
+
+
+def without_keys(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of stored ``facts`` that match no row of the distinct, materialized ``keys``."""
+    marked = attach(facts, keys.withColumn("_found", F.lit(True)), keys.columns, keys_like=facts)
+    return marked.where(F.col("_found").isNull()).select(*facts.columns)
 
 
 def salted_join(

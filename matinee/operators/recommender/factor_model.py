@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import doubles
 from matinee.functions.vectors import dot
-from matinee.operators.lookup import attach
+from matinee.operators.lookup import attach, choose_join, salted_join
 from matinee.operators.ordering import highest_rows
 from matinee.operators.search.neighbours import best_matches
 from matinee.operators.search.shortlists import RECALL, nearly_best_matches
@@ -70,16 +72,34 @@ class FactorModel:
         prediction if ``keep_unknown`` is set. If ``pairs`` is costly to scan, give
         a cheaper frame with the same busy users and movies as ``keys_like``.
         """
-        scored = pairs
-        how = "left" if keep_unknown else "inner"
-        for table, key, name in (
-            (self.movies, "item_id", "_movie"),
-            (self.users, "user_id", "_user"),
-        ):
+        scored, how = pairs, "left" if keep_unknown else "inner"
+        for key, (table, join) in self._lookups.items():
             keys = [*self.variant_key, key]
-            vectors = table.select(*keys, F.col("features").alias(name))
-            scored = attach(scored, vectors, keys, how, pairs if keys_like is None else keys_like)
-        return scored.select(*pairs.columns, dot("_user", "_movie").alias("prediction"))
+            vectors = table.withColumnRenamed("features", f"_{key}")
+            scored = join(scored, vectors, keys, how, pairs if keys_like is None else keys_like)
+        return scored.select(*pairs.columns, dot("_user_id", "_item_id").alias("prediction"))
+
+    def for_batch(self, pairs: DataFrame) -> FactorModel:
+        """A model that predicts the same for one of many batches, at a cost that suits the batch.
+
+        Tables that are too large to broadcast are searched for the batch's ids, not shuffled.
+        """
+        if all(join is not salted_join for _, join in self._lookups.values()):
+            return self
+        movies, users = (
+            materialize(attach(table, pairs.select(key).distinct(), key, "inner", keys_like=table))
+            for key, (table, _) in self._lookups.items()
+        )
+        return FactorModel(users, movies, self.variant_key)
+
+    @cached_property
+    def _lookups(self) -> dict[str, tuple[DataFrame, Callable[..., DataFrame]]]:
+        """By its key, each table with the join that suits it. They are measured only once."""
+        tables = {
+            key: table.select(*self.variant_key, key, "features")
+            for key, table in (("item_id", self.movies), ("user_id", self.users))
+        }
+        return {key: (table, choose_join(table)) for key, table in tables.items()}
 
     def predict_one(self, user_id: int, item_id: int) -> DataFrame:
         """One pair with its ``prediction``; no row if the user or the movie has no vector."""
@@ -94,14 +114,18 @@ class FactorModel:
         scored = pairs.select("item_id", dot("query", "features").alias("score"))
         return highest_rows(scored, F.col("score"), "item_id", k)
 
-    def recommend_all(self, k: int = TOP_K, excluded: DataFrame | None = None) -> DataFrame:
+    def recommend_all(
+        self, k: int = TOP_K, excluded: DataFrame | None = None, rounded: bool = False
+    ) -> DataFrame:
         """Every user's best movies as ``user_id``, ``position``, ``item_id``, ``score``.
 
         ``excluded`` holds distinct pairs (``user_id``, ``item_id``) of known movies to pass over.
+        With ``rounded``, scores that agree to nine decimals tie.
         """
         if excluded is not None:
             excluded = excluded.selectExpr("user_id AS id", "item_id AS match_id")
-        matches = best_matches(self._user_vectors(), self._movie_vectors(), k, excluded=excluded)
+        users, movies = self._user_vectors(), self._movie_vectors()
+        matches = best_matches(users, movies, k, rounded=rounded, excluded=excluded)
         return matches.toDF("user_id", "position", "item_id", "score")
 
     def recommend_all_approximately(self, k: int = TOP_K, recall: float = RECALL) -> DataFrame:

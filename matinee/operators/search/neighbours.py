@@ -1,17 +1,31 @@
-"""The exact best matches of every query vector among a table of item vectors."""
+"""The exact best matches of every query vector among a table of item vectors.
+
+A table of several blocks is searched in bands of falling length, each as large as all before
+it. The longest band gives every query a bar, the score of its last match so far. No score exceeds
+the product of the two lengths, so a query skips the bands that cannot reach its bar (Teflioudi et
+al., "LEMP", 2015), and the others return only the matches that do.
+"""
 
 from __future__ import annotations
 
+import logging
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.vectors import norm
+from matinee.limits import TILE_VECTORS
 from matinee.operators.arrays import as_matrix, flat, owners
+from matinee.operators.lookup import attach
 from matinee.operators.ordering import first_rows
 from matinee.operators.search.tiles import (
     Tiling,
+    cell_sizes,
     first_copies,
     on_tiles,
     pair_dots,
@@ -19,7 +33,7 @@ from matinee.operators.search.tiles import (
     unit_rows,
 )
 from matinee.operators.stacking import union_all
-from matinee.workspace import side_by_side
+from matinee.workspace import materialize, side_by_side
 
 # Cosines are compared after rounding, so that parallel vectors tie.
 COSINE_DECIMALS = 9
@@ -28,7 +42,25 @@ COSINE_DECIMALS = 9
 QUERIES_AT_ONCE = 512
 ITEMS_AT_ONCE = 512
 
-_MATCHES = "id bigint, position int, match_id bigint, score double, compared double"
+MATCHES = "id bigint, position int, match_id bigint, score double"
+
+# Far more than the rounding error of a product of two lengths.
+_LENGTH_MARGIN = 1 + 1e-9
+
+log = logging.getLogger(__name__)
+
+
+class Ranking(NamedTuple):
+    """How many matches a query gets, by which measure, and whether scores are compared rounded."""
+
+    k: int
+    cosine: bool = False
+    rounded: bool = False
+
+    @property
+    def resolution(self) -> float:
+        """How far apart two scores can be and still tie."""
+        return 10.0**-COSINE_DECIMALS if self.cosine or self.rounded else 0.0
 
 
 def best_matches(
@@ -37,20 +69,105 @@ def best_matches(
     k: int,
     *,
     cosine: bool = False,
+    rounded: bool = False,
     excluded: DataFrame | None = None,
-    tiling: Tiling | None = None,
 ) -> DataFrame:
     """For each query, the ``k`` items with the highest dot product or cosine.
 
     Both tables have a unique ``id`` and ``features``, which must not be all zeros
-    for a cosine. ``excluded`` lists distinct pairs (``id``, ``match_id``) to pass
-    over. Ties go to the smaller item id. Returns ``id``, ``position``,
-    ``match_id`` and ``score``.
+    for a cosine. With ``rounded``, dot products are compared as cosines are.
+    ``excluded`` lists distinct pairs (``id``, ``match_id``) to pass over. Ties go to
+    the smaller item id. Returns ``id``, ``position``, ``match_id`` and ``score``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = queries.sparkSession
-    tiling = tiling or Tiling(spark, [side_by_side(spark, queries.count, items.count)])
+    ranking = Ranking(k, cosine, rounded)
+    n_queries, n_items = side_by_side(queries.sparkSession, queries.count, items.count)
+    ceilings = _band_ceilings(items, n_items)
+    if not ceilings:
+        return match_in_cells(queries, items, [(n_queries, n_items)], ranking, excluded)
+
+    band = _count_true([F.col("length") <= ceiling for ceiling in ceilings])
+    items = materialize(_with_length(items).select("id", "features", band.alias("cell")))
+    if excluded is not None:
+        bands = items.selectExpr("id AS match_id", "cell")
+        excluded = materialize(attach(excluded, bands, "match_id", "inner"))
+
+    def search(asking: DataFrame, in_bands: Column) -> DataFrame:
+        offered = items.where(in_bands)
+        sizes = cell_sizes(asking, offered)
+        log.info("scoring %d of %d pairs", sum(map(math.prod, sizes)), n_queries * n_items)
+        passed_over = None if excluded is None else excluded.where(in_bands)
+        return _match(asking, offered, Tiling(items.sparkSession, sizes), ranking, passed_over)
+
+    first = materialize(_merge(search(queries.withColumn("cell", F.lit(0)), F.col("cell") == 0), k))
+    hopeful = materialize(_with_last_band(queries, first, ceilings, ranking))
+    (last_band,) = hopeful.agg(F.zeroifnull(F.max("last_band"))).first()
+    asking = hopeful.selectExpr("id", "features", "bar", "explode(sequence(1, last_band)) AS cell")
+    later = search(asking, F.col("cell").between(1, last_band))
+    return _merge(first.unionByName(later), k).drop("compared")
+
+
+def match_in_cells(
+    queries: DataFrame,
+    items: DataFrame,
+    sizes: list[tuple[int, int]],
+    ranking: Ranking,
+    excluded: DataFrame | None = None,
+) -> DataFrame:
+    """Each query's best matches among the items of its one ``cell``, given the `cell_sizes`."""
+    tiling = Tiling(queries.sparkSession, sizes)
+    matches = _match(queries, items, tiling, ranking, excluded)
+    return (_merge(matches, ranking.k) if tiling.splits_items else matches).drop("compared")
+
+
+def _with_length(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("length", norm("features"))
+
+
+def _count_true(conditions: list[Column]) -> Column:
+    return sum(condition.cast("int") for condition in conditions)
+
+
+def _band_ceilings(items: DataFrame, n_items: int) -> list[float]:
+    """The greatest length in each band after the first, which holds about one block."""
+    n_halvings = math.ceil(math.log2(max(1, n_items / TILE_VECTORS.of(items.sparkSession))))
+    if not n_halvings:
+        return []
+    shorter = [1 - 0.5**halvings for halvings in range(n_halvings, 0, -1)]
+    return _with_length(items).approxQuantile("length", shorter, 0.5**n_halvings / 10)
+
+
+def _with_last_band(
+    queries: DataFrame, first: DataFrame, ceilings: list[float], ranking: Ranking
+) -> DataFrame:
+    """The queries that a later band may serve, with their ``bar`` and the last band that may."""
+    bars = first.where(F.col("position") == ranking.k).selectExpr("id", "compared AS bar")
+    bounds = (F.lit(1.0) if ranking.cosine else F.col("length") * ceiling for ceiling in ceilings)
+    reached = [bound * _LENGTH_MARGIN + ranking.resolution >= F.col("bar") for bound in bounds]
+    return (
+        _with_length(queries)
+        .join(bars, "id", "left")
+        .fillna(-math.inf, ["bar"])
+        .withColumn("last_band", _count_true(reached))
+        .where(F.col("last_band") > 0)
+    )
+
+
+def _merge(matches: DataFrame, k: int) -> DataFrame:
+    return first_rows(matches, ["id"], [F.desc("compared"), "match_id"], k)
+
+
+def _match(
+    queries: DataFrame,
+    items: DataFrame,
+    tiling: Tiling,
+    ranking: Ranking,
+    excluded: DataFrame | None,
+) -> DataFrame:
+    """The best matches within each tile that reach the query's ``bar``, if it has one."""
+    if "bar" not in queries.columns:
+        queries = queries.withColumn("bar", F.lit(-math.inf))
     asking = tiling.spread_queries(queries, "id")
     if excluded is None:
         asking = tiling.gather(asking).withColumn("barred", F.array().cast("array<bigint>"))
@@ -61,24 +178,21 @@ def best_matches(
             .groupBy("tile", "id")
             .agg(
                 F.first("features", ignorenulls=True).alias("features"),
+                F.max("bar").alias("bar"),
                 F.collect_list("match_id").alias("barred"),
             )
             .where(F.col("features").isNotNull())
         )
     items = items.withColumnsRenamed({"id": "item", "features": "vector"})
     offered = tiling.gather(tiling.spread_items(items, "item"))
-    matches = on_tiles(
-        asking, offered, lambda left, right: _best_in_tile(left, right, k, cosine), _MATCHES
-    )
-    if tiling.splits_items:
-        matches = first_rows(matches, ["id"], [F.desc("compared"), "match_id"], k)
-    return matches.drop("compared")
+    rows = f"{MATCHES}, compared double"
+    return on_tiles(asking, offered, lambda left, right: _best_in_tile(left, right, ranking), rows)
 
 
-def _best_in_tile(queries: pa.Table, offered: pa.Table, k: int, cosine: bool) -> pa.Table:
+def _best_in_tile(queries: pa.Table, offered: pa.Table, ranking: Ranking) -> pa.Table:
     if not len(queries) or not len(offered):
         return pa.table({})
-    items = _ItemBlock(offered.sort_by("item"), k, cosine)
+    items = _ItemBlock(offered.sort_by("item"), ranking)
     parts = queries.combine_chunks().to_batches(QUERIES_AT_ONCE)
     return pa.concat_tables(map(items.best, parts)).combine_chunks()
 
@@ -90,7 +204,7 @@ class _ItemBlock:
     copies are therefore sorted to the end, where most searches never look.
     """
 
-    def __init__(self, by_id: pa.Table, k: int, cosine: bool):
+    def __init__(self, by_id: pa.Table, ranking: Ranking):
         vectors = as_matrix(by_id["vector"])
         originals = pd.Series(first_copies(vectors))
         copy_no = originals.groupby(originals).cumcount().to_numpy()
@@ -99,9 +213,10 @@ class _ItemBlock:
         self._column_of = pd.Index(self._ids)
         self._vectors, self._copy_no = vectors[order], copy_no[order]
         self._lengths = np.linalg.norm(self._vectors, axis=1)
-        scale = self._lengths[:, None] if cosine else self._lengths.max() or 1.0
+        self._longest = self._lengths.max() or 1.0
+        scale = self._lengths[:, None] if ranking.cosine else self._longest
         self._coarse = (self._vectors / scale).astype(np.float32)
-        self._k, self._cosine = k, cosine
+        self._k, self._cosine, self._resolution = ranking.k, ranking.cosine, ranking.resolution
 
     def best(self, asking: pa.RecordBatch) -> pa.Table:
         """Screen the items in single precision, then rank the few survivors exactly."""
@@ -113,11 +228,12 @@ class _ItemBlock:
         can_win = self._copy_no[columns] < copies_needed[rows]
         rows, columns = rows[can_win], columns[can_win]
 
-        compared = scores = pair_dots(queries, rows, self._vectors, columns)
+        scores = pair_dots(queries, rows, self._vectors, columns)
         if self._cosine:
             scores = scores / (np.linalg.norm(queries, axis=1)[rows] * self._lengths[columns])
-            compared = np.round(scores, COSINE_DECIMALS)
+        compared = np.round(scores, COSINE_DECIMALS) + 0.0 if self._resolution else scores
         order = np.lexsort((self._ids[columns], -compared, rows))
+        order = order[compared[order] >= asking["bar"].to_numpy()[rows[order]]]
         positions = place_in_run(rows[order]).astype(np.int32) + 1
         best = order[positions <= self._k]
         return pa.table(
@@ -136,6 +252,13 @@ class _ItemBlock:
         order = np.argsort(columns)[np.count_nonzero(columns < 0) :]
         return rows[order], columns[order]
 
+    def _screening_error(self, queries: np.ndarray) -> np.ndarray:
+        """How far below another a coarse score can lie and still belong to a tie or a win."""
+        units = np.linalg.norm(queries, axis=1) * self._longest
+        units = np.where((units > 0) & (not self._cosine), units, 1.0)
+        ties = np.minimum(self._resolution / units, 2).astype(np.float32)
+        return ties + 2 * (queries.shape[1] + 2) * np.finfo(np.float32).eps
+
     def _screen(
         self, queries: np.ndarray, n_items: int, barred_rows: np.ndarray, barred_columns: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +270,7 @@ class _ItemBlock:
         """
         directions = np.ascontiguousarray(unit_rows(queries).T, np.float32)
         zero_queries = np.flatnonzero(~queries.any(axis=1))
-        error = 2 * (queries.shape[1] + 2) * np.finfo(np.float32).eps
+        error = self._screening_error(queries)
         run_length = max(1, min(n_items, ITEMS_AT_ONCE) // max(32, 2 * self._k))
         floor = np.full(len(queries), np.finfo(np.float32).min)
         maxima, kept = [np.tile(floor, (self._k, 1))], []
@@ -168,7 +291,7 @@ class _ItemBlock:
             maxima.append(highest if piece <= self._k else highest.max(axis=0, keepdims=True))
             if piece.bit_count() == 1 or end == n_items:
                 maxima = [np.partition(np.concatenate(maxima), -self._k, axis=0)[-self._k :]]
-                floor = maxima[0][0] - error
+                floor = np.maximum(maxima[0][0] - error, floor)
             run_numbers, rows = np.divmod(np.flatnonzero(highest >= floor), len(queries))
             values = runs[run_numbers, :, rows]
             hits, offsets = np.nonzero(values >= floor[rows, None])

@@ -1,18 +1,22 @@
 """Nearly best matches, for tables too large to score every pair.
 
-Queries that point the same way like the same items. They are clustered by
-direction, each cluster shortlists the items that score highest for its centre,
-and a query is ranked exactly against its cluster's shortlist only.
-
-The length of the shortlists is not guessed. A few hundred probe queries are
-answered exactly, and the lists are made just long enough to hold the wanted share
-of those answers. Vectors without any structure thus cost time, not quality.
+Queries that point the same way like the same items. They are clustered by direction
+into cells. Each cell shortlists the items that score nearly as high for its centre as
+the centre's own best matches, and a query is ranked exactly against its cell's shortlist
+only. The number of cells grows with the root of the number of vectors, so larger tables
+get narrower cells, whose shortlists are a smaller share of the items.
+
+What counts as nearly as high is not guessed. A few hundred probe queries are answered
+exactly, and the lists are made just long enough to hold the wanted share of those
+answers. Vectors without any structure thus cost time, not quality.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +24,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from matinee.operators.arrays import as_matrix
+from matinee.functions.numbers import draw
+from matinee.functions.vectors import is_nonzero
+from matinee.operators.arrays import as_lists, as_matrix
 from matinee.operators.ordering import first_rows
-from matinee.operators.search.neighbours import best_matches
-from matinee.operators.search.tiles import Tiling, unit_rows
+from matinee.operators.search.neighbours import MATCHES, Ranking, best_matches, match_in_cells
+from matinee.operators.search.tiles import cell_sizes, unit_rows
 from matinee.workspace import materialize, side_by_side, spread
 
 RECALL = 0.96
-QUERIES_PER_CLUSTER = 2_000
-MIN_CLUSTERS, MAX_CLUSTERS = 8, 4_096
-
-# The sizes of the samples that tune the search. The limit on clusters bounds them.
-_SAMPLES_PER_CLUSTER = 48
-_PROBES = 512
 
-# Longer shortlists than this cost more to hand out than they save.
-_LONGEST_USEFUL_SHARE = 0.6
+# The number of cells is this times the root of the number of vectors.
+_CELLS_PER_ROOT = 0.5
 
-_CLUSTERING_STEPS = 10
-_ROWS_AT_ONCE = 1_024
+_SAMPLES_PER_CELL = 256
+_CLUSTERING_STEPS = 4
+_PROBES = 512
+_SCORES_AT_ONCE = 2**22
 
 log = logging.getLogger(__name__)
 
@@ -50,35 +52,29 @@ def nearly_best_matches(
 
     Every query still gets ``k`` matches, and their scores are exact.
     """
-    spark = queries.sparkSession
+    spark, ranking = queries.sparkSession, Ranking(k, cosine)
     items = materialize(_without_late_copies(items, k))
     n_queries, n_items = side_by_side(spark, queries.count, items.count)
-    n_clusters = min(MAX_CLUSTERS, max(MIN_CLUSTERS, n_queries // QUERIES_PER_CLUSTER))
-    n_samples = _SAMPLES_PER_CLUSTER * max(n_clusters, k)
-    prepare = unit_rows if cosine else np.asarray
-    training, probes, sampled_items = side_by_side(
-        spark,
-        lambda: _directed(_sample(queries, n_queries, n_samples, seed=1)),
-        lambda: _directed(_sample(queries, n_queries, _PROBES, seed=2)),
-        lambda: prepare(_sample(items, n_items, n_samples, seed=3)),
-    )
-    if n_items <= k or not len(training) or not len(probes):
-        return best_matches(queries, items, k, cosine=cosine)
-    centres = _cluster_directions(unit_rows(training), n_clusters)
+    if not n_queries or not n_items:
+        return spark.createDataFrame([], MATCHES)
+    n_cells = math.ceil(_CELLS_PER_ROOT * math.sqrt(n_queries + n_items))
+    centres = _cluster_directions(queries, n_queries, n_cells)
+    floors = _floors(centres, _some_directions(queries, _PROBES, seed=2), items, ranking, recall)
 
-    asker, answers = _exact_answers(probes, items, n_items, k, cosine)
-    depths = _depths(prepare(answers), _nearest(centres, probes)[asker], centres, sampled_items)
-    depth = max(k, int(np.quantile(depths, recall, method="higher")) + 1)
-    floors, shares = np.array([_floor(sampled_items @ centre, depth) for centre in centres]).T
-    log.info("shortlists hold %.1f%% of the items on average", 100 * shares.mean())
-    if shares.mean() > _LONGEST_USEFUL_SHARE:
-        return best_matches(queries, items, k, cosine=cosine)
+    def own_cell(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(len(vectors)), _nearest(centres, vectors)
 
-    members = np.bincount(_nearest(centres, training), minlength=len(centres)) / len(training)
-    tiling = Tiling(spark, list(zip(members * n_queries, shares * n_items)))
-    clustered = _into_cells(queries, lambda rows: (np.arange(len(rows)), _nearest(centres, rows)))
-    shortlisted = _into_cells(items, lambda rows: np.nonzero(prepare(rows) @ centres.T >= floors))
-    return best_matches(clustered, shortlisted, k, cosine=cosine, tiling=tiling)
+    def shortlists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.nonzero((unit_rows(vectors) if cosine else vectors) @ centres.T >= floors)
+
+    asking, offered = side_by_side(
+        spark,
+        partial(_into_cells, queries, own_cell, len(centres)),
+        partial(_into_cells, items, shortlists, len(centres)),
+    )
+    sizes = cell_sizes(asking, offered)
+    log.info("scoring %d of %d pairs", sum(map(math.prod, sizes)), n_queries * n_items)
+    return match_in_cells(asking, offered, sizes, ranking)
 
 
 def _without_late_copies(items: DataFrame, k: int) -> DataFrame:
@@ -87,82 +83,81 @@ def _without_late_copies(items: DataFrame, k: int) -> DataFrame:
     return first_rows(hashed, ["digest", "features"], ["id"], k).select("id", "features")
 
 
-def _sample(vectors: DataFrame, count: int, wanted: int, seed: int) -> np.ndarray:
-    """About ``wanted`` vectors, chosen by a hash of the id so that every run takes the same."""
-    draw = F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5
-    return as_matrix(vectors.where(draw * count <= wanted).toArrow().sort_by("id")["features"])
-
-
-def _directed(vectors: np.ndarray) -> np.ndarray:
-    """The vectors that are not all zeros. Any item is a best match for the others."""
-    return vectors[vectors.any(axis=1)]
-
-
-def _exact_answers(
-    probes: np.ndarray, items: DataFrame, n_items: int, k: int, cosine: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of each probe's true matches, and the probe that each belongs to."""
-    spark = items.sparkSession
-    asking = spark.createDataFrame(
-        pa.table({"id": np.arange(len(probes)), "features": list(probes)})
-    )
-    tiling = Tiling(spark, [(len(probes), n_items)])
-    matches = best_matches(asking, items, k, cosine=cosine, tiling=tiling)
-    wanted = matches.select(F.col("id").alias("probe"), F.col("match_id").alias("id"))
-    # The broadcast side has k rows for each of the few hundred probes.
-    answers = items.join(F.broadcast(wanted), "id").toArrow()
-    return answers["probe"].to_numpy(), as_matrix(answers["features"])
+def _some_directions(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` unit vectors, the same in every run; a zero vector if there is no other."""
+    chosen = vectors.orderBy(~is_nonzero("features"), draw("id", seed)).limit(count)
+    directions = unit_rows(as_matrix(chosen.toArrow()["features"]))
+    return directions[: max(1, np.count_nonzero(directions.any(axis=1)))]
 
 
 def _nearest(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    parts = np.array_split(vectors, 1 + len(vectors) // _ROWS_AT_ONCE)
+    parts = np.array_split(vectors, 1 + len(vectors) * len(centres) // _SCORES_AT_ONCE)
     return np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
 
 
-def _cluster_directions(directions: np.ndarray, n_clusters: int) -> np.ndarray:
-    """Spherical k-means. Centres that attract no sample are dropped."""
-    centres = np.random.default_rng(0).permutation(np.unique(directions, axis=0))[:n_clusters]
-    for _ in range(_CLUSTERING_STEPS):
+def _sum_by_centre(centres: np.ndarray, batches: Iterator[pa.RecordBatch]):
+    """A task's sum of the directions that are nearest to each centre."""
+    sums, used = np.zeros_like(centres), np.zeros(len(centres), bool)
+    for batch in batches:
+        directions = unit_rows(as_matrix(batch["features"]))
         nearest = _nearest(centres, directions)
-        sums = np.zeros_like(centres)
         np.add.at(sums, nearest, directions)
-        centres = unit_rows(sums[np.unique(nearest)])
+        used[nearest] = True
+    yield pa.record_batch({"cell": np.flatnonzero(used), "sum": as_lists(sums[used])})
+
+
+def _cluster_directions(queries: DataFrame, n_queries: int, n_cells: int) -> np.ndarray:
+    """Spherical k-means on a sample that stays distributed. Centres that attract none go."""
+    centres = _some_directions(queries, n_cells, seed=1)
+    in_sample = draw("id", 1) * n_queries <= _SAMPLES_PER_CELL * n_cells
+    sample = materialize(queries.where(in_sample).select("features"))
+    total = F.array(*(F.sum(F.col("sum")[at]) for at in range(centres.shape[1]))).alias("sum")
+    for _ in range(_CLUSTERING_STEPS):
+        sums = sample.mapInArrow(partial(_sum_by_centre, centres), "cell bigint, sum array<double>")
+        found = sums.groupBy("cell").agg(total).toArrow().sort_by("cell")
+        centres = unit_rows(as_matrix(found["sum"]))
     return centres
 
 
-def _depths(
-    answers: np.ndarray, clusters: np.ndarray, centres: np.ndarray, sampled_items: np.ndarray
+def _floors(
+    centres: np.ndarray, probes: np.ndarray, items: DataFrame, ranking: Ranking, recall: float
 ) -> np.ndarray:
-    """How many sampled items each answer's cluster prefers to that answer, in no set order."""
-    depths = []
-    for cluster in np.unique(clusters):
-        ascending = np.sort(sampled_items @ centres[cluster])
-        scores = answers[clusters == cluster] @ centres[cluster]
-        depths.append(len(ascending) - np.searchsorted(ascending, scores, side="right"))
-    return np.concatenate(depths)
+    """For each centre, the score that takes an item onto its shortlist.
 
+    It is that of the centre's last exact match, less a slack which all centres share.
+    """
+    features = as_lists(np.vstack([centres, probes]))
+    asking = pa.table({"id": np.arange(-len(centres), len(probes)), "features": features})
+    asking = items.sparkSession.createDataFrame(asking)
+    matches = materialize(best_matches(asking, items, ranking.k, cosine=ranking.cosine))
+    of_centres = matches.where("id < 0").groupBy("id").agg(F.min("score").alias("score"))
+    last_scores = of_centres.toArrow().sort_by("id")["score"].to_numpy()
 
-def _floor(scores: np.ndarray, depth: int) -> tuple[float, float]:
-    """A score just below the ``depth`` highest, and the share of scores that reach it."""
-    if depth >= len(scores):
-        return -np.inf, 1.0
-    floor = np.partition(scores, -depth)[-depth] - 1e-9 * np.abs(scores).max()
-    return floor, (scores >= floor).mean()
+    # The broadcast side has k rows for each of the few hundred probes.
+    wanted = F.broadcast(matches.where("id >= 0").selectExpr("id AS probe", "match_id AS id"))
+    answers = items.join(wanted, "id").toArrow()
+    cells = _nearest(centres, probes)[answers["probe"].to_numpy()]
+    vectors = as_matrix(answers["features"])
+    scores = ((unit_rows(vectors) if ranking.cosine else vectors) * centres[cells]).sum(axis=1)
+    slack = max(0.0, np.quantile(last_scores[cells] - scores, recall, method="higher"))
+    return last_scores - slack - 1e-9 * max(np.abs(scores).max(), np.abs(last_scores).max())
 
 
 def _into_cells(
-    vectors: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    vectors: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], n_cells: int
 ) -> DataFrame:
     """One row per vector and ``cell``; ``choose`` maps a matrix to (row, cell) pairs."""
+    at_once = max(1, _SCORES_AT_ONCE // n_cells)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                part = batch.slice(start, _ROWS_AT_ONCE)
+            for start in range(0, len(batch), at_once):
+                part = batch.slice(start, at_once)
                 rows, cells = choose(as_matrix(part["features"]))
                 offsets = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, cells.astype(np.int32))
                 yield part.append_column("cell", lists)
 
     schema = StructType(list(vectors.schema)).add("cell", ArrayType(IntegerType()))
-    return spread(vectors).mapInArrow(assign, schema).withColumn("cell", F.explode("cell"))
+    assigned = materialize(spread(vectors).mapInArrow(assign, schema))
+    return assigned.withColumn("cell", F.explode("cell"))

@@ -5,8 +5,8 @@ hashed into blocks, and each pair of blocks meets in one task as a tile, where
 BLAS multiplies them and only a few rows per query come out. Nothing is broadcast
 and no pair of vectors ever becomes a row.
 
-Approximate methods first sort both sides into cells, and only blocks of the same
-cell meet. Exact methods use a single cell.
+To skip pairs, both sides are first sorted into cells, and only blocks of the same
+cell meet.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.literals import constant
 from matinee.limits import TILE_VECTORS
-from matinee.workspace import task_count
+from matinee.workspace import side_by_side, task_count
 
 MAX_TASKS = 200_000
 
@@ -86,6 +86,14 @@ class Tiling:
         return rows.repartitionById(self._tasks, "tile")
 
 
+def cell_sizes(queries: DataFrame, items: DataFrame) -> list[tuple[int, int]]:
+    """The numbers of queries and of items in each ``cell``, from cell 0 on."""
+    counts = (rows.groupBy("cell").count().collect for rows in (queries, items))
+    asking, offered = map(dict, side_by_side(queries.sparkSession, *counts))
+    n_cells = max([0, *asking, *offered]) + 1
+    return [(asking.get(cell, 0), offered.get(cell, 0)) for cell in range(n_cells)]
+
+
 def on_tiles(
     queries: DataFrame,
     items: DataFrame,
