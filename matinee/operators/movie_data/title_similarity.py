@@ -10,7 +10,7 @@ A title lists the subsets of its commonest few terms only, its *tail*. That sett
 every pair whose rarest shared term is in both tails. The remaining pairs share a
 term from the *head* of a long title. They are found by a prefix-filtered join
 (Xiao et al., "Top-k Set Similarity Joins", 2009), which skips whatever cannot
-beat the matches already known.
+beat the matches already known and counts the rest in tiles, so no pair is shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from matinee.functions.text import distinct_title_terms
 from matinee.operators.lookup import attach
 from matinee.operators.ordering import first_rows
 from matinee.operators.search.neighbours import COSINE_DECIMALS
+from matinee.operators.search.overlaps import best_overlaps
+from matinee.operators.stacking import union_all
 from matinee.workspace import materialize, side_by_side
 
 TAIL_TERMS = 8
@@ -54,13 +56,10 @@ def _match(sets: DataFrame, k: int) -> DataFrame:
     longest, most_shared = sets.select(F.max("size"), F.max(F.size("terms"))).first()
     if (most_shared or 0) > TAIL_TERMS:
         matches = materialize(matches)
-        seeking, offered = side_by_side(
-            sets.sparkSession,
-            lambda: materialize(_seekers(sets, matches.where(F.col("position") == k), longest)),
-            lambda: materialize(_offers(sets, k)),
-        )
-        challengers = _best(_overlaps_in_heads(sets, seeking, offered), k)
-        pairs = matches.unionByName(challengers).repartition("id").groupBy(*_PAIR)
+        seeking = _seekers(sets, matches.where(F.col("position") == k), longest)
+        challengers = best_overlaps(sets, materialize(_meetings(seeking, _offers(sets, k))), k)
+        known = matches.select(*_PAIR, "overlap")
+        pairs = known.unionByName(challengers).repartition("id").groupBy(*_PAIR)
         matches = _best(pairs.agg(F.max("overlap").alias("overlap")), k)
     return matches.select("id", "position", "other", "cosine")
 
@@ -153,7 +152,7 @@ def _seekers(sets: DataFrame, last_matches: DataFrame, longest: int) -> DataFram
     smallest = F.greatest(least_overlap, F.lit(1.0))
     largest = F.least(F.try_divide(F.col("left") ** 2, least_overlap), F.lit(longest))
     classes = F.explode(F.sequence(_size_class(smallest), _size_class(largest))).alias("size_class")
-    return entries.where(smallest <= largest).select("term", classes, "id", "size", "left", "bar")
+    return entries.where(smallest <= largest).select("term", classes, "id", "left", "bar")
 
 
 def _offers(sets: DataFrame, k: int) -> DataFrame:
@@ -164,32 +163,25 @@ def _offers(sets: DataFrame, k: int) -> DataFrame:
     """
     entries = sets.select("*", F.posexplode("terms").alias("at", "term")).selectExpr(
         "term",
-        "id AS other",
-        "size AS other_size",
-        "size(terms) - at AS other_left",
+        "id",
+        "size",
+        "size(terms) - at AS left",
         "unhex(sha2(array_join(slice(terms, at + 1, size(terms)), ' '), 256)) AS rest",
     )
-    leaders = first_rows(entries, ["rest"], ["other_size", "other"], k + 1)
-    return leaders.drop("rest", "position").withColumn("size_class", _size_class("other_size"))
-
-
-def _overlaps_in_heads(sets: DataFrame, seeking: DataFrame, offered: DataFrame) -> DataFrame:
-    """The exact overlap of the pairs that meet in a head term and might reach the seeker's bar."""
-    key = ["term", "size_class"]
-    in_head, other_in_head = F.col("left") > TAIL_TERMS, F.col("other_left") > TAIL_TERMS
-    tails = offered.where(~other_in_head)
-    in_their_head = attach(seeking, offered.where(other_in_head), key, "inner", keys_like=seeking)
-    in_own_head = attach(tails, seeking.where(in_head), key, "inner", keys_like=tails)
-    pairs = (
-        in_their_head.unionByName(in_own_head)
-        .where(F.col("id") != F.col("other"))
-        .where(_cosine(F.least("left", "other_left")) >= F.col("bar"))
-        .select(*_PAIR)
-        .distinct()
-    )
-    pairs = attach(pairs, sets.select("id", "terms"), "id", "inner")
-    pairs = attach(pairs, sets.selectExpr("id AS other", "terms AS other_terms"), "other", "inner")
-    return pairs.select(*_PAIR, F.size(F.array_intersect("terms", "other_terms")).alias("overlap"))
+    leaders = first_rows(entries, ["rest"], ["size", "id"], k + 1)
+    return leaders.select("term", _size_class("size").alias("size_class"), "id", "left")
+
+
+def _meetings(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Both kinds of entry, under a ``key`` that they share if the term is in either one's head."""
+    in_head = F.col("left") > TAIL_TERMS
+    offers_to_meet = F.when(in_head, F.lit([True, False])).otherwise(F.lit([True]))
+    entries = [
+        seeking.withColumn("from_head", F.explode(offers_to_meet)).withColumn("seeks", F.lit(True)),
+        offered.withColumns({"from_head": in_head, "seeks": F.lit(False)}),
+    ]
+    key = F.xxhash64("term", "size_class", "from_head").alias("key")
+    return union_all(entries).select(key, "id", "seeks", "left", "bar")
 
 
 def _size_class(size: Column | str) -> Column:

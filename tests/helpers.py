@@ -1,6 +1,8 @@
 """Writing small tables, asking DuckDB, and comparing results."""
 
+import inspect
 import math
+import uuid
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -10,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from matinee.cli import JOBS
 from matinee.sources.tables import N_GENRES, SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -22,6 +25,37 @@ _ARROW_TYPES = {
 }
 
 
+def _needs_only_a_folder(job):
+    parameters = inspect.signature(job).parameters
+    required = {name for name, one in parameters.items() if one.default is one.empty}
+    return "data_dir" in parameters and required <= {"spark", "data_dir"}
+
+
+ON_A_FOLDER = sorted(name for name, job in JOBS.items() if _needs_only_a_folder(job))
+
+
+def plan_of(rows):
+    """The physical plan of a DataFrame as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(spark, action):
+    """The number of rows that all stages of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # Spark soon forgets the stages that it skipped.
+    ran = filter(tracker.getStageInfo, stages)
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
+
+
 def add_rows(data_dir, name, rows, n_files=1):
     """Add tuples to a table of a data folder, as new files."""
     columns = (column.split() for column in SCHEMAS[name].split(", "))

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from matinee.operators.search.neighbours import best_matches
 from matinee.plans.titles import similar_titles
 from matinee.plans.titles_sql import SIMILAR_TITLES
 from tests import brute_force
-from tests.helpers import add_rows, ask_duckdb, assert_same_rows
+from tests.helpers import add_rows, ask_duckdb, assert_same_rows, shuffled_rows
 
 KINDS = ["a third equal", "few values", "nearly equal", "far apart in length"]
 
@@ -39,7 +40,8 @@ def _frame(spark, vectors):
 
 @pytest.mark.parametrize("kind", KINDS)
 @pytest.mark.parametrize(
-    ("cosine", "k", "block"), [(False, 10, 10_000), (True, 1, 10_000), (False, 90, 250)]
+    ("cosine", "k", "block"),
+    [(False, 10, 10_000), (True, 1, 10_000), (False, 90, 250), (True, 3, 250)],
 )
 def test_best_matches_equal_brute_force(spark, settings, monkeypatch, kind, cosine, k, block):
     settings({TILE_VECTORS.setting: block})
@@ -73,6 +75,31 @@ def test_best_matches_equal_brute_force(spark, settings, monkeypatch, kind, cosi
         assert sorted(found[query]) == list(enumerate(allowed[:k], 1))
 
 
+def test_blocks_of_short_vectors_are_skipped_without_changing_the_matches(spark, settings, caplog):
+    settings({TILE_VECTORS.setting: 100})
+    chance = np.random.default_rng(9)
+    vectors = chance.normal(size=(1_650, 7)) * chance.lognormal(0, 1, (1_650, 1))
+    vectors = vectors.astype(np.float32).astype(float)
+    queries, items = dict(enumerate(vectors[:50])), dict(enumerate([*vectors[50:]] * 2))
+    with caplog.at_level("INFO", "matinee"):
+        matches = best_matches(_frame(spark, queries), _frame(spark, items), 9).collect()
+    assert sorted(row[:3] for row in matches) == [
+        (query, position, item)
+        for query, (ids, _) in brute_force.rankings(queries, items).items()
+        for position, item in enumerate(ids[:9], 1)
+    ]
+    scored = [record.args[0] for record in caplog.records if record.name == neighbours.__name__]
+    assert 0 < sum(scored) < len(queries) * len(items) / 4
+
+
+def test_rounded_scores_tie_although_they_differ(spark):
+    queries = _frame(spark, {0: np.array([1e-6, 0])})
+    items = _frame(spark, {key: np.array([1 + key / 1e6, 0]) for key in range(300)})
+    for rounded, expected in ((False, [299, 298]), (True, [0, 1])):
+        matches = best_matches(queries, items, 2, rounded=rounded).orderBy("position")
+        assert [row.match_id for row in matches.collect()] == expected
+
+
 @pytest.mark.parametrize("kind", KINDS)
 def test_positions_in_the_whole_ranking_equal_brute_force(spark, settings, kind):
     settings({TILE_VECTORS.setting: 150})
@@ -112,3 +139,15 @@ def test_nearest_titles_equal_brute_force(spark, tmp_path, monkeypatch, tail_ter
     rows = [(key, title, None, None, None, None) for key, title in enumerate(titles)]
     data_dir = add_rows(tmp_path, "movies", rows, n_files=3)
     assert_same_rows(similar_titles(spark, data_dir), ask_duckdb(data_dir, SIMILAR_TITLES))
+
+
+def test_long_titles_of_common_words_shuffle_rows_in_proportion(spark, tmp_path):
+    chance, words = random.Random(0), [f"w{number}" for number in range(300)]
+
+    def compare(count):
+        titles = [" ".join(chance.sample(words, 12)) for _ in range(count)]
+        data_dir = add_rows(tmp_path / str(count), "movies", list(enumerate(titles)))
+        assert_same_rows(similar_titles(spark, data_dir), ask_duckdb(data_dir, SIMILAR_TITLES))
+
+    few, many = (shuffled_rows(spark, partial(compare, count)) for count in (500, 2_000))
+    assert many < 4.4 * few
