@@ -8,7 +8,8 @@ import pytest
 from matinee.limits import TILE_VECTORS
 from matinee.operators.recommender import ranking_quality
 from matinee.operators.search import shortlists
-from matinee.plans import evaluation, page_features, profiling, serving
+from matinee.plans import evaluation, page_features, profiling, serving, training
+from matinee.sources.published import current
 from tests import brute_force
 from tests.helpers import add_rows, as_vectors, read_rows
 
@@ -60,17 +61,44 @@ def test_shortlists_cope_with_zero_and_equal_vectors(spark, odd_dir, small_limit
     assert min(_recalls(spark, odd_dir)) >= 0.93
 
 
+def _scored_shares(caplog):
+    """The share of all pairs that each shortlist search has scored."""
+    logged = [record.args for record in caplog.records if record.name == shortlists.__name__]
+    return [scored / possible for scored, possible in logged]
+
+
 @pytest.mark.parametrize("n_tastes", [12, 3_000], ids=["clustered", "without structure"])
-def test_shortlists_adapt_to_the_vectors(spark, tmp_path, settings, monkeypatch, caplog, n_tastes):
-    monkeypatch.setattr(shortlists, "QUERIES_PER_CLUSTER", 50)
+def test_shortlists_adapt_to_the_vectors(spark, tmp_path, settings, caplog, n_tastes):
     settings({TILE_VECTORS.setting: 500})
     chance = np.random.default_rng(5)
     tastes = chance.normal(size=(n_tastes, 50))
     users, movies = chance.normal(tastes[chance.integers(n_tastes, size=(2, 2_000))], 0.3)
     with caplog.at_level("INFO", "matinee"):
         assert min(_recalls(spark, _write_model(tmp_path, users, movies))) >= 0.93
-    percents = [record.args[0] for record in caplog.records if record.name == shortlists.__name__]
-    assert max(percents) < 15 if n_tastes == 12 else min(percents) > 50
+    shares = _scored_shares(caplog)
+    assert max(shares) < 0.15 if n_tastes == 12 else 0.5 < min(shares) <= max(shares) < 1
+
+
+def test_shortlists_suit_a_trained_model(spark, sample_dir, tmp_path):
+    training.als_train(spark, sample_dir, str(tmp_path), iterations=3)
+    assert min(_recalls(spark, current(spark, str(tmp_path)).folder)) >= 0.93
+
+
+def test_the_scored_share_of_pairs_falls_as_the_data_doubles(spark, tmp_path, caplog):
+    chance = np.random.default_rng(7)
+    tastes = chance.normal(size=(5, 50))
+    with caplog.at_level("INFO", "matinee"):
+        for count in (1_000, 2_000, 4_000):
+            vectors = chance.normal(size=(2, count, 5)) @ tastes
+            serving.approx_recommendations(spark, _write_model(tmp_path / str(count), *vectors))
+    small, middle, large = _scored_shares(caplog)
+    assert middle < 0.85 * small and large < 0.85 * middle
+
+
+def _ranked_exactly(caplog):
+    """After each draw of the precision estimate, the share of users ranked exactly so far."""
+    logged = [record.args for record in caplog.records if record.name == ranking_quality.__name__]
+    return [ranked / judged for ranked, judged in logged]
 
 
 def test_the_estimated_precision_is_close_on_the_sample_tables(spark, sample_dir):
@@ -79,30 +107,40 @@ def test_the_estimated_precision_is_close_on_the_sample_tables(spark, sample_dir
     assert estimate == (exact.n_judged, pytest.approx(exact.mean_average_precision, rel=0.03))
 
 
-@pytest.mark.parametrize("n_users", [2, 400])
-def test_the_estimated_precision_is_close_on_a_sampled_catalogue(
-    spark, tmp_path, monkeypatch, n_users
-):
-    monkeypatch.setattr(ranking_quality, "SMALLEST_SAMPLE", 64)
+def _rated_at_random(folder, n_users, n_movies):
+    """A data folder with a random model and 15 ratings a user, and its mean average precision."""
     chance = np.random.default_rng(6)
-    data_dir = _write_model(
-        tmp_path, chance.normal(size=(n_users, 8)), chance.normal(size=(5_000, 8))
-    )
-    pairs = [
-        (user, int(movie)) for user in range(n_users) for movie in chance.integers(5_500, size=15)
-    ]
+    data_dir = _write_model(folder, *(chance.normal(size=(n, 8)) for n in (n_users, n_movies)))
+    choices = chance.integers(n_movies * 11 // 10, size=(n_users, 15)).tolist()
+    pairs = [(user, movie) for user, movies in enumerate(choices) for movie in movies]
     add_rows(data_dir, "ratings", [(line, *pair, 3, 0) for line, pair in enumerate(pairs)])
     rated = brute_force.movies_by_user(brute_force.valid_triples(data_dir))
     ranked = brute_force.rankings(*_stored(data_dir))
-    exact = np.mean([brute_force.average_precision(ranked[user][0], rated[user]) for user in rated])
-    assert evaluation.mean_average_precision(spark, data_dir).first() == (
-        n_users,
-        pytest.approx(exact),
-    )
+    precisions = [brute_force.average_precision(ranked[user][0], rated[user]) for user in rated]
+    return data_dir, np.mean(precisions)
+
+
+@pytest.mark.parametrize("n_users", [2, 400])
+def test_the_estimated_precision_is_close_on_a_large_catalogue(spark, tmp_path, n_users):
+    data_dir, exact = _rated_at_random(tmp_path, n_users, 5_000)
+    found = evaluation.mean_average_precision(spark, data_dir).first()
+    assert found == (n_users, pytest.approx(exact))
     estimate = evaluation.approx_mean_average_precision(spark, data_dir).first()
     assert estimate == (n_users, pytest.approx(exact, rel=0.03))
 
 
+def test_the_precision_is_estimated_from_a_sample_that_follows_the_error(spark, tmp_path, caplog):
+    data_dir, exact = _rated_at_random(tmp_path, 30_000, 200)
+    shares = []
+    for error in (0.01, 0.03):
+        with caplog.at_level("INFO", "matinee"):
+            found = evaluation.approx_mean_average_precision(spark, data_dir, error=error).first()
+        assert found == (30_000, pytest.approx(exact, rel=3 * error))
+        assert found.estimate != pytest.approx(exact, rel=1e-6)
+        shares.append(_ranked_exactly(caplog)[-1])
+    assert 3 * shares[1] < shares[0] < 0.5
+
+
 def test_distinct_counts_are_within_two_percent(spark, data_dir):
     pairs = {triple[:2] for triple in brute_force.valid_triples(data_dir)}
     users = read_rows(data_dir, "user_profiles")
