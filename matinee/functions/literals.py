@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -15,6 +15,12 @@ def constant(value: object, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def small_table(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
+    """A few rows as a table of one partition, which needs no Python process to be read."""
+    entries = constant(list(rows), f"array<struct<{schema}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(entries))
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A constant ``array<double>``."""
     return constant([float(value) for value in values], "array<double>")

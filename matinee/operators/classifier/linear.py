@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.literals import constant, doubles, sql_double
+from matinee.functions.literals import small_table, sql_double
 from matinee.functions.numbers import above, sigmoid
 from matinee.operators.classifier.scaling import Scaler
 from matinee.operators.splits import with_fold
@@ -28,33 +28,43 @@ PENALTIES = {LOGISTIC: 0.0, SVM: 0.01}
 _LOGISTIC_SLOPE = "1 / (1 + exp(-margin)) - label"
 _HINGE_SLOPE = "IF((2 * label - 1) * margin < 1, 1D - 2 * label, 0D)"
 
+_WEIGHTS = "feature string, mean double, variance double, weight double"
+
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
-    """Weights on the features as ``scaler`` scales them, one-hot slots included."""
+    """Weights on the features as ``scaler`` scales them."""
 
     scaler: Scaler
     weights: np.ndarray
     intercept: float = 0.0
     n_steps: int = 0
 
-    def unscaled(self) -> tuple[np.ndarray, np.ndarray]:
-        """What the margin gains per unit of each centred feature, and in each category."""
-        n_features = len(self.scaler.features)
-        slopes, slots = np.split(self.weights * self.scaler.factors, [n_features])
-        return slopes, slots - slots @ self.scaler.means[n_features:]
+    @classmethod
+    def from_table(cls, table: DataFrame, intercept: float = 0.0) -> LinearModel:
+        """The model of an `as_table` result."""
+        rows = sorted(table.collect(), key=lambda row: int(row.feature[1:]))
+        means, variances, weights = np.array([(r.mean, r.variance, r.weight) for r in rows]).T
+        return cls(Scaler([row.feature for row in rows], 0, means, variances), weights, intercept)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """A row for each ``feature``, with its ``mean``, ``variance`` and ``weight``."""
+        columns = self.scaler.features, self.scaler.means, self.scaler.variances, self.weights
+        rows = (dict(zip(("feature", "mean", "variance", "weight"), row)) for row in zip(*columns))
+        return small_table(spark, rows, _WEIGHTS)
+
+    @property
+    def slopes(self) -> np.ndarray:
+        """What the margin gains per unit of each centred feature."""
+        return self.weights * self.scaler.factors
 
     def margin(self) -> Column:
         """A point's signed score."""
-        slopes, by_category = self.unscaled()
         terms = (
             f"({name} - {sql_double(mean)}) * {sql_double(slope)}"
-            for name, mean, slope in zip(self.scaler.features, self.scaler.means, slopes)
+            for name, mean, slope in zip(self.scaler.features, self.scaler.means, self.slopes)
         )
-        margin = F.expr(" + ".join([*terms, sql_double(self.intercept)]))
-        if len(by_category):
-            margin += doubles(by_category)[F.col("category_index")]
-        return margin
+        return F.expr(" + ".join([*terms, sql_double(self.intercept)]))
 
     def prediction(self) -> Column:
         """1 for a positive margin, else 0."""
@@ -84,24 +94,33 @@ def descend(
     for step in range(1, steps + 1):
         if not moving:
             break
-        sums = _sum_residuals(points, {at: (problems[at], models[at]) for at in moving})
-        moving = {row.model for row in sums}
-        for at in sorted(moving):
+        sums = sum_residuals(points, {at: (problems[at], models[at]) for at in moving}).collect()
+        moving = set()
+        for at, n_rows, _, products in sums:
             model = models[at]
-            gradient = _gradient(model.scaler, [row for row in sums if row.model == at])
+            gradient = np.array(products) * model.scaler.factors / n_rows
             change = (gradient + PENALTIES[problems[at].loss] * model.weights) / math.sqrt(step)
             models[at] = replace(model, weights=model.weights - change, n_steps=step)
-            negligible = TOLERANCE * max(1.0, np.linalg.norm(models[at].weights))
-            if step > 1 and np.linalg.norm(change) < negligible:
-                moving.remove(at)
+            if not has_settled(step, np.linalg.norm(change), np.linalg.norm(models[at].weights)):
+                moving.add(at)
     return models
 
 
-def _sum_residuals(points: DataFrame, states: dict[int, tuple[Problem, LinearModel]]) -> list[Row]:
-    """Per model and category: the rows, their residuals, and the residuals times each feature.
+def has_settled(step: int, change: float, weights: float) -> bool:
+    """Whether descent ends after a step, given the lengths of its change and of the new weights."""
+    return step > 1 and change < TOLERANCE * max(1.0, weights)
+
 
-    The models enter as the rows of one constant array rather than as separate
-    literals, so that every step runs the same compiled code.
+def sum_residuals(
+    points: DataFrame,
+    states: dict[int, tuple[Problem, LinearModel]],
+    by: Sequence[str] = (),
+    shift: str = "0D",
+) -> DataFrame:
+    """Per ``model`` and group: ``n_rows``, their ``residuals``, and those times each feature.
+
+    ``shift`` is added to each point's margin. The models enter as the rows of one constant
+    array rather than as separate literals, so that every step runs the same compiled code.
     """
     problem, model = next(iter(states.values()))
     features = model.scaler.features
@@ -110,46 +129,31 @@ def _sum_residuals(points: DataFrame, states: dict[int, tuple[Problem, LinearMod
     if problem.held_out is not None:
         rows = rows.where("fold != held_out")
 
-    margin = F.expr(" + ".join(f"({name} - mean_{name}) * slope_{name}" for name in features))
-    category = F.lit(0)
-    if len(model.weights) > len(features):
-        category = F.col("category_index")
-        gains = {at: state.unscaled()[1].tolist() for at, (_, state) in states.items()}
-        own_gains = constant(gains, "map<string, array<double>>")[F.col("model").cast("string")]
-        margin += own_gains[category]
-
+    terms = " + ".join(f"({name} - mean_{name}) * slope_{name}" for name in features)
     products = ", ".join(f"sum(residual * ({name} - mean_{name}))" for name in features)
     return (
-        rows.withColumn("margin", margin)
+        rows.selectExpr("*", f"{terms} + intercept + {shift} AS margin")
         .selectExpr("*", f"coalesce(IF(hinge, {_HINGE_SLOPE}, {_LOGISTIC_SLOPE}), 0D) AS residual")
-        .groupBy("model", category.alias("category"))
+        .groupBy("model", *by)
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("sum(residual) AS residuals"),
             F.expr(f"array({products}) AS products"),
         )
-        .collect()
     )
 
 
 def _as_struct(number: int, problem: Problem, model: LinearModel) -> str:
     fields = {"model": number, "hinge": problem.loss == SVM, "held_out": problem.held_out or 0}
-    for name, mean, slope in zip(model.scaler.features, model.scaler.means, model.unscaled()[0]):
+    fields["intercept"] = sql_double(model.intercept)
+    for name, mean, slope in zip(model.scaler.features, model.scaler.means, model.slopes):
         fields |= {f"mean_{name}": sql_double(mean), f"slope_{name}": sql_double(slope)}
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
-def _gradient(scaler: Scaler, sums: Sequence[Row]) -> np.ndarray:
-    """The mean gradient with respect to the weights of the scaled features.
-
-    One-hot slots are never built. Their gradients are the residuals of each category.
-    """
-    shares = scaler.means[len(scaler.features) :]
-    residuals = {row.category: row.residuals for row in sums}
-    by_slot = np.array([residuals.get(slot, 0.0) for slot in range(len(shares))])
-    by_slot -= shares * sum(residuals.values())
-    by_feature = np.sum([row.products for row in sums], axis=0)
-    return np.r_[by_feature, by_slot] * scaler.factors / sum(row.n_rows for row in sums)
+def fit_unscaled(points: DataFrame, losses: Sequence[str], steps: int = STEPS) -> list[LinearModel]:
+    """One model for each loss, by gradient descent on the features as they are."""
+    return descend(points, [Problem(loss, Scaler.identity(points)) for loss in losses], steps)
 
 
 def fit_scaled_logistic(points: DataFrame, steps: int = STEPS) -> LinearModel:

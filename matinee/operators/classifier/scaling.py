@@ -15,10 +15,9 @@ from matinee.operators.classifier.pages import feature_columns, summarize_featur
 
 @dataclass(frozen=True, eq=False)
 class Scaler:
-    """The means and sample variances that ``n_rows`` training points had.
+    """The means and sample variances that the ``features`` of ``n_rows`` training points had.
 
-    They are those of the ``features`` and then, if any, of the one-hot slots of
-    ``category_index``. A constant feature is scaled to 0.
+    A constant feature is scaled to 0.
     """
 
     features: Sequence[str]
@@ -56,14 +55,6 @@ class Scaler:
         means, variances = np.array([(rows[name].mean, rows[name].variance) for name in names]).T
         return cls(names, rows[names[0]].n_rows, means, variances)
 
-    def with_categories(self, counts: Sequence[int]) -> Scaler:
-        """Add a one-hot slot per category. Its statistics follow from the category's row count."""
-        shares = np.array(counts, float) / max(self.n_rows, 1)
-        variances = shares * (1 - shares) * self.n_rows / max(self.n_rows - 1, 1)
-        return Scaler(
-            self.features, self.n_rows, np.r_[self.means, shares], np.r_[self.variances, variances]
-        )
-
     @property
     def factors(self) -> np.ndarray:
         """What each centred feature is multiplied by."""

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.literals import constant, sql_double
+from matinee.functions.literals import constant, small_table, sql_double
 from matinee.operators.classifier.pages import feature_columns, feature_vector
 
 DEPTH = 5
@@ -19,9 +18,7 @@ BINS = 32
 ROOT = 1
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-# A split or a leaf in the printed form of a tree, which lists the nodes in preorder.
-_PRINTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+_NODES = "node_id int, feature string, threshold double, prediction int"
 
 
 @dataclass(frozen=True)
@@ -44,20 +41,50 @@ class Tree:
         fitted = DecisionTreeClassifier(
             impurity="entropy", maxDepth=depth, maxBins=bins, seed=0
         ).fit(training)
-        tree, waiting = cls(), [ROOT]
-        for slot, threshold, label in _PRINTED_NODE.findall(fitted.toDebugString):
-            node = waiting.pop()
-            if label:
-                tree.leaves[node] = int(float(label))
+        # Only the JVM's side of the model has its nodes.
+        tree, waiting = cls(), {ROOT: fitted._java_obj.rootNode()}
+        while waiting:
+            number, node = waiting.popitem()
+            if node.numDescendants():
+                split = node.split()
+                tree.splits[number] = (names[split.featureIndex()], split.threshold())
+                waiting |= {2 * number: node.leftChild(), 2 * number + 1: node.rightChild()}
             else:
-                tree.splits[node] = (names[int(slot)], float(threshold))
-                waiting += [2 * node + 1, 2 * node]
+                tree.leaves[number] = int(node.prediction())
         return tree
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Tree:
+        """The tree of an `as_table` result."""
+        nodes = table.collect()
+        return cls(
+            {node.node_id: (node.feature, node.threshold) for node in nodes if node.feature},
+            {node.node_id: node.prediction for node in nodes if not node.feature},
+        )
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """A row for each node, with a split's feature and threshold or a leaf's prediction."""
+        splits = (
+            {"node_id": node, "feature": name, "threshold": threshold}
+            for node, (name, threshold) in self.splits.items()
+        )
+        leaves = ({"node_id": node, "prediction": label} for node, label in self.leaves.items())
+        return small_table(spark, [*splits, *leaves], _NODES)
+
     def prediction(self) -> Column:
         """The majority label of a point's leaf; 0 on a tie."""
         return F.expr(self._walk(ROOT, self.leaves.get))
 
+    def path(self) -> Column:
+        """A struct of the ``features`` and ``thresholds`` that a point passes, root first."""
+        paths = {}
+        for leaf in self.leaves:
+            passed = [self.splits[leaf >> up] for up in range(leaf.bit_length() - 1, 0, -1)]
+            names, thresholds = zip(*passed) if passed else ((), ())
+            paths[leaf] = {"features": names, "thresholds": thresholds}
+        kind = "map<string, struct<features: array<string>, thresholds: array<double>>>"
+        return constant(paths, kind)[F.expr(self._walk(ROOT, int)).cast("string")]
+
     def describe(self, points: DataFrame) -> DataFrame:
         """One row per node that the points reach: its split, counts, entropy and majority label."""
         per_leaf = points.groupBy(F.expr(self._walk(ROOT, int)).alias("leaf")).agg(

@@ -15,9 +15,10 @@ from matinee.operators.classifier.classification_quality import (
     curve_areas,
     judge_predictions,
 )
-from matinee.operators.classifier.linear import LOGISTIC, STEPS, SVM, Problem
+from matinee.operators.classifier.linear import LOGISTIC, STEPS, SVM
 from matinee.operators.classifier.pages import clean_features, feature_columns
 from matinee.operators.classifier.scaling import Scaler
+from matinee.operators.classifier.suite import DECISION_TREE, NAIVE_BAYES, Suite
 from matinee.operators.classifier.tree import DEPTH, Tree
 from matinee.operators.splits import N_FOLDS
 from matinee.operators.stacking import union_all
@@ -91,36 +92,41 @@ def converged_linear_models(
 def compare_linear_models(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Compare logistic regression and the linear SVM by accuracy and both curve areas."""
     points = training_points(spark, data_dir)
-    return judge_predictions(points, _linear_predictions(points, steps)).select("model", *REPORT)
+    logistic, svm = linear.fit_unscaled(points, (LOGISTIC, SVM), steps)
+    predictions = {LOGISTIC: logistic.prediction(), SVM: svm.prediction()}
+    return judge_predictions(points, predictions).select("model", *REPORT)
 
 
 def naive_bayes_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the confusion matrix, accuracy and curve areas of naive Bayes."""
     points = training_points(spark, data_dir)
-    return judge_predictions(points, _bayes_predictions(points)).select(*REPORT)
+    prediction = bayes.prediction(bayes.fit(points), feature_columns(points))
+    return judge_predictions(points, {NAIVE_BAYES: prediction}).select(*REPORT)
 
 
 def decision_tree_metrics(spark: SparkSession, data_dir: str, depth: int = DEPTH) -> DataFrame:
     """Give the confusion matrix, accuracy and curve areas of the decision tree."""
     points = training_points(spark, data_dir)
-    return judge_predictions(points, _tree_predictions(points, depth)).select(
-        "n_rows", "n_positive", *REPORT
-    )
+    predictions = {DECISION_TREE: Tree.fit(points, depth).prediction()}
+    return judge_predictions(points, predictions).select("n_rows", "n_positive", *REPORT)
 
 
 def classifier_comparison_run(
-    spark: SparkSession, data_dir: str, steps: int = STEPS, depth: int = DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    steps: int = STEPS,
+    depth: int = DEPTH,
+    model: str | None = None,
 ) -> DataFrame:
-    """Clean the pages once, fit all four classifiers, and report them side by side."""
+    """Clean the pages once, fit all four classifiers, and report them side by side.
+
+    Given a path as ``model``, it also saves them there for `predict_with_classifiers`.
+    """
     points = training_points(spark, data_dir)
-    fitted = side_by_side(
-        spark,
-        lambda: _linear_predictions(points, steps),
-        lambda: _bayes_predictions(points),
-        lambda: _tree_predictions(points, depth),
-    )
-    predictions = {model: guess for family in fitted for model, guess in family.items()}
-    return judge_predictions(points, predictions).select("model", "n_rows", *REPORT)
+    suite = Suite.fit(points, steps, depth)
+    if model:
+        publish_tables(spark, model, suite.as_tables())
+    return judge_predictions(points, suite.predictions()).select("model", "n_rows", *REPORT)
 
 
 def logistic_curve_areas(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
@@ -163,7 +169,7 @@ def score_new_pages(
 
 
 def _descent_report(points: DataFrame, loss: str, steps: int) -> DataFrame:
-    (model,) = linear.descend(points, [Problem(loss, Scaler.identity(points))], steps)
+    (model,) = linear.fit_unscaled(points, [loss], steps)
     return judge_predictions(points, {loss: model.prediction()}).select(
         "n_rows",
         F.lit(model.n_steps).alias("n_steps"),
@@ -171,17 +177,3 @@ def _descent_report(points: DataFrame, loss: str, steps: int) -> DataFrame:
         "n_correct",
         "accuracy",
     )
-
-
-def _linear_predictions(points: DataFrame, steps: int) -> dict[str, Column]:
-    problems = [Problem(loss, Scaler.identity(points)) for loss in (LOGISTIC, SVM)]
-    models = linear.descend(points, problems, steps)
-    return {problem.loss: model.prediction() for problem, model in zip(problems, models)}
-
-
-def _bayes_predictions(points: DataFrame) -> dict[str, Column]:
-    return {"naive_bayes": bayes.prediction(bayes.fit(points), feature_columns(points))}
-
-
-def _tree_predictions(points: DataFrame, depth: int) -> dict[str, Column]:
-    return {"decision_tree": Tree.fit(points, depth).prediction()}

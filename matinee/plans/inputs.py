@@ -26,15 +26,18 @@ def load_movie_factors(spark: SparkSession, data_dir: str, model: str | None = N
     return load(spark, _model_folder(spark, data_dir, model), "movie_factors")
 
 
-def _model_folder(spark: SparkSession, data_dir: str, model: str | None) -> str:
-    if model is None:
-        return data_dir
+def published_model(spark: SparkSession, model: str) -> str:
+    """The folder of the version last published at the path ``model``, which must exist."""
     version = current(spark, model)
     if version is None:
         raise FileNotFoundError(f"no model has been published at {model}")
     return version.folder
 
 
+def _model_folder(spark: SparkSession, data_dir: str, model: str | None) -> str:
+    return data_dir if model is None else published_model(spark, model)
+
+
 def load_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The judged pages as labelled points."""
     return to_points(load(spark, data_dir, "labeled_pages"))

@@ -3,8 +3,7 @@
 from matinee.plans.classifiers_sql import DESCENT, SCALED_LOGISTIC, quality
 from matinee.plans.inputs_sql import POINTS, SPREAD, STANDARDISED
 
-PAGE_CLASSIFIER_RUN = f"""
-WITH {POINTS},
+CATEGORY_LOGISTIC = f"""{POINTS},
 encoded AS (
     SELECT line_no, label, feature AS slot, value FROM cells
     UNION ALL
@@ -14,7 +13,10 @@ spread AS (SELECT slot, {SPREAD} FROM encoded GROUP BY slot),
 x AS MATERIALIZED (
     SELECT 'logistic' AS model, line_no, label, slot, {STANDARDISED} AS value
     FROM encoded JOIN spread USING (slot)),
-{DESCENT}
+{DESCENT}"""
+
+PAGE_CLASSIFIER_RUN = f"""
+WITH {CATEGORY_LOGISTIC}
 SELECT slot AS feature, weight, n_rows, n_correct, accuracy FROM fitted, {quality("predicted")}
 """
 
