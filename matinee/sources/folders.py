@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +48,17 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     system, location = _open(spark, path)
     system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that must not exist yet."""
+    system, location = _open(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes())

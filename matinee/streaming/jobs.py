@@ -18,12 +18,12 @@ from matinee.operators.movie_data.profiles import rating_statistics
 from matinee.operators.movie_data.ratings import valid_ratings
 from matinee.operators.recommender.rating_error import add_error_sums, error_sums, mean_errors
 from matinee.plans.inputs import load_model, load_points
-from matinee.plans.loading import QUARANTINE
-from matinee.sources.delimited import RATINGS, accepted, raw_pages, rejected
+from matinee.sources.delimited import OK, RATINGS, accepted, raw_pages
 from matinee.sources.published import current, publish_tables, read_table
-from matinee.sources.tables import table_path
+from matinee.sources.tables import N_PAGE_FEATURES, table_path
 from matinee.streaming.keyed_table import KeyedTable
-from matinee.streaming.runner import Stream, each_line_once
+from matinee.streaming.line_table import LineTable
+from matinee.streaming.runner import Stream
 from matinee.workspace import output_folder
 
 __all__ = [
@@ -37,12 +37,25 @@ __all__ = [
 DAY_SECONDS = 86_400
 
 
+def ingested_ratings_table(output: str) -> LineTable:
+    """The table that `stream_rating_ingest` appends to."""
+    return LineTable(
+        table_path(output, "ratings"), "user_id bigint, item_id bigint, rating int, ts bigint"
+    )
+
+
+def page_predictions_table(output: str) -> LineTable:
+    """The table that `stream_page_predictions` appends to."""
+    return LineTable(table_path(output, "predictions"), "prediction int")
+
+
 def user_stats_table(output: str) -> KeyedTable:
     """The table that `stream_user_rating_stats` keeps. A user's newest row has the most ratings."""
     return KeyedTable(
         f"{output}/user_stats",
         "user_id bigint, n_ratings bigint, min_rating int, max_rating int, "
         "mean_rating double, last_ts bigint",
+        ["user_id"],
         lambda rows: latest(rows, ["user_id"], ["n_ratings"]),
     )
 
@@ -52,6 +65,7 @@ def latest_ratings_table(output: str) -> KeyedTable:
     return KeyedTable(
         f"{output}/latest_ratings",
         "user_id bigint, item_id bigint, rating int, ts bigint, line_no bigint",
+        ["user_id", "item_id"],
         lambda rows: latest(rows, ["user_id", "item_id"], ["ts", "line_no"]),
     )
 
@@ -61,6 +75,7 @@ def daily_errors_table(output: str) -> KeyedTable:
     return KeyedTable(
         f"{output}/daily_errors",
         "day_start bigint, n_ratings bigint, n_scored bigint, squared_error double",
+        ["day_start"],
         lambda rows: add_error_sums(rows, "day_start"),
     )
 
@@ -72,7 +87,7 @@ def stream_rating_ingest(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append each delivered rating line exactly once to the table ``ratings`` or to ``quarantine``.
+    """Append each delivered rating line exactly once to the table ``ratings`` or its quarantine.
 
     A copy of a line may come any time later, so the line numbers seen are kept for
     good. Returns, per day of delivery, the lines accepted, rejected, and accepted
@@ -80,22 +95,14 @@ def stream_rating_ingest(
     """
     stream = Stream(spark, output_folder(spark, output, "ingest"), interval, files_per_batch)
     parsed = RATINGS.parse(stream.read(data_dir, "rating_lines"))
-    tables = {
-        "ratings": each_line_once(accepted(parsed)),
-        QUARANTINE: each_line_once(rejected(parsed, RATINGS)),
-    }
-    stream.run({name: stream.append_to(rows, name) for name, rows in tables.items()})
+    stream.run({"ratings": ingested_ratings_table(stream.output).writer(parsed)})
     return ingest_report(spark, stream.output)
 
 
 def ingest_report(spark: SparkSession, output: str) -> DataFrame:
     """The daily counts of what `stream_rating_ingest` has committed so far, even while it runs."""
-    good = spark.read.schema("delivered_at timestamp_ntz, ts bigint").parquet(
-        table_path(output, "ratings")
-    )
-    bad = spark.read.schema("delivered_at timestamp_ntz, status string").parquet(
-        table_path(output, QUARANTINE)
-    )
+    table = ingested_ratings_table(output)
+    good, bad = table.accepted(spark), table.quarantine(spark)
     delivered_micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', delivered_at)"
     is_late = F.expr(f"(CAST(ts AS DECIMAL(20)) + {DAY_SECONDS}) * 1000000 < {delivered_micros}")
     return (
@@ -167,7 +174,8 @@ def stream_daily_rating_error(
     ratings = dated.select(day_start, "user_id", "item_id", "rating")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(error_sums(stored.predict(batch, keep_unknown=True), "day_start"), batch_id)
+        predicted = stored.for_batch(batch).predict(batch, keep_unknown=True)
+        table.upsert(error_sums(predicted, "day_start"), batch_id)
 
     stream.run({"daily_errors": ratings.writeStream.foreachBatch(on_batch)})
     return mean_errors(table.read(spark))
@@ -183,7 +191,7 @@ def stream_page_predictions(
     """Classify each delivered page exactly once with naive Bayes, into the table ``predictions``.
 
     The first run fits the model and stores it, and every restart uses that same model.
-    Lines with a wrong number of fields go to the table ``quarantine``.
+    Lines with a wrong number of fields go to the table's quarantine.
     """
     stream = Stream(spark, output_folder(spark, output, "predictions"), interval, files_per_batch)
     model_path = f"{stream.output}/model"
@@ -191,15 +199,11 @@ def stream_page_predictions(
         publish_tables(spark, model_path, {"naive_bayes": bayes.fit(load_points(spark, data_dir))})
     model = read_table(spark, model_path, "naive_bayes")
 
-    line_format = raw_pages()
-    parsed = line_format.parse(stream.read(data_dir, "page_lines"))
-    points = clean_features(accepted(parsed))
-    predictions = points.select(
-        "line_no", bayes.prediction(model, feature_columns(points)).alias("prediction")
-    )
-    tables = {
-        "predictions": each_line_once(predictions),
-        QUARANTINE: each_line_once(rejected(parsed, line_format)),
-    }
-    stream.run({name: stream.append_to(rows, name) for name, rows in tables.items()})
-    return spark.read.schema(predictions.schema).parquet(table_path(stream.output, "predictions"))
+    (n_features,) = model.agg(F.max(F.size("log_weights"))).first()
+    line_format = raw_pages(n_features or N_PAGE_FEATURES)
+    points = clean_features(line_format.parse(stream.read(data_dir, "page_lines")))
+    prediction = F.when(F.col("status") == OK, bayes.prediction(model, feature_columns(points)))
+    table = page_predictions_table(stream.output)
+    classified = points.withColumn("prediction", prediction).drop(*line_format.names)
+    stream.run({"predictions": table.writer(classified)})
+    return table.accepted(spark).select("line_no", "prediction")

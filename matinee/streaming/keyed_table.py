@@ -2,60 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+import posixpath
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.sources import folders
-from matinee.sources.published import Version, publishing, versions
+from matinee.sources.published import publishing, versions
+from matinee.workspace import materialize
 
 BATCHES_PER_SNAPSHOT = 20
 
-_SNAPSHOT_MARKER = "_SNAPSHOT"
+_N_BUCKETS = 64
+_SNAPSHOT_FILE = "_SNAPSHOT"
 
 
-@dataclass(frozen=True)
+class _Contents(NamedTuple):
+    """The folders of a table, relative to its path: one per bucket, and the later batches."""
+
+    last_batch: int
+    buckets: dict[str, str]
+    batches: list[str]
+
+
+@dataclass
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the batches after it.
+    """A table with one row per ``key``, stored as hash buckets and the batches after them.
 
-    ``merge`` reduces rows from any number of batches to one per key. A batch writes
-    only its own changes, and every twentieth writes the merged table instead, so that
-    a read opens few folders however old the stream is. Each batch is published under
-    its number, which makes replaying one harmless.
+    ``merge`` reduces rows from any number of batches to one per key. A batch writes only its own
+    changes. After twenty, the next merges them all into the buckets that they touch and lists the
+    folder of every bucket in a snapshot file, so that a read opens few folders however old the
+    stream is. Each batch is published under its number, which makes replaying one harmless.
     """
 
     path: str
     schema: str
+    key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
+    # A table has a single writer, which therefore lists the folders only when it starts.
+    _written: _Contents | None = field(default=None, init=False, repr=False)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Publish a batch's changes, unless that batch has been published before."""
         spark = changes.sparkSession
-        parts = self._live_parts(spark)
-        if parts and parts[0].number >= batch_id:
+        contents, self._written = self._written or self._contents(spark), None
+        if contents.last_batch >= batch_id:
             # Stateful operators upstream commit their state only when their output is read.
             changes.write.format("noop").mode("append").save()
             return
         with publishing(spark, self.path, batch_id) as folder:
-            if len(parts) < BATCHES_PER_SNAPSHOT:
+            if len(contents.batches) < BATCHES_PER_SNAPSHOT:
                 changes.write.parquet(folder)
+                buckets, batches = contents.buckets, [*contents.batches, posixpath.basename(folder)]
             else:
-                self.merge(self._scan(spark, parts).unionByName(changes)).write.parquet(folder)
-                folders.touch(spark, f"{folder}/{_SNAPSHOT_MARKER}")
+                buckets, batches = self._compact(contents, changes, folder), []
+        self._written = _Contents(batch_id, buckets, batches)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last published batch."""
-        return self.merge(self._scan(spark, self._live_parts(spark)))
+        contents = self._contents(spark)
+        return self.merge(self._scan(spark, [*contents.buckets.values(), *contents.batches]))
+
+    def _compact(self, contents: _Contents, changes: DataFrame, folder: str) -> dict[str, str]:
+        """Rewrite the buckets that have changed, and give the folders of all buckets."""
+        spark, bucket = changes.sparkSession, F.pmod(F.xxhash64(*self.key), F.lit(_N_BUCKETS))
+        pending = materialize(self._scan(spark, contents.batches).unionByName(changes))
+        touched = {f"bucket={number}" for (number,) in pending.select(bucket).distinct().collect()}
+        stale = self._scan(spark, map(contents.buckets.get, touched & contents.buckets.keys()))
+        merged = self.merge(stale.unionByName(pending)).withColumn("bucket", bucket)
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        version = posixpath.basename(folder)
+        buckets = contents.buckets | {name: f"{version}/{name}" for name in touched}
+        folders.write_text(spark, f"{folder}/{_SNAPSHOT_FILE}", json.dumps(buckets, indent=1))
+        return buckets
 
-    def _live_parts(self, spark: SparkSession) -> list[Version]:
-        """The published batches back to the last snapshot, newest first."""
-        parts = []
+    def _contents(self, spark: SparkSession) -> _Contents:
+        last_batch, buckets, batches = -1, {}, []
         for version in versions(spark, self.path):
-            parts.append(version)
-            if folders.is_file(spark, f"{version.folder}/{_SNAPSHOT_MARKER}"):
+            last_batch = max(last_batch, version.number)
+            if folders.is_file(spark, snapshot := f"{version.folder}/{_SNAPSHOT_FILE}"):
+                buckets = json.loads(folders.read_bytes(spark, snapshot))
                 break
-        return parts
+            batches.append(posixpath.basename(version.folder))
+        return _Contents(last_batch, buckets, batches)
 
-    def _scan(self, spark: SparkSession, parts: list[Version]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*(part.folder for part in parts))
+    def _scan(self, spark: SparkSession, parts: Iterable[str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*(f"{self.path}/{part}" for part in parts))

@@ -1,12 +1,10 @@
-"""Reading a table as a stream, dropping its copies, and running queries to their end."""
+"""Reading a table as a stream, and running queries to their end."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -41,10 +39,6 @@ class Stream:
         # By default a file is ignored if it is a week older than the newest one seen.
         return reader.option("maxFileAge", "36500d").parquet(path)
 
-    def append_to(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """A writer that appends each row exactly once to a Parquet table of the output."""
-        return rows.writeStream.format("parquet").option("path", table_path(self.output, name))
-
     def run(self, writers: Mapping[str, DataStreamWriter]) -> None:
         """Run the named writers until all have ended. If one fails, the others are stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -61,18 +55,3 @@ class Stream:
         finally:
             for query in queries:
                 query.stop()
-
-
-def each_line_once(rows: DataFrame) -> DataFrame:
-    """Drop the copies of every ``line_no`` from a stream, however late they come.
-
-    Spark sends all copies of a key to the one task that remembers it. Copies that
-    arrive close together are dropped beforehand, so that a flood of them cannot stall it.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["line_no"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["line_no"])

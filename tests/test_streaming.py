@@ -2,9 +2,11 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from matinee.operators import lookup
 from matinee.operators.recommender.rating_error import add_error_sums
 from matinee.streaming import jobs, jobs_sql, keyed_table
 from matinee.streaming.keyed_table import KeyedTable
@@ -68,9 +70,35 @@ def test_a_keyed_table_counts_each_batch_once_and_reads_from_its_last_snapshot(
 ):
     monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 3)
     schema = "day bigint, n_ratings bigint, n_scored bigint, squared_error double"
-    table = KeyedTable(str(tmp_path), schema, lambda rows: add_error_sums(rows, "day"))
+    table = KeyedTable(str(tmp_path), schema, ["day"], lambda rows: add_error_sums(rows, "day"))
     assert table.read(spark).collect() == []
     for batch in (0, 0, 1, 2, 3, 3, 4):
         table.upsert(spark.createDataFrame([(7, 1, 1, 0.5)], schema), batch)
     assert table.read(spark).collect() == [(7, 5, 5, 2.5)]
     assert len({Path(file).parent for file in table.read(spark).inputFiles()}) == 2
+
+
+def test_a_snapshot_rewrites_only_changed_buckets_and_the_writer_lists_folders_once(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 1)
+    listing = Mock(wraps=keyed_table.versions)
+    monkeypatch.setattr(keyed_table, "versions", listing)
+    table = jobs.daily_errors_table(str(tmp_path))
+    for batch, days in enumerate([range(20), [3], [7], [7]]):
+        table.upsert(spark.createDataFrame([(day, 1, 0, 0.0) for day in days], table.schema), batch)
+    assert listing.call_count == 1
+    first, second = (list(Path(table.path).glob(f"v*{number}-*/bucket=*")) for number in (1, 3))
+    assert len(first) > 10 and len(second) == 1
+    counts = {row.day_start: row.n_ratings for row in table.read(spark).collect()}
+    assert counts == dict.fromkeys(range(20), 1) | {3: 2, 7: 3}
+
+
+def test_the_model_is_measured_once_for_all_batches(spark, odd_dir, tmp_path, monkeypatch):
+    measuring = Mock(wraps=lookup.fits_broadcast)
+    monkeypatch.setattr(lookup, "fits_broadcast", measuring)
+    data_dir, _ = _split_delivery(odd_dir, tmp_path / "data", "ratings")
+    jobs.stream_daily_rating_error(spark, data_dir, str(tmp_path / "out"), files_per_batch=1)
+    assert len(list(tmp_path.glob("out/daily_errors/v*"))) == 2
+    measured = [call.args[0].columns[0] for call in measuring.call_args_list]
+    assert measured == ["item_id", "user_id"]
