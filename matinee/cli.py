@@ -19,6 +19,8 @@ from matinee.plans import (
     page_features,
     profiling,
     programs,
+    refreshing,
+    saved_classifiers,
     serving,
     splitting,
     titles,
@@ -36,9 +38,11 @@ _JOB_MODULES = (
     splitting,
     training,
     serving,
+    refreshing,
     evaluation,
     page_features,
     classifiers,
+    saved_classifiers,
     streaming_jobs,
 )
 
@@ -53,12 +57,12 @@ _PURPOSE = "Movie recommendation and web page classification on Spark."
 _OPTION_HELP = {
     "data_dir": "the folder that holds the input tables",
     "output": "where to publish; by default a new folder under spark.checkpoint.dir",
-    "model": "the output path of a training job; by default the data folder's vectors",
+    "model": "the path of a published model; a recommender defaults to the data folder's vectors",
     "k": "the length of each list",
     "rank": "the length of the user and movie vectors",
     "penalty": "the weight of the L2 penalty",
     "steps": "the largest number of gradient steps",
-    "n_features": "the number of measurements between the category and the label",
+    "n_features": "the measurements in a line of a page file; by default as in most lines",
     "recall": "the share of the true matches to find",
     "interval": "keep running and look for new files this often, such as '1 minute'",
     "files_per_batch": "the most files to take in one batch",

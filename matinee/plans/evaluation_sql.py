@@ -40,3 +40,21 @@ MEAN_AVERAGE_PRECISION = f"""
 WITH {_PER_USER}
 SELECT count(uncut) AS n_judged, avg(uncut) AS mean_average_precision FROM per_user
 """
+
+RECOMMENDATION_COVERAGE = f"""
+WITH {FULL_RANKINGS},
+slots AS (SELECT item_id, count(*) AS slots FROM ranked WHERE position <= 10 GROUP BY item_id),
+rated AS (SELECT item_id, count(*) AS rated FROM valid GROUP BY item_id),
+genres AS (SELECT genre::INT AS genre FROM range(-1, 19) numbers(genre)),
+members AS (SELECT genre, item_id FROM genres, movies WHERE genre < 0 OR genre_flags[genre + 1] = 1)
+SELECT genre, count(item_id) AS n_movies, count(features) AS n_modelled,
+       count(slots) AS n_recommended, coalesce(sum(slots), 0)::BIGINT AS n_slots,
+       coalesce(sum(rated), 0)::BIGINT AS n_ratings,
+       n_recommended / nullif(n_movies, 0) AS coverage,
+       n_slots / any_value(all_slots) AS slot_share,
+       n_ratings / any_value(all_ratings) AS rating_share
+FROM genres LEFT JOIN members USING (genre) LEFT JOIN movie_factors USING (item_id)
+            LEFT JOIN slots USING (item_id) LEFT JOIN rated USING (item_id),
+     (SELECT sum(slots) AS all_slots FROM slots), (SELECT sum(rated) AS all_ratings FROM rated)
+GROUP BY genre
+"""

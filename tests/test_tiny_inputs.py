@@ -7,11 +7,7 @@ import pytest
 
 from matinee.cli import JOBS
 from matinee.sources.tables import SCHEMAS
-from tests.helpers import add_rows, ask_duckdb, assert_same_rows, statement_of
-
-ON_A_FOLDER = sorted(
-    name for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters
-)
+from tests.helpers import ON_A_FOLDER, add_rows, ask_duckdb, assert_same_rows, statement_of
 
 _PAGE = ("u", "r", "b", "news", *["1.5"] * 22, "1")
 _NOON = datetime(1998, 6, 1, 12)
