@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.texts import readable
-from matinee.operators.lookup import attach
+from matinee.operators.lookup import fits_broadcast
 from matinee.workspace import materialize
 
 
@@ -29,8 +29,9 @@ def labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max(label).cast("int").alias("label"))
     )
-    texts = documents.select("doc_id", "text")
-    marked = attach(texts, marks, "doc_id", "inner", keys_like=texts)
+    # Unlike a salted join, a plain one lets the filter of a sample reach the scan of the texts.
+    marks = F.broadcast(marks) if fits_broadcast(marks) else marks
+    marked = documents.select("doc_id", "text").join(marks, "doc_id")
     return marked.withColumn("text", readable("text"))
 
 

@@ -20,16 +20,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.hashing import STEP, top_bits
 from matinee.llm.learning import bounded_sample, log_loss, minimise, sigmoid
-from matinee.llm.texts import (
-    SPACE,
-    WORD,
-    Characters,
-    kind_of,
-    map_texts,
-    owners_of,
-    readable,
-    text_chunks,
-)
+from matinee.llm.texts import SPACE, WORD, Characters, kind_of, map_texts, readable, text_chunks
 from matinee.operators.arrays import bounds_of, flat, owners
 from matinee.workspace import materialize
 
@@ -37,29 +28,34 @@ NGRAM_SIZES = (3, 4, 5, 6)
 
 _BITS = 22
 
+# The characters that are hashed at a time, however long a text is.
+_WINDOW = 2**15
+
 # The likelihood-ratio statistic that one n-gram in ten thousand reaches by chance.
 _SIGNIFICANT = 15.1
 
 
 def _ngrams(texts: pa.Array, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the text and the hash cell of every n-gram; cell 0 is for none.
+    """For each window and size, the text and the hash cell of every n-gram; cell 0 is for none.
 
     Case is folded, and whatever is not part of a word reads as a space.
     """
-    characters = Characters(texts)
+    characters, longest = Characters(texts), max(sizes)
     codes = np.where(characters.classify(kind_of) == WORD, characters.codes, SPACE)
-    sizes_with_space = np.diff(characters.starts)
-    text = owners_of(sizes_with_space)
-    room = np.repeat(characters.starts[1:], sizes_with_space) - np.arange(len(text))
-    codes = np.pad(codes, (0, max(sizes)))
-    rolling = np.zeros(len(text), np.uint64)
-    for size in range(1, max(sizes) + 1):
-        rolling += codes[size - 1 : size - 1 + len(text)]
-        rolling *= STEP
-        if size in sizes:
-            cells = top_bits(rolling, _BITS)
-            cells[room < size] = 0
-            yield text, cells
+    # A text owns the space before it, and an n-gram may end on the space after it.
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(characters.starts))
+    n_places = len(owner)
+    codes, owner = np.pad(codes, (0, longest)), np.pad(owner, (0, longest), constant_values=-1)
+    for first in range(0, max(n_places, 1), _WINDOW):
+        last = min(first + _WINDOW, n_places)
+        text, rolling = owner[first:last].astype(np.int64), np.zeros(last - first, np.uint64)
+        for size in range(1, longest + 1):
+            rolling += codes[first + size - 1 : last + size - 1]
+            rolling *= STEP
+            if size in sizes:
+                cells, reach = top_bits(rolling, _BITS), max(size - 2, 0)
+                cells[owner[first + reach : last + reach] != owner[first:last]] = 0
+                yield text, cells
 
 
 def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +112,7 @@ def _present(texts: pa.Array, sizes: Sequence[int], cells: np.ndarray) -> pa.Lis
     found = []
     for text, cell in _ngrams(texts, sizes):
         places = place.take(cell)
-        hits = np.flatnonzero(places)
+        hits = np.flatnonzero(places > 0)
         found.append(text[hits] << _BITS | places[hits])
     text, places = _distinct(found)
     bounds = bounds_of(np.bincount(text, minlength=len(texts)))

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.limits import BROADCAST_BYTES
 from matinee.llm import jobs, learning, quality, toxicity
-from tests.helpers import read_rows
+from tests.helpers import read_rows, shuffled_rows
 from tests.llm import corpora
 
 CLASSIFIERS = [
@@ -103,3 +104,26 @@ def test_minimise_solves_a_badly_scaled_quadratic():
 
     found = learning.minimise(objective, np.zeros(20), max_steps=1_000, tolerance=1e-12)
     assert found == pytest.approx(target, abs=1e-3)
+
+
+def test_ngrams_are_those_of_each_text_alone_wherever_the_windows_end(monkeypatch):
+    def ngrams(texts):
+        found = [set() for _ in texts]
+        for owners, cells in toxicity._ngrams(pa.array(texts), (1, 3, 6)):
+            for owner, cell in zip(owners[cells > 0], cells[cells > 0]):
+                found[owner].add(cell)
+        return found
+
+    texts = ["abcdefgh", "", "x", "ijklm nop"]
+    alone = [ngrams([text])[0] for text in texts]
+    assert [len(cells) for cells in alone] == [9 + 8 + 5, 1, 2 + 1, 9 + 9 + 6]
+    monkeypatch.setattr(toxicity, "_WINDOW", 5)
+    assert ngrams(texts) == alone
+
+
+def test_only_sampled_texts_are_shuffled_when_the_labels_are_many(spark, odd_corpus, settings):
+    settings({BROADCAST_BYTES.setting: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    tables = (jobs.read_table(spark, odd_corpus, name) for name in ("documents", "labels"))
+    sample = learning.bounded_sample(learning.labelled(*tables, "toxic"), 5)
+    # Each of a few exchanges moves the five chosen rows, out of more than 200.
+    assert shuffled_rows(spark, sample.collect) <= 4 * 5
