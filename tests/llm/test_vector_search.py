@@ -12,7 +12,8 @@ from tests.llm.corpora import odd_tables
 
 def recall_of(rows, vectors, query_ids, k):
     """Check the form and scores of a result, and give the share of true matches in it."""
-    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float32).astype(float)
+    ids = np.array(list(vectors))
+    matrix = np.array(list(vectors.values()), np.float32).astype(float)
     assert {row.query_id for row in rows} == set(query_ids)
     hits = 0
     for query in query_ids:
