@@ -163,9 +163,7 @@ def pack_documents(
     """Tokenise documents and pack them: the pieces with their ids and a checksum of those."""
     encoder = WordEncoder.from_file(_vocabulary(tokenizer_file, "byte_bpe_50k.json"))
     tokens = spread(documents).select("doc_id", encoder.encode("text", end_id).alias("ids"))
-    pieces = packing.pack(tokens, packing.most_tokens(documents), capacity, encoder.id_bytes)
-    checksum = packed.checksum("ids", encoder.id_bytes).alias("ids_crc32")
-    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
+    return packing.pack(tokens, packing.most_tokens(documents), capacity, encoder.id_bytes)
 
 
 def packed_pieces(

@@ -50,12 +50,7 @@ def as_array(ids: Column | str, id_bytes: int = 4) -> Column:
     return F.arrow_udf(convert, "array<bigint>")(ids)
 
 
-def checksum(ids: Column | str, id_bytes: int = 4) -> Column:
-    """The CRC-32 of ids as 32-bit integers, which is the same however they are packed."""
-
-    def compute(column: pa.Array) -> pa.Array:
-        values, counts = unpack(column, id_bytes)
-        wide, ends = values.astype("<u4"), pairwise(bounds_of(counts).tolist())
-        return pa.array([zlib.crc32(wide[first:last]) for first, last in ends], pa.int64())
-
-    return F.arrow_udf(compute, "bigint")(ids)
+def checksums(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The CRC-32 of each run of ids as 32-bit integers, the same however they are packed."""
+    wide, ends = values.astype("<u4"), pairwise(bounds_of(counts).tolist())
+    return pa.array([zlib.crc32(wide[first:last]) for first, last in ends], pa.int64())

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.packed import as_binary, unpack
+from matinee.llm.packed import as_binary, checksums, unpack
 
 _PIECES = (
-    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
+    "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, cost double, ids binary"
 )
 
@@ -77,9 +77,9 @@ def pack(
     """Pack rows of ``doc_id`` and packed ``ids`` into sequences of at most ``capacity`` tokens.
 
     Returns a row for each piece: ``doc_id``, its ``start`` and ``length`` in the document,
-    ``doc_tokens``, the ``sequence_id``, its ``offset`` there, its ``cost`` and its ``ids``.
-    Every id lies in exactly one piece, and a sequence's pieces follow each other without gaps.
-    Sequence ids are distinct but not consecutive.
+    ``ids_crc32``, ``doc_tokens``, the ``sequence_id``, its ``offset`` there, its ``cost`` and its
+    ``ids``. Every id lies in exactly one piece, and a sequence's pieces follow each other without
+    gaps. Sequence ids are distinct but not consecutive.
 
     ``n_tokens`` is a bound such as `most_tokens`. It only sets the number of pools, one for
     every ``pool_tokens``, and spares a pass over the tokens. A pool wastes less than one
@@ -98,6 +98,7 @@ def pack(
                 "doc_id": pool["doc_id"].take(piece),
                 "start": pool["start"].to_numpy()[piece] + done,
                 "length": length,
+                "ids_crc32": checksums(ids, length),
                 "doc_tokens": pool["total"].take(piece),
                 "sequence_id": sequence * n_pools + pool["pool"][0].as_py(),
                 "offset": offset,

@@ -1,16 +1,19 @@
 """Token ids from a byte-level BPE file of the ``tokenizers`` library.
 
-The library is slow on running text, and running text is mostly the same words again. Here a
-batch is cut into words, the library encodes each distinct word once, and the ids are put
-back together. The result is what the library gives for the whole text.
+The library is slow on running text, and running text is mostly the same words again. Here the
+texts are cut into words, the library encodes those that the task has not met lately, and the ids
+are put back together. The result is what the library gives for the whole text.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,29 +29,79 @@ from matinee.operators.arrays import bounds_of
 # The bytes with which a white-space character can begin in UTF-8.
 _BLANK_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
-_CHUNK_BYTES = 2**25
-_WORDS_PER_CALL = 512
+_CHUNK_BYTES = 2**22
+_CALL_BYTES = 2**13
 
+# A task forgets the words that it knows when they take more than this.
+_KNOWN_BYTES = 2**24
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut into words, and where each text's words start.
 
-    A word starts at a space or line break that no other white space follows. The tokenizer's
-    own split pattern always starts a match there, whatever came before.
+def _one_of(values: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(values))
+
+
+_IS_SOLID, _IS_LETTER = ~_one_of(_BLANK_LEADS), _one_of(string.ascii_letters.encode())
+
+
+def _fresh_starts(raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Mark each space or line break that its own string continues with no other white space.
+
+    The tokenizer's split pattern always starts a match there, whatever came before.
     """
-    raw, sizes = unpack(texts, 1)
-    text_bounds, solid = bounds_of(sizes), np.ones(256, bool)
-    solid[list(_BLANK_LEADS)] = False
-    is_cut = np.zeros(len(raw) + 1, bool)
+    marks = np.zeros(len(raw) + 1, bool)
     blanks = np.flatnonzero((raw[:-1] == ord(" ")) | (raw[:-1] == ord("\n")))
-    is_cut[blanks] = solid[raw[blanks + 1]]
-    # What follows a text's last byte is another text.
-    is_cut[text_bounds - 1] = False
+    marks[blanks] = _IS_SOLID[raw[blanks + 1]]
+    marks[bounds - 1] = False
+    return marks
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at fresh starts and between a letter and a stop, and each text's first word."""
+    raw, sizes = unpack(texts, 1)
+    text_bounds = bounds_of(sizes)
+    is_cut = _fresh_starts(raw, text_bounds)
+    before_stops = np.flatnonzero((raw[1:] == ord(",")) | (raw[1:] == ord(".")))
+    is_cut[before_stops + 1] = _IS_LETTER[raw[before_stops]]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(raw, np.diff(cuts)), np.searchsorted(cuts, text_bounds)
 
 
+class _KnownWords:
+    """A task's tokenizer, and the words that it has encoded so far."""
+
+    def __init__(self, definition: str, id_bytes: int):
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer, self._kind = tokenizers.Tokenizer.from_str(definition), f"<u{id_bytes}"
+        self._tokenizer.encode_special_tokens = True
+        # A token's name has one character for each of its bytes.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        if self._words.nbytes > _KNOWN_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        coded, n_known = pa.concat_arrays([self._words, words]).dictionary_encode(), len(self._ids)
+        self._ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[n_known:])])
+        self._words = coded.dictionary
+        return self._ids.take(coded.indices[n_known:])
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        """Words with a fresh start go to the library as one string, which is much faster."""
+        raw, sizes = unpack(words, 1)
+        bounds = bounds_of(sizes)
+        begins_run = ~_fresh_starts(raw, bounds)[bounds]
+        begins_run |= np.diff(bounds // _CALL_BYTES, prepend=-1) > 0
+        runs = as_binary(raw, np.diff(bounds[begins_run])).cast(pa.string()).to_pylist()
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([run])[0].ids for run in runs), self._kind)
+        return as_binary(ids, np.diff(np.searchsorted(bounds_of(self._token_sizes[ids]), bounds)))
+
+
 @dataclass(frozen=True)
 class WordEncoder:
     """The definition of a tokenizer. It travels with the tasks, which need no file."""
@@ -82,35 +135,13 @@ class WordEncoder:
 
         A null text has only that id. The string of a special token is ordinary text.
         """
-        kind = f"<u{self.id_bytes}"
 
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # Spark already runs a task on every core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            tokenizer = tokenizers.Tokenizer.from_str(self.definition)
-            tokenizer.encode_special_tokens = True
-            vocabulary, token_sizes = tokenizer.get_vocab(), np.zeros(self.n_ids, np.int64)
-            token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-            def encode_words(words: pa.Array) -> pa.Array:
-                strings, found = words.cast(pa.string()), [np.empty(0, kind)]
-                for first in range(0, len(words), _WORDS_PER_CALL):
-                    some = strings[first : first + _WORDS_PER_CALL].to_pylist()
-                    (encoded,) = tokenizer.encode_batch_fast(
-                        [some], is_pretokenized=True, add_special_tokens=False
-                    )
-                    found.append(np.array(encoded.ids, kind))
-                # A token's name has one character for each of its bytes.
-                ids, word_bounds = np.concatenate(found), bounds_of(unpack(words, 1)[1])
-                id_bounds = np.searchsorted(bounds_of(token_sizes[ids]), word_bounds)
-                return as_binary(ids, np.diff(id_bounds))
-
+            known = _KnownWords(self.definition, self.id_bytes)
             for texts in batches:
                 for rows in chunks(texts, _CHUNK_BYTES):
                     words, text_bounds = _words(texts[rows])
-                    coded = words.dictionary_encode()
-                    by_word = encode_words(coded.dictionary).take(coded.indices)
-                    ids, counts = unpack(by_word, self.id_bytes)
+                    ids, counts = unpack(known.ids_of(words), self.id_bytes)
                     bounds = bounds_of(counts)[text_bounds]
                     yield as_binary(np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1)
 

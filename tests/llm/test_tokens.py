@@ -5,12 +5,13 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matinee.llm import jobs, packed
+from matinee.llm import jobs, packed, word_encoder
 from matinee.llm.byte_bpe import SPLIT_PATTERN, ByteCodec
 from matinee.llm.word_encoder import WordEncoder
 from tests.llm.corpora import AWKWARD_TEXTS, apply
@@ -70,6 +71,16 @@ def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, codec
     assert damaged.select(codec.decode(codec.encode("text"))).first()[0] == "a�b".encode()
 
 
+def test_remembering_and_forgetting_words_changes_no_id(vocabulary, monkeypatch):
+    definition = WordEncoder.from_file(vocabulary("byte_bpe_50k.json")).definition
+    words, _ = word_encoder._words(pa.array([text or "" for text in tricky_texts()]))
+    at_once = word_encoder._KnownWords(definition, 2).ids_of(words)
+    monkeypatch.setattr(word_encoder, "_KNOWN_BYTES", 5_000)
+    known = word_encoder._KnownWords(definition, 2)
+    parts = [known.ids_of(words[first : first + 100]) for first in range(0, len(words), 100)]
+    assert pa.concat_arrays(parts) == at_once
+
+
 def test_encoding_distinct_words_once_changes_no_id(spark, vocabulary):
     path, texts = vocabulary("byte_bpe_50k.json"), tricky_texts()
     encoder, tokenizer = WordEncoder.from_file(path), Tokenizer.from_file(path)
