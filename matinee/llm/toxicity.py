@@ -31,6 +31,9 @@ _BITS = 22
 # The characters that are hashed at a time, however long a text is.
 _WINDOW = 2**15
 
+# Counting sorts all n-grams of a chunk, at over a hundred bytes for each byte of text.
+_COUNTING_BYTES = 2**17
+
 # The likelihood-ratio statistic that one n-gram in ten thousand reaches by chance.
 _SIGNIFICANT = 15.1
 
@@ -68,7 +71,7 @@ def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def _count_texts(sizes: Sequence[int], batches: Iterator[pa.RecordBatch]):
     """How many of a task's clean and toxic texts have an n-gram in each cell."""
     counts = np.zeros(2 << _BITS, np.int32)
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _COUNTING_BYTES):
         found = [text << _BITS | cells for text, cells in _ngrams(chunk["text"], sizes)]
         text, cells = _distinct(found)
         np.add.at(counts, 2 * cells + chunk["label"].to_numpy()[text], np.int32(1))
