@@ -91,7 +91,7 @@ _CELLS = 2**_BITS
 _SMOOTHING = 0.01
 
 # A chunk's memory grows with the number of languages, which therefore share this size.
-_CHUNK_BYTES = 2**24
+_CHUNK_BYTES = 2**23
 
 _RESULT = (
     "struct<lang: string, score: double, "
