@@ -1,11 +1,12 @@
 """Weighted shingle sets and their DartMinHash signatures, for the work inside tasks.
 
 Following Christiani, "DartMinHash: Fast Sketching for Weighted Sets" (2020), every element
-owns a strip of weight, divided into regions of doubling height. Darts fall on each region at
-random times, as a Poisson process seeded by the element and the region alone, so all sets
-see the same darts. A dart hits a set if it lands below the element's weight there. Each dart
-is hashed to one coordinate of the signature, which keeps the earliest hit. Two signatures
-then agree in a coordinate with a probability equal to the sets' weighted Jaccard similarity.
+owns a plane of weight and time. Its weight is divided into regions of doubling height, and each
+region into areas of size 1 along the time. An area holds a Poisson number of darts, seeded by the
+element and the area alone, so all sets see the same darts. A dart hits a set if it lands below
+the element's weight there. Each dart is hashed to one coordinate of the signature, which keeps
+the earliest hit. Two signatures then agree in a coordinate with a probability equal to the sets'
+weighted Jaccard similarity.
 
 Only the first few darts for each coordinate are ever thrown, so a signature of size k costs
 about ``k log k`` darts plus one for each region, not k hashes for each element.
@@ -20,10 +21,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from matinee.llm.hashing import SpanHasher, mix, uniform
+from matinee.llm.hashing import STEP, SpanHasher, mix, top_bits
 from matinee.llm.texts import hashed_tokens, owners_of
 from matinee.operators.arrays import bounds_of, ramps
 
+# The number of darts in an area for each 16-bit draw: the quantiles of a Poisson law of mean 1.
+_N_DARTS = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(count) for count in range(12)]),
+    (np.arange(2**16) + 0.5) / 2**16,
+).astype(np.uint8)
+
+# A dart is a 64-bit hash, read as its place within the area and the coordinate that it is for.
+_DART = np.dtype([("time", "<u4"), ("height", "<u2"), ("coordinate", "<u2")])
+
 
 class WeightedSets(NamedTuple):
     """Consecutive non-empty sets of ``sizes`` distinct elements, each with a positive weight."""
@@ -61,34 +71,48 @@ def shingle_sets(texts: pa.Array, n_words: int) -> WeightedSets:
     return WeightedSets(shingles[firsts[:-1]], np.diff(firsts), sizes)
 
 
+class _Regions(NamedTuple):
+    """Of each region: its set, its seed, its height, and the share of it that the weight covers."""
+
+    owner: np.ndarray
+    seed: np.ndarray
+    height: np.ndarray
+    covered: np.ndarray
+
+    @classmethod
+    def of(cls, sets: WeightedSets) -> _Regions:
+        counts = np.ceil(np.log2(sets.weights + 1)).astype(np.int64)
+        element, level = owners_of(counts), ramps(counts)
+        seed, height = mix(sets.elements[element] ^ mix(level.view(np.uint64))), 1 << level
+        covered = (sets.weights[element] - (height - 1)) / height
+        return cls(owners_of(sets.sizes)[element], seed, height.astype(float), covered)
+
+    def throw(self, start: np.ndarray, end: np.ndarray, earliest: np.ndarray) -> None:
+        """Throw the darts of the areas that begin between each set's two times."""
+        first, last = (np.ceil(time[self.owner] * self.height).astype(int) for time in (start, end))
+        region, area = owners_of(last - first), ramps(last - first, first)
+        seeds = mix(self.seed[region] + STEP * area.view(np.uint64))
+        n_darts = _N_DARTS.take(top_bits(seeds, 16))
+        of_area = owners_of(n_darts)
+        number = np.arange(len(of_area)) - bounds_of(n_darts).take(of_area)
+        darts = mix(seeds.take(of_area) + STEP * number.view(np.uint64)).view(_DART)
+
+        region, size = region.take(of_area), earliest.shape[1]
+        times = (area.take(of_area) + darts["time"] * 2.0**-32) / self.height.take(region)
+        times[darts["height"] * 2.0**-16 >= self.covered.take(region)] = np.inf
+        coordinates = darts["coordinate"] * np.int64(size) >> 16
+        np.minimum.at(earliest.ravel(), self.owner.take(region) * size + coordinates, times)
+
+
 def signatures(sets: WeightedSets, size: int) -> np.ndarray:
     """For each set, a 16-bit fingerprint of the earliest dart in each of ``size`` coordinates."""
-    n_regions = np.ceil(np.log2(sets.weights + 1)).astype(np.int64)
-    element, level = owners_of(n_regions), ramps(n_regions)
-    owner, height = owners_of(sets.sizes)[element], (1 << level).astype(np.float64)
-    covered = (sets.weights[element] - (height - 1)) / height
-    # The next dart of each region, and when it falls.
-    dart = mix(mix(sets.elements[element]) + level.astype(np.uint64))
-    time = -np.log(uniform(dart)) / height
-
-    earliest = np.full(len(sets.sizes) * size, np.inf)
-    winners = np.zeros(len(earliest), np.uint64)
-    # In one period, most sets are hit often enough to fill every coordinate.
-    period = size * (math.log(size) + 2) / sets.totals(sets.weights)
-    waiting, n_periods = np.arange(len(dart)), 0
-    while len(waiting):
-        n_periods += 1
-        due, deadline = waiting, n_periods * period
-        while len(due := due[time[due] <= deadline[owner[due]]]):
-            thrown, when = dart[due], time[due]
-            spot = mix(~thrown)
-            cell = owner[due] * size + (spot % np.uint64(size)).view(np.int64)
-            hit = uniform(spot) < covered[due]
-            np.minimum.at(earliest, cell[hit], when[hit])
-            won = hit & (earliest[cell] == when)
-            winners[cell[won]] = spot[won]
-            dart[due] = following = mix(thrown)
-            time[due] = when - np.log(uniform(following)) / height[due]
-        unfinished = np.isinf(earliest).reshape(-1, size).any(axis=1)
-        waiting = waiting[unfinished[owner[waiting]]]
-    return mix(winners).astype("<u2").reshape(-1, size)
+    regions, earliest = _Regions.of(sets), np.full((len(sets.sizes), size), np.inf)
+    # In one period, a set is hit about once in each coordinate.
+    period = size / sets.totals(sets.weights)
+    start, end = np.zeros_like(period), (math.log(size) + 1) * period
+    while len(regions.owner):
+        regions.throw(start, end, earliest)
+        unsettled = np.flatnonzero((earliest.max(axis=1) > end)[regions.owner])
+        regions = _Regions(*(column.take(unsettled) for column in regions))
+        start, end = end, end + 2 * period
+    return mix(earliest.view(np.uint64)).astype("<u2")

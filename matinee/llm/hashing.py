@@ -25,11 +25,6 @@ def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).view(np.int64)
 
 
-def uniform(hashes: np.ndarray) -> np.ndarray:
-    """Hashes as numbers strictly between 0 and 1."""
-    return (top_bits(hashes, 52) + 0.5) / 2.0**52
-
-
 class SpanHasher:
     """Hashes any span of an array in constant time; equal spans get equal hashes anywhere."""
 

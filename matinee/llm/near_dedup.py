@@ -38,6 +38,9 @@ _TEXT_LOAD = 4_096
 # How many standard deviations a pair's signatures may fall short before it is ruled out.
 _DEVIATIONS = 5
 
+# The text that is signed at a time, so that its darts stay in the processor's cache.
+_SIGNING_BYTES = 2**18
+
 
 class Likeness(NamedTuple):
     """When two texts are near copies, and the bands that look for them.
@@ -264,7 +267,7 @@ def find_classes(
     again and share a verdict. Each side of a tile holds about ``tile_bytes`` of text, or a
     single longer text.
     """
-    signature = map_texts(partial(_sign, likeness), "text", "binary", size=2**22)
+    signature = map_texts(partial(_sign, likeness), "text", "binary", _SIGNING_BYTES)
     load = _TEXT_LOAD + F.coalesce(F.octet_length("text").cast("bigint"), F.lit(0))
     rows = materialize(
         documents.select(
