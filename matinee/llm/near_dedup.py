@@ -125,8 +125,10 @@ def _links(
     texts = documents.select(text_digest(), "text")
     texts = attach(texts, wanted, "digest", "inner", keys_like=rows)
     texts = texts.groupBy("node").agg(readable(F.first("text")).alias("text"))
+    # Screened tiles are very unequal. Ranges give the tasks equal rows, which hashing would not.
     return (
         salted_join(members, texts, ["node"], "inner", keys_like=members)
+        .repartitionByRange("tile")
         .groupBy("tile")
         .applyInArrow(lambda tile: _verify(likeness, tile), "left bigint, right bigint")
     )
