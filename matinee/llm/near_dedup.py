@@ -4,13 +4,14 @@ Distinct texts that agree in a whole band of their signatures share a bucket. A
 hold a third of the corpus, so its pairs are never listed. They are settled in two sweeps:
 
 1. Every bucket elects its best-connected member as a hub, and every text is compared with
-   one hub. That joins groups of near copies with work in proportion to their size.
+   two hubs at most. That joins groups of near copies with work in proportion to their size.
 2. Where a bucket still holds several classes, the members outside its largest class are
-   compared with all others, so that no link depends on the choice of the hub.
+   compared with all others, so that no link depends on the choice of the hub. A crowded
+   bucket first loses the texts that an exact bound rules out (see `crowds`), and signatures
+   rule out most of the rest.
 
-Both sweeps cut their work into tiles of bounded size. In a tile, signatures rule out most
-members; the others' texts are fetched and compared exactly; and only as many links come out
-as it takes to connect them.
+Both sweeps cut their work into tiles of bounded size. In a tile, the texts are compared
+exactly, and only as many links come out as it takes to connect them.
 """
 
 from __future__ import annotations
@@ -21,16 +22,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matinee.llm.components import connected_components
+from matinee.llm.crowds import thin_out
 from matinee.llm.dart_minhash import shingle_sets, signatures
 from matinee.llm.packed import as_binary, unpack
 from matinee.llm.texts import map_texts, readable
 from matinee.llm.verdicts import text_digest
 from matinee.operators.lookup import attach, salted_join
-from matinee.workspace import materialize
+from matinee.workspace import materialize, store
 
 # What a text weighs in a tile besides its bytes, which bounds the number of short texts there.
 _TEXT_LOAD = 4_096
@@ -41,6 +43,8 @@ _DEVIATIONS = 5
 # The text that is signed at a time, so that its darts stay in the processor's cache.
 _SIGNING_BYTES = 2**18
 
+_TILES = "tile bigint, node bigint, component bigint, on_left boolean, on_right boolean"
+
 
 class Likeness(NamedTuple):
     """When two texts are near copies, and the bands that look for them.
@@ -85,7 +89,7 @@ def _screen(likeness: Likeness, tile: pa.Table) -> pa.Table:
         partners = others[close[~by_band[:, :band].all(axis=2).any(axis=1)]]
         needed[partners] = True
         needed[left] |= len(partners) > 0
-    return tile.filter(needed).drop_columns(["signature", "band"])
+    return tile.select(["tile", "node", "component", "on_left", "on_right"]).filter(needed)
 
 
 def _verify(likeness: Likeness, tile: pa.Table) -> pa.Table:
@@ -110,28 +114,34 @@ def _verify(likeness: Likeness, tile: pa.Table) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["left", "right"])
 
 
-def _links(
-    tiles: DataFrame, nodes: DataFrame, documents: DataFrame, rows: DataFrame, likeness: Likeness
+def _by_tile(tiles: DataFrame, details: DataFrame) -> GroupedData:
+    """The tiles with their nodes' details. They are very unequal, so tasks get ranges of them."""
+    rows = salted_join(tiles, details, ["node"], "inner")
+    return rows.repartitionByRange("tile").groupBy("tile")
+
+
+def _screened(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The rows of the tiles that pass `_screen`; each also needs its bucket's ``band``."""
+    signed = _by_tile(tiles, texts.select("node", "signature"))
+    return signed.applyInArrow(lambda tile: _screen(likeness, tile), _TILES)
+
+
+def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The links between ``left`` and ``right`` that `_verify` finds in the tiles."""
+    filled = _by_tile(tiles, texts.select("node", "text"))
+    return filled.applyInArrow(lambda tile: _verify(likeness, tile), "left bigint, right bigint")
+
+
+def _texts_of(
+    members: DataFrame, nodes: DataFrame, documents: DataFrame, rows: DataFrame
 ) -> DataFrame:
-    """The links within tiles of ``tile``, ``node``, ``component``, the two sides and ``band``."""
-    signed = salted_join(tiles, nodes.select("node", "signature"), ["node"], "inner")
-    screened = signed.drop("signature", "band").schema
-    members = materialize(
-        signed.groupBy("tile").applyInArrow(lambda tile: _screen(likeness, tile), screened)
-    )
+    """The ``signature`` and ``text`` of each ``node`` that shares a bucket; no other text moves."""
     wanted = materialize(
-        nodes.select("node", "digest").join(members.select("node").distinct(), "node")
-    )
-    texts = documents.select(text_digest(), "text")
-    texts = attach(texts, wanted, "digest", "inner", keys_like=rows)
-    texts = texts.groupBy("node").agg(readable(F.first("text")).alias("text"))
-    # Screened tiles are very unequal. Ranges give the tasks equal rows, which hashing would not.
-    return (
-        salted_join(members, texts, ["node"], "inner", keys_like=members)
-        .repartitionByRange("tile")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _verify(likeness, tile), "left bigint, right bigint")
+        nodes.select("node", "digest", "signature").join(members.select("node").distinct(), "node")
     )
+    copies = attach(documents.select(text_digest(), "text"), wanted, "digest", "inner", rows)
+    first = F.first("signature").alias("signature"), readable(F.first("text")).alias("text")
+    return store(copies.groupBy("node").agg(*first))
 
 
 def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -156,9 +166,10 @@ def _block(n_blocks: Column) -> Column:
 
 
 def _favourite_hubs(members: DataFrame) -> DataFrame:
-    """For each ``node``, the ``hub`` of most of its buckets, and that hub's ``reach``.
+    """For each ``node``, the ``hub`` of most of its buckets and that of its smallest one.
 
-    A node's reach is the load of all its buckets, and a bucket's hub is its member with the most.
+    A node's ``reach`` is the load of all its buckets, and a bucket's hub is its member with the
+    most. The smallest bucket finds a text's own copies even if it shares a passage with many.
     """
     by_node = members.groupBy("node").agg(
         F.sum("bucket_load").alias("reach"), F.collect_list("bucket").alias("buckets")
@@ -169,15 +180,17 @@ def _favourite_hubs(members: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("reach", "hub")).alias("best"))
         .select("bucket", "best.*")
     )
+    merits = F.col("n_buckets"), -F.col("least_load")
+    choices = (F.max(F.struct(merit.alias("merit"), "reach", "hub")) for merit in merits)
     return (
         attach(members, hubs, "bucket", "inner", keys_like=members)
         .where(F.col("node") != F.col("hub"))
         .repartition("node")
         .groupBy("node", "reach", "hub")
-        .count()
+        .agg(F.count("*").alias("n_buckets"), F.min("bucket_load").alias("least_load"))
         .groupBy("node")
-        .agg(F.max(F.struct("count", "reach", "hub")).alias("best"))
-        .select("node", "best.hub", "best.reach")
+        .agg(F.array(*choices).alias("choices"))
+        .select("node", F.inline("choices"))
     )
 
 
@@ -190,40 +203,57 @@ def _hub_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
         _favourite_hubs(members)
         .select(tile, ends)
         .distinct()
-        .selectExpr("tile", "node", "node AS component", *sides, "0 AS band")
+        .selectExpr("tile", "node", "node AS component", *sides)
     )
 
 
-def _leftover_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """Tiles that pair each bucket's members outside its largest ``component`` with all others."""
+def _unsettled(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """The members of buckets with more than one ``group``, of which ``main`` is the largest.
+
+    It takes ``n_main`` blocks to hold that one, and ``n_other`` to hold the rest.
+    """
     main_load = F.max("load")
     layouts = materialize(
-        members.groupBy("bucket", "component")
+        members.groupBy("bucket", "group")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
         .agg(
-            F.max_by("component", "load").alias("main"),
+            F.max_by("group", "load").alias("main"),
             F.ceil(main_load / tile_bytes).alias("n_main"),
             F.ceil((F.sum("load") - main_load) / tile_bytes).alias("n_other"),
         )
         .where(F.col("n_other") > 0)
     )
-    # The blocks of the largest component are numbered after the others and never meet each other.
-    in_main = F.col("component") == F.col("main")
+    return attach(members, layouts, "bucket", "inner", keys_like=members)
+
+
+def _leftovers(
+    members: DataFrame, texts: DataFrame, likeness: Likeness, tile_bytes: int
+) -> DataFrame:
+    """The `_unsettled` members by class, thinned out wherever the tiles would grow as a square."""
+    unsettled = _unsettled(members.withColumn("group", F.col("component")), tile_bytes)
+    is_crowded, dominant = F.col("n_other") > 1, F.when(F.col("n_main") > 1, F.col("main"))
+    crowd = unsettled.where(is_crowded).select(*members.columns, dominant.alias("dominant"))
+    if crowd.isEmpty():
+        return unsettled
+    hopeful = thin_out(crowd, texts, likeness.shingle_words, likeness.threshold)
+    return unsettled.where(~is_crowded).unionByName(_unsettled(hopeful, tile_bytes))
+
+
+def _leftover_tiles(leftovers: DataFrame) -> DataFrame:
+    """Tiles that pair each bucket's members outside its largest group with all others."""
+    # The blocks of the largest group are numbered after the others and never meet each other.
+    in_main = F.col("group") == F.col("main")
     n_main, n_other = F.col("n_main"), F.col("n_other")
     block = F.when(in_main, n_other + _block(n_main)).otherwise(_block(n_other))
     n_partners, partner = F.when(in_main, n_other).otherwise(n_other + n_main), F.col("partner")
-    return (
-        attach(members, layouts, "bucket", "inner", keys_like=members)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select(
-            F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
-            "node",
-            "component",
-            (block <= partner).alias("on_left"),
-            (block >= partner).alias("on_right"),
-            "band",
-        )
+    return leftovers.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1))).select(
+        F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
+        "node",
+        "component",
+        (block <= partner).alias("on_left"),
+        (block >= partner).alias("on_right"),
+        "band",
     )
 
 
@@ -289,11 +319,12 @@ def find_classes(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links_in = partial(_links, nodes=nodes, documents=documents, rows=rows, likeness=likeness)
-
     members = _bucket_members(nodes, likeness)
-    components = connected_components(links_in(_hub_tiles(members, tile_bytes)))
+    texts = _texts_of(members, nodes, documents, rows)
+    components = connected_components(_links(_hub_tiles(members, tile_bytes), texts, likeness))
+
     members = _with_component(members.select("bucket", "band", "node", "load"), components)
-    leftover_links = links_in(_leftover_tiles(members, tile_bytes))
+    tiles = _leftover_tiles(_leftovers(members, texts, likeness, tile_bytes))
+    leftover_links = _links(_screened(tiles, texts, likeness), texts, likeness)
     components = connected_components(leftover_links.union(components))
     return _verdicts(rows, _with_component(nodes.drop("signature", "load"), components))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -91,18 +92,40 @@ def test_no_link_is_lost_in_crowded_buckets_with_small_tiles_and_no_broadcasts(s
     assert list(expected.values())[-4:] == [88, 88, 90, 91]
 
 
-def test_a_large_group_of_near_copies_takes_work_in_proportion(spark, monkeypatch):
-    links, n_rows = near_dedup._links, []
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows in the tiles of each sweep, filled in as they are made."""
+    counts = []
 
-    def counting(tiles, **others):
-        n_rows.append(tiles.count())
-        return links(tiles, **others)
+    def counting(make, *arguments):
+        tiles = make(*arguments)
+        counts.append(tiles.count())
+        return tiles
 
-    monkeypatch.setattr(near_dedup, "_links", counting)
+    for name in ("_hub_tiles", "_leftover_tiles"):
+        monkeypatch.setattr(near_dedup, name, partial(counting, getattr(near_dedup, name)))
+    return counts
+
+
+def test_a_large_group_of_near_copies_takes_work_in_proportion(spark, tile_rows):
     texts = [" ".join(edited(words("hot", 200), seed, 1)) for seed in range(1_500)]
     found = near_dedup.find_classes(frame(spark, texts)).collect()
     assert {(row.class_id, row.class_size) for row in found} == {(0, 1_500)}
-    assert sum(n_rows) < 3 * len(texts)
+    assert sum(tile_rows) < 3 * len(texts)
+
+
+@pytest.mark.parametrize("fewest_own_words", [14, 8], ids=["none alike", "the shortest alike"])
+def test_texts_that_share_a_passage_are_settled_without_pairing_them_all(
+    spark, tile_rows, fewest_own_words
+):
+    # The passage has 96 shingles, so two texts are alike if they have up to 24 own words in all.
+    counts = [fewest_own_words + text % 30 for text in range(1_500)]
+    endings = [[f"own{text}x{at}" for at in range(count)] for text, count in enumerate(counts)]
+    texts = [" ".join(words("passage", 100) + own) for own in [*endings, endings[9] + ["more"]]]
+    found = near_dedup.find_classes(frame(spark, texts), tile_bytes=100_000).collect()
+    expected = [0 if count + counts[0] <= 24 else text for text, count in enumerate(counts)]
+    assert [row.class_id for row in sorted(found)] == [*expected, 9]
+    assert sum(tile_rows) < 3 * len(texts)
 
 
 def test_awkward_rows_get_their_stated_classes(spark, odd_corpus, odd_documents):
