@@ -35,13 +35,15 @@ def labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return marked.withColumn("text", readable("text"))
 
 
-def bounded_sample(examples: DataFrame, max_rows: int) -> DataFrame:
-    """The examples with the ``max_rows`` lowest hashes of ``doc_id``, each id once.
+def bounded_sample(
+    examples: DataFrame, max_rows: int, key: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The examples with the ``max_rows`` lowest hashes of the ``key`` columns, each key once.
 
-    The hash is kept as ``draw``. The choice is made on the ids alone, so only the chosen
+    The hash is kept as ``draw``. The choice is made on the hashes alone, so only the chosen
     texts are shuffled, and it does not depend on how the rows are partitioned.
     """
-    drawn = examples.withColumn("draw", F.xxhash64("doc_id"))
+    drawn = examples.withColumn("draw", F.xxhash64(*key))
     lowest = drawn.select("draw").distinct().orderBy("draw").limit(max_rows)
     (last,) = lowest.agg(F.max("draw")).first()
     chosen = drawn.where(F.col("draw") <= F.lit(last)).groupBy("draw")

@@ -1,7 +1,7 @@
 """Toxicity: a linear model on character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). Spark counts, over
-all examples, the texts of each class that contain each hashed n-gram. An n-gram's feature
+all examples, the distinct texts of each class that contain each hashed n-gram. Its feature
 is its log-count ratio if a text contains it and 0 if not, so an insult weighs as much in a
 long text as in a short one. Logistic regression on those features then sorts out n-grams
 that overlap or merely keep company with the telling ones.
@@ -37,6 +37,9 @@ _COUNTING_BYTES = 2**17
 # The likelihood-ratio statistic that one n-gram in ten thousand reaches by chance.
 _SIGNIFICANT = 15.1
 
+# The examples whose n-grams are expanded at a time while the weights are fitted.
+_FITTING_ROWS = 512
+
 
 def _ngrams(texts: pa.Array, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each window and size, the text and the hash cell of every n-gram; cell 0 is for none.
@@ -80,10 +83,10 @@ def _count_texts(sizes: Sequence[int], batches: Iterator[pa.RecordBatch]):
     yield pa.record_batch({"cell": cells, "clean": clean[cells], "toxic": toxic[cells]})
 
 
-def _telling_ngrams(examples: DataFrame, sizes: Sequence[int], max_features: int) -> pa.Table:
-    """The ``cell`` and log-count ``ratio`` of the n-grams that best tell the classes apart."""
+def _telling_ngrams(examples: DataFrame, sizes: Sequence[int]) -> pa.Table:
+    """The ``cell`` and log-count ``ratio`` of every n-gram that tells the classes apart."""
     counts = materialize(
-        examples.select("text", "label")
+        examples.distinct()
         .mapInArrow(partial(_count_texts, sizes), "cell int, clean int, toxic int")
         .groupBy("cell")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -101,10 +104,9 @@ def _telling_ngrams(examples: DataFrame, sizes: Sequence[int], max_features: int
     return (
         counts.withColumn("evidence", surprise(toxic, share) + surprise(clean, 1 - share))
         .where(F.col("evidence") >= _SIGNIFICANT)
-        .orderBy(F.desc("evidence"), "cell")
-        .limit(max_features)
         .select("cell", ratio.alias("ratio"))
         .toArrow()
+        .sort_by("cell")
     )
 
 
@@ -149,37 +151,41 @@ class ToxicityModel:
 def fit(
     examples: DataFrame,
     sizes: Sequence[int] = NGRAM_SIZES,
-    max_features: int = 4_096,
     max_examples: int = 20_000,
     penalty: float = 3.0,
 ) -> ToxicityModel:
-    """Train on rows of ``doc_id``, ``text`` and ``label`` (1 for toxic, 0 for clean).
+    """Train on rows of ``text`` and ``label`` (1 for toxic, 0 for clean).
 
-    The ratios count all examples. The model keeps the ``max_features`` n-grams with the
-    strongest evidence, and their weights are fitted, under an L2 ``penalty``, on a sample
+    Copies of a text with the same label are one example, because they add no evidence. The
+    ratios count all examples. The model keeps every n-gram with significant evidence, at most
+    one for each hash cell, and their weights are fitted, under an L2 ``penalty``, on a sample
     of at most ``max_examples`` rows. Rows with another label are ignored. With examples of
     one class every text gets that class, and with none every text scores 0.5.
     """
     sizes = tuple(sizes)
     examples = examples.where(F.col("label").isin(0, 1)).select(
-        "doc_id", readable("text").alias("text"), F.col("label").cast("int")
+        readable("text").alias("text"), F.col("label").cast("int")
     )
-    ngrams = _telling_ngrams(examples, sizes, max_features)
+    ngrams = _telling_ngrams(examples, sizes)
     cells, ratios = ngrams["cell"].to_numpy(), ngrams["ratio"].to_numpy()
 
     present = map_texts(partial(_present, sizes=sizes, cells=cells), "text", "array<int>")
-    sample = bounded_sample(examples, max_examples).select("draw", "label", present.alias("ngrams"))
-    sample = sample.toArrow().sort_by("draw")
-    labels = sample["label"].to_numpy()
-    text, ngram = owners(sample["ngrams"]), flat(sample["ngrams"])
+    sample = bounded_sample(examples, max_examples, key=("text", "label"))
+    sample = sample.select("draw", "label", present.alias("ngrams")).toArrow().sort_by("draw")
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, weights = point[0], point[1:]
-        margins = bias + np.bincount(text, (ratios * weights)[ngram], len(labels))
-        errors = sigmoid(margins) - labels
-        slopes = ratios * np.bincount(ngram, errors[text], len(cells)) + penalty * weights
-        loss = log_loss(margins, labels) + (penalty * weights @ weights + 0.1 * bias**2) / 2
-        return loss, np.append(errors.sum() + 0.1 * bias, slopes)
+        loss = (penalty * weights @ weights + 0.1 * bias**2) / 2
+        terms, slopes = ratios * weights, np.append(0.1 * bias, penalty * weights)
+        for batch in sample.to_batches(_FITTING_ROWS):
+            labels = batch["label"].to_numpy()
+            text, ngram = owners(batch["ngrams"]), flat(batch["ngrams"])
+            margins = bias + np.bincount(text, terms[ngram], len(labels))
+            errors = sigmoid(margins) - labels
+            loss += log_loss(margins, labels)
+            slopes[0] += errors.sum()
+            slopes[1:] += ratios * np.bincount(ngram, errors[text], len(cells))
+        return loss, slopes
 
     point = minimise(objective, np.zeros(len(cells) + 1))
     return ToxicityModel(sizes, cells, ratios, point[1:], float(point[0]))

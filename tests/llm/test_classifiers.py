@@ -61,14 +61,49 @@ def test_an_insult_counts_at_the_end_of_a_very_long_text(spark, odd_corpus):
 
 
 def test_ratios_are_those_of_the_texts_that_contain_an_ngram(spark):
-    texts = ["a a"] * 30 + ["b"] * 90
+    # Each text has an arrow of its own, which makes it distinct and reads as a space.
+    texts = [letter + chr(0x2190 + at) + letter for at, letter in enumerate("a" * 30 + "b" * 90)]
     examples = corpora.frame(spark, texts).withColumn("label", F.expr("int(doc_id < 30)"))
-    # " a " and "a a" are in all 30 toxic texts, and " b " is in all 90 clean ones.
-    share = (60 + 1) / (150 + 2)
-    expected = [np.log(2 / (90 / (1 - share) + 2))] + [np.log((30 / share + 2) / 2)] * 2
+    # " a " and "a a" are in all 30 toxic texts, and " b " and "b b" in all 90 clean ones.
+    share = (60 + 1) / (240 + 2)
+    expected = [np.log(2 / (90 / (1 - share) + 2))] * 2 + [np.log((30 / share + 2) / 2)] * 2
     assert sorted(toxicity.fit(examples, sizes=[3]).ratios) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_copies_in_a_third_of_the_rows_leave_the_toxicity_model_as_it_is(spark, label):
+    def text(seed, toxic):
+        return " ".join(corpora.words(seed, 60) + [corpora.INSULTS[seed % 3]] * toxic)
+
+    def fitted(n_copies):
+        texts = [text(seed, seed % 5 == 0) for seed in range(200)]
+        texts += [text(200, label) + " " + corpora.prose(0, 500, "bb")] * n_copies
+        marks = F.expr(f"if(doc_id < 200, int(doc_id % 5 = 0), {label})")
+        return toxicity.fit(corpora.frame(spark, texts).withColumn("label", marks))
+
+    once, often = fitted(1), fitted(100)
+    assert often.cells.tolist() == once.cells.tolist()
+    assert often.ratios == pytest.approx(once.ratios)
+    assert often.weights == pytest.approx(once.weights)
+    unseen = [text(seed, seed % 2) for seed in range(300, 340)]
+    scores = corpora.apply(spark, unseen, often.score("text"))
+    assert [score >= jobs.TOXIC_FROM for score in scores] == [False, True] * 20
+
+
+def test_every_significant_ngram_is_kept_however_many_there_are(spark):
+    def cells_of(texts):
+        found = toxicity._ngrams(pa.array(texts), toxicity.NGRAM_SIZES)
+        return np.concatenate([cells for _, cells in found])
+
+    passage = " ".join(str(number**3) for number in range(1_000))
+    texts = [f"{passage} {corpora.prose(seed, 5)}" for seed in range(20)]
+    texts += [corpora.prose(seed, 500, "bb") for seed in range(200)]
+    examples = corpora.frame(spark, texts).withColumn("label", F.expr("int(doc_id < 20)"))
+    telling = np.setdiff1d(cells_of([passage]), cells_of(texts[20:]))
+    assert len(telling) > 10_000
+    assert np.isin(telling, toxicity.fit(examples).cells).all()
+
+
 def test_context_vectors_sum_the_index_vectors_of_neighbours_within_a_text():
     texts, bits, width = pa.array(["a b c a", "", "d, a"]), 8, 16
     (found,) = quality._sum_contexts(bits, width, 2, [pa.record_batch({"text": texts})])
