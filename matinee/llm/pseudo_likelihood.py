@@ -2,9 +2,10 @@
 
 A window network predicts each token from the tokens on both sides of it, and a text's score
 is the sum of those conditional log-probabilities (Salazar et al., "Masked Language Model
-Scoring", 2020). Tokens are lower-cased words, runs of symbols and line breaks, each known by
-its hash cell. The commonest tokens have a symbol of the network to themselves; the others
-share symbols and divide a symbol's probability by their counts in the corpus.
+Scoring", 2020). Tokens are lower-cased words, runs of symbols and line breaks. Every token that
+reaches a minimum count has a symbol of the network to itself, so the network grows with the
+corpus. A rarer token is predicted by its ending, whose probability it shares equally with the
+other rare tokens that end alike.
 
 Training is parallel: every task improves a copy of the network on its own texts, and Spark
 averages the copies. A pass is divided into phases of growing size, so that the copies agree
@@ -20,15 +21,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.hashing import top_bits
-from matinee.llm.learning import Adam
-from matinee.llm.texts import hashed_tokens, map_texts, owners_of, readable, text_chunks
-from matinee.llm.window_network import Shape, WindowNetwork
-
-_BITS = 20
+from matinee.llm.texts import map_texts, owners_of, readable, text_chunks
+from matinee.llm.vocabulary import Vocabulary
+from matinee.llm.window_network import Shape, Trainer, WindowNetwork
 
 # The symbol that stands beyond both ends of a text.
 _EDGE = 0
@@ -36,31 +35,22 @@ _EDGE = 0
 # Texts are hashed into 64 lots. Each phase of a pass trains on the lots up to the next number.
 _PHASES = (0, 2, 8, 24, 64)
 
-# What is added to every cell's count, so that a token the corpus lacks is possible.
+# What is added to every entry's count, so that a token the corpus lacks is possible.
 _PRIOR_COUNT = 0.01
 
+# The parameters that travel in one row when copies are averaged, in half precision.
+_BLOCK = 2**14
+
 _SCORING_BATCH = 8_192
 _RESULT = "struct<n_tokens: bigint, log_likelihood: double, unigram_log_likelihood: double>"
 
 
-def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, counts = hashed_tokens(texts)
-    return top_bits(hashes, _BITS), counts
-
-
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2**_BITS, np.int64)
-    for chunk in text_chunks(batches):
-        np.add.at(counts, _cells(chunk["text"])[0], 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells.astype(np.int32), "n": counts[cells]})
-
-
 @dataclass(frozen=True)
 class MaskedModel:
-    """A network, and for each hash cell its symbol and its share of that symbol and of all."""
+    """A network, and for each entry its symbol and one token's share of that symbol and of all."""
 
     network: WindowNetwork
+    vocabulary: Vocabulary
     symbols: np.ndarray
     log_share_of_symbol: np.ndarray
     log_share_of_corpus: np.ndarray
@@ -74,68 +64,85 @@ class MaskedModel:
         """
         return map_texts(self._score, text, _RESULT)
 
-    def windows(self, cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, entries: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the tokens of consecutive texts, the symbols around each and its own."""
-        reach, targets = self.network.reach, self.symbols.take(cells)
-        places = np.arange(len(cells)) + reach * (owners_of(counts) + 1)
-        stream = np.full(len(cells) + reach * (len(counts) + 1), _EDGE, targets.dtype)
+        reach, targets = self.network.reach, self.symbols.take(entries)
+        places = np.arange(len(entries)) + reach * (owners_of(counts) + 1)
+        stream = np.full(len(entries) + reach * (len(counts) + 1), _EDGE, targets.dtype)
         stream[places] = targets
         around = [stream.take(places + gap) for gap in range(-reach, reach + 1) if gap]
         return np.column_stack(around), targets
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        cells, counts = _cells(texts)
-        contexts, targets = self.windows(cells, counts)
-        terms = self.log_share_of_symbol.take(cells)
-        for first in range(0, len(cells), _SCORING_BATCH):
+        entries, counts = self.vocabulary.entries(texts)
+        contexts, targets = self.windows(entries, counts)
+        terms = self.log_share_of_symbol.take(entries)
+        for first in range(0, len(entries), _SCORING_BATCH):
             batch = slice(first, first + _SCORING_BATCH)
             terms[batch] += self.network.log_probabilities(contexts[batch], targets[batch])
         sums = (
             np.bincount(owners_of(counts), values, len(texts)).astype(np.float64)
-            for values in (terms, self.log_share_of_corpus.take(cells))
+            for values in (terms, self.log_share_of_corpus.take(entries))
         )
         names = ["n_tokens", "log_likelihood", "unigram_log_likelihood"]
         return pa.StructArray.from_arrays([counts, *sums], names)
 
 
-def _untrained(texts: DataFrame, shape: Shape) -> MaskedModel:
+def _untrained(texts: DataFrame, shape: Shape, min_count: int) -> MaskedModel:
     """Count all tokens and make a model that predicts by those counts alone."""
-    by_task = texts.mapInArrow(_count_cells, "cell int, n bigint")
-    found = by_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full(2**_BITS, _PRIOR_COUNT)
-    counts[found["cell"].to_numpy()] += found["n"].to_numpy()
-
-    n_symbols = shape.branches**2
-    n_shared = n_symbols // 8
-    rank = 1 + np.argsort(np.argsort(-counts, kind="stable"))
-    symbols = np.where(rank < n_symbols - n_shared, rank, n_symbols - 1 - rank % n_shared)
-    symbol_counts = np.maximum(np.bincount(symbols, counts, n_symbols), _PRIOR_COUNT)
+    vocabulary = Vocabulary.of(texts, min_count)
+    counts, n_distinct = vocabulary.counts + _PRIOR_COUNT, np.maximum(vocabulary.n_distinct, 1)
+    symbols = 1 + np.argsort(np.argsort(-counts, kind="stable"))
+    symbol_counts = np.maximum(np.bincount(symbols, counts, shape.branches**2), _PRIOR_COUNT)
     return MaskedModel(
         WindowNetwork.from_counts(symbol_counts, shape),
-        symbols.astype(np.min_scalar_type(n_symbols)),
-        np.log(counts / symbol_counts[symbols]).astype(np.float32),
-        np.log(counts / counts.sum()).astype(np.float32),
+        vocabulary,
+        symbols.astype(np.int32),
+        -np.log(n_distinct).astype(np.float32),
+        np.log(counts / counts.sum() / n_distinct).astype(np.float32),
     )
 
 
 def _train_copy(
-    model: MaskedModel, rate: float, batch_tokens: int, batches: Iterator[pa.RecordBatch]
+    sent: Broadcast, rate: float, batch_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Train a copy of the network on each of a task's tokens once, and give its parameters."""
-    network = model.network.with_values(model.network.values())
-    optimiser, random, n_tokens = Adam(network), np.random.default_rng(0), 0
+    """Train a copy of the network on each of a task's tokens once, and give its changes."""
+    model = sent.value
+    network = model.network._make(part.copy() for part in model.network)
+    trainer, random, n_tokens = Trainer(network), np.random.default_rng(0), 0
     for chunk in text_chunks(batches, 2**22):
-        contexts, targets = model.windows(*_cells(chunk["text"]))
+        found = [model.vocabulary.entries(piece["text"]) for piece in text_chunks([chunk])]
+        contexts, targets = model.windows(*map(np.concatenate, zip(*found)))
         order = random.permutation(len(targets))
         for first in range(0, len(order), batch_tokens):
             batch = order[first : first + batch_tokens]
-            gradients = network.gradients(contexts.take(batch, axis=0), targets[batch])
-            optimiser.step(gradients, rate * len(batch) / batch_tokens)
+            step = rate * len(batch) / batch_tokens
+            trainer.step(contexts.take(batch, axis=0), targets[batch], step)
         n_tokens += len(targets)
-    if n_tokens:
-        values = network.values()
-        weights = np.full(len(values), n_tokens)
-        yield pa.record_batch({"at": np.arange(len(values)), "value": values, "weight": weights})
+    offset = 0
+    for trained, start in zip(map(np.ravel, network), map(np.ravel, model.network)):
+        for at in range(0, len(start), _BLOCK):
+            change = trained[at : at + _BLOCK] - start[at : at + _BLOCK]
+            if change.any():
+                half = change.astype(np.float16).tobytes()
+                row = {"at": [offset + at], "change": [half], "weight": [n_tokens]}
+                yield pa.record_batch(row)
+        offset += len(start)
+
+
+def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average each parameter of a block over the copies that changed it.
+
+    Copies that never met a token would otherwise water down what the others learned about it.
+    """
+    sums = weights = 0.0
+    for batch in batches:
+        for row in batch.to_pylist():
+            change = np.frombuffer(row["change"], np.float16).astype(np.float64)
+            sums += row["weight"] * change
+            weights += row["weight"] * (change != 0)
+    mean = (sums / np.maximum(weights, 1)).astype(np.float32)
+    yield pa.record_batch({"at": [row["at"]], "change": [mean.tobytes()]})
 
 
 def fit(
@@ -144,26 +151,32 @@ def fit(
     passes: int = 1,
     rate: float = 0.02,
     batch_tokens: int = 4_096,
+    min_count: int = 5,
 ) -> MaskedModel:
     """Train on every token of every ``text`` of the corpus, ``passes`` times.
 
+    Tokens that occur ``min_count`` times or more are learned one by one, the others by ending.
     Repeated texts count again. An empty corpus gives a model under which all tokens are
     equally likely. The weights depend slightly on how the corpus is partitioned.
     """
     texts = corpus.select(readable("text").alias("text"))
-    model = _untrained(texts, shape)
+    model = _untrained(texts, shape, min_count)
     lot = F.pmod(F.xxhash64("text"), F.lit(_PHASES[-1]))
     for phase, (first, last) in enumerate(list(pairwise(_PHASES)) * passes, 1):
-        train = partial(_train_copy, model, rate / phase**0.5, batch_tokens)
+        sent = corpus.sparkSession.sparkContext.broadcast(model)
+        train = partial(_train_copy, sent, rate / phase**0.5, batch_tokens)
         averaged = (
             corpus.where((lot >= first) & (lot < last))
             .select(readable("text").alias("text"))
-            .mapInArrow(train, "at bigint, value float, weight bigint")
+            .mapInArrow(train, "at bigint, change binary, weight bigint")
             .groupBy("at")
-            .agg(F.expr("sum(double(value) * weight) / sum(weight)").alias("value"))
+            .applyInArrow(_mean_change, "at bigint, change binary")
             .toArrow()
         )
-        if len(averaged):
-            values = averaged.sort_by("at")["value"].to_numpy()
-            model = replace(model, network=model.network.with_values(values))
+        sent.destroy()
+        values = model.network.values()
+        for at, block in zip(averaged["at"].to_pylist(), averaged["change"]):
+            change = np.frombuffer(block.as_py(), np.float32)
+            values[at : at + len(change)] += change
+        model = replace(model, network=model.network.with_values(values))
     return model

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from matinee.llm.learning import Adam, sigmoid
 from matinee.operators.arrays import bounds_of
 
+# Most rows of a table are met only a few times, so they start with longer steps than the layers.
+_ROW_RATE = 10
+
 
 class Shape(NamedTuple):
     """The size of a network.
 
-    It sees ``reach`` symbols on each side, each as a vector of ``width`` numbers. It knows
-    ``branches ** 2`` symbols and predicts one in two choices among ``branches``: first its
-    group, then the member of that group.
+    It sees ``reach`` symbols on each side, each as a vector of ``width`` numbers. It predicts
+    a symbol by two choices among ``branches``, a group and then a member of that group. With more
+    than ``branches ** 2`` symbols, the later members are binary trees of as many as it takes.
     """
 
     reach: int = 2
@@ -31,10 +36,77 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
+@lru_cache(maxsize=1)
+def _members(n_symbols: int, branches: int) -> tuple[np.ndarray, np.ndarray]:
+    """The member that holds each symbol, and the first symbol of each member.
+
+    Half the members hold one symbol each. The others share the rest in growing sizes, which
+    makes them about equally likely if the symbols are in the order of their frequency.
+    """
+    n_members = branches**2
+    n_single = n_members // 2
+    growth = np.geomspace(1, n_symbols / n_single, n_members - n_single + 1) - 1
+    firsts = np.arange(n_members + 1)
+    firsts[n_single:] += np.rint((n_symbols - n_members) * growth / growth[-1]).astype(np.int64)
+    members = np.arange(n_members, dtype=np.min_scalar_type(n_members))
+    return np.repeat(members, np.diff(firsts)), firsts
+
+
+def _paths(symbols: np.ndarray, n_symbols: int, branches: int) -> tuple[np.ndarray, list]:
+    """The places of the symbols that lie in a tree, deepest first, and their ways to its root.
+
+    Each step up gives the fork, and the side of it, for the leading places that get that far.
+    """
+    members, firsts = _members(n_symbols, branches)
+    member = members.take(symbols)
+    first, last = firsts.take(member), firsts.take(member + 1)
+    # A tree is numbered as a heap: node n has the children 2n and 2n + 1, and symbols come last.
+    nodes = symbols + last - 2 * first
+    places = np.flatnonzero(nodes > 1)
+    places = places[np.argsort(-np.log2(nodes[places]).astype(np.int8), kind="stable")]
+    nodes, first, steps = nodes[places], first[places], []
+    while len(nodes):
+        parents = nodes >> 1
+        steps.append((first[: len(nodes)] + parents, (nodes & 1).astype(np.int8)))
+        nodes = parents[parents > 1]
+    return places, steps
+
+
+def _with_ones(hidden: np.ndarray) -> np.ndarray:
+    return np.column_stack([hidden, np.ones(len(hidden), hidden.dtype)])
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view with each row as one item, which NumPy moves much faster than number by number."""
+    return table.view(f"V{table.shape[1] * table.itemsize}")
+
+
+class RowGradient(NamedTuple):
+    """The gradient of a table, which is zero outside these distinct rows."""
+
+    rows: np.ndarray
+    slopes: np.ndarray
+
+    @classmethod
+    def summed(cls, rows: np.ndarray, slopes: np.ndarray) -> RowGradient:
+        """Add up the slopes of equal rows."""
+        # Sorting each row with its place in the low bits is faster than an indirect sort.
+        keys = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+        rows, places = keys >> 32, keys & (2**32 - 1)
+        is_first = np.diff(rows, prepend=-1) > 0
+        first, again = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+        sums, at = slopes.take(places.take(first), axis=0), again - np.arange(1, len(again) + 1)
+        for column, more in zip(sums.T, slopes.take(places.take(again), axis=0).T):
+            np.add.at(column, at, more)
+        return cls(rows.take(first), sums)
+
+
 class _Pass(NamedTuple):
     """What a forward pass leaves behind, with the rows sorted by their target's group."""
 
     order: np.ndarray
+    group: np.ndarray
+    member: np.ndarray
     groups: list[tuple[int, slice]]
     inputs: np.ndarray
     hidden: np.ndarray
@@ -43,7 +115,10 @@ class _Pass(NamedTuple):
 
 
 class WindowNetwork(NamedTuple):
-    """Embeddings, one tanh layer over their concatenation, and a softmax in two steps."""
+    """Embeddings, one tanh layer over their concatenation, and a hierarchical softmax.
+
+    A row of ``forks`` holds the weights and then the bias of one binary choice in a tree.
+    """
 
     embeddings: np.ndarray
     hidden_weights: np.ndarray
@@ -52,12 +127,23 @@ class WindowNetwork(NamedTuple):
     group_bias: np.ndarray
     member_weights: np.ndarray
     member_bias: np.ndarray
+    forks: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, shape: Shape) -> WindowNetwork:
-        """A network that, until it is trained, predicts in proportion to positive counts."""
+        """A network that, until it is trained, predicts in proportion to positive counts.
+
+        There must be a count for each symbol, and at least ``branches ** 2`` of them.
+        """
         random, n_inputs = np.random.default_rng(0), 2 * shape.reach * shape.width
-        by_group = counts.reshape(shape.branches, shape.branches)
+        members, _ = _members(len(counts), shape.branches)
+        by_group = np.bincount(members, counts).reshape(shape.branches, shape.branches)
+        symbols, steps = _paths(np.arange(len(counts)), len(counts), shape.branches)
+        by_side = np.zeros((len(counts), 2))
+        for fork, side in steps:
+            np.add.at(by_side.ravel(), 2 * fork + side, counts[symbols[: len(fork)]])
+        forks, used = np.zeros((len(counts), shape.hidden + 1), np.float32), by_side[:, 0] > 0
+        forks[used, -1] = np.log(by_side[used, 1] / by_side[used, 0])
         parts = (
             random.normal(0, 0.3, (len(counts), shape.width)),
             random.normal(0, n_inputs**-0.5, (n_inputs, shape.hidden)),
@@ -66,8 +152,9 @@ class WindowNetwork(NamedTuple):
             np.log(by_group.sum(axis=1) / counts.sum()),
             np.zeros((shape.branches, shape.hidden, shape.branches)),
             np.log(by_group / by_group.sum(axis=1, keepdims=True)),
+            forks,
         )
-        return cls(*(part.astype(np.float32) for part in parts))
+        return cls(*(part.astype(np.float32, copy=False) for part in parts))
 
     @property
     def reach(self) -> int:
@@ -84,7 +171,8 @@ class WindowNetwork(NamedTuple):
         return self._make(piece.reshape(part.shape) for piece, part in zip(pieces, self))
 
     def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> _Pass:
-        group = targets // len(self.group_bias)
+        members, _ = _members(len(self.forks), len(self.group_bias))
+        group, member = np.divmod(members.take(targets), len(self.group_bias))
         order = np.argsort(group, kind="stable")
         ends = pairwise(bounds_of(np.bincount(group)).tolist())
         groups = [(at, slice(first, last)) for at, (first, last) in enumerate(ends) if last > first]
@@ -94,21 +182,32 @@ class WindowNetwork(NamedTuple):
         of_member = self.member_bias.take(group[order], axis=0)
         for at, rows in groups:
             of_member[rows] += hidden[rows] @ self.member_weights[at]
-        return _Pass(order, groups, inputs, hidden, _softmax(of_group), _softmax(of_member))
+        chances = _softmax(of_group), _softmax(of_member)
+        return _Pass(order, group[order], member[order], groups, inputs, hidden, *chances)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target, given its row of surrounding symbols."""
         done, rows = self._forward(contexts, targets), np.arange(len(targets))
-        group, member = np.divmod(targets[done.order], len(self.group_bias))
-        found = np.empty(len(targets), done.hidden.dtype)
-        chances = done.of_group[rows, group], done.of_member[rows, member]
-        found[done.order] = np.log(chances).sum(axis=0)
+        terms = np.log(done.of_group[rows, done.group]) + np.log(done.of_member[rows, done.member])
+        deep, steps = _paths(targets[done.order], len(self.forks), len(self.group_bias))
+        states = _with_ones(done.hidden.take(deep, axis=0))
+        for fork, side in steps:
+            against = (1 - 2 * side) * np.einsum(
+                "ij,ij->i", self.forks.take(fork, axis=0), states[: len(fork)]
+            )
+            terms[deep[: len(fork)]] -= np.maximum(against, 0) + np.log1p(np.exp(-abs(against)))
+        found = np.empty_like(terms)
+        found[done.order] = terms
         return found
 
-    def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> WindowNetwork:
-        """The gradient of the targets' summed negative log-probability."""
-        order, groups, inputs, hidden, group_error, member_error = self._forward(contexts, targets)
-        group, member = np.divmod(targets[order], len(self.group_bias))
+    def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> list:
+        """The gradient of the targets' summed negative log-probability, part by part.
+
+        For the embeddings and the forks it is a `RowGradient`, so the work does not depend on
+        the number of symbols.
+        """
+        done = self._forward(contexts, targets)
+        order, group, member, groups, inputs, hidden, group_error, member_error = done
         group_error[np.arange(len(order)), group] -= 1
         member_error[np.arange(len(order)), member] -= 1
 
@@ -119,11 +218,45 @@ class WindowNetwork(NamedTuple):
             member_weights[at] = hidden[rows].T @ member_error[rows]
             member_bias[at] = ones[rows] @ member_error[rows]
             back[rows] += member_error[rows] @ self.member_weights[at].T
+        forks = self._fork_gradient(hidden, targets[order], back)
         back *= 1 - hidden * hidden
 
-        width = self.embeddings.shape[1]
-        places = contexts.take(order, axis=0).astype(np.int64)[..., None] * width + np.arange(width)
-        embeddings = np.zeros_like(self.embeddings)
-        np.add.at(embeddings.ravel(), places.ravel(), (back @ self.hidden_weights.T).ravel())
+        by_input = (back @ self.hidden_weights.T).reshape(-1, self.embeddings.shape[1])
+        embeddings = RowGradient.summed(contexts.take(order, axis=0).ravel(), by_input)
         layers = inputs.T @ back, ones @ back, hidden.T @ group_error, ones @ group_error
-        return self._make([embeddings, *layers, member_weights, member_bias])
+        return [embeddings, *layers, member_weights, member_bias, forks]
+
+    def _fork_gradient(
+        self, hidden: np.ndarray, targets: np.ndarray, back: np.ndarray
+    ) -> RowGradient:
+        """The gradient of the forks. Their share of the hidden layer's is added to ``back``."""
+        deep, steps = _paths(targets, len(self.forks), len(self.group_bias))
+        states = _with_ones(hidden.take(deep, axis=0))
+        by_state, rows, slopes = np.zeros_like(states), [deep[:0]], [states[:0]]
+        for fork, side in steps:
+            weights, state = self.forks.take(fork, axis=0), states[: len(fork)]
+            error = (sigmoid(np.einsum("ij,ij->i", weights, state)) - side)[:, None]
+            by_state[: len(fork)] += error * weights
+            rows.append(fork)
+            slopes.append(error * state)
+        back[deep] += by_state[:, :-1]
+        return RowGradient.summed(np.concatenate(rows), np.concatenate(slopes))
+
+
+class Trainer:
+    """Improves a network in place: its layers by Adam, the rows of its tables by AdaGrad."""
+
+    def __init__(self, network: WindowNetwork):
+        self._network, self._layers = network, Adam(network[1:-1])
+        self._squares = np.ones((2, len(network.forks)), np.float32)
+
+    def step(self, contexts: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        """Learn from one batch, touching only the rows that it uses."""
+        embeddings, *layers, forks = self._network.gradients(contexts, targets)
+        self._layers.step(layers, rate)
+        tables = self._network.embeddings, self._network.forks
+        for table, squares, (rows, slopes) in zip(tables, self._squares, (embeddings, forks)):
+            seen = squares.take(rows) + np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+            squares[rows] = seen
+            slopes *= (_ROW_RATE * rate / np.sqrt(seen))[:, None]
+            _whole_rows(table).put(rows, _whole_rows(table.take(rows, axis=0) - slopes))

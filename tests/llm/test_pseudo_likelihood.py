@@ -4,10 +4,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matinee.llm import jobs, pseudo_likelihood
-from matinee.llm.window_network import Shape, WindowNetwork
+from matinee.llm.window_network import RowGradient, Shape, WindowNetwork
 from tests.llm.corpora import apply, frame
 
 SMALL = Shape(reach=2, width=8, hidden=16, branches=6)
@@ -24,18 +25,61 @@ def model(spark):
     return pseudo_likelihood.fit(corpus, SMALL, batch_tokens=64)
 
 
-def test_gradients_equal_finite_differences():
+def dense(gradient, part):
+    if not isinstance(gradient, RowGradient):
+        return gradient
+    table = np.zeros_like(part)
+    table[gradient.rows] = gradient.slopes
+    return table
+
+
+@pytest.mark.parametrize("n", [9, 40])
+def test_gradients_equal_finite_differences(n):
     draw = np.random.default_rng(0)
-    start = WindowNetwork.from_counts(np.ones(9), Shape(reach=1, width=2, hidden=3, branches=3))
+    start = WindowNetwork.from_counts(np.ones(n), Shape(reach=1, width=2, hidden=3, branches=3))
     network = start._make(draw.normal(0, 0.5, part.shape) for part in start)
-    contexts, targets = draw.integers(9, size=(30, 2)), draw.integers(9, size=30)
+    contexts, targets = draw.integers(n, size=(30, 2)), draw.integers(n, size=30)
     loss = -network.log_probabilities(contexts, targets).sum()
     for part, gradient in zip(network, network.gradients(contexts, targets)):
         for at in np.ndindex(part.shape):
             part[at] += 1e-6
             slope = (-network.log_probabilities(contexts, targets).sum() - loss) / 1e-6
             part[at] -= 1e-6
-            assert gradient[at] == pytest.approx(slope, abs=1e-3)
+            assert dense(gradient, part)[at] == pytest.approx(slope, abs=1e-3)
+
+
+@pytest.mark.parametrize("n", [36, 37, 5_000])
+def test_any_number_of_symbols_starts_from_its_counts_and_adds_up_to_one(n):
+    draw, counts = np.random.default_rng(0), 1 / np.arange(1, n + 1)
+    start = WindowNetwork.from_counts(counts, SMALL)
+    moved = start._make(draw.normal(0, 0.5, part.shape) for part in start)
+    place = np.tile([0, 3, 5, 7], (n, 1)), np.arange(n)
+    assert np.exp(start.log_probabilities(*place)) == pytest.approx(counts / counts.sum(), rel=1e-4)
+    assert np.exp(moved.log_probabilities(*place)).sum() == pytest.approx(1)
+
+
+def test_a_word_of_the_wrong_language_is_noticed_beyond_the_commonest_thousand(spark):
+    draw = random.Random(0)
+
+    def text(languages):
+        return " ".join(f"{language}{draw.randrange(1_000)}" for language in languages)
+
+    common = " ".join(f"c{number}" for number in range(1_000))
+    texts = [f"{common} {at}" for at in range(150)] + [text(one * 100) for one in "ab" * 1_000]
+    model = pseudo_likelihood.fit(frame(spark, texts).repartition(2), batch_tokens=512)
+    pure, mixed = apply(spark, [text("a" * 600), text("aab" * 200)], model.score("text"))
+    assert pure["log_likelihood"] - pure["unigram_log_likelihood"] > 0.3 * 600
+    assert mixed["log_likelihood"] < mixed["unigram_log_likelihood"]
+
+
+def test_frequent_tokens_have_their_own_symbols_and_rare_ones_those_of_their_endings(spark):
+    texts = ["walking ing"] * 5 + [f"{stem}ing {stem}ung" for stem in "bcdfg"] + ["odd one"]
+    model = pseudo_likelihood._untrained(frame(spark, texts).select("text"), SMALL, min_count=5)
+    entries, _ = model.vocabulary.entries(pa.array(["walking ing bing bung odd zing unseen"]))
+    assert len(set(model.symbols[entries[:5]])) == 5
+    assert entries[5:].tolist() == entries[[2, 4]].tolist()
+    shares = np.exp(model.log_share_of_corpus[entries[:5]])
+    assert shares == pytest.approx(np.array([5, 5, 1, 1, 1]) / 22, rel=0.01)
 
 
 def test_the_probabilities_of_all_tokens_in_one_place_add_up_to_one(model):
