@@ -41,6 +41,15 @@ def plan_of(rows):
 
 def shuffled_rows(spark, action):
     """The number of rows that all stages of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def shuffled_bytes(spark, action):
+    """For each stage of an action, the bytes that it writes to a shuffle."""
+    return [stage.shuffleWriteBytes() for stage in _stages_of(spark, action)]
+
+
+def _stages_of(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured by a test")
     try:
@@ -53,7 +62,7 @@ def shuffled_rows(spark, action):
     stages = {stage for job in jobs for stage in job.stageIds}
     # Spark soon forgets the stages that it skipped.
     ran = filter(tracker.getStageInfo, stages)
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
+    return [store.lastStageAttempt(stage) for stage in ran]
 
 
 def add_rows(data_dir, name, rows, n_files=1):
