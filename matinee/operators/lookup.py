@@ -83,7 +83,8 @@ def attach_both(
     if all(lookup.join is salted_join for lookup in lookups):
         if grid := _grid(first.table, second.table, keys_like.count()):
             return _tiled_join(facts, first, second, grid, how, keys_like)
-    for table, keys, join in lookups:
+    # A broadcast comes last, so that its rows do not travel through the other join's shuffle.
+    for table, keys, join in sorted(lookups, key=lambda lookup: lookup.join is not salted_join):
         facts = join(facts, table, keys, how, keys_like)
     return facts
 
