@@ -202,20 +202,24 @@ class _ItemBlock:
 
     Among equal vectors only the first ``k`` that a query may take can win. Later
     copies are therefore sorted to the end, where most searches never look.
+    The vectors stay in their stored precision and are widened only a piece at a time.
     """
 
     def __init__(self, by_id: pa.Table, ranking: Ranking):
-        vectors = as_matrix(by_id["vector"])
+        vectors = flat(by_id["vector"]).reshape(len(by_id), -1)
         originals = pd.Series(first_copies(vectors))
         copy_no = originals.groupby(originals).cumcount().to_numpy()
         self._id_order = order = np.argsort(copy_no, kind="stable")
         self._ids = by_id["item"].to_numpy()[order]
         self._column_of = pd.Index(self._ids)
         self._vectors, self._copy_no = vectors[order], copy_no[order]
-        self._lengths = np.linalg.norm(self._vectors, axis=1)
+        pieces = np.array_split(self._vectors, math.ceil(len(vectors) / ITEMS_AT_ONCE))
+        lengths = [np.linalg.norm(piece.astype(np.float64), axis=1) for piece in pieces]
+        self._lengths = np.concatenate(lengths)
         self._longest = self._lengths.max() or 1.0
         scale = self._lengths[:, None] if ranking.cosine else self._longest
-        self._coarse = (self._vectors / scale).astype(np.float32)
+        self._coarse = np.empty(vectors.shape, np.float32)
+        np.divide(self._vectors, scale, out=self._coarse, dtype=np.float64)
         self._k, self._cosine, self._resolution = ranking.k, ranking.cosine, ranking.resolution
 
     def best(self, asking: pa.RecordBatch) -> pa.Table:

@@ -113,8 +113,9 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def first_copies(matrix: np.ndarray) -> np.ndarray:
     """For each row, the index of the first row that equals it."""
     as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
-    _, first, group = np.unique(as_bytes, return_index=True, return_inverse=True)
-    return first[group]
+    # Searching through the order copies no row, where `np.unique` would copy them all thrice.
+    order = np.argsort(as_bytes, kind="stable")
+    return order[np.searchsorted(as_bytes, as_bytes, sorter=order)]
 
 
 def pair_dots(
