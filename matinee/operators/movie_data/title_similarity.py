@@ -142,17 +142,18 @@ def _seekers(sets: DataFrame, last_matches: DataFrame, longest: int) -> DataFram
     cosine, and with it the sizes worth looking at.
     """
     bar = F.coalesce(F.col("cosine") - _ROUNDING, F.lit(0.0))
+    last = F.struct("cosine", "other").alias("last")
     entries = (
-        sets.join(last_matches.select("id", "cosine"), "id", "left")
-        .select("id", "size", "terms", bar.alias("bar"), F.size("terms").alias("n_terms"))
-        .select("id", "size", "bar", "n_terms", F.posexplode("terms").alias("at", "term"))
+        sets.join(last_matches.select("id", "cosine", last), "id", "left")
+        .select("id", "size", "terms", bar.alias("bar"), "last", F.size("terms").alias("n_terms"))
+        .select("id", "size", "bar", "last", "n_terms", F.posexplode("terms").alias("at", "term"))
         .withColumn("left", F.col("n_terms") - F.col("at"))
     )
     least_overlap = F.col("bar") ** 2 * F.col("size")
     smallest = F.greatest(least_overlap, F.lit(1.0))
     largest = F.least(F.try_divide(F.col("left") ** 2, least_overlap), F.lit(longest))
     classes = F.explode(F.sequence(_size_class(smallest), _size_class(largest))).alias("size_class")
-    return entries.where(smallest <= largest).select("term", classes, "id", "left", "bar")
+    return entries.where(smallest <= largest).select("term", classes, "id", "left", "bar", "last")
 
 
 def _offers(sets: DataFrame, k: int) -> DataFrame:
@@ -181,7 +182,7 @@ def _meetings(seeking: DataFrame, offered: DataFrame) -> DataFrame:
         offered.withColumns({"from_head": in_head, "seeks": F.lit(False)}),
     ]
     key = F.xxhash64("term", "size_class", "from_head").alias("key")
-    return union_all(entries).select(key, "id", "seeks", "left", "bar")
+    return union_all(entries).select(key, "id", "seeks", "left", "bar", "last")
 
 
 def _size_class(size: Column | str) -> Column:

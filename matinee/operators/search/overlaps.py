@@ -33,7 +33,8 @@ def best_overlaps(sets: DataFrame, entries: DataFrame, k: int) -> DataFrame:
 
     ``sets`` has a unique ``id``, a ``size`` and ``terms``. ``entries`` is materialized and has
     ``key``, ``id``, ``seeks`` (else it offers), ``left``, the most terms that the set can share
-    with one that it meets there, and for a seeker the ``bar`` that a cosine must reach. Returns
+    with one that it meets there, and for a seeker the ``bar`` that a cosine must reach and its
+    ``last`` match so far (``cosine`` and ``other``), which is null if it has too few. Returns
     ``id``, ``size``, ``other``, ``other_size`` and the exact ``overlap``; pairs may repeat.
     """
     spark, seeks = sets.sparkSession, F.col("seeks")
@@ -58,9 +59,12 @@ def best_overlaps(sets: DataFrame, entries: DataFrame, k: int) -> DataFrame:
         .groupBy("id", F.pmod("tile", F.lit(n_tasks)).cast("int").alias("task"))
         .agg(
             F.zeroifnull(F.max("bar")).alias("bar"),
+            F.coalesce(F.max("last.cosine"), F.lit(-1.0)).alias("last_cosine"),
+            F.zeroifnull(F.max("last.other")).alias("last_id"),
             F.collect_list(F.struct("tile", "seeks", "left")).alias("entries"),
         )
-        .select("id", "task", "bar", "entries.tile", "entries.seeks", "entries.left")
+        .select("*", "entries.tile", "entries.seeks", "entries.left")
+        .drop("entries")
         .join(sets, "id")
         .repartitionById(n_tasks, "task")
         .groupBy("task")
@@ -94,6 +98,8 @@ class _Sets:
 
     def __init__(self, rows: pa.Table):
         self.ids, self.sizes, self.bars = (rows[name].to_numpy() for name in ("id", "size", "bar"))
+        self._last_cosines = rows["last_cosine"].to_numpy()
+        self._last_ids = rows["last_id"].to_numpy()
         terms = pc.list_flatten(rows["terms"]).combine_chunks().dictionary_encode()
         self._terms, self._n_distinct = terms.indices.to_numpy(), len(terms.dictionary)
         self.n_terms = pc.list_value_length(rows["terms"]).to_numpy()
@@ -107,7 +113,10 @@ class _Sets:
         """Of distinct pairs, each seeker's ``k`` best that reach its bar."""
         overlap = self._overlaps(seeker, other)
         cosines = self.cosines(seeker, other, overlap)
-        good = np.flatnonzero(cosines >= self.bars[seeker])
+        # Many pairs only tie with the last match so far, and lose to its smaller id.
+        may_win = cosines > self._last_cosines[seeker]
+        may_win |= self.ids[other] <= self._last_ids[seeker]
+        good = np.flatnonzero(may_win & (cosines >= self.bars[seeker]))
         compared = np.floor(cosines[good] * 10**COSINE_DECIMALS + 0.5)
         good = good[np.lexsort((self.ids[other[good]], -compared, seeker[good]))]
         good = good[place_in_run(seeker[good]) < k]
