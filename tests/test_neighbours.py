@@ -5,10 +5,13 @@ from collections import defaultdict
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matinee.limits import TILE_VECTORS
+from matinee.operators.arrays import as_lists
 from matinee.operators.movie_data import title_similarity
+from matinee.operators.recommender import positions
 from matinee.operators.recommender.factor_model import FactorModel
 from matinee.operators.recommender.positions import count_ahead
 from matinee.operators.search import neighbours
@@ -121,6 +124,47 @@ def test_positions_in_the_whole_ranking_equal_brute_force(spark, settings, kind)
     }
 
 
+def _check_positions_in_a_large_tile(users, movies, chance):
+    users, movies = (vectors.astype(np.float32).astype(float) for vectors in (users, movies))
+    rows = np.repeat(np.arange(len(users)), chance.integers(1, 30, len(users)))
+    hits = chance.integers(len(movies), size=len(rows))
+    # Every fifth movie lies in another tile.
+    ids = np.flatnonzero(np.arange(len(movies)) % 5)
+    block = positions._MovieBlock(pa.table({"item": ids, "vector": as_lists(movies[ids])}))
+    scores = sum(np.outer(left, right) for left, right in zip(users.T, movies.T))
+    rivals, own = scores[rows][:, ids], scores[rows, hits]
+    is_ahead = (rivals > own[:, None]) | ((rivals == own[:, None]) & (ids < hits[:, None]))
+    assert block.count_ahead(users, rows, hits, own).tolist() == is_ahead.sum(axis=1).tolist()
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_positions_in_a_large_tile_equal_brute_force(kind):
+    chance = np.random.default_rng(9)
+    users, movies = (_awkward(kind, chance, count) for count in (40, 10_000))
+    _check_positions_in_a_large_tile(users, movies, chance)
+
+
+def test_hits_from_other_tiles_may_be_longer_than_all_movies_of_a_tile():
+    chance = np.random.default_rng(11)
+    users, movies = chance.normal(size=(40, 2)), chance.normal(size=(10_000, 2))
+    movies[::5] *= 1_000
+    _check_positions_in_a_large_tile(users, movies, chance)
+
+
+def test_a_few_hits_are_placed_without_sorting_all_scores(monkeypatch):
+    chance, sort, sizes = np.random.default_rng(10), np.sort, []
+
+    def measured_sort(values, **options):
+        sizes.append(values.size)
+        return sort(values, **options)
+
+    monkeypatch.setattr(np, "sort", measured_sort)
+    users, distinct = chance.normal(size=(40, 50)), chance.normal(size=(6_000, 50))
+    movies = np.vstack([distinct, distinct, distinct * chance.normal(1, 1e-7, distinct.shape)])
+    _check_positions_in_a_large_tile(users, movies, chance)
+    assert 0 < sum(sizes) < len(users) * len(movies) / 10
+
+
 @pytest.mark.parametrize(("tail_terms", "n_words"), [(8, 40), (2, 12), (3, 600)])
 def test_nearest_titles_equal_brute_force(spark, tmp_path, monkeypatch, tail_terms, n_words):
     monkeypatch.setattr(title_similarity, "TAIL_TERMS", tail_terms)
