@@ -23,13 +23,19 @@ _OTHER = -1
 _HELD_COUNTS = 2**19
 
 
-def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The 64-bit keys of every token and of its ending, and the number of tokens in each text."""
-    characters = Characters(texts)
-    starts, ends, bounds = characters.runs(characters.classify(kind_of))
-    hasher = SpanHasher(characters.codes)
-    endings = mix(hasher(np.maximum(starts, ends - _ENDING_CHARACTERS), ends))
-    return hasher(starts, ends), endings, np.diff(bounds)
+class _Tokens:
+    """The tokens of several texts: their 64-bit ``keys``, and their ``counts`` in each text."""
+
+    def __init__(self, texts: pa.Array):
+        characters = Characters(texts)
+        self._starts, self._ends, bounds = characters.runs(characters.classify(kind_of))
+        self._hasher = SpanHasher(characters.codes)
+        self.keys, self.counts = self._hasher(self._starts, self._ends), np.diff(bounds)
+
+    def endings(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The keys of the endings of the chosen tokens."""
+        starts, ends = self._starts[chosen], self._ends[chosen]
+        return mix(self._hasher(np.maximum(starts, ends - _ENDING_CHARACTERS), ends))
 
 
 def _summed(counts: pa.Table) -> pa.Table:
@@ -41,8 +47,9 @@ def _summed(counts: pa.Table) -> pa.Table:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for chunk in text_chunks(batches):
-        tokens, endings = (keys.view(np.int64) for keys in _keys(chunk["text"])[:2])
-        found = pa.table({"token": tokens, "ending": endings, "n": np.ones_like(tokens)})
+        tokens = _Tokens(chunk["text"])
+        keys, endings = tokens.keys.view(np.int64), tokens.endings().view(np.int64)
+        found = pa.table({"token": keys, "ending": endings, "n": np.ones_like(keys)})
         held.append(_summed(found))
         if sum(map(len, held)) >= _HELD_COUNTS:
             yield from _summed(pa.concat_tables(held)).to_batches()
@@ -89,11 +96,11 @@ class Vocabulary(NamedTuple):
 
     def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The entry of every token, and the number of tokens in each text."""
-        tokens, endings, counts = _keys(texts)
-        entries = self._find(tokens)
+        tokens = _Tokens(texts)
+        entries = self._find(tokens.keys)
         rare = np.flatnonzero(entries == len(self.keys) - 1)
-        entries[rare] = self._find(endings[rare])
-        return entries, counts
+        entries[rare] = self._find(tokens.endings(rare))
+        return entries, tokens.counts
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         at = self.starts.take(top_bits(keys, len(self.keys).bit_length())).astype(np.int64)

@@ -29,11 +29,32 @@ class Shape(NamedTuple):
     branches: int = 32
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each row into probabilities, in place. Clipping keeps single precision finite."""
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentiate in place, and give the factor that turns each row into probabilities.
+
+    Clipping keeps single precision finite.
+    """
     np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-    logits *= (1 / (logits @ np.ones(logits.shape[1], logits.dtype)))[:, None]
-    return logits
+    return logits, 1 / (logits @ np.ones(logits.shape[1], logits.dtype))
+
+
+def _cells(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat index of one column in each row."""
+    return np.arange(0, matrix.size, matrix.shape[1]) + columns
+
+
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability of each row's chosen column. The logits are used up."""
+    odds, scale = _odds(logits)
+    return np.log(odds.take(_cells(odds, chosen)) * scale)
+
+
+def _softmax_error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Turn each row into probabilities, less 1 in its chosen column, in place."""
+    errors, scale = _odds(logits)
+    errors *= scale[:, None]
+    errors.ravel()[_cells(errors, chosen)] -= 1
+    return errors
 
 
 @lru_cache(maxsize=1)
@@ -72,10 +93,6 @@ def _paths(symbols: np.ndarray, n_symbols: int, branches: int) -> tuple[np.ndarr
     return places, steps
 
 
-def _with_ones(hidden: np.ndarray) -> np.ndarray:
-    return np.column_stack([hidden, np.ones(len(hidden), hidden.dtype)])
-
-
 def _whole_rows(table: np.ndarray) -> np.ndarray:
     """A view with each row as one item, which NumPy moves much faster than number by number."""
     return table.view(f"V{table.shape[1] * table.itemsize}")
@@ -88,28 +105,36 @@ class RowGradient(NamedTuple):
     slopes: np.ndarray
 
     @classmethod
-    def summed(cls, rows: np.ndarray, slopes: np.ndarray) -> RowGradient:
-        """Add up the slopes of equal rows."""
-        # Sorting each row with its place in the low bits is faster than an indirect sort.
-        keys = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
-        rows, places = keys >> 32, keys & (2**32 - 1)
-        is_first = np.diff(rows, prepend=-1) > 0
-        first, again = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-        sums, at = slopes.take(places.take(first), axis=0), again - np.arange(1, len(again) + 1)
-        for column, more in zip(sums.T, slopes.take(places.take(again), axis=0).T):
+    def summed(cls, rows: np.ndarray, slopes: np.ndarray, n_rows: int) -> RowGradient:
+        """Add up the slopes of equal rows of a table with ``n_rows``."""
+        # Written backwards, each row's slot keeps the place where it first occurs, without a sort.
+        places, slots = np.arange(len(rows), dtype=np.int32), np.empty(n_rows, np.int32)
+        slots.put(rows[::-1], places[::-1])
+        earliest = slots.take(rows)
+        first, again = np.flatnonzero(earliest == places), np.flatnonzero(earliest != places)
+        numbers = np.empty(len(rows), np.intp)
+        numbers[first] = np.arange(len(first))
+        sums, at = slopes.take(first, axis=0), numbers.take(earliest.take(again))
+        for column, more in zip(sums.T, slopes.take(again, axis=0).T):
             np.add.at(column, at, more)
         return cls(rows.take(first), sums)
 
 
 class _Pass(NamedTuple):
-    """What a forward pass leaves behind, with the rows sorted by their target's group."""
+    """What a forward pass leaves behind, with the rows sorted by their target's group.
+
+    ``states`` is ``hidden`` with a column of ones, so that a product with it adds a bias too.
+    The last two are logits.
+    """
 
     order: np.ndarray
     group: np.ndarray
     member: np.ndarray
     groups: list[tuple[int, slice]]
+    contexts: np.ndarray
     inputs: np.ndarray
     hidden: np.ndarray
+    states: np.ndarray
     of_group: np.ndarray
     of_member: np.ndarray
 
@@ -176,26 +201,32 @@ class WindowNetwork(NamedTuple):
         order = np.argsort(group, kind="stable")
         ends = pairwise(bounds_of(np.bincount(group)).tolist())
         groups = [(at, slice(first, last)) for at, (first, last) in enumerate(ends) if last > first]
-        inputs = self.embeddings.take(contexts.take(order, axis=0), axis=0).reshape(len(order), -1)
-        hidden = np.tanh(inputs @ self.hidden_weights + self.hidden_bias)
-        of_group = hidden @ self.group_weights + self.group_bias
-        of_member = self.member_bias.take(group[order], axis=0)
+        contexts = contexts.take(order, axis=0).astype(np.intp, copy=False)
+        inputs = self.embeddings.take(contexts, axis=0).reshape(len(order), -1)
+        hidden = inputs @ self.hidden_weights
+        hidden += self.hidden_bias
+        states = np.empty((len(order), hidden.shape[1] + 1), hidden.dtype)
+        states[:, :-1], states[:, -1] = np.tanh(hidden, out=hidden), 1
+        of_group = states @ np.vstack([self.group_weights, self.group_bias])
+        of_member = np.empty_like(of_group)
+        by_group = np.concatenate([self.member_weights, self.member_bias[:, None]], axis=1)
         for at, rows in groups:
-            of_member[rows] += hidden[rows] @ self.member_weights[at]
-        chances = _softmax(of_group), _softmax(of_member)
-        return _Pass(order, group[order], member[order], groups, inputs, hidden, *chances)
+            np.matmul(states[rows], by_group[at], out=of_member[rows])
+        layers = contexts, inputs, hidden, states, of_group, of_member
+        return _Pass(order, group.take(order), member.take(order), groups, *layers)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target, given its row of surrounding symbols."""
-        done, rows = self._forward(contexts, targets), np.arange(len(targets))
-        terms = np.log(done.of_group[rows, done.group]) + np.log(done.of_member[rows, done.member])
+        done = self._forward(contexts, targets)
+        terms = _log_softmax(done.of_group, done.group) + _log_softmax(done.of_member, done.member)
         deep, steps = _paths(targets[done.order], len(self.forks), len(self.group_bias))
-        states = _with_ones(done.hidden.take(deep, axis=0))
+        states, of_deep = done.states.take(deep, axis=0), terms.take(deep)
         for fork, side in steps:
             against = (1 - 2 * side) * np.einsum(
                 "ij,ij->i", self.forks.take(fork, axis=0), states[: len(fork)]
             )
-            terms[deep[: len(fork)]] -= np.maximum(against, 0) + np.log1p(np.exp(-abs(against)))
+            of_deep[: len(fork)] -= np.maximum(against, 0) + np.log1p(np.exp(-abs(against)))
+        terms[deep] = of_deep
         found = np.empty_like(terms)
         found[done.order] = terms
         return found
@@ -207,40 +238,46 @@ class WindowNetwork(NamedTuple):
         the number of symbols.
         """
         done = self._forward(contexts, targets)
-        order, group, member, groups, inputs, hidden, group_error, member_error = done
-        group_error[np.arange(len(order)), group] -= 1
-        member_error[np.arange(len(order)), member] -= 1
+        order, groups, inputs, hidden = done.order, done.groups, done.inputs, done.hidden
+        group_error = _softmax_error(done.of_group, done.group)
+        member_error = _softmax_error(done.of_member, done.member)
 
         ones, back = np.ones(len(order), hidden.dtype), group_error @ self.group_weights.T
         member_weights = np.zeros_like(self.member_weights)
         member_bias = np.zeros_like(self.member_bias)
+        by_member = np.empty_like(back)
         for at, rows in groups:
-            member_weights[at] = hidden[rows].T @ member_error[rows]
-            member_bias[at] = ones[rows] @ member_error[rows]
-            back[rows] += member_error[rows] @ self.member_weights[at].T
-        forks = self._fork_gradient(hidden, targets[order], back)
+            error = member_error[rows]
+            np.matmul(hidden[rows].T, error, out=member_weights[at])
+            np.matmul(ones[rows], error, out=member_bias[at])
+            np.matmul(error, self.member_weights[at].T, out=by_member[rows])
+        back += by_member
+        forks = self._fork_gradient(done.states, targets.take(order), back)
         back *= 1 - hidden * hidden
 
         by_input = (back @ self.hidden_weights.T).reshape(-1, self.embeddings.shape[1])
-        embeddings = RowGradient.summed(contexts.take(order, axis=0).ravel(), by_input)
+        embeddings = RowGradient.summed(done.contexts.ravel(), by_input, len(self.embeddings))
         layers = inputs.T @ back, ones @ back, hidden.T @ group_error, ones @ group_error
         return [embeddings, *layers, member_weights, member_bias, forks]
 
     def _fork_gradient(
-        self, hidden: np.ndarray, targets: np.ndarray, back: np.ndarray
+        self, states: np.ndarray, targets: np.ndarray, back: np.ndarray
     ) -> RowGradient:
         """The gradient of the forks. Their share of the hidden layer's is added to ``back``."""
         deep, steps = _paths(targets, len(self.forks), len(self.group_bias))
-        states = _with_ones(hidden.take(deep, axis=0))
-        by_state, rows, slopes = np.zeros_like(states), [deep[:0]], [states[:0]]
+        states = states.take(deep, axis=0)
+        rows = np.concatenate([deep[:0], *(fork for fork, _ in steps)])
+        by_state, slopes, first = np.zeros_like(states), self.forks.take(rows, axis=0), 0
         for fork, side in steps:
-            weights, state = self.forks.take(fork, axis=0), states[: len(fork)]
-            error = (sigmoid(np.einsum("ij,ij->i", weights, state)) - side)[:, None]
-            by_state[: len(fork)] += error * weights
-            rows.append(fork)
-            slopes.append(error * state)
-        back[deep] += by_state[:, :-1]
-        return RowGradient.summed(np.concatenate(rows), np.concatenate(slopes))
+            # A step's slopes take the place of its weights once those have been used.
+            weights, state = slopes[first : first + len(fork)], states[: len(fork)]
+            error = sigmoid(np.einsum("ij,ij->i", weights, state)) - side
+            weights *= error[:, None]
+            by_state[: len(fork)] += weights
+            np.multiply(error[:, None], state, out=weights)
+            first += len(fork)
+        _whole_rows(back).put(deep, _whole_rows(back.take(deep, axis=0) + by_state[:, :-1]))
+        return RowGradient.summed(rows, slopes, len(self.forks))
 
 
 class Trainer:
@@ -259,4 +296,5 @@ class Trainer:
             seen = squares.take(rows) + np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
             squares[rows] = seen
             slopes *= (_ROW_RATE * rate / np.sqrt(seen))[:, None]
-            _whole_rows(table).put(rows, _whole_rows(table.take(rows, axis=0) - slopes))
+            np.subtract(table.take(rows, axis=0), slopes, out=slopes)
+            _whole_rows(table).put(rows, _whole_rows(slopes))

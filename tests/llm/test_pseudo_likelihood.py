@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from matinee.llm import jobs, pseudo_likelihood
+from matinee.llm.hashing import SpanHasher
 from matinee.llm.window_network import RowGradient, Shape, WindowNetwork
 from tests.llm.corpora import apply, frame
 
@@ -82,6 +83,29 @@ def test_frequent_tokens_have_their_own_symbols_and_rare_ones_those_of_their_end
     assert shares == pytest.approx(np.array([5, 5, 1, 1, 1]) / 22, rel=0.01)
 
 
+def test_only_the_endings_of_unknown_tokens_are_hashed(model, monkeypatch):
+    hash_spans, n_spans = SpanHasher.__call__, []
+
+    def counted(hasher, starts, ends):
+        n_spans.append(len(starts))
+        return hash_spans(hasher, starts, ends)
+
+    monkeypatch.setattr(SpanHasher, "__call__", counted)
+    model.vocabulary.entries(pa.array([counting(0, 100), "never seen"]))
+    assert n_spans == [102, 2]
+
+
+def test_the_slopes_of_equal_rows_are_added_in_order_without_sorting(monkeypatch):
+    draw, expected = np.random.default_rng(0), np.zeros((300, 3), np.float32)
+    rows, slopes = draw.integers(300, size=1_000), draw.standard_normal((1_000, 3), np.float32)
+    np.add.at(expected, rows, slopes)
+    with monkeypatch.context() as patch:
+        patch.delattr(np, "sort")
+        gradient = RowGradient.summed(rows, slopes, len(expected))
+    assert sorted(gradient.rows) == sorted(set(rows))
+    assert np.array_equal(dense(gradient, expected), expected)
+
+
 def test_the_probabilities_of_all_tokens_in_one_place_add_up_to_one(model):
     symbols = np.arange(SMALL.branches**2)
     by_symbol = model.network.log_probabilities(np.tile([0, 3, 5, 7], (len(symbols), 1)), symbols)
