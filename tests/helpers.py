@@ -49,6 +49,14 @@ def shuffled_bytes(spark, action):
     return [stage.shuffleWriteBytes() for stage in _stages_of(spark, action)]
 
 
+def written_bytes(spark, action):
+    """The bytes that all stages of an action shuffle, spill and write to files."""
+    return sum(
+        stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()
+        for stage in _stages_of(spark, action)
+    )
+
+
 def _stages_of(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured by a test")
