@@ -37,3 +37,7 @@ def _recommend(spark, count, n_seen=0):
 
 def test_recommending_moves_bytes_in_proportion(spark):
     assert _recommend(spark, 2_400) < 6 * _recommend(spark, 600)
+
+
+def test_recommending_unseen_movies_moves_bytes_in_proportion(spark):
+    assert _recommend(spark, 2_400, n_seen=3) < 6 * _recommend(spark, 600, n_seen=3)
