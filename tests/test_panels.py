@@ -7,6 +7,7 @@ import pytest
 from matinee.limits import TILE_VECTORS
 from matinee.operators.arrays import as_lists
 from matinee.operators.recommender.factor_model import FactorModel
+from matinee.operators.search import neighbours
 from tests.helpers import written_bytes
 
 K = 2
@@ -41,3 +42,21 @@ def test_recommending_moves_bytes_in_proportion(spark):
 
 def test_recommending_unseen_movies_moves_bytes_in_proportion(spark):
     assert _recommend(spark, 2_400, n_seen=3) < 6 * _recommend(spark, 600, n_seen=3)
+
+
+def test_passing_over_seen_movies_moves_no_vector_again(spark):
+    count, vector_bytes = 1_200, 200
+    assert _recommend(spark, count, n_seen=3) - _recommend(spark, count) < count * vector_bytes
+
+
+def test_matches_to_merge_do_not_grow_with_the_blocks_of_movies(spark, monkeypatch):
+    count, merge, sizes = 2_400, neighbours.first_rows, []
+
+    def measured_merge(matches, *order):
+        sizes.append(matches.count())
+        return merge(matches, *order)
+
+    monkeypatch.setattr(neighbours, "first_rows", measured_merge)
+    _recommend(spark, count, n_seen=3)
+    # One list from the longest movies, and one from each core's panel of the other fifteen blocks.
+    assert 0 < max(sizes) <= 3 * K * count
