recommendation_coverage: skip movies that cannot enter a user's list

Symptom: The exact top-ten search scored nearly every user against every movie, so its CPU grew with the product of the two.
Evidence: With ten times the rows, Python CPU rose from 0.25 to 4.13 s and total CPU from 0.85 to 7.87 s. A profile puts most of the Python time in the matrix product.
Fix: Users are batched by direction and meet the most promising movies first. A user skips the movies whose exact score ceiling is below their list so far. Lists and scores are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 587 -> 635 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 12951 -> 3237 s, shuffle 6.65 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 639 -> 100 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1040 -> 510 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -45,6 +45,11 @@ def ramps(counts: np.ndarray, starts: np.ndarray | int = 0) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def in_pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Consecutive pieces of ``size`` values; the last may have fewer."""
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
 def groups_of(keys: np.ndarray) -> list[np.ndarray]:
     """The indexes of the entries, grouped by equal key."""
     order = np.argsort(keys, kind="stable")

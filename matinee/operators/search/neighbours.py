@@ -5,6 +5,9 @@ it. The longest band gives every query a bar, the score of its last match so far
 the product of the two lengths, so a query skips the bands that cannot reach its bar (Teflioudi et
 al., "LEMP", 2015). All later bands pass a query in the same few panels, each of which raises the
 bar as it goes and returns only its best matches.
+
+Within a block, queries are batched by direction, and each scores only the items whose ceiling
+(see `bounds`) reaches its matches so far.
 """
 
 from __future__ import annotations
@@ -25,9 +28,10 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import norm
 from matinee.limits import TILE_VECTORS
-from matinee.operators.arrays import as_matrix, bounds_of, flat, owners
+from matinee.operators.arrays import as_matrix, bounds_of, flat, in_pieces, owners
 from matinee.operators.lookup import attach
 from matinee.operators.ordering import first_rows
+from matinee.operators.search.bounds import ScoreBounds, order_by_direction
 from matinee.operators.search.tiles import (
     Panels,
     Tiling,
@@ -49,6 +53,12 @@ COSINE_DECIMALS = 9
 QUERIES_AT_ONCE = 512
 ITEMS_AT_ONCE = 512
 
+# Up to so many pieces of queries form a batch, which shares the work of ordering the items.
+_PIECES_PER_BATCH = 4
+
+# A batch that has gathered more candidates than this for each match ranks them before it goes on.
+_CANDIDATES_PER_MATCH = 8
+
 MATCHES = "id bigint, position int, match_id bigint, score double"
 
 # Far more than the rounding error of a product of two lengths.
@@ -76,6 +86,16 @@ class Ranking(NamedTuple):
         """How far apart two scores can be and still tie."""
         return 10.0**-COSINE_DECIMALS if self.cosine or self.rounded else 0.0
 
+    @property
+    def batch_size(self) -> int:
+        """How many queries are searched together: fewer if their lists are long."""
+        return QUERIES_AT_ONCE * max(1, _PIECES_PER_BATCH // self.weight)
+
+    @property
+    def weight(self) -> int:
+        """The room that a query's matches take, in vectors."""
+        return math.ceil(self.k / _MATCHES_PER_VECTOR)
+
     def compared(self, scores: np.ndarray) -> np.ndarray:
         """The values by which scores are ordered."""
         return np.round(scores, COSINE_DECIMALS) + 0.0 if self.resolution else scores
@@ -216,8 +236,13 @@ def _best_in_tile(queries: pa.Table, offered: pa.Table, ranking: Ranking) -> pa.
     if not len(queries) or not len(offered):
         return pa.table({})
     items = _ItemBlock(offered.sort_by("item"), ranking)
-    parts = queries.combine_chunks().to_batches(QUERIES_AT_ONCE)
-    return pa.concat_tables(map(items.best, parts)).combine_chunks()
+    (asking,) = queries.combine_chunks().to_batches()
+    batches = in_pieces(_search_order(asking["features"], ranking), ranking.batch_size)
+    return pa.concat_tables(items.best(asking.take(rows)) for rows in batches).combine_chunks()
+
+
+def _search_order(features: pa.ListArray, ranking: Ranking) -> np.ndarray:
+    return order_by_direction(flat(features).reshape(len(features), -1), ranking.batch_size)
 
 
 def _match_in_panels(
@@ -234,8 +259,7 @@ def _match_in_panels(
     """
     n_queries, n_items = size
     own = ranking._replace(k=max(1, min(ranking.k, n_items)))
-    weight = math.ceil(own.k / _MATCHES_PER_VECTOR)
-    panels = Panels(queries.sparkSession, weight * n_queries, n_items)
+    panels = Panels(queries.sparkSession, own.weight * n_queries, n_items)
     asking = queries.select("id", "features", "bar", F.lit(_QUERIES_TURN).alias("turn"))
     rows = [
         panels.spread_queries(asking, "id"),
@@ -273,6 +297,7 @@ class _QueryBlock:
     def __init__(self, queries: pa.Table, excluded: pa.Table, ranking: Ranking):
         self._ids, self._features = (queries[name].combine_chunks() for name in ("id", "features"))
         self._lengths = np.linalg.norm(as_matrix(self._features), axis=1)
+        self._order = _search_order(self._features, ranking)
         self._bars = queries["bar"].to_numpy().copy()
         rows = pc.index_in(excluded["id"], self._ids)
         own = pa.table({"row": rows, "item": excluded["match_id"]}).drop_null().sort_by("row")
@@ -284,9 +309,8 @@ class _QueryBlock:
 
     def meet(self, items: _ItemBlock) -> None:
         """Search a block for the queries whose bar it may reach."""
-        hopeful = np.flatnonzero(~(items.ceilings(self._lengths) < self._bars))
-        for start in range(0, len(hopeful), QUERIES_AT_ONCE):
-            rows = hopeful[start : start + QUERIES_AT_ONCE]
+        is_hopeful = ~(items.ceilings(self._lengths) < self._bars)
+        for rows in in_pieces(self._order[is_hopeful[self._order]], self._ranking.batch_size):
             columns = [rows, self._features.take(rows), self._bars[rows], self._barred.take(rows)]
             self._keep(items.best(pa.record_batch(columns, ["id", "features", "bar", "barred"])))
 
@@ -321,19 +345,17 @@ class _QueryBlock:
 class _ItemBlock:
     """The items of a tile.
 
-    Among equal vectors only the first ``k`` that a query may take can win. Later
-    copies are therefore sorted to the end, where most searches never look.
+    Among equal vectors only the first ``k`` that a query may take can win. The
+    copies are therefore numbered, and most searches never look at the later ones.
     The vectors stay in their stored precision and are widened only a piece at a time.
     """
 
     def __init__(self, by_id: pa.Table, ranking: Ranking):
-        vectors = flat(by_id["vector"]).reshape(len(by_id), -1)
+        self._vectors = vectors = flat(by_id["vector"]).reshape(len(by_id), -1)
         originals = pd.Series(first_copies(vectors))
-        copy_no = originals.groupby(originals).cumcount().to_numpy()
-        self._id_order = order = np.argsort(copy_no, kind="stable")
-        self._ids = by_id["item"].to_numpy()[order]
+        self._copy_no = originals.groupby(originals).cumcount().to_numpy()
+        self._ids = by_id["item"].to_numpy()
         self._column_of = pd.Index(self._ids)
-        self._vectors, self._copy_no = vectors[order], copy_no[order]
         pieces = np.array_split(self._vectors, math.ceil(len(vectors) / ITEMS_AT_ONCE))
         lengths = [np.linalg.norm(piece.astype(np.float64), axis=1) for piece in pieces]
         self._lengths = np.concatenate(lengths)
@@ -341,6 +363,7 @@ class _ItemBlock:
         scale = self._lengths[:, None] if ranking.cosine else self._longest
         self._coarse = np.empty(vectors.shape, np.float32)
         np.divide(self._vectors, scale, out=self._coarse, dtype=np.float64)
+        self._bounds = ScoreBounds(self._coarse)
         self._k, self._cosine, self._resolution = ranking.k, ranking.cosine, ranking.resolution
         self._compared = ranking.compared
 
@@ -351,83 +374,157 @@ class _ItemBlock:
 
     def best(self, asking: pa.RecordBatch) -> pa.Table:
         """Screen the items in single precision, then rank the few survivors exactly."""
-        queries = as_matrix(asking["features"])
+        queries, bars = as_matrix(asking["features"]), asking["bar"].to_numpy()
         barred_rows, barred_columns = self._locate(asking["barred"])
         copies_needed = self._k + np.bincount(barred_rows, minlength=len(queries))
-        n_items = np.searchsorted(self._copy_no, copies_needed.max())
-        rows, columns = self._screen(queries, n_items, barred_rows, barred_columns)
-        can_win = self._copy_no[columns] < copies_needed[rows]
-        rows, columns = rows[can_win], columns[can_win]
+        needed = np.flatnonzero(self._copy_no < copies_needed.max())
+        rows = columns = np.empty(0, np.int64)
+        for found_rows, found in self._screen(queries, bars, needed, barred_rows, barred_columns):
+            can_win = self._copy_no[found] < copies_needed[found_rows]
+            rows, columns = np.append(rows, found_rows[can_win]), np.append(columns, found[can_win])
+            rows, columns, scores = self._rank(queries, bars, rows, columns)
+        return pa.table(
+            {
+                "id": asking["id"].take(rows),
+                "position": place_in_run(rows).astype(np.int32) + 1,
+                "match_id": self._ids[columns],
+                "score": scores,
+                "compared": self._compared(scores),
+            }
+        )
 
+    def _rank(
+        self, queries: np.ndarray, bars: np.ndarray, rows: np.ndarray, columns: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's best ``k`` of these pairs that reach its bar, in order and with scores."""
         scores = pair_dots(queries, rows, self._vectors, columns)
         if self._cosine:
             scores = scores / (np.linalg.norm(queries, axis=1)[rows] * self._lengths[columns])
         compared = self._compared(scores)
         order = np.lexsort((self._ids[columns], -compared, rows))
-        order = order[compared[order] >= asking["bar"].to_numpy()[rows[order]]]
-        positions = place_in_run(rows[order]).astype(np.int32) + 1
-        best = order[positions <= self._k]
-        return pa.table(
-            {
-                "id": asking["id"].take(rows[best]),
-                "position": positions[positions <= self._k],
-                "match_id": self._ids[columns[best]],
-                "score": scores[best],
-                "compared": compared[best],
-            }
-        )
+        order = order[compared[order] >= bars[rows[order]]]
+        best = order[place_in_run(rows[order]) < self._k]
+        return rows[best], columns[best], scores[best]
 
     def _locate(self, id_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each listed id that is in this block, and its column, sorted by column."""
+        """The row of each listed id that is in this block, and its column."""
         rows, columns = owners(id_lists), self._column_of.get_indexer(flat(id_lists))
-        order = np.argsort(columns)[np.count_nonzero(columns < 0) :]
-        return rows[order], columns[order]
+        return rows[columns >= 0], columns[columns >= 0]
 
-    def _screening_error(self, queries: np.ndarray) -> np.ndarray:
-        """How far below another a coarse score can lie and still belong to a tie or a win."""
+    def _start_screening(self, queries: np.ndarray, bars: np.ndarray) -> _Candidates:
+        """No candidates yet, and the queries' bars on the scale of the coarse scores.
+
+        The error is how far below another a coarse score can lie and still tie or win.
+        """
         units = np.linalg.norm(queries, axis=1) * self._longest
+        bars = np.where(units > 0, bars - self._resolution, -np.inf)
         units = np.where((units > 0) & (not self._cosine), units, 1.0)
         ties = np.minimum(self._resolution / units, 2).astype(np.float32)
-        return ties + 2 * (queries.shape[1] + 2) * np.finfo(np.float32).eps
+        error = ties + 2 * (queries.shape[1] + 2) * np.finfo(np.float32).eps
+        return _Candidates(self._k, bars / units, error)
 
     def _screen(
-        self, queries: np.ndarray, n_items: int, barred_rows: np.ndarray, barred_columns: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and one of the first ``n_items`` that may be among its best ``k``.
-
-        Scores are made in pieces that fit the processor's cache, and cut into runs. At
-        least ``k`` items reach the ``k``-th highest of the runs' maxima, so whatever falls
-        short of that by more than the error of single precision is out. Nothing is sorted.
+        self,
+        queries: np.ndarray,
+        bars: np.ndarray,
+        needed: np.ndarray,
+        barred_rows: np.ndarray,
+        barred_columns: np.ndarray,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a query and a ``needed`` item that may be among its best ``k``.
+
+        Scores are made in pieces that fit the processor's cache, the most promising first, and a
+        query skips those whose ceiling is below its floor. The pairs come in one lot, or in
+        several if near ties would let them pile up.
         """
-        directions = np.ascontiguousarray(unit_rows(queries).T, np.float32)
-        zero_queries = np.flatnonzero(~queries.any(axis=1))
-        error = self._screening_error(queries)
-        run_length = max(1, min(n_items, ITEMS_AT_ONCE) // max(32, 2 * self._k))
-        floor = np.full(len(queries), np.finfo(np.float32).min)
-        maxima, kept = [np.tile(floor, (self._k, 1))], []
-        for piece, start in enumerate(range(0, n_items, ITEMS_AT_ONCE), 1):
-            end = min(start + ITEMS_AT_ONCE, n_items)
-            scores = self._coarse[start:end] @ directions
-            # A zero query ties with every item, so its best are those with the smallest ids.
-            scores[:, zero_queries] = -self._id_order[start:end, None]
-            barred = slice(*np.searchsorted(barred_columns, [start, end]))
-            scores[barred_columns[barred] - start, barred_rows[barred]] = -np.inf
-            if padding := -len(scores) % run_length:
-                scores = np.pad(scores, ((0, padding), (0, 0)), constant_values=-np.inf)
-
-            runs = scores.reshape(-1, run_length, len(queries))
-            highest = runs.max(axis=1)
-            # The floor rises ever more slowly. Late pieces therefore count as a single run, and
-            # the floor is worked out anew only when the number of pieces has doubled.
-            maxima.append(highest if piece <= self._k else highest.max(axis=0, keepdims=True))
-            if piece.bit_count() == 1 or end == n_items:
-                maxima = [np.partition(np.concatenate(maxima), -self._k, axis=0)[-self._k :]]
-                floor = np.maximum(maxima[0][0] - error, floor)
-            run_numbers, rows = np.divmod(np.flatnonzero(highest >= floor), len(queries))
-            values = runs[run_numbers, :, rows]
-            hits, offsets = np.nonzero(values >= floor[rows, None])
-            columns = start + run_numbers[hits] * run_length + offsets
-            kept.append((rows[hits], columns, values[hits, offsets]))
-        rows, columns, values = map(np.concatenate, zip(*kept))
-        survives = values >= floor[rows]
+        directions, is_zero = unit_rows(queries), ~queries.any(axis=1)
+        order, ceilings = self._bounds.best_first(directions, needed, ITEMS_AT_ONCE)
+        directions = directions.astype(np.float32)
+        barred = _Barred(barred_rows, barred_columns, order, len(self._ids))
+        candidates = self._start_screening(queries, bars)
+        for start, ceiling in zip(range(0, len(order), ITEMS_AT_ONCE), ceilings):
+            hopeful = np.flatnonzero(~(ceiling < candidates.floor) | is_zero)
+            if not len(hopeful):
+                continue
+            columns = order[start : start + ITEMS_AT_ONCE]
+            piece = self._coarse.take(columns, axis=0)
+            for rows in in_pieces(hopeful, QUERIES_AT_ONCE):
+                scores = piece @ directions.take(rows, axis=0).T
+                # A zero query ties with every item, so its best are those with the smallest ids.
+                scores[:, is_zero[rows]] = -columns[:, None]
+                barred.strike(scores, start, rows)
+                candidates.add(scores, columns, rows)
+                if candidates.are_many():
+                    yield candidates.take()
+        yield candidates.take()
+
+
+class _Barred:
+    """The excluded pairs of a batch, by the place of their item in the order of the search."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, order: np.ndarray, n_items: int):
+        place_of = np.full(n_items, n_items)
+        place_of[order] = np.arange(len(order))
+        by_place = np.argsort(place_of[columns])
+        self._rows, self._places = rows[by_place], place_of[columns[by_place]]
+
+    def strike(self, scores: np.ndarray, start: int, rows: np.ndarray) -> None:
+        """Strike them from the scores of the items from ``start`` on with the ascending rows."""
+        first, end = np.searchsorted(self._places, [start, start + len(scores)])
+        if first < end:
+            at = np.searchsorted(rows, self._rows[first:end])
+            is_scored = rows.take(at, mode="clip") == self._rows[first:end]
+            scores[self._places[first:end][is_scored] - start, at[is_scored]] = -np.inf
+
+
+class _Candidates:
+    """The pairs of a batch whose coarse score has reached their query's rising floor.
+
+    Scores are dealt into runs. At least ``k`` items reach the ``k``-th highest of the runs'
+    maxima, so whatever falls short of that or of the bar by more than the ``error`` is out.
+    """
+
+    def __init__(self, k: int, bars: np.ndarray, error: np.ndarray):
+        single = np.finfo(np.float32)
+        self._k, self._error = k, error
+        self.floor = np.clip(bars - error, single.min, single.max).astype(np.float32)
+        self._maxima = np.full((len(bars), k), single.min)
+        self._clear()
+
+    def _clear(self) -> None:
+        self._kept = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+        self._count = 0
+
+    def add(self, scores: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> None:
+        """Take in the scores of the items in ``columns`` (down) with those ``rows`` (across)."""
+        k, floor = self._k, self.floor
+        run_length = max(1, len(scores) // max(32, 2 * k))
+        if padding := -len(scores) % run_length:
+            scores = np.pad(scores, ((0, padding), (0, 0)), constant_values=-np.inf)
+        runs = scores.reshape(run_length, -1, len(rows))
+        highest = runs.max(axis=0)
+
+        reached = np.flatnonzero(highest.max(axis=0) >= floor[rows])
+        if not len(reached):
+            return
+        rows, highest = rows[reached], highest.T[reached]
+        self._maxima[rows] = np.partition(np.hstack([self._maxima[rows], highest]), -k)[:, -k:]
+        floor[rows] = np.maximum(self._maxima[rows, 0] - self._error[rows], floor[rows])
+
+        at, run_numbers = np.nonzero(highest >= floor[rows, None])
+        values = runs[:, run_numbers, reached[at]]
+        offsets, hits = np.nonzero(values >= floor[rows[at]])
+        places = offsets * runs.shape[1] + run_numbers[hits]
+        self._kept.append((rows[at[hits]], columns[places], values[offsets, hits]))
+        self._count += len(hits)
+
+    def are_many(self) -> bool:
+        """Whether so many pairs have gathered that they should be taken."""
+        return self._count > _CANDIDATES_PER_MATCH * self._maxima.size
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hand over the rows and the columns of the pairs that reach the floor as it stands now."""
+        rows, columns, values = map(np.concatenate, zip(*self._kept))
+        self._clear()
+        survives = values >= self.floor[rows]
         return rows[survives], columns[survives]
