recommend_unseen: send seen movies to the search many pairs to a row

Symptom: Every seen pair of user and movie travelled to the search as a wide row of its own, and was sorted and regrouped there.
Evidence: The search stage read 2,564,645 rows, of which 246,000 were vectors, and took 6 of the job's 10 JVM CPU seconds.
Fix: Pairs are grouped by their search task before the shuffle, into id lists of bounded length. The task hands them to its users, so the per-user aggregation is gone. The recommendations are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1004 -> 683 s, shuffle 1.39 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 303 -> 192 MB; at 6 GB of input CPU 16092 -> 4608 s, shuffle 10.84 -> 10.05 GB, spill 4.81 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 645 -> 118 s, peak JVM execution memory of a task 948 -> 507 MB; with hot keys, at 1 GB of input CPU 1066 -> 724 s, shuffle 1.24 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 269 -> 159 MB.

@@ -33,6 +33,7 @@ from matinee.operators.lookup import attach
 from matinee.operators.ordering import first_rows
 from matinee.operators.search.bounds import ScoreBounds, order_by_direction
 from matinee.operators.search.tiles import (
+    BUNDLES,
     Panels,
     Tiling,
     Turns,
@@ -42,6 +43,7 @@ from matinee.operators.search.tiles import (
     pair_dots,
     place_in_run,
     unit_rows,
+    without_null_lists,
 )
 from matinee.operators.stacking import union_all
 from matinee.workspace import materialize, side_by_side
@@ -66,7 +68,6 @@ _LENGTH_MARGIN = 1 + 1e-9
 
 # A panel gets the excluded pairs first, then the queries, and then the items by band.
 _PAIRS_TURN, _QUERIES_TURN = -2, -1
-_PAIRS = pa.schema({"id": pa.int64(), "match_id": pa.int64()})
 
 # So many matches take about the room of a vector. Panels hold fewer queries with longer lists.
 _MATCHES_PER_VECTOR = 16
@@ -212,24 +213,34 @@ def _match(
     """The best matches within each tile."""
     asking = tiling.spread_queries(queries.withColumn("bar", F.lit(-math.inf)), "id")
     if excluded is None:
-        asking = asking.withColumn("barred", F.array().cast("array<bigint>"))
+        asking = tiling.gather(asking.withColumn("barred", F.array().cast("array<bigint>")))
+        search = partial(_best_in_tile, ranking=ranking)
     else:
-        mixed = union_all([asking, tiling.place_pairs(excluded, "id", "match_id")])
-        asking = (
-            tiling.gather(mixed)
-            .groupBy("tile", "id")
-            .agg(
-                F.first("features", ignorenulls=True).alias("features"),
-                F.max("bar").alias("bar"),
-                F.collect_list("match_id").alias("barred"),
-            )
-            .where(F.col("features").isNotNull())
-        )
+        bundles = tiling.place_pairs(excluded, "id", "match_id")
+        mixed = union_all([asking.where(F.col("features").isNotNull()), bundles])
+        asking = without_null_lists(tiling.gather(mixed))
+        search = partial(_best_allowed_in_tile, ranking=ranking)
     items = items.withColumnsRenamed({"id": "item", "features": "vector"})
-    offered = tiling.spread_items(items, "item")
-    search, rows = partial(_best_in_tile, ranking=ranking), f"{MATCHES}, compared double"
-    gathered = tiling.gather(asking) if excluded is None else asking
-    return on_tiles(gathered, tiling.gather(offered), search, rows)
+    offered = tiling.gather(tiling.spread_items(items, "item"))
+    return on_tiles(asking, offered, search, f"{MATCHES}, compared double")
+
+
+def _best_allowed_in_tile(mixed: pa.Table, offered: pa.Table, ranking: Ranking) -> pa.Table:
+    """`_best_in_tile`, once for each id, for queries mixed with bundles of excluded pairs."""
+    queries = mixed.select(["id", "features", "bar"]).filter(mixed["bar"].is_valid())
+    ids = pc.unique(queries["id"])
+    queries = queries.take(pc.index_in(ids, queries["id"]))
+    queries = queries.append_column("barred", _barred_lists(ids, mixed))
+    return _best_in_tile(queries, offered, ranking)
+
+
+def _barred_lists(ids: pa.Array, bundles: pa.Table) -> pa.ListArray:
+    """For each query id, the items that the bundles pair with it."""
+    query_ids, item_ids = (pc.list_flatten(bundles[name]) for name in BUNDLES.names)
+    pairs = pa.table({"row": pc.index_in(query_ids, ids), "item": item_ids})
+    own = pairs.drop_null().sort_by("row")
+    bounds = bounds_of(np.bincount(own["row"].to_numpy(), minlength=len(ids)))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), own["item"].to_numpy())
 
 
 def _best_in_tile(queries: pa.Table, offered: pa.Table, ranking: Ranking) -> pa.Table:
@@ -266,8 +277,8 @@ def _match_in_panels(
         panels.spread_items(items.withColumnRenamed("cell", "turn"), "id"),
     ]
     if excluded is not None:
-        pairs = excluded.select(*_PAIRS.names, F.lit(_PAIRS_TURN).alias("turn"))
-        rows.append(panels.place_pairs(pairs, *_PAIRS.names))
+        bundles = panels.place_pairs(excluded, "id", "match_id")
+        rows.append(bundles.withColumn("turn", F.lit(_PAIRS_TURN)))
     search = partial(_best_in_panel, ranking=own)
     matches = panels.on_panels(union_all(rows), search, f"{MATCHES}, compared double")
     if earlier is not None:
@@ -276,10 +287,10 @@ def _match_in_panels(
 
 
 def _best_in_panel(turns: Turns, ranking: Ranking) -> Iterator[pa.Table]:
-    excluded, held = _PAIRS.empty_table(), []
+    excluded, held = BUNDLES.empty_table(), []
     for turn, blocks in turns:
         if turn == _PAIRS_TURN:
-            excluded = pa.concat_tables(blocks).select(_PAIRS.names).combine_chunks()
+            excluded = pa.concat_tables(blocks)
         elif turn == _QUERIES_TURN:
             held = [_QueryBlock(block, excluded, ranking) for block in blocks]
         else:
@@ -299,10 +310,7 @@ class _QueryBlock:
         self._lengths = np.linalg.norm(as_matrix(self._features), axis=1)
         self._order = _search_order(self._features, ranking)
         self._bars = queries["bar"].to_numpy().copy()
-        rows = pc.index_in(excluded["id"], self._ids)
-        own = pa.table({"row": rows, "item": excluded["match_id"]}).drop_null().sort_by("row")
-        bounds = bounds_of(np.bincount(own["row"].to_numpy(), minlength=len(queries)))
-        self._barred = pa.ListArray.from_arrays(bounds.astype(np.int32), own["item"].to_numpy())
+        self._barred = _barred_lists(self._ids, excluded)
         self._match_ids = np.zeros((len(queries), ranking.k), np.int64)
         self._scores = np.full(self._match_ids.shape, np.nan)
         self._ranking = ranking

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.literals import constant
 from matinee.limits import TILE_VECTORS
-from matinee.operators.arrays import runs_of
+from matinee.operators.arrays import bounds_of, runs_of
 from matinee.workspace import side_by_side, task_count
 
 MAX_TASKS = 200_000
@@ -34,6 +34,9 @@ _PAIRS_AT_ONCE = 4_096
 _HELD_BLOCKS = 8
 _PASSING_BLOCKS = 16
 
+# Pairs of a query and an item travel many to a row, as two parallel lists.
+BUNDLES = pa.schema({"query_ids": pa.list_(pa.int64()), "item_ids": pa.list_(pa.int64())})
+
 # The rows of a panel: each turn with its blocks.
 Turns = Iterator[tuple[int, Iterator[pa.Table]]]
 
@@ -42,7 +45,7 @@ class Tiling:
     """The tiles for cells of given sizes, each a pair (number of queries, number of items)."""
 
     def __init__(self, spark: SparkSession, cells: Sequence[tuple[float, float]]):
-        block = TILE_VECTORS.of(spark)
+        self._block = block = TILE_VECTORS.of(spark)
         widths = [max(1, math.ceil(n_items / block)) for _, n_items in cells]
         all_queries = max(1.0, sum(n_queries for n_queries, _ in cells))
         smallest = _SMALLEST_QUERY_BLOCK * min(max(widths), 32)
@@ -91,8 +94,20 @@ class Tiling:
         return items.withColumn("tile", F.explode(tiles)).drop("cell")
 
     def place_pairs(self, pairs: DataFrame, query_key: str, item_key: str) -> DataFrame:
-        """Send each pair of a query and an item to the one tile where the two meet."""
-        return pairs.withColumn("tile", self._tile(self._row(query_key), self._column(item_key)))
+        """Send each pair of a query and an item to the one tile where the two meet, in `BUNDLES`.
+
+        Pairs far outnumber vectors, and a row for each would be most of what a tile's task sorts.
+        """
+        size = self._block
+        placed = pairs.select(
+            self._tile(self._row(query_key), self._column(item_key)).alias("tile"),
+            F.col(query_key).cast("bigint").alias("query"),
+            F.col(item_key).cast("bigint").alias("item"),
+        )
+        return placed.mapInArrow(
+            lambda batches: map(_bundle, _blocks(batches, size)),
+            "tile int, query_ids array<bigint>, item_ids array<bigint>",
+        )
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to the tasks of their tiles, which are dealt out evenly."""
@@ -135,14 +150,28 @@ class Panels(Tiling):
                 for result in function((turn, _blocks(run, size)) for turn, run in turns):
                     yield from result.to_batches()
 
-        # Spark takes quadratic time to convert a run of null lists to Arrow.
-        filled = {
-            name: F.coalesce(name, F.array().cast(kind))
-            for name, kind in rows.dtypes
-            if kind.startswith("array")
-        }
         in_order = self.gather(rows).sortWithinPartitions("tile", "turn")
-        return in_order.withColumns(filled).mapInArrow(in_turns, schema)
+        return without_null_lists(in_order).mapInArrow(in_turns, schema)
+
+
+def without_null_lists(rows: DataFrame) -> DataFrame:
+    """Make null lists empty. Spark takes quadratic time to convert a run of them to Arrow."""
+    filled = {
+        name: F.coalesce(name, F.array().cast(kind))
+        for name, kind in rows.dtypes
+        if kind.startswith("array")
+    }
+    return rows.withColumns(filled)
+
+
+def _bundle(pairs: pa.Table) -> pa.RecordBatch:
+    """One row for each tile, with its pairs sorted by item so that they compress well."""
+    pairs = pairs.combine_chunks().sort_by([("tile", "ascending"), ("item", "ascending")])
+    tiles, counts = np.unique(pairs["tile"].to_numpy(), return_counts=True)
+    bounds = bounds_of(counts).astype(np.int32)
+    ids = (pairs[side].combine_chunks() for side in ("query", "item"))
+    lists = (pa.ListArray.from_arrays(bounds, side) for side in ids)
+    return pa.record_batch([tiles, *lists], ["tile", *BUNDLES.names])
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
