recommendation_coverage: hold fewer copies of vectors in a search task

Symptom: Batching users by direction raised the Python worker's peak memory a little on catalogues of several blocks.
Evidence: Such a task widened a whole block of users to double precision for their lengths, and kept the last block of movies while it built the next.
Fix: Lengths are taken a piece at a time. A block of movies and the bundles of seen pairs are released as soon as they have been used.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 587 -> 635 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 12951 -> 3237 s, shuffle 6.65 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 639 -> 100 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1040 -> 510 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import norm
 from matinee.limits import TILE_VECTORS
-from matinee.operators.arrays import as_matrix, bounds_of, flat, in_pieces, owners
+from matinee.operators.arrays import Lists, as_matrix, bounds_of, flat, in_pieces, owners
 from matinee.operators.lookup import attach
 from matinee.operators.ordering import first_rows
 from matinee.operators.search.bounds import ScoreBounds, order_by_direction
@@ -248,12 +248,20 @@ def _best_in_tile(queries: pa.Table, offered: pa.Table, ranking: Ranking) -> pa.
         return pa.table({})
     items = _ItemBlock(offered.sort_by("item"), ranking)
     (asking,) = queries.combine_chunks().to_batches()
-    batches = in_pieces(_search_order(asking["features"], ranking), ranking.batch_size)
-    return pa.concat_tables(items.best(asking.take(rows)) for rows in batches).combine_chunks()
+    order = order_by_direction(_as_stored(asking["features"]), ranking.batch_size)
+    batches = map(asking.take, in_pieces(order, ranking.batch_size))
+    return pa.concat_tables(map(items.best, batches)).combine_chunks()
 
 
-def _search_order(features: pa.ListArray, ranking: Ranking) -> np.ndarray:
-    return order_by_direction(flat(features).reshape(len(features), -1), ranking.batch_size)
+def _as_stored(vectors: Lists) -> np.ndarray:
+    """The vectors as a matrix in their own precision."""
+    return flat(vectors).reshape(len(vectors), -1)
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """The rows' lengths in double precision, to which they are widened only a piece at a time."""
+    pieces = in_pieces(vectors, ITEMS_AT_ONCE)
+    return np.concatenate([np.linalg.norm(piece.astype(np.float64), axis=1) for piece in pieces])
 
 
 def _match_in_panels(
@@ -293,22 +301,29 @@ def _best_in_panel(turns: Turns, ranking: Ranking) -> Iterator[pa.Table]:
             excluded = pa.concat_tables(blocks)
         elif turn == _QUERIES_TURN:
             held = [_QueryBlock(block, excluded, ranking) for block in blocks]
+            excluded = None  # The queries now have their own copies of the pairs.
         else:
             for block in blocks:
-                offered = pa.table({"item": block["id"], "vector": block["features"]})
-                items = _ItemBlock(offered.sort_by("item"), ranking)
-                for queries in held:
-                    queries.meet(items)
+                _pass_block(block, held, ranking)
     return (queries.matches() for queries in held)
 
 
+def _pass_block(block: pa.Table, held: list[_QueryBlock], ranking: Ranking) -> None:
+    """Let the queries meet a block of items, whose copies are freed before the next is read."""
+    offered = pa.table({"item": block["id"], "vector": block["features"]})
+    items = _ItemBlock(offered.sort_by("item"), ranking)
+    for queries in held:
+        queries.meet(items)
+
+
 class _QueryBlock:
     """Queries of a panel with their best matches so far; an empty place has the score NaN."""
 
     def __init__(self, queries: pa.Table, excluded: pa.Table, ranking: Ranking):
         self._ids, self._features = (queries[name].combine_chunks() for name in ("id", "features"))
-        self._lengths = np.linalg.norm(as_matrix(self._features), axis=1)
-        self._order = _search_order(self._features, ranking)
+        vectors = _as_stored(self._features)
+        self._lengths = _lengths(vectors)
+        self._order = order_by_direction(vectors, ranking.batch_size)
         self._bars = queries["bar"].to_numpy().copy()
         self._barred = _barred_lists(self._ids, excluded)
         self._match_ids = np.zeros((len(queries), ranking.k), np.int64)
@@ -359,14 +374,12 @@ class _ItemBlock:
     """
 
     def __init__(self, by_id: pa.Table, ranking: Ranking):
-        self._vectors = vectors = flat(by_id["vector"]).reshape(len(by_id), -1)
+        self._vectors = vectors = _as_stored(by_id["vector"])
         originals = pd.Series(first_copies(vectors))
         self._copy_no = originals.groupby(originals).cumcount().to_numpy()
         self._ids = by_id["item"].to_numpy()
         self._column_of = pd.Index(self._ids)
-        pieces = np.array_split(self._vectors, math.ceil(len(vectors) / ITEMS_AT_ONCE))
-        lengths = [np.linalg.norm(piece.astype(np.float64), axis=1) for piece in pieces]
-        self._lengths = np.concatenate(lengths)
+        self._lengths = _lengths(vectors)
         self._longest = self._lengths.max() or 1.0
         scale = self._lengths[:, None] if ranking.cosine else self._longest
         self._coarse = np.empty(vectors.shape, np.float32)
